@@ -1,0 +1,55 @@
+"""Small file operations on whatever file system Spark is configured to use for a path."""
+
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` objects behind a path or URI."""
+    location = _hadoop_class(spark, "Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _hadoop_class(spark: SparkSession, name: str) -> JavaObject:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same on every machine."""
+    filesystem, location = locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = locate(spark, path)
+    return filesystem.exists(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small UTF-8 file, or None if there is no such file."""
+    filesystem, location = locate(spark, path)
+    if not filesystem.exists(location):
+        return None
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file under another name and rename it, so that it is never seen cut."""
+    filesystem, location = locate(spark, path)
+    draft = location.suffix(f".{uuid4().hex}.tmp")
+    stream = filesystem.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    rename = _hadoop_class(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = _hadoop_class(spark, "FileContext")
+    files.getFileContext(filesystem.getUri(), filesystem.getConf()).rename(draft, location, options)

@@ -1,0 +1,53 @@
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import tempfile
+from functools import cache, partial
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cellwatch.session import run_together
+from cellwatch.sources import filesystem
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="cellwatch-")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path inside the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/cellwatch-{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, as a table in the shared folder, and return a scan of that table.
+
+    Use it where a result is read several times or a loop would grow its lineage. Unlike a cache it
+    survives the loss of any executor, and later joins are planned from its true size. The table
+    is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "step")
+    rows.write.parquet(path)
+    storage, location = filesystem.locate(spark, path)
+    storage.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent results at the same time."""
+    return run_together(frames[0].sparkSession, *[partial(materialize, rows) for rows in frames])

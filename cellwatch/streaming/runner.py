@@ -1,0 +1,31 @@
+"""Running a stream until it has caught up."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from cellwatch.sources.table import BATCH_ID, Table
+
+
+def drain(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Pass everything that has arrived to ``sink``, batch by batch, and then stop.
+
+    After a failure the next call delivers the unfinished batch again under the same id, so a sink
+    must be safe to repeat.
+    """
+    query = (
+        stream.writeStream.foreachBatch(sink)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def already_applied(table: Table, batch_id: int) -> bool:
+    """Whether the table reflects this batch. A sink that adds to stored sums must then skip it."""
+    table.recover()
+    return table.bookmark(BATCH_ID, -1) >= batch_id
