@@ -39,7 +39,9 @@ def time_slice(time: Column, width: timedelta) -> Column:
     seconds, remainder = divmod(width, timedelta(seconds=1))
     if seconds < 1 or remainder:
         raise ValueError(f"a time slice must be a positive number of whole seconds, not {width}")
-    return whole_units((time - instant(datetime.min)).cast("long"), seconds)
+    # Counting from year 1 keeps the number positive, so that division rounds down.
+    since_year_one = time - instant(_UNIX_EPOCH) + interval(_UNIX_EPOCH - datetime.min)
+    return whole_units(since_year_one.cast("long"), seconds)
 
 
 def start_of_hour(time: Column) -> Column:

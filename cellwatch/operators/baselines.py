@@ -6,7 +6,7 @@ bounded by the calendar. Scoring adds ``baseline_days``, ``baseline_mean``, ``ba
 flat.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -151,35 +151,23 @@ def clipped_baseline(
     Every pass but the last removes a day, so as many passes as days are always enough.
     """
 
-    def describe(values: Column, passes: Column, settled: Column) -> Column:
-        count = F.size(values)
-
-        def with_mean(total: Column) -> Column:
-            mean = F.try_divide(total, count)
-            squares = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
-            return F.struct(
-                values.alias("kept"),
-                mean.alias("mean"),
-                F.sqrt(F.try_divide(squares, count - 1)).alias("stddev"),
-                passes.alias("passes"),
-                settled.alias("settled"),
-            )
-
-        return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x, with_mean)
-
     def clip(state: Column, _: Column) -> Column:
         limit = deviations * state["stddev"] + TOLERANCE
-        kept = F.filter(state["kept"], lambda x: F.abs(x - state["mean"]) <= limit)
-        removed_any = F.size(kept) < F.size(state["kept"])
-        clipped = describe(kept, state["passes"] + removed_any.cast("int"), ~removed_any)
-        return F.when(state["settled"] | state["stddev"].isNull(), state).otherwise(clipped)
+
+        def next_state(kept: Column) -> Column:
+            unchanged = F.size(kept) == F.size(state["kept"])
+            settled = state.withField("settled", F.lit(True))
+            return F.when(unchanged, settled).otherwise(_clipping_state(kept, state["passes"] + 1))
+
+        inliers = F.filter(state["kept"], lambda value: F.abs(value - state["mean"]) <= limit)
+        return F.when(state["settled"], state).otherwise(_let(inliers, next_state))
 
     days = F.col("days")
     series = daily.groupBy(*keys).agg(
         F.sort_array(F.collect_list(nan_to_null(F.col(metric)))).alias("days")
     )
     final = series.where(F.size(days) >= min_days).withColumn(
-        "final", F.aggregate(days, describe(days, F.lit(0), F.lit(False)), clip)
+        "final", F.aggregate(days, _clipping_state(days, F.lit(0)), clip)
     )
     return final.select(
         *keys,
@@ -189,3 +177,24 @@ def clipped_baseline(
         F.col("final.mean").alias("baseline_mean"),
         zero_if_flat(F.col("final.stddev")).alias("baseline_stddev"),
     )
+
+
+def _clipping_state(values: Column, passes: Column) -> Column:
+    count = F.size(values)
+
+    def around(mean: Column) -> Column:
+        squares = F.aggregate(values, F.lit(0.0), lambda total, x: total + (x - mean) * (x - mean))
+        return F.struct(
+            values.alias("kept"),
+            mean.alias("mean"),
+            F.sqrt(F.try_divide(squares, count - 1)).alias("stddev"),
+            passes.alias("passes"),
+            (count < 2).alias("settled"),
+        )
+
+    return _let(F.try_divide(F.aggregate(values, F.lit(0.0), lambda a, b: a + b), count), around)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for ``use``. Inside a lambda, Spark would do so at every mention."""
+    return F.transform(F.array(value), use)[0]

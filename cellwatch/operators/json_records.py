@@ -23,17 +23,20 @@ def with_records(texts: DataFrame, text: Column, allow_array: bool = True) -> Da
     Any other text gives null, also one that is cut off or followed by anything but white space.
     Of repeated keys in an object the last counts.
     """
-    as_array = F.when(text.rlike(r"^[ \t\r\n]*\{"), F.concat(F.lit("["), text, F.lit("]")))
+    is_object = text.rlike(r"^[ \t\r\n]*\{")
+    as_array = F.when(is_object, F.concat(F.lit("["), text, F.lit("]")))
     if allow_array:
         as_array = as_array.otherwise(text)
     # The parser stops after one value and ignores the rest. It can only reach a seal placed behind
     # the text by reading all of the text, and no text can forge a seal made of its own hash.
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), as_array, F.lit(',[{"'), seal, F.lit('":0}]]'))
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), as_array, F.lit(',[{"seal":'), seal.cast("string"), F.lit("}]]"))
     parsed = F.from_json(sealed, "array<array<map<string, variant>>>", _STRICT)
 
     objects, ending = F.get("_parsed", 0), F.get(F.get("_parsed", 1), 0)
-    sound = F.map_contains_key(ending, seal) & F.forall(objects, lambda item: item.isNotNull())
+    read_to_end = J.member(ending, "seal").try_cast("long") == seal
+    one_value = (F.size(objects) == 1) | ~is_object
+    sound = read_to_end & one_value & F.forall(objects, lambda item: item.isNotNull())
     return (
         texts.withColumn("_parsed", _evaluated_once(parsed))
         .withColumn("records", _evaluated_once(F.when(sound, F.transform(objects, _last_key_wins))))

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from cellwatch.operators.schemas import quoted
+
 Z_ORDER_BITS = 10
 
 
@@ -30,8 +32,8 @@ class Layout:
 
     def count_rows(self, rows: DataFrame) -> dict[str | None, int]:
         """Rows per partition, by the partition's value as text."""
-        value = F.col(self.partition_by) if self.partition_by else F.lit(None)
-        return dict(rows.groupBy(value.cast("string")).count().collect())
+        counts = rows.groupBy(self._partition().alias("value")).count()
+        return dict(counts.select(F.col("value").cast("string"), "count").collect())
 
     def arrange(self, rows: DataFrame, sizes: Mapping[str | None, int] | None = None) -> DataFrame:
         """Distribute and sort the rows for writing; ``sizes`` is their ``count_rows``, if known.
@@ -39,26 +41,37 @@ class Layout:
         A partition too large for one file is spread over many tasks, and so is a hot value inside
         it. Clustering reads the rows several times, so they should come from a stored table.
         """
-        if not self.cluster_by and sizes is None:
-            return rows.hint("rebalance", *self.folders) if self.folders else rows
-        counts = list((self.count_rows(rows) if sizes is None else sizes).values())
-        columns, order = rows.columns, [*self.folders, *self.cluster_by]
+        if sizes is None and self.cluster_by:
+            sizes = self.count_rows(rows)
+        columns, order = list(map(quoted, rows.columns)), [*self.folders, *self.cluster_by]
         if len(self.cluster_by) > 1:
             rows = with_z_value(rows, self.cluster_by)
             order.insert(len(self.folders), "_z")
 
-        if max(counts, default=0) <= self.rows_per_file:
-            cores = rows.sparkSession.sparkContext.defaultParallelism
-            spread = rows.repartition(max(min(len(counts), cores), 1), *self.folders)
+        if sizes is not None and max(sizes.values(), default=0) <= self.rows_per_file:
+            spread = self._one_file_each(rows, sizes)
         elif self.cluster_by:
             # Range bounds are estimated, so aim below a full file. The hash lets a hot value span
             # several neighbouring files.
-            files = ceil(sum(counts) / (0.8 * self.rows_per_file))
+            files = ceil(sum(sizes.values()) / (0.8 * self.rows_per_file))
             spread = rows.repartitionByRange(files, *order, F.xxhash64(*columns))
         else:
-            spread = rows.hint("rebalance", *self.folders)
+            spread = rows.hint("rebalance", *self.folders) if self.folders else rows
         return spread.sortWithinPartitions(*order).select(columns) if self.cluster_by else spread
 
+    def _partition(self) -> Column:
+        return F.col(self.partition_by) if self.partition_by else F.lit(None)
+
+    def _one_file_each(self, rows: DataFrame, sizes: Mapping[str | None, int]) -> DataFrame:
+        """Deal whole partitions out to the cores, largest first."""
+        if len(sizes) <= 1:
+            return rows.repartition(1)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        by_size = F.lit(sorted(sizes, key=sizes.get, reverse=True))
+        values = by_size.cast(ArrayType(rows.schema[self.partition_by].dataType))
+        turn = F.array_position(values, self._partition()).cast("int")
+        return rows.repartitionById(min(len(sizes), cores), turn)
+
 
 def with_z_value(rows: DataFrame, columns: Sequence[str], bits: int = Z_ORDER_BITS) -> DataFrame:
     """Add ``_z``, the row's place on a Z-order curve over columns of any sortable type.
@@ -80,9 +93,9 @@ def _stretched_rank(rows: DataFrame, name: str, bits: int) -> Column:
     marks = rows.select(name).dropna().distinct().orderBy(F.xxhash64(name)).limit(2**bits)
     count, as_json = marks.agg(F.count("*"), F.to_json(F.sort_array(F.collect_list(name)))).first()
     bounds = F.from_json(F.lit(as_json), ArrayType(rows.schema[name].dataType))
-    rank = F.aggregate(
-        F.lit([2**bit for bit in reversed(range(bits))]),
-        F.lit(0),
-        lambda low, step: F.when(F.col(name) >= F.get(bounds, low + step), low + step).otherwise(low),
-    )
+
+    def advance(rank: Column, step: Column) -> Column:
+        return F.when(F.col(name) >= F.get(bounds, rank + step), rank + step).otherwise(rank)
+
+    rank = F.aggregate(F.lit([2**bit for bit in reversed(range(bits))]), F.lit(0), advance)
     return F.floor(rank * (2**bits / max(count, 1)))

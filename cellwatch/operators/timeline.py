@@ -53,9 +53,12 @@ def asof_join(
         F.struct(*right_values).alias("_right"),
     )
 
+    # Lanes only share out the work, so a count of one row in ``stride`` is enough to size them.
+    stride = max(rows_per_lane // 1000, 1)
     overfull = F.broadcast(
-        left_rows.groupBy(*group)
-        .agg(F.ceil(F.count("*") / rows_per_lane).alias("_lanes"))
+        left_rows.where(F.hash("_left") % stride == 0)
+        .groupBy(*group)
+        .agg(F.ceil(F.count("*") * stride / rows_per_lane).alias("_lanes"))
         .where(F.col("_lanes") > 1)
         .orderBy(F.desc("_lanes"), *group)
         .limit(_SPLIT_SLICES)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cellwatch.functions.scoring import SEVERITY_THRESHOLDS
 from cellwatch.operators import baselines, suppression
 from cellwatch.plans.anomalies import CELL, NULL_RATE
+from cellwatch.sources.scratch import materialize
 
 _COMPARISONS = {
     ">": operator.gt,
@@ -112,5 +113,5 @@ def suppress_repeated_alerts(
     events: DataFrame, quiet: timedelta = suppression.QUIET_PERIOD
 ) -> DataFrame:
     """Say of each posted anomaly whether it fires, and under which firing it falls."""
-    alerts = events.select("request_id", *ALERT_KEY, "received_at")
+    alerts = materialize(events.select("request_id", *ALERT_KEY, "received_at"))
     return suppression.suppress_repeats(alerts, ALERT_KEY, "received_at", "request_id", quiet)

@@ -5,7 +5,7 @@ day of interest, and that is joined to the calls. No result holds a number or a
 must be the one with which the calls were cleaned.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cellwatch.functions.privacy import daily_pseudonym
@@ -16,7 +16,7 @@ from cellwatch.sources.scratch import materialize
 UNKNOWN_PLAN = "UNKNOWN"
 CALLER_LINE = r"CALLER: (\+[0-9]+)"
 
-_CALLER_DAY = ["event_date", "caller_msisdn_hashed"]
+_CALLER_DAY = ["caller", "event_date"]
 
 
 def number_owners(subscribers: DataFrame) -> DataFrame:
@@ -26,9 +26,20 @@ def number_owners(subscribers: DataFrame) -> DataFrame:
     return first_per_key(current.dropna(subset="msisdn"), ["msisdn"], newest_first)
 
 
+def _caller(pseudonym: Column) -> Column:
+    """The pseudonym as bytes, which are half as much to shuffle as its hex digits."""
+    return F.unhex(pseudonym).alias("caller")
+
+
+def _by_caller_day(calls: DataFrame, *more: str) -> GroupedData:
+    return calls.groupBy("event_date", _caller(F.col("caller_msisdn_hashed")), *more)
+
+
 def _on_each_day(numbers: DataFrame, days: Column, secret: str) -> DataFrame:
-    return numbers.withColumn("event_date", F.explode(days)).withColumn(
-        "caller_msisdn_hashed", daily_pseudonym(F.col("msisdn"), F.col("event_date"), secret)
+    """A row with the pseudonym for each of the days, computed on all cores however few the numbers."""
+    spread = numbers.repartition(numbers.sparkSession.sparkContext.defaultParallelism)
+    return spread.withColumn("event_date", F.explode(days)).select(
+        "*", _caller(daily_pseudonym(F.col("msisdn"), F.col("event_date"), secret))
     )
 
 
@@ -41,7 +52,7 @@ def plan_experience_daily(calls: DataFrame, subscribers: DataFrame, secret: str
     }
     # With one row per caller and day, even a bulk sender joins one to one.
     caller_days = materialize(
-        calls.groupBy(_CALLER_DAY).agg(*[count.alias(name) for name, count in counts.items()])
+        _by_caller_day(calls).agg(*[count.alias(name) for name, count in counts.items()])
     )
     days_with_calls = caller_days.select(F.collect_set("event_date")).scalar()
     owners = number_owners(subscribers).select("msisdn", "plan_name", days_with_calls.alias("days"))
@@ -72,7 +83,7 @@ def care_calls_after_drops(
     )
     period = F.transform(F.lit(list(range(days))), lambda back: F.date_sub("file_date", back))
     wanted = _on_each_day(contacts.select(contact).dropna().distinct(), period, secret)
-    usage = calls.groupBy(*_CALLER_DAY, "cell_tower_id").agg(
+    usage = _by_caller_day(calls, "cell_tower_id").agg(
         F.count("*").alias("calls"), F.count_if(is_congestion_drop()).alias("drops")
     )
     drops = F.col("drops")

@@ -19,7 +19,7 @@ FIELD_LABELS = {
     "date": "Date",
     "severity": "Severity",
 }
-REQUIRED_FIELDS = ["cell_id", "metric", "value", "date"]
+REQUIRED_FIELDS = ("cell_id", "metric", "value", "date")
 NUMBER_FIELDS = ("value", "z_score")
 DEFAULT_SEVERITY = "P1"
 BRIEF_HEADING = "Anomaly detected — investigate and write an incident report:"
@@ -33,15 +33,14 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     """
     parsed = with_records(requests, F.col("body"), allow_array=False)
     event = F.get("records", 0)
-    missing = F.array_except(F.lit(REQUIRED_FIELDS), F.map_keys(event))
-    checked = parsed.withColumns(
-        {
-            "status": F.when(event.isNull(), "invalid_json")
-            .when(F.size(missing) > 0, "missing_fields")
-            .otherwise("accepted"),
-            "missing_fields": F.nullif(F.array_join(missing, ","), F.lit("")),
-        }
+    absent = [F.when(~F.map_contains_key(event, name), name) for name in REQUIRED_FIELDS]
+    status = (
+        F.when(event.isNull(), "invalid_json")
+        .when(F.isnotnull("missing_fields"), "missing_fields")
+        .otherwise("accepted")
     )
+    missing = F.nullif(F.concat_ws(",", *absent), F.lit(""))
+    checked = parsed.withColumn("missing_fields", missing).withColumn("status", status)
     fields = {
         name: (J.as_number if name in NUMBER_FIELDS else J.as_text)(J.member(event, name))
         for name in FIELD_LABELS

@@ -1,6 +1,32 @@
-"""Ready-made queries over a folder of exported raw tables, each a function of ``(spark, data_dir)``.
+"""Ready-made queries over a folder of exported raw tables: functions of ``(spark, data_dir)``.
 
 A query only wires inputs to a plan or a job. One that stores tables does so in a new scratch lake
-and returns what it reads back. Beside each module, a ``_sql`` module states the same results as
+and returns what it reads back. Beside a module, its ``_sql`` module states the same results as
 plain DuckDB SQL, against which the tests hold them.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = ("layers", "audits", "dashboard", "detection", "triage", "network", "estimates")
+
+
+def catalog() -> dict[str, Query]:
+    """Every ready-made query by name."""
+    modules = [import_module(f"{__name__}.{name}") for name in _MODULES]
+    return {name: query for module in modules for name, query in queries_in(module).items()}
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module of queries defines, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

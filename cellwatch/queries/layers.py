@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from cellwatch.operators.layout import Layout
 from cellwatch.operators.merge import merge_actions, with_actions
 from cellwatch.plans.silver import CALLS, READINGS, KeyedFeed
 from cellwatch.queries.exports import FIRST_LOAD, LAST_LOAD, Exports, load_time, split_at
+from cellwatch.session import run_together
 from cellwatch.sources.lake import BY_DATE, Lake
 from cellwatch.sources.scratch import materialize
 from cellwatch.sources.table import lies_in
@@ -93,7 +95,9 @@ def _merge_later_rows(
 ) -> DataFrame:
     table = Lake.scratch(raw.sparkSession).table(f"silver.{feed.name}")
     earlier, later = map(feed.clean, split_at(raw, since))
-    upsert(table, earlier, feed.keys)
+    _, later = run_together(
+        table.spark, partial(upsert, table, earlier, feed.keys), partial(materialize, later)
+    )
     actions = materialize(merge_actions(table.read(), later, feed.keys, previous))
     upsert(table, later, feed.keys, keys_fix_partition=feed.time in feed.keys)
     return with_actions(table.read(), actions, feed.keys)

@@ -155,3 +155,13 @@ WITH concluded AS (
 SELECT decided.*, severity,
     if(status = 'written', printf('%08X', decided.request_id & 4294967295), NULL) AS incident_id
 FROM decided LEFT JOIN triage_findings USING (finding_id)"""
+
+# The incidents table less the full text and the path, which depends on the lake.
+REPORT_PARTS = f"""
+SELECT finding_id, request_id, severity, cell_id, 'written' AS status,
+    printf('%08X', finding_id & 4294967295) AS incident_id,
+    coalesce(nullif(event_date, ''), 'N/A') AS date_text,
+    strftime(submitted_at, '%Y-%m-%dT%H:%M:%SZ') AS detected_text,
+    round_even(confidence * 100, 0)::INTEGER || '%' AS confidence_text,
+    '- [ ] ' || array_to_string(recommended_actions, chr(10) || '- [ ] ') AS actions_text
+FROM triage_findings JOIN ({VALIDATE_FINDINGS}) USING (finding_id, request_id) WHERE valid"""

@@ -7,15 +7,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # JSON may repeat a key inside a nested object; without this such a text counts as malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,11 +18,29 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the recommended settings; without ``master``, spark-submit's is used."""
+    """A session with the recommended settings. Without ``master``, that of spark-submit is used."""
     builder = SparkSession.builder.appName("cellwatch")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_defaults(spark)
+    return spark
+
+
+def apply_defaults(spark: SparkSession) -> None:
+    """Set what the jobs count on, each only where the session has no value of its own."""
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {
+        # Split a hot join key even where the next step then needs a shuffle of its own.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+        # Spark would list each new file in a task of its own, which takes longer than reading it.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        # JSON may repeat a key inside a nested object; otherwise such a text counts as malformed.
+        "spark.sql.variant.allowDuplicateKeys": True,
+    }
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from cellwatch.operators.layout import Layout
 from cellwatch.operators.schemas import quoted
-from cellwatch.session import run_together
+from cellwatch.session import apply_defaults, run_together
 from cellwatch.sources import filesystem, scratch
 from cellwatch.sources.table import BY_BATCH, Table
 
@@ -49,6 +49,9 @@ class Lake:
     root: str
     catalog_prefix: str = ""
 
+    def __post_init__(self) -> None:
+        apply_defaults(self.spark)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the shared folder, with catalog names that clash with no other."""

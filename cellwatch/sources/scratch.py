@@ -3,6 +3,7 @@
 import tempfile
 from functools import cache, partial
 from uuid import uuid4
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from cellwatch.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_materialized: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -38,14 +41,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Use it where a result is read several times or a loop would grow its lineage. Unlike a cache it
     survives the loss of any executor, and later joins are planned from its true size. The table
-    is removed when the application ends.
+    is removed when the application ends. Materializing the scan again costs nothing.
     """
+    if rows in _materialized:
+        return rows
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.parquet(path)
     storage, location = filesystem.locate(spark, path)
     storage.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    scan = spark.read.schema(rows.schema).parquet(path)
+    _materialized.add(scan)
+    return scan
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:

@@ -163,10 +163,15 @@ class Table:
             partitions = list(partitions)
             rows = conform(rows, merge_schemas(note.columns(), rows.schema))
         folder = f"staged-{uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        sizes = self.layout.count_rows(self._staged(folder, rows.schema))
-        if partitions is not None and not sizes.keys() <= set(partitions):
-            raise ValueError(f"rows lie outside the partitions to replace: {sizes.keys()}")
+        storage, staged = filesystem.locate(self.spark, f"{self.path}/{folder}")
+        try:
+            rows.write.parquet(f"{self.path}/{folder}")
+            sizes = self.layout.count_rows(self._staged(folder, rows.schema))
+            if partitions is not None and (strays := sizes.keys() - set(partitions)):
+                raise ValueError(f"rows lie outside the partitions to replace, in {strays}")
+        except Exception:
+            storage.delete(staged, True)
+            raise
         note.pending = {
             "folder": folder,
             "schema": rows.schema.jsonValue(),
@@ -176,7 +181,6 @@ class Table:
         }
         self._save(note)
         self._publish(note)
-        storage, staged = filesystem.locate(self.spark, f"{self.path}/{folder}")
         storage.delete(staged, True)
         return sum(sizes.values())
 

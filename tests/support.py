@@ -7,7 +7,26 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# The exported tables, each with the columns besides its first that are never null.
+TABLES = {
+    "call_records": {"landed_at"},
+    "kpi_readings": {"landed_at"},
+    "snmp_traps": {"landed_at"},
+    "subscribers": {"landed_at"},
+    "kpi_json_files": {"content", "length", "modification_time"},
+    "noc_note_files": {"content", "length", "modification_time"},
+    "transcript_files": {"content", "length", "modification_time"},
+    "network_inventory": set(),
+    "landing_listing": {"is_directory", "modification_time"},
+    "anomaly_requests": {"received_at"},
+    "lookup_calls": {"request_id", "tool"},
+    "triage_findings": {"request_id", "submitted_at"},
+}
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -35,6 +54,46 @@ def at(number: int = 1, **offset: float) -> datetime:
     return datetime(2025, 6, 1) + timedelta(days=number - 1, **offset)
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """A small frame from tuples, or from dicts in which a missing column is null."""
+    schema = StructType.fromDDL(columns)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def raw_calls(spark: SparkSession, *changes: dict) -> DataFrame:
+    """One ordinary raw call per dict, with those values changed. The numbers are made up."""
+    columns = """
+        record_seq long, cdr_id string, caller_msisdn string, callee_msisdn string,
+        call_type string, start_timestamp timestamp_ntz, duration_sec int, cell_tower_id string,
+        disconnect_reason string, roaming_flag boolean, data_volume_mb double,
+        landed_at timestamp_ntz"""
+    usual = {
+        "caller_msisdn": "+9991",
+        "callee_msisdn": "+9992",
+        "call_type": "VOICE",
+        "start_timestamp": at(1, hours=10),
+        "duration_sec": 60,
+        "cell_tower_id": "A",
+        "disconnect_reason": "NORMAL",
+        "roaming_flag": False,
+        "landed_at": at(1, hours=12),
+    }
+    numbered = [{"record_seq": n, "cdr_id": f"c{n}"} | row for n, row in enumerate(changes)]
+    return frame(spark, columns, [usual | row for row in numbered])
+
+
+def raw_readings(spark: SparkSession, *changes: dict) -> DataFrame:
+    """One raw reading without measures per dict, with those values changed."""
+    columns = """
+        record_seq long, cell_id string, timestamp timestamp_ntz, technology string,
+        handover_success_rate double, call_setup_success_rate double, dl_prb_utilization double,
+        dl_throughput_mbps double, ul_throughput_mbps double, interference_level_dbm double,
+        rrc_connected_users long, landed_at timestamp_ntz"""
+    usual = {"cell_id": "A", "timestamp": at(1), "technology": "4G", "landed_at": at(1, hours=3)}
+    return frame(spark, columns, [usual | {"record_seq": n} | row for n, row in enumerate(changes)])
+
+
 def _sort_key(row: tuple) -> list:
     return [
         (value is not None, f"{value:.8g}" if isinstance(value, float) else value) for value in row
@@ -46,9 +105,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=_sort_key)
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or those of some columns, in a fixed order."""
-    return in_order((frame.select(*columns) if columns else frame).collect())
+    return in_order((result.select(*columns) if columns else result).collect())
 
 
 def database(folder: str) -> duckdb.DuckDBPyConnection:
@@ -60,6 +119,29 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def write_rough_copy(source: str, target: Path) -> None:
+    """Copy the tables, blanking 2% of the optional values, repeating rows and heating one cell."""
+    connection = database(source)
+    for name, filled in TABLES.items():
+        key, *others = connection.table(name).columns
+        values = {column: f'"{column}"' for column in others}
+        for column in values.keys() & {"cell_tower_id", "cell_id", "device_id"}:
+            values[column] = f"if(hash({key}) % 3 = 0, 'CELL_000001', {column})"
+        for column in values.keys() - filled:
+            values[column] = f"if(hash({key} || '{column}') % 50 = 0, NULL, {values[column]})"
+        selected = ", ".join([key, *(f'{value} AS "{column}"' for column, value in values.items())])
+        repeats = f"hash({key}) % 25 = 1" if "landed_at" in filled else "false"
+        rows = f"SELECT {selected} FROM (FROM {name} UNION ALL FROM {name} WHERE {repeats})"
+        connection.sql(rows).write_parquet(str(target / f"{name}.parquet"))
+
+
+def write_empty_copy(source: str, target: Path) -> None:
+    """Copy the tables' columns without any rows."""
+    connection = database(source)
+    for name in TABLES:
+        connection.table(name).limit(0).write_parquet(str(target / f"{name}.parquet"))
+
+
 def _same(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         both_nan = math.isnan(actual) and math.isnan(expected)
@@ -67,13 +149,18 @@ def _same(actual: object, expected: object) -> bool:
     return actual == expected
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str, ordered: bool = False) -> None:
-    """The frame has the statement's column names, types and rows, and if asked, its order."""
-    result = database(folder).sql(sql)
-    types = [_SPARK_TYPES[str(column_type)] for column_type in result.types]
-    assert frame.dtypes == list(zip(result.columns, types))
+def assert_matches_sql(result: DataFrame, sql: str, folder: str, ordered: bool = False) -> None:
+    """The result has the statement's column names, types and rows, and if asked, its order."""
+    stated = database(folder).sql(sql)
+    types = [_SPARK_TYPES[str(column_type)] for column_type in stated.types]
+    assert result.dtypes == list(zip(stated.columns, types))
     arrange = list if ordered else in_order
-    actual, expected = arrange(frame.collect()), arrange(result.fetchall())
+    actual, expected = arrange(result.collect()), arrange(stated.fetchall())
     assert len(actual) == len(expected)
     for ours, theirs in zip(actual, expected):
         assert all(map(_same, ours, theirs)), f"{tuple(ours)} differs from {theirs}"
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan as text. After an action it starts with the plan that actually ran."""
+    return result._jdf.queryExecution().executedPlan().toString()
