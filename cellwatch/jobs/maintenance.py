@@ -32,7 +32,8 @@ def upsert(
     partition = table.layout.partition_by
     affected = source.select(partition)
     if not keys_fix_partition:
-        affected = affected.union(table.read().join(source, list(keys), "left_semi").select(partition))
+        matched = table.read().join(source, list(keys), "left_semi")
+        affected = affected.union(matched.select(partition))
     partitions = list(table.layout.count_rows(affected))
     table.replace(merge_rows(table.read(partitions), source, keys, version), partitions)
 

@@ -21,7 +21,7 @@ def extend_schema(lake: Lake, new_files: DataFrame, load_number: int) -> DataFra
 
 
 def strict_gate(lake: Lake, files: DataFrame) -> DataFrame:
-    """Put bad readings and unsound files into ``quarantine.kpi_files``; return each file's counts."""
+    """Put bad readings and unsound files into ``quarantine.kpi_files``; return counts per file."""
     checked = materialize(reading_files.check_files(files))
     append_unseen(lake.table("quarantine.kpi_files"), reading_files.rejects(checked))
     return checked.drop("rejects")

@@ -10,7 +10,7 @@ from cellwatch.plans.lookups import CONTEXT_TOOL, HISTORY_TOOL, TREND_TOOL
 Case = dict[str, Any]
 
 INSTRUCTIONS = f"""\
-Find the root cause of the mobile network anomaly below. Reply with one JSON object and nothing else.
+Find the root cause of the mobile network anomaly below. Reply with nothing but one JSON object.
 
 To see more data, reply {{"lookups": [...]}} with any of:
   {{"tool": "{CONTEXT_TOOL}", "cell_id": "...", "event_date": "YYYY-MM-DD"}}
@@ -80,7 +80,7 @@ def playbook(case: Case) -> dict[str, Any]:
         "severity": (case["severity"] or "P2") if keyword else "P3",
         "root_cause_hypothesis": hypothesis,
         "narrative": narrative,
-        "recommended_actions": [first_action, f"Review the alarms of {cell}", "Check again tomorrow"],
+        "recommended_actions": [first_action, f"Review the alarms of {cell}", "Recheck tomorrow"],
         "confidence": (0.25 if keyword else 0.125) * sources,
     }
     return {"finding": finding}

@@ -22,7 +22,7 @@ _WORD_BUCKETS = 2**15
 
 
 def with_cause(notes: DataFrame) -> DataFrame:
-    """Add a note's label as ``cause``, null if it has none, and the ``words`` of its other lines."""
+    """Add a note's label as ``cause``, null without one, and the ``words`` of its other lines."""
     return notes.withColumns(
         {
             "cause": F.nullif(F.regexp_extract("raw_text", CAUSE_LABEL, 1), F.lit("")),
@@ -66,5 +66,5 @@ def similar_past_notes(findings: DataFrame, notes: DataFrame, k: int = 3) -> Dat
         F.col("finding_id").alias("id"),
         F.concat_ws(" ", "root_cause_hypothesis", "narrative").alias("text"),
     )
-    nearest = similarity.most_similar_texts(texts, notes.select(F.col("path").alias("id"), "text"), k)
+    nearest = similarity.most_similar_texts(texts, notes.withColumnRenamed("path", "id"), k)
     return nearest.toDF("finding_id", "position", "path", "similarity")

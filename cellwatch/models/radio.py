@@ -53,14 +53,15 @@ def fit_throughput(readings: DataFrame, min_readings: int = 100) -> DataFrame:
 
 
 def throughput_shortfall(readings: DataFrame, scored_from: date) -> DataFrame:
-    """Each cell's actual and expected throughput from ``scored_from`` on; earlier readings train."""
+    """Each cell's actual and expected throughput from ``scored_from`` on; earlier rows train."""
     usable = materialize(
         readings.where(is_finite(THROUGHPUT) & is_finite(LOAD) & is_finite(NOISE)).select(
             "event_date", "cell_id", "technology", THROUGHPUT, LOAD, NOISE
         )
     )
     trains = F.col("event_date") < F.lit(scored_from)
-    expected = F.col("intercept") + F.col("per_load") * F.col(LOAD) + F.col("per_dbm") * F.col(NOISE)
+    effects = F.col("per_load") * F.col(LOAD) + F.col("per_dbm") * F.col(NOISE)
+    expected = F.col("intercept") + effects
     return (
         usable.where(~trains)
         .join(fit_throughput(usable.where(trains)), "technology")
@@ -75,7 +76,7 @@ def throughput_shortfall(readings: DataFrame, scored_from: date) -> DataFrame:
 
 
 def cell_days(readings: DataFrame) -> DataFrame:
-    """Per cell and day: its features, and whether the next day was ``degraded``, if that is known."""
+    """Per cell and day: its features, and whether the next day was ``degraded``, if known."""
     features = [
         summary(F.when(F.col(measure).between(low, high), F.col(measure))).alias(name)
         for name, (measure, summary, low, high) in _DAY_FEATURES.items()
@@ -101,8 +102,8 @@ def degradation_risk(training: DataFrame, days: DataFrame) -> DataFrame:
         return days.withColumn("risk", F.lit(means.label or 0.0))
 
     def with_features(rows: DataFrame) -> DataFrame:
-        filled = rows.fillna({name: means[name] or 0.0 for name in _DAY_FEATURES})
-        return VectorAssembler(inputCols=list(_DAY_FEATURES), outputCol="features").transform(filled)
+        assembler = VectorAssembler(inputCols=list(_DAY_FEATURES), outputCol="features")
+        return assembler.transform(rows.fillna({name: means[name] or 0 for name in _DAY_FEATURES}))
 
     model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(with_features(labelled))
     scored = model.transform(with_features(days))

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.operators.baselines import history_before
@@ -43,10 +43,8 @@ def cluster_cells(calls: DataFrame, clusters: int = 4) -> DataFrame:
         labelled = profiles.withColumn("cluster", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        starts = [
-            KMeans(k=clusters, seed=seed, initSteps=4, maxIter=300, tol=0.0, predictionCol="cluster")
-            for seed in _SEEDS
-        ]
+        settings = {"initSteps": 4, "maxIter": 300, "tol": 0.0, "predictionCol": "cluster"}
+        starts = [KMeans(k=clusters, seed=seed, **settings) for seed in _SEEDS]
         models = run_together(calls.sparkSession, *[partial(start.fit, points) for start in starts])
         labelled = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
@@ -100,7 +98,7 @@ def forecast_calls(
 
 
 def backtest_forecast(health: DataFrame, first_day: date) -> DataFrame:
-    """A past week's forecast beside the true counts and the naive guess, the count a week before."""
+    """A past week's forecast beside the true counts and the naive guess: those of a week before."""
     cell_day = ["cell_tower_id", "event_date"]
     counts = materialize(health.select(*cell_day, "total_calls"))
     week_later = counts.withColumn("event_date", F.date_add("event_date", 7))

@@ -21,7 +21,7 @@ def file_ranges(stored: DataFrame, partition: str, columns: Sequence[str]) -> Da
 
 
 def file_overlaps(ranges: DataFrame, partition: str, column: str) -> DataFrame:
-    """Per partition: its ``files``, and the pairs of them whose ranges share more than an end value.
+    """Per partition: its ``files``, and the pairs whose ranges share more than an end value.
 
     A sweep over the ``file_ranges`` counts the pairs without forming them: each file meets those
     that are open when it starts. At one value, files close first and open last; a file that holds

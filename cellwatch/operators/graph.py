@@ -49,7 +49,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """True once no node that points to a lower one has any further edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("points_down", "node"))
-    nodes = ends.groupBy("node").agg(F.max("points_down").alias("down"), F.count("*").alias("edges"))
+    nodes = ends.groupBy("node").agg(
+        F.max("points_down").alias("down"), F.count("*").alias("edges")
+    )
     return nodes.where((F.col("down") == 1) & (F.col("edges") > 1)).isEmpty()
 
 
@@ -60,14 +62,14 @@ def ancestors(starts: DataFrame, parents: DataFrame) -> DataFrame:
     where no parent is given or before it would visit a node twice, so loops are safe.
     """
     leaps = parents.toDF("node", "target").dropna()
-    paths = starts.toDF("start").select("start", F.col("start").alias("node"), F.lit(0).alias("hops"))
+    paths = starts.toDF("start").withColumns({"node": F.col("start"), "hops": F.lit(0)})
     # ``paths`` holds all walks of fewer than ``span`` hops, and ``leaps`` lead exactly ``span`` up.
     span = 1
     while True:
         further = paths.join(leaps, "node").select(
             "start", F.col("target").alias("node"), (F.col("hops") + span).alias("hops")
         )
-        longer = paths.unionByName(further).groupBy("start", "node").agg(F.min("hops").alias("hops"))
+        longer = paths.union(further).groupBy("start", "node").agg(F.min("hops").alias("hops"))
         doubled = leaps.toDF("node", "via").join(leaps.toDF("via", "target"), "via").drop("via")
         paths, leaps = materialize_all(longer, doubled)
         span *= 2

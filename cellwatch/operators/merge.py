@@ -31,7 +31,7 @@ def merge_rows(
 def merge_actions(
     target: DataFrame, source: DataFrame, keys: Sequence[str], previous: Sequence[Column] = ()
 ) -> DataFrame:
-    """Per source key, whether merging has it ``updated`` or ``inserted``, with old target values."""
+    """Per source key, whether it gets ``updated`` or ``inserted``, with ``previous`` values."""
     before = target.select(*keys, F.lit("updated").alias("action"), *previous)
     return source.select(*keys).join(before, list(keys), "left").fillna({"action": "inserted"})
 

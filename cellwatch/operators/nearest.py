@@ -36,13 +36,13 @@ _TERMS_PER_PRODUCT = 2048
 def nearest_vectors(
     queries: DataFrame, documents: DataFrame, k: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """``query``, ``document``, ``similarity`` and ``position`` of up to ``k`` positive matches each."""
+    """``query``, ``document``, ``similarity`` and ``position`` of up to ``k`` positive matches."""
     queries, documents = (rows.select("id", "terms", "weights") for rows in (queries, documents))
     size = documents.count()
     if size <= block_rows:
         one_list = {"list": F.lit(0), "probe": F.lit(0)}
-        found = _search(queries.withColumns(one_list), documents.withColumns(one_list), k, block_rows)
-        return _best(found, k).drop("probe")
+        queries, documents = queries.withColumns(one_list), documents.withColumns(one_list)
+        return _best(_search(queries, documents, k, block_rows), k).drop("probe")
 
     lists = min(isqrt(size), _MAX_LISTS)
     centres = _train_centres(documents, lists)
@@ -55,8 +55,8 @@ def nearest_vectors(
     found = materialize(_best(search(queries, _probes_needed(trial, k, lists)), k))
     satisfied = found.where(F.col("position") == k).select("query")
     short = queries.join(satisfied.toDF("id"), "id", "left_anti")
-    complete = found.join(satisfied, "query", "left_semi").unionByName(_best(search(short, lists), k))
-    return complete.drop("probe")
+    exhaustive = _best(search(short, lists), k)
+    return found.join(satisfied, "query", "left_semi").unionByName(exhaustive).drop("probe")
 
 
 def _arbitrary(vectors: DataFrame, count: int) -> DataFrame:
@@ -65,7 +65,8 @@ def _arbitrary(vectors: DataFrame, count: int) -> DataFrame:
 
 def _best(matches: DataFrame, k: int, *groups: str) -> DataFrame:
     best_first = Window.partitionBy("query", *groups).orderBy(F.desc("similarity"), "document")
-    return matches.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= k)
+    ranked = matches.withColumn("position", F.row_number().over(best_first))
+    return ranked.where(F.col("position") <= k)
 
 
 def _probes_needed(trial: DataFrame, k: int, lists: int) -> int:
@@ -96,7 +97,7 @@ def _train_centres(documents: DataFrame, lists: int) -> np.ndarray:
 
 
 def _route(vectors: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
-    """A row for each of a vector's closest lists: the ``list``, and its rank from 0 as ``probe``."""
+    """A row for each of a vector's closest lists: the ``list``, and its ``probe`` number from 0."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -45,13 +45,11 @@ def _term_counts(texts: DataFrame) -> DataFrame:
 def _unit_vectors(counts: DataFrame, rarity: DataFrame) -> DataFrame:
     """Sparse vectors of length 1, with a ``fingerprint`` that texts of equal word counts share."""
     weight = F.col("count") * F.col("rarity")
+    bag = F.sort_array(F.collect_list(F.struct("term", "count", weight.alias("weight"))))
     texts = (
         counts.join(rarity, "term")
         .groupBy("id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("term", "count", weight.alias("weight")))).alias("bag"),
-            F.sqrt(F.sum(weight * weight)).alias("length"),
-        )
+        .agg(bag.alias("bag"), F.sqrt(F.sum(weight * weight)).alias("length"))
     )
     return texts.select(
         "id",

@@ -35,8 +35,8 @@ def asof_join(
     ``tolerance``, or nulls. The right side has one row per key and time.
 
     Both sides are merged in time order within slices as wide as the tolerance, and a right row also
-    joins the slice after its own. The left rows of an overfull slice are dealt out to several lanes,
-    each with its own copy of that slice's right rows.
+    joins the slice after its own. The left rows of an overfull slice are dealt out to several
+    lanes, each with its own copy of that slice's right rows.
     """
     group = [*keys, "_slice"]
     left_values = [name for name in left.columns if name not in keys]
@@ -237,6 +237,6 @@ def merge_bursts(
 
 
 def with_run_of_days(days: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """Add ``run``, which is equal for a key's rows on consecutive dates; one row per key and date."""
+    """Add ``run``, which is equal on a key's consecutive dates; one row per key and date."""
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(day))
     return days.withColumn("run", F.unix_date(day) - number)

@@ -42,7 +42,8 @@ class AlertRule:
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
         """Add ``fires`` and, where it does, the message to send."""
-        message = {"subject": F.when(self.fires(), self.subject), "body": F.when(self.fires(), self.body)}
+        fires = F.col("fires")
+        message = {"subject": F.when(fires, self.subject), "body": F.when(fires, self.body)}
         return rows.select("*", self.fires()).withColumns(message)
 
 

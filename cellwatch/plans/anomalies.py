@@ -34,7 +34,7 @@ def null_rate_history(health: DataFrame) -> DataFrame:
 
 
 def clipped_null_rate_baseline(health: DataFrame, as_of: date) -> DataFrame:
-    """Null-rate baselines without the outlying days, so that past incidents do not hide new ones."""
+    """Null-rate baselines without outlying days, so that past incidents do not hide new ones."""
     return baselines.clipped_baseline(baselines.history_before(health, as_of), CELL, NULL_RATE)
 
 

@@ -54,7 +54,9 @@ def landing_inventory(
     )
     evidence = F.when(F.isnull("feed"), F.col("file_count")).otherwise(F.col("entries"))
     return counts.select(
-        F.coalesce("feed", F.lit("TOTAL")).alias("feed"), "file_count", (evidence > 0).alias("found")
+        F.coalesce("feed", F.lit("TOTAL")).alias("feed"),
+        "file_count",
+        (evidence > 0).alias("found"),
     )
 
 

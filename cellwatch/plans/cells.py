@@ -88,7 +88,7 @@ def calls_with_radio_conditions(calls: DataFrame, readings: DataFrame) -> DataFr
 
 
 def reporting_gaps(readings: DataFrame, calls: DataFrame) -> DataFrame:
-    """Stretches in which a cell sent no readings. Calls in one mean that only reporting was down."""
+    """Stretches in which a cell sent no readings. Calls in one mean only reporting was down."""
     gaps = timeline.find_gaps(readings, ["cell_id"], "timestamp", REPORTING_PERIOD)
     length = micros_between(F.col("gap_start"), F.col("gap_end"))
     return timeline.count_in_intervals(

@@ -36,7 +36,7 @@ def _by_caller_day(calls: DataFrame, *more: str) -> GroupedData:
 
 
 def _on_each_day(numbers: DataFrame, days: Column, secret: str) -> DataFrame:
-    """A row with the pseudonym for each of the days, computed on all cores however few the numbers."""
+    """A row with the pseudonym for each of the days. Even a few numbers are hashed on all cores."""
     spread = numbers.repartition(numbers.sparkSession.sparkContext.defaultParallelism)
     return spread.withColumn("event_date", F.explode(days)).select(
         "*", _caller(daily_pseudonym(F.col("msisdn"), F.col("event_date"), secret))

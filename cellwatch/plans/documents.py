@@ -53,7 +53,7 @@ def parse_transcripts(files: DataFrame) -> DataFrame:
 
 
 def searchable_notes(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
-    """``path`` and ``text`` of the notes that searches cover: all ``.txt`` files, even empty ones."""
+    """``path`` and ``text`` of the notes that searches cover: all ``.txt`` files, empty or not."""
     return files.where(F.col(path).endswith(".txt")).select(
         F.col(path).alias("path"), text.decode_utf8(F.col(content)).alias("text")
     )

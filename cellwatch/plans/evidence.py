@@ -93,7 +93,7 @@ def summarize_requests(evidence: DataFrame) -> DataFrame:
 
 
 def summarize_detections(evidence: DataFrame, performance: DataFrame) -> DataFrame:
-    """One flat row per null-rate event: is it new, is the radio ailing too, has it been seen before?"""
+    """One flat row per null-rate event: its recent peak, the radio's state and past notes."""
     radio = performance.groupBy("cell_id", "event_date").agg(
         F.min("avg_call_setup_success_rate").alias("lowest_cssr")
     )
@@ -131,5 +131,5 @@ def diagnose(
     diagnosis: RowFunction = threshold_diagnosis,
     returns: str = "hypothesis string, confidence double",
 ) -> DataFrame:
-    """Apply the user's ``diagnosis`` to each request's evidence; a failure becomes its ``error``."""
+    """Apply the user's ``diagnosis`` to each request's evidence; a failure is its ``error``."""
     return apply_to_rows(evidence, diagnosis, returns, keep=["request_id", "cell_id"])

@@ -12,7 +12,7 @@ CLEARED = "CLEARED"
 
 
 def flatten_varbinds(traps: DataFrame) -> DataFrame:
-    """Show a trap's list of details as its length and as ``name=value;...``, both null for no list."""
+    """Show a trap's details as their number and as ``name=value;...``, both null for no list."""
     entries = F.transform(
         "varbinds",
         lambda bind: F.array_join(F.array(bind["name"], bind["value"]), "=", null_replacement=""),
@@ -98,7 +98,7 @@ def incident_groups(notes: DataFrame) -> DataFrame:
     """Group notes that a chain of shared devices on the same or neighbouring days connects.
 
     All notes that name a device during one run of consecutive days belong together, so each is
-    linked only to the run's first path. That is one edge per mention, and not one per pair of notes.
+    linked only to the run's first path. That is one edge per mention, not one per pair of notes.
     """
     notes = materialize(notes.select(F.col("source_file").alias("path"), "file_date", "devices"))
     mentions = (

@@ -1,6 +1,6 @@
-"""Findings, the conclusions that investigators hand in: their checks, and the reports they become."""
+"""Findings, the conclusions that investigators hand in: their checks and their reports."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.functions.numeric import nan_to_null
@@ -87,7 +87,7 @@ def render_reports(valid_findings: DataFrame, key: str = "finding_id") -> DataFr
 
 
 def decide_requests(evidence: DataFrame, findings: DataFrame) -> DataFrame:
-    """Per request with evidence: its ``status``, and the ``finding`` to report if that is ``written``.
+    """Per request with evidence: its ``status``, and if that is ``written``, the ``finding``.
 
     The other statuses say why there is no report: ``no_finding``, ``invalid_finding`` or
     ``thin_evidence``. Of several valid findings the last one counts.

@@ -50,12 +50,12 @@ def investigate(
     written out before the next, so losing an executor never makes an earlier turn be asked again.
     """
     nothing_yet = F.array().cast(f"array<struct<number int, lookup {LOOKUP}, answer string>>")
-    cases = with_brief(events).select("request_id", *FIELD_LABELS, "brief", nothing_yet.alias("seen"))
+    seen = nothing_yet.alias("seen")
+    cases = with_brief(events).select("request_id", *FIELD_LABELS, "brief", seen)
+    move = f"lookups array<{LOOKUP}>, finding {FINDING}"
     closed = []
     for turn in range(1, max_turns + 1):
-        moves = materialize(
-            apply_to_rows(cases, investigator, f"lookups array<{LOOKUP}>, finding {FINDING}", cases.columns)
-        )
+        moves = materialize(apply_to_rows(cases, investigator, move, keep=cases.columns))
         asks = F.isnull("finding") & (F.size("lookups") > 0) & F.lit(turn < max_turns)
         asking, done = split(moves, asks)
         closed.append(done.withColumn("turns", F.lit(turn)))
@@ -87,9 +87,9 @@ def _answers(
 
     context = lookups.with_context(calls_of(lookups.CONTEXT_TOOL, "cell_id", "event_date"), health)
     cells = calls_of(lookups.TREND_TOOL, "cell_id", "days")
-    trends = listed(lookups.call_trend(cells, health), lookups.CALL_TREND, "cdr_trend").join(
-        listed(lookups.radio_trend(cells, performance), lookups.RADIO_TREND, "kpi_trend"), _ASKED, "full"
-    )
+    calls = listed(lookups.call_trend(cells, health), lookups.CALL_TREND, "cdr_trend")
+    radio = listed(lookups.radio_trend(cells, performance), lookups.RADIO_TREND, "kpi_trend")
+    trends = calls.join(radio, _ASKED, "full")
     history = lookups.note_history(calls_of(lookups.HISTORY_TOOL, "keyword", "max_notes"), notes)
     found = (
         answer(context, *lookups.CONTEXT_MEASURES, "error")
@@ -124,5 +124,5 @@ def _outcomes(closed: DataFrame) -> DataFrame:
         "turns",
         F.size("seen").alias("lookups"),
         "finding.*",
-        F.when(status == "invalid_finding", F.col("problems")).otherwise(F.col("error")).alias("error"),
+        F.coalesce("error", F.when(status == "invalid_finding", F.col("problems"))).alias("error"),
     )

@@ -31,7 +31,13 @@ CONTEXT_MEASURES = (
     "roaming_calls",
     "avg_data_volume_mb",
 )
-CALL_TREND = ("event_date", "total_calls", "drop_rate_pct", "null_rate_duration", "avg_duration_sec")
+CALL_TREND = (
+    "event_date",
+    "total_calls",
+    "drop_rate_pct",
+    "null_rate_duration",
+    "avg_duration_sec",
+)
 RADIO_TREND = (
     "event_date",
     "technology",

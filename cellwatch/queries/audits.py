@@ -35,9 +35,10 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every raw call and reading went, from the gate to the daily tables."""
     exports = Exports(spark, data_dir)
-    calls = audits.reconcile_layers(exports.raw("call_records"), CALLS, ["cell_tower_id"])
-    radio = audits.reconcile_layers(exports.raw("kpi_readings"), READINGS, ["cell_id", "technology"])
-    return calls.unionByName(radio)
+    calls, readings = exports.raw("call_records"), exports.raw("kpi_readings")
+    return audits.reconcile_layers(calls, CALLS, ["cell_tower_id"]).unionByName(
+        audits.reconcile_layers(readings, READINGS, ["cell_id", "technology"])
+    )
 
 
 def kpi_schema_inference(spark: SparkSession, data_dir: str, first: date = FIRST_LOAD) -> DataFrame:

@@ -54,7 +54,9 @@ def next_day_degradation_model(
     return radio.backtest_degradation(_unrounded_readings(spark, data_dir), since)
 
 
-def note_cause_classifier(spark: SparkSession, data_dir: str, since: date = FIRST_LOAD) -> DataFrame:
+def note_cause_classifier(
+    spark: SparkSession, data_dir: str, since: date = FIRST_LOAD
+) -> DataFrame:
     """A suggested cause for each note that is unlabelled or new ``since`` a date."""
     return notes.suggest_causes(Exports(spark, data_dir).notes(), since)
 

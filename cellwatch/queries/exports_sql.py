@@ -20,7 +20,7 @@ def count_where(condition: str) -> str:
 
 
 def json_text(document: str, key: str) -> str:
-    return f"CASE WHEN json_type({document}, '$.{key}') = 'VARCHAR' THEN {document} ->> '$.{key}' END"
+    return f"if(json_type({document}, '$.{key}') = 'VARCHAR', {document} ->> '$.{key}', NULL)"
 
 
 def json_number(document: str, key: str) -> str:
@@ -158,7 +158,8 @@ SELECT path, modification_time,
         THEN items END AS records
 FROM listed"""
 
-READING_RECORDS = f"SELECT path, modification_time, unnest(records) AS record FROM ({READING_FILES})"
+READING_RECORDS = f"""
+SELECT path, modification_time, unnest(records) AS record FROM ({READING_FILES})"""
 
 
 def top(rows: str, columns: str, order: str, k: int) -> str:

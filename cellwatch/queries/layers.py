@@ -45,7 +45,7 @@ def silver_cdr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean radio table: one rounded row per cell and instant, with the rejects in quarantine."""
+    """The clean radio table: one rounded row per cell and instant, with rejects in quarantine."""
     lake = Lake.scratch(spark)
     silver.load(lake, READINGS, Exports(spark, data_dir).raw("kpi_readings"))
     return lake.table("silver.kpi").read()
@@ -79,7 +79,8 @@ def cdr_quarantine(
     spark: SparkSession, data_dir: str, first: date = FIRST_LOAD, last: date = LAST_LOAD
 ) -> DataFrame:
     """The rejected calls after two overlapping loads: each once, stamped when first seen."""
-    return _quarantine_of_two_loads(CALLS, Exports(spark, data_dir).raw("call_records"), first, last)
+    raw = Exports(spark, data_dir).raw("call_records")
+    return _quarantine_of_two_loads(CALLS, raw, first, last)
 
 
 def kpi_quarantine(
@@ -123,7 +124,7 @@ def cdr_upsert(spark: SparkSession, data_dir: str, since: date = FIRST_LOAD) ->
 
 
 def kpi_upsert(spark: SparkSession, data_dir: str, since: date = FIRST_LOAD) -> DataFrame:
-    """The clean readings after merging those landed ``since`` a date, with what happened to each."""
+    """The clean readings after merging those landed ``since`` a date, each with its action."""
     raw = Exports(spark, data_dir).raw("kpi_readings")
     return _merge_later_rows(READINGS, raw, since).select(*raw.columns, "event_date", "action")
 

@@ -123,7 +123,9 @@ class JsonReader:
         )
         return typed.withColumn(UNPARSED, F.when(F.size(rest) > 0, F.to_json(rest)))
 
-    def _new_columns(self, records: DataFrame, taken: list[str], room: int) -> dict[str, T.DataType]:
+    def _new_columns(
+        self, records: DataFrame, taken: list[str], room: int
+    ) -> dict[str, T.DataType]:
         unknown = records.select(
             F.map_filter("record", lambda key, _: ~key.isin(taken)).alias("record"),
             "modificationTime",

@@ -43,7 +43,7 @@ TABLES = {
 
 @dataclass(frozen=True)
 class Lake:
-    """The tables under ``root``. In the SQL catalog, layers are named ``<catalog_prefix><layer>``."""
+    """The tables under ``root``. In the SQL catalog, a layer is ``<catalog_prefix><layer>``."""
 
     spark: SparkSession
     root: str
@@ -88,7 +88,7 @@ class Lake:
         return [self.catalog_prefix + layer for layer in LAYERS]
 
     def register(self, name: str) -> None:
-        """Make a written table's current columns and partitions known to SQL, as an external table."""
+        """Make a written table's columns and partitions known to SQL, as an external table."""
         table, in_catalog = self.table(name), self.catalog_prefix + name
         schema, folders = table.schema(), table.layout.folders
         self.spark.sql(

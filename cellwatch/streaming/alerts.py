@@ -21,7 +21,7 @@ from cellwatch.streaming.runner import already_applied, drain
 
 
 def fire_alerts(lake: Lake, requests: DataFrame, quiet: timedelta = QUIET_PERIOD) -> Table:
-    """Append the requests that fire to ``triage.alerts``. Batches must follow each other in time."""
+    """Append the requests that fire to ``triage.alerts``. Batches must come in time order."""
     alerts = lake.table("triage.alerts", BY_BATCH)
     state = Table(lake.spark, f"{alerts.path}/last_fired")
     key = row_identity(ALERT_KEY).alias("key")
@@ -45,7 +45,8 @@ def fire_alerts(lake: Lake, requests: DataFrame, quiet: timedelta = QUIET_PERIOD
         )
         alerts.write_batch(fired, batch_id)
         after = before.unionByName(last_firings(alerts.read([str(batch_id)])))
-        state.replace(after.groupBy("key").agg(F.max("last_fired").alias("last_fired")), batch_id=batch_id)
+        latest = after.groupBy("key").agg(F.max("last_fired").alias("last_fired"))
+        state.replace(latest, batch_id=batch_id)
 
     events = accepted_events(requests).select("request_id", *ALERT_KEY, "received_at")
     drain(events, fire, alerts.checkpoint_path)

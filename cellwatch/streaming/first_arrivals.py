@@ -32,7 +32,8 @@ def first_arrivals(
     are read. A replayed batch gives the same rows, because it disregards its own entries.
     """
     ledger = Table(output.spark, f"{output.path}/seen", Layout(_KEY_DATE))
-    firsts = materialize(first_per_key(batch, keys, order).withColumn(_KEY_DATE, F.to_date(key_time)))
+    dated = batch.withColumn(_KEY_DATE, F.to_date(key_time))
+    firsts = materialize(first_per_key(dated, keys, order))
     if ledger.exists():
         seen = ledger.read(ledger.layout.count_rows(firsts)).where(F.col(BATCH_ID) < batch_id)
         firsts = materialize(firsts.join(seen, list(keys), "left_anti"))

@@ -37,7 +37,8 @@ def watch_null_rate(lake: Lake, raw_calls: DataFrame, late_after: timedelta = LA
     def add(batch: DataFrame, batch_id: int) -> None:
         if already_applied(table, batch_id):
             return
-        counts = first_arrivals(batch, batch_id, table, key, arrival, "start_timestamp").withColumns(
+        new_calls = first_arrivals(batch, batch_id, table, key, arrival, "start_timestamp")
+        counts = new_calls.withColumns(
             {
                 "event_date": F.to_date("start_timestamp"),
                 "window_start": start_of_hour(F.col("start_timestamp")),

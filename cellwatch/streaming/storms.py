@@ -30,7 +30,8 @@ def track_bursts(lake: Lake, raw_traps: DataFrame, max_gap: timedelta = MAX_GAP)
     def merge(batch: DataFrame, batch_id: int) -> None:
         if already_applied(table, batch_id):
             return
-        spans = first_arrivals(batch, batch_id, table, ["trap_id"], ["trap_time"], "trap_time").select(
+        new_traps = first_arrivals(batch, batch_id, table, ["trap_id"], ["trap_time"], "trap_time")
+        spans = new_traps.select(
             "device_id",
             F.col("trap_time").alias("first_trap"),
             F.col("trap_time").alias("last_trap"),
@@ -46,8 +47,8 @@ def track_bursts(lake: Lake, raw_traps: DataFrame, max_gap: timedelta = MAX_GAP)
             ("first_trap", "last_trap"),
             max_gap,
             sums=["traps", "critical_traps"],
-        )
-        table.replace(bursts.withColumn("event_date", F.to_date("first_trap")), dates, batch_id=batch_id)
+        ).withColumn("event_date", F.to_date("first_trap"))
+        table.replace(bursts, dates, batch_id=batch_id)
 
     drain(traps, merge, table.checkpoint_path)
     return table

@@ -53,7 +53,7 @@ def log_answers(
     window: timedelta = ANSWER_WINDOW,
     disorder: timedelta = DISORDER,
 ) -> Table:
-    """Append to ``triage.answers`` every request, and every finding within ``window`` of its request.
+    """Append to ``triage.answers`` every request, and its findings that came within ``window``.
 
     The join keeps a row only until the slower stream has passed its window, so either stream may
     run ahead. Logging the request itself shows it as unanswered at once, where an outer join would

@@ -28,7 +28,7 @@ def lake(spark, tmp_path) -> Lake:
 
 @pytest.fixture(scope="session")
 def rough_tables(tmp_path_factory) -> str:
-    """The exported tables with more nulls, more copies, and one cell that has a third of the rows."""
+    """The exported tables with more nulls, more copies, and a cell with a third of the rows."""
     folder = tmp_path_factory.mktemp("rough")
     write_rough_copy(data_dir("sf0.01"), folder)
     return str(folder)

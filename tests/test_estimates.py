@@ -66,13 +66,13 @@ def test_noisy_devices_stand_out_among_more_than_a_sketch_can_hold(spark):
 
 
 def test_noisy_devices_of_the_exported_feed(spark, rough_tables):
-    counts = Counter(d for (d,) in database(rough_tables).sql("SELECT device_id FROM snmp_traps").fetchall())
-    del counts[None]
+    counts = Counter(database(rough_tables).table("snmp_traps").df().device_id.dropna())
     total = counts.total()
 
     found = estimates.approx_noisy_devices(spark, rough_tables).collect()
 
-    assert {device for device in counts if counts[device] >= total / 100} <= {r.device_id for r in found}
+    floods = {device for device in counts if counts[device] >= total / 100}
+    assert floods <= {row.device_id for row in found}
     for device, estimate, all_traps in found:
         assert counts[device] >= total / 200 and all_traps == total
         assert abs(estimate - counts[device]) <= total / 400
@@ -80,12 +80,13 @@ def test_noisy_devices_of_the_exported_feed(spark, rough_tables):
 
 def test_a_sample_is_three_real_rows(spark, rough_tables):
     sample = rows_of(audits.customer_sample(spark, rough_tables))
-    assert len(sample) == 3 and set(sample) <= set(database(rough_tables).table("subscribers").fetchall())
+    customers = database(rough_tables).table("subscribers").fetchall()
+    assert len(sample) == 3 and set(sample) <= set(customers)
 
 
 def test_each_cell_is_nearest_to_its_own_cluster(spark):
     folder, profiles = data_dir("sf0.01"), {}
-    hours = database(folder).sql(f"SELECT cell_tower_id, list(hour) FROM ({sql.CALLS}) GROUP BY ALL")
+    hours = database(folder).sql(f"SELECT cell_tower_id, list(hour) FROM ({sql.CALLS}) GROUP BY 1")
     for cell, called_at in hours.fetchall():
         if len(called_at) >= 24:
             profiles[cell] = np.bincount(called_at, minlength=24) / len(called_at)
@@ -106,7 +107,7 @@ def test_planted_shapes_become_the_clusters(spark, shapes):
     calls = spark.range(24 * 200).selectExpr(
         "CAST(id % 200 AS string) AS cell_tower_id", f"least(id % 200, {shapes - 1}) AS hour"
     )
-    groups = rows_of(traffic.cluster_cells(calls).select("cluster", "distance", "peak_hour").distinct())
+    groups = sorted(set(rows_of(traffic.cluster_cells(calls), "cluster", "distance", "peak_hour")))
     assert [group[:2] for group in groups] == [(label, 0.0) for label in range(shapes)]
 
 
@@ -143,7 +144,8 @@ def test_throughput_fit_is_as_good_as_least_squares(spark, rough_tables):
 @pytest.mark.parametrize("noise_per_load", [0, -30])
 def test_throughput_fit_copes_with_a_constant_or_redundant_input(spark, noise_per_load):
     lines = [(n / 200, -100.1 + noise_per_load * n / 200, 80 - n / 4) for n in range(200)]
-    readings = raw_readings(spark, *[dict(zip((radio.LOAD, radio.NOISE, radio.THROUGHPUT), line)) for line in lines])
+    measures = (radio.LOAD, radio.NOISE, radio.THROUGHPUT)
+    readings = raw_readings(spark, *[dict(zip(measures, line)) for line in lines])
     fit = radio.fit_throughput(readings.repartition(7)).first()
     for load, noise, throughput in lines:
         predicted = fit.intercept + fit.per_load * load + fit.per_dbm * noise
@@ -153,7 +155,7 @@ def test_throughput_fit_copes_with_a_constant_or_redundant_input(spark, noise_pe
 def test_risk_ranks_days_about_as_well_as_their_handover_rate(spark):
     def area_under_curve(scores, labels):
         positives, negatives = labels.sum(), (~labels).sum()
-        return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / positives / negatives
+        return (scores.rank()[labels].mean() - (positives + 1) / 2) / negatives
 
     folder = data_dir("sf0.1")
     handover = database(folder).sql(
@@ -193,7 +195,8 @@ def test_a_note_is_not_classified_by_its_own_label(spark):
     texts = ["battery flat\nCAUSE: power", "clock drift\nCAUSE: timing"]
     texts += ["CAUSE: timing clock drift\r\nbattery", "CAUSE: \nCAUSE: power\nclock"]
     rows = [(f"n{n}", at(n), text) for n, text in enumerate(texts)]
-    given = frame(spark, "source_file string, modification_time timestamp_ntz, raw_text string", rows)
+    columns = "source_file string, modification_time timestamp_ntz, raw_text string"
+    given = frame(spark, columns, rows)
     assert rows_of(notes.suggest_causes(given, day(2))) == [
         ("n2", "timing", "power"),
         ("n3", None, "timing"),

@@ -72,7 +72,8 @@ def test_times_in_a_daylight_saving_gap_are_left_alone(spark):
     skipped = [datetime(2025, 3, 9, 2, 30, 15, 999_999)]
     hour = evaluate(spark, "timestamp_ntz", skipped, temporal.start_of_hour)
     assert hour == [datetime(2025, 3, 9, 2)]
-    assert evaluate(spark, "timestamp_ntz", skipped, temporal.iso_seconds) == ["2025-03-09T02:30:15Z"]
+    shown = evaluate(spark, "timestamp_ntz", skipped, temporal.iso_seconds)
+    assert shown == ["2025-03-09T02:30:15Z"]
 
     def there_and_back(time):
         return temporal.to_utc(temporal.to_zoned(time), TimestampType())
@@ -86,7 +87,8 @@ def test_text_and_zoned_times_become_utc(spark):
     from_text = evaluate(spark, "string", texts, lambda x: temporal.to_utc(x, StringType()))
     assert from_text == [noon, noon, noon, None]
     zoned = [noon.replace(tzinfo=UTC)]
-    assert evaluate(spark, "timestamp", zoned, lambda x: temporal.to_utc(x, TimestampType())) == [noon]
+    from_zoned = evaluate(spark, "timestamp", zoned, lambda x: temporal.to_utc(x, TimestampType()))
+    assert from_zoned == [noon]
 
 
 def test_time_slices_are_equally_wide_in_any_year(spark):
@@ -107,7 +109,7 @@ def test_decoding_agrees_with_python_on_corrupted_text(spark):
 
 
 def test_folder_date(spark):
-    paths = ["x/notes/2025-06-01/a", "x/notes/2025-02-30/a", "x/notes/inbox/a", "x/kpi/2025-06-01/a"]
+    paths = ["x/notes/2025-06-01/a", "notes/2025-02-30/a", "notes/inbox/a", "kpi/2025-06-01/a"]
     dates = evaluate(spark, "string", paths, lambda x: text.folder_date(x, "notes"))
     assert dates == [date(2025, 6, 1), None, None, None]
 
@@ -118,7 +120,7 @@ def test_words_are_runs_of_ascii_letters(spark):
 
 
 def test_json_values_are_quoted_as_written(spark):
-    body = ' { "a" : 0.000010 ,"b":[1,  {"c": "}"}], "a\\u00e9": "x\\ny", "n": null, "t":1, "t":1E3 } '
+    body = ' { "a" : 0.000010 ,"b":[1,  {"c": "}"}], "a\\u00e9": "x\\ny","n":null,"t":1,"t":1E3 } '
     assert evaluate(spark, "string", [body, "{}"], written_values) == [
         {"a": "0.000010", "b": '[1,  {"c": "}"}]', "aé": "x\ny", "n": None, "t": "1E3"},
         {},

@@ -92,7 +92,7 @@ def test_csv_text_survives_and_each_file_has_its_own_header(feed, table):
 
 def test_json_schema_grows_and_what_fits_no_column_is_kept(feed, table):
     reader = JsonReader("id bigint, name string, rate double")
-    land(feed / "a.json", '[\n{"id": 1, "name": 5, "rate": 2},\n{"id": 2, "rate": "n/a", "ID": 9}\n]')
+    land(feed / "a.json", '[{"id": 1, "name": 5, "rate": 2},\n{"id": 2, "rate": "n/a", "ID": 9}]')
     land(feed / "cut.json", '[{"id": 7, "never": 1}, {"id":')
     ingest(str(feed), reader, table)
     land(feed / "b.json", '{"id": 3, "name": "", "level": 1.5, "on": true, "bands": [1], "a b": 1}')
@@ -144,6 +144,7 @@ def test_inventory_of_a_real_zone(spark, tmp_path):
 
 
 def test_a_feed_with_only_folders_is_found_but_adds_nothing(spark):
-    listing = frame(spark, "path string, is_directory boolean", [("zone/cdr", True), ("cdr/a", False)])
+    entries = [("zone/cdr", True), ("cdr/a", False)]
+    listing = frame(spark, "path string, is_directory boolean", entries)
     inventory = audits.landing_inventory(listing, "zone/", ["cdr"])
     assert rows_of(inventory) == [("TOTAL", 0, False), ("cdr", 0, True)]

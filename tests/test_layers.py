@@ -23,7 +23,8 @@ def test_newest_passing_delivery_wins(spark):
 
 
 def test_without_a_running_number_the_winner_does_not_depend_on_order(spark):
-    raw = raw_calls(spark, *[{"cdr_id": "x", "duration_sec": n} for n in range(9)]).drop("record_seq")
+    versions = [{"cdr_id": "x", "duration_sec": seconds} for seconds in range(9)]
+    raw = raw_calls(spark, *versions).drop("record_seq")
     winners = [rows_of(CALLS.clean(raw.orderBy(sort("duration_sec")))) for sort in (F.asc, F.desc)]
     assert winners[0] == winners[1] and len(winners[0]) == 1
 

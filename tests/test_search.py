@@ -69,7 +69,7 @@ def checked_quality(found, queries, documents):
 
 def test_similar_notes_are_the_best_ones_while_the_notes_fit_one_block(spark):
     tables = database(data_dir("sf0.01"))
-    notes = tables.sql("SELECT path, content FROM noc_note_files WHERE path LIKE '%.txt'").fetchall()
+    notes = tables.sql("SELECT path, content FROM noc_note_files WHERE path ~~ '%.txt'").fetchall()
     findings = tables.sql(
         "SELECT finding_id, concat_ws(' ', root_cause_hypothesis, narrative) FROM triage_findings"
     ).fetchall()
@@ -90,7 +90,8 @@ def test_indexed_search_stays_near_the_best_with_copies_and_rare_words(spark):
 
     documents = {f"d{n}": text(20) for n in range(600)} | {"lonely": "everywhere unique"}
     documents |= {f"copy{n}": documents["d0"] for n in range(300)}
-    queries = dict(enumerate([*(text(8) for _ in range(500)), "unique", "everywhere", "unseen", ""]))
+    odd_ones = ["unique", "everywhere", "unseen", ""]
+    queries = dict(enumerate([text(8) for _ in range(500)] + odd_ones))
     queries |= dict.fromkeys(range(1000, 1100), documents["d0"])
 
     found = similarity.most_similar_texts(

@@ -9,6 +9,7 @@ from cellwatch.streaming import alerts, hourly, layers, runner, storms, triage
 from tests.support import at, frame, raw_calls, raw_readings, rows_of
 
 REQUESTS = "request_id long, received_at timestamp_ntz, body string"
+FINDINGS = "finding_id long, request_id long, submitted_at timestamp_ntz"
 
 
 @pytest.fixture(autouse=True)
@@ -38,19 +39,23 @@ def deliver(spark, tmp_path):
 
 
 def test_a_correction_moves_a_call_and_an_older_version_cannot_move_it_back(spark, lake, deliver):
-    versions = [{"cdr_id": "x", "start_timestamp": at(n), "cell_tower_id": f"C{n}"} for n in (1, 2, 3)]
+    versions = [
+        {"cdr_id": "x", "start_timestamp": at(n), "cell_tower_id": f"C{n}"} for n in (1, 2, 3)
+    ]
     raw = raw_calls(spark, *versions, {}, {"cdr_id": None})
     for numbers in ("0, 3, 4", "2, 4", "1, 3"):
         batch = raw.where(f"record_seq IN ({numbers})")
         layers.keep_current(lake, CALLS, deliver(batch), [gold.HEALTH])
 
-    assert rows_of(lake.table("silver.cdr").read()) == rows_of(CALLS.clean(raw))
-    assert rows_of(lake.table(gold.HEALTH.name).read()) == rows_of(gold.HEALTH.plan(CALLS.clean(raw)))
+    at_once = CALLS.clean(raw)
+    assert rows_of(lake.table("silver.cdr").read()) == rows_of(at_once)
+    assert rows_of(lake.table(gold.HEALTH.name).read()) == rows_of(gold.HEALTH.plan(at_once))
     assert lake.table("quarantine.cdr").count() == 1
 
 
 def test_a_replaced_reading_leaves_its_technology(spark, lake, deliver):
-    raw = raw_readings(spark, {"rrc_connected_users": 9}, {"technology": "5G", "rrc_connected_users": 1})
+    versions = [{"rrc_connected_users": 9}, {"technology": "5G", "rrc_connected_users": 1}]
+    raw = raw_readings(spark, *versions)
     for number in (0, 1):
         batch = raw.where(f"record_seq = {number}")
         layers.keep_current(lake, READINGS, deliver(batch), [gold.PERFORMANCE])
@@ -81,7 +86,8 @@ def test_a_late_trap_joins_two_bursts_across_midnight(spark, lake, deliver):
     for minutes in ([-11, -6, 4, 9, 15, 9000], [9, -1, -1]):
         traps = [(m, "D", at(2, minutes=m), "CRITICAL" if m > 0 else None) for m in minutes]
         bursts = storms.track_bursts(lake, deliver(frame(spark, columns, traps)))
-    assert rows_of(storms.storms(bursts.read())) == [("D", at(2, minutes=-11), at(2, minutes=9), 5, 2)]
+    storm = ("D", at(2, minutes=-11), at(2, minutes=9), 5, 2)
+    assert rows_of(storms.storms(bursts.read())) == [storm]
     assert bursts.count() == 3
 
 
@@ -125,7 +131,7 @@ def test_answers_are_matched_whichever_stream_runs_ahead(spark, lake, deliver, a
     ]
     rows = {
         "requests": frame(spark, REQUESTS, received.items()),
-        "findings": frame(spark, "finding_id long, request_id long, submitted_at timestamp_ntz", submitted),
+        "findings": frame(spark, FINDINGS, submitted),
     }
     for first_run in (True, False):
         streams = [

@@ -102,8 +102,8 @@ def test_append_unseen_treats_nulls_as_equal_and_writes_only_news(spark, lake):
     assert not table.exists()
 
     loads = [[(None, 1, 1), ("a", None, 1)], [(None, 1, 2), ("a", None, 2), (None, 2, 2)]]
-    added = [append_unseen(table, frame(spark, columns, rows), ["run"], "arrived") for rows in loads]
-    assert added == [2, 1]
+    for rows, news in zip(loads, (2, 1)):
+        assert append_unseen(table, frame(spark, columns, rows), ["run"], "arrived") == news
     assert rows_of(table.read()) == [(None, 1, 1), (None, 2, 2), ("a", None, 1)]
 
 

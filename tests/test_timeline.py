@@ -16,14 +16,13 @@ EVENTS = "key string, time timestamp_ntz, id long"
 def events(seed, count, span_hours=48, step_minutes=15):
     rng = random.Random(seed)
     steps = span_hours * 60 // step_minutes
-    return [
-        (
-            rng.choices(["hot", "warm", "cold", f"rare{seed}"], [30, 8, 2, 1])[0],
-            at(1, minutes=step_minutes * rng.randrange(steps), microseconds=rng.choice([0, 0, 1, -1])),
-            number,
-        )
-        for number in range(count)
-    ]
+    keys = rng.choices(["hot", "warm", "cold", f"rare{seed}"], [30, 8, 2, 1], k=count)
+
+    def time():
+        jitter = rng.choice([0, 0, 1, -1])
+        return at(1, minutes=step_minutes * rng.randrange(steps), microseconds=jitter)
+
+    return [(key, time(), number) for number, key in enumerate(keys)]
 
 
 def times_by_key(rows):
@@ -33,15 +32,16 @@ def times_by_key(rows):
 @pytest.mark.parametrize("rows_per_lane", [timeline.ROWS_PER_LANE, 4])
 def test_asof_join(spark, rows_per_lane):
     tolerance = timedelta(hours=3)
-    left, right = events(1, 600), {(key, time): id for key, time, id in events(2, 60)}
+    left = events(1, 600)
+    right = list({row[:2]: row for row in events(2, 60)}.values())
 
     def match(key, time):
-        fitting = [(t, id) for (k, t), id in right.items() if k == key and t <= time < t + tolerance]
+        fitting = [(t, id) for k, t, id in right if k == key and t <= time < t + tolerance]
         return max(fitting, default=(None, None))
 
     joined = timeline.asof_join(
         frame(spark, EVENTS, left),
-        frame(spark, "key string, since timestamp_ntz, value long", [(*k, right[k]) for k in right]),
+        frame(spark, "key string, since timestamp_ntz, value long", right),
         ["key"],
         "time",
         "since",

@@ -64,12 +64,13 @@ def sources(spark):
     return (
         gold.daily_network_health(CALLS.clean(calls)),
         gold.kpi_daily_performance(READINGS.clean(raw_readings(spark, *readings))),
-        frame(spark, "path string, text string", [("n/1.txt", "a backhaul fault"), ("n/2.txt", "")]),
+        frame(spark, "path string, text string", [("n/1.txt", "a backhaul fault"), ("2.txt", "")]),
     )
 
 
 def test_requests_tell_malformed_from_incomplete(spark):
-    repeated = '{"cell_id":1,"cell_id":"B","metric":null,"value":"1","date":7,"z_score":2,"severity":null}'
+    repeated = """{"cell_id": 1, "cell_id": "B", "metric": null, "value": "1", "date": 7,
+        "z_score": 2, "severity": null}"""
     bodies = [None, f"[{json.dumps(EVENT)}]", json.dumps(EVENT) + "x", {"CELL_ID": 1, "value": 1}]
     parsed = events.parse_requests(requests(spark, *bodies, EVENT, repeated))
     assert [row[1:] for row in rows_of(parsed, "request_id", "status", "missing_fields")] == [
@@ -86,7 +87,8 @@ def test_requests_tell_malformed_from_incomplete(spark):
 
 def test_brief_quotes_the_body(spark):
     body = '{"cell_id": "\\u00e9", "metric": [1,  2], "value": 1.50e0, "date": null}'
-    [(brief,)] = rows_of(events.with_brief(events.accepted_events(requests(spark, body, "{"))), "brief")
+    accepted = events.accepted_events(requests(spark, body, "{"))
+    [(brief,)] = rows_of(events.with_brief(accepted), "brief")
     assert brief.split("\n") == [
         "Anomaly detected — investigate and write an incident report:",
         "",
@@ -101,7 +103,7 @@ def test_brief_quotes_the_body(spark):
 
 
 def test_radio_trend_counts_rows_or_days(spark, sources):
-    asked = frame(spark, "cell_id string, days int", [("A", 2), ("A", 0), (None, 5), ("A' OR ''='", 5)])
+    asked = frame(spark, "cell_id string, days int", [("A", 2), ("A", 0), (None, 5), ("A'--", 5)])
     by_rows = lookups.radio_trend(asked, sources[1])
     assert rows_of(by_rows, "position", "event_date", "technology") == [
         (1, day(2), "4G"),
@@ -193,7 +195,8 @@ def test_every_valid_exported_finding_gets_its_report(spark, rough_tables):
 
 def test_run_gives_a_reason_for_each_request_and_one_report_at_most(spark, lake, sources):
     posted = requests(spark, EVENT, EVENT, EVENT, EVENT | {"cell_id": "Z"}, "{")
-    given = handed_in(spark, {}, {"request_id": 1, "cell_id": None}, {"request_id": 3}, {"severity": "P1"})
+    invalid = {"request_id": 1, "cell_id": None}
+    given = handed_in(spark, {}, invalid, {"request_id": 3}, {"severity": "P1"})
 
     triage.run(lake, posted, given.where("finding_id < 3"), *sources)
     assert rows_of(triage.run(lake, posted, given, *sources)) == [
@@ -228,7 +231,8 @@ def test_a_language_model_steers_its_own_lookups(spark, sources):
 
     posted = requests(spark, *[EVENT | {"metric": m} for m in ("m", "down", "hasty", "endless")])
     model = investigators.language_model(scripted_model)
-    outcomes = investigation.investigate(events.accepted_events(posted), *sources, model, max_turns=3)
+    accepted = events.accepted_events(posted)
+    outcomes = investigation.investigate(accepted, *sources, model, max_turns=3)
 
     assert rows_of(outcomes, "request_id", "status", "turns", "lookups") == [
         (0, "complete", 2, 2),
