@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.operators.merge import merge_rows
+from cellwatch.operators import merge
 from cellwatch.operators.schemas import conform, merge_schemas, row_identity
 from cellwatch.sources.scratch import materialize
 from cellwatch.sources.table import Table
@@ -17,25 +17,29 @@ def upsert(
     keys: Sequence[str],
     version: Sequence[str] = (),
     keys_fix_partition: bool = False,
-) -> None:
+) -> DataFrame | None:
     """Merge ``source``, one row per key, into a partitioned table, or create the table from it.
 
-    Only the partitions that receive rows, or hold an older row of an incoming key, are rewritten.
-    Finding the latter takes a scan of the key columns, which ``keys_fix_partition`` spares where a
-    key can only ever lie in one partition. With ``version``, outdated source rows change nothing.
+    With ``version``, a source row that is no newer than the stored one changes nothing. Only the
+    partitions that gain or lose a row are rewritten. Finding them takes a scan of the whole table's
+    key columns, unless ``keys_fix_partition`` says that a key can only ever lie in one partition.
+
+    After a merge, returns each changed key with its ``action`` and its ``previous`` partition.
     """
     table.recover()
     if not table.exists():
         table.overwrite(source)
-        return
-    source = materialize(source)
-    partition = table.layout.partition_by
-    affected = source.select(partition)
-    if not keys_fix_partition:
-        matched = table.read().join(source, list(keys), "left_semi")
-        affected = affected.union(matched.select(partition))
-    partitions = list(table.layout.count_rows(affected))
-    table.replace(merge_rows(table.read(partitions), source, keys, version), partitions)
+        return None
+
+    layout, source = table.layout, materialize(source)
+    candidates = table.read(layout.count_rows(source) if keys_fix_partition else None)
+    matches = materialize(merge.match_keys(candidates, source, keys, layout.partition_by, version))
+    changes = merge.effective_changes(source, matches, keys)
+
+    left_behind = matches.where("replaced").select("previous")
+    if partitions := layout.count_rows(changes.select(layout.partition_by).union(left_behind)):
+        table.replace(merge.merge_rows(table.read(partitions), changes, keys), partitions)
+    return merge.merge_actions(changes, matches, keys)
 
 
 def append_unseen(

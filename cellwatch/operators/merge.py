@@ -1,41 +1,49 @@
-"""Merging changed rows into keyed rows. Both sides have one row per key; null keys never match."""
+"""Merging changed rows into keyed rows. Both sides have one row per key; null keys never match.
+
+The target only ever meets the source in inner and anti-joins, so against a small source it is
+scanned but not shuffled.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def merge_rows(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], version: Sequence[str] = ()
+def match_keys(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    remember: str,
+    version: Sequence[str] = (),
 ) -> DataFrame:
-    """The target with matched rows replaced by the source's and new keys added; none is deleted.
+    """The keys that both sides have, with the target's ``remember`` column as ``previous``.
 
-    With ``version`` columns, a source row that is older than the target's changes nothing. Only
-    anti-joins are used, so against a small source the target's rows are not shuffled.
+    A key is ``replaced`` unless ``version`` columns say that the source's row is no newer.
     """
-    old, new = target.alias("old"), source.alias("new")
-    same_key = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in keys]
-    if not version:
-        return old.join(new, same_key, "left_anti").unionByName(source, allowMissingColumns=True)
+    old = target.select(*keys, F.col(remember).alias("previous"), F.struct(*version).alias("old"))
+    new = source.select(*keys, F.struct(*version).alias("new"))
+    replaced = F.col("new") > F.col("old") if version else F.lit(True)
+    return old.join(new, list(keys)).select(*keys, "previous", replaced.alias("replaced"))
 
-    def version_of(side: str) -> Column:
-        return F.struct(*[f"{side}.{name}" for name in version])
 
-    outdated = version_of("new") < version_of("old")
-    kept = old.join(new, [*same_key, ~outdated], "left_anti")
-    applied = new.join(old, [*same_key, outdated], "left_anti")
-    return kept.unionByName(applied, allowMissingColumns=True)
+def effective_changes(source: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The source rows that bring a new key or replace a row."""
+    return source.join(matches.where("NOT replaced"), list(keys), "left_anti")
 
 
-def merge_actions(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], previous: Sequence[Column] = ()
-) -> DataFrame:
-    """Per source key, whether it gets ``updated`` or ``inserted``, with ``previous`` values."""
-    before = target.select(*keys, F.lit("updated").alias("action"), *previous)
-    return source.select(*keys).join(before, list(keys), "left").fillna({"action": "inserted"})
+def merge_rows(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target with matched rows replaced whole and new keys added; none is deleted."""
+    kept = target.join(changes, list(keys), "left_anti")
+    return kept.unionByName(changes, allowMissingColumns=True)
+
+
+def merge_actions(changes: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per changed key, its ``action``, ``updated`` or ``inserted``, and its ``previous`` value."""
+    action = F.when(F.col("replaced"), "updated").otherwise("inserted").alias("action")
+    return changes.select(*keys).join(matches, list(keys), "left").select(*keys, action, "previous")
 
 
 def with_actions(merged: DataFrame, actions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Label merged rows with their ``merge_actions``; rows that the source lacks were ``kept``."""
+    """Label merged rows with their ``merge_actions``; all other rows were ``kept``."""
     return merged.join(actions, list(keys), "left").fillna({"action": "kept"})

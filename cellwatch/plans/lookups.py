@@ -81,7 +81,8 @@ def radio_trend(
 
 def _newest(askers: DataFrame, daily: DataFrame, ties: Sequence[str]) -> DataFrame:
     newest_first = Window.partitionBy("cell_id").orderBy(F.desc("event_date"), *ties)
-    ranked = daily.withColumn("position", F.dense_rank().over(newest_first))
+    asked_about = daily.join(askers.select("cell_id").distinct(), "cell_id", "left_semi")
+    ranked = asked_about.withColumn("position", F.dense_rank().over(newest_first))
     own_columns = [name for name in askers.columns if name not in ("cell_id", "days")]
     return (
         askers.join(ranked, "cell_id")

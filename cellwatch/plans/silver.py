@@ -36,6 +36,11 @@ class KeyedFeed:
     # Where times arrive as text, an unreadable one otherwise becomes a row without a date.
     rejects_unreadable_time: bool = True
 
+    @property
+    def key_holds_time(self) -> bool:
+        """If so, no correction can move a row to another date."""
+        return self.time in self.keys
+
     def passes(self, raw: DataFrame) -> Column:
         """The quality gate. Empty strings and missing measures pass."""
         complete = quality.is_complete(self.required)

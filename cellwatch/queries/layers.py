@@ -1,17 +1,16 @@
 """Queries that build or change the clean, quarantine and daily tables and return them as stored."""
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellwatch.jobs import gold, silver
 from cellwatch.jobs.maintenance import compact, upsert
 from cellwatch.operators.file_statistics import file_ranges
 from cellwatch.operators.layout import Layout
-from cellwatch.operators.merge import merge_actions, with_actions
+from cellwatch.operators.merge import with_actions
 from cellwatch.plans.silver import CALLS, READINGS, KeyedFeed
 from cellwatch.queries.exports import FIRST_LOAD, LAST_LOAD, Exports, load_time, split_at
 from cellwatch.session import run_together
@@ -91,23 +90,20 @@ def kpi_quarantine(
     return _quarantine_of_two_loads(READINGS, raw, first, last)
 
 
-def _merge_later_rows(
-    feed: KeyedFeed, raw: DataFrame, since: date, previous: Sequence[Column] = ()
-) -> DataFrame:
+def _merge_later_rows(feed: KeyedFeed, raw: DataFrame, since: date) -> DataFrame:
     table = Lake.scratch(raw.sparkSession).table(f"silver.{feed.name}")
     earlier, later = map(feed.clean, split_at(raw, since))
     _, later = run_together(
         table.spark, partial(upsert, table, earlier, feed.keys), partial(materialize, later)
     )
-    actions = materialize(merge_actions(table.read(), later, feed.keys, previous))
-    upsert(table, later, feed.keys, keys_fix_partition=feed.time in feed.keys)
+    actions = upsert(table, later, feed.keys, keys_fix_partition=feed.key_holds_time)
     return with_actions(table.read(), actions, feed.keys)
 
 
 def cdr_upsert(spark: SparkSession, data_dir: str, since: date = FIRST_LOAD) -> DataFrame:
     """The clean calls after merging those landed ``since`` a date, with what happened to each."""
     raw = Exports(spark, data_dir).raw("call_records")
-    merged = _merge_later_rows(CALLS, raw, since, [F.col("event_date").alias("previous_date")])
+    merged = _merge_later_rows(CALLS, raw, since)
     unmoved = F.when(F.col("action") == "kept", F.col("event_date"))
     return merged.select(
         "cdr_id",
@@ -119,7 +115,7 @@ def cdr_upsert(spark: SparkSession, data_dir: str, since: date = FIRST_LOAD) ->
         "duration_sec",
         "data_volume_mb",
         "action",
-        F.coalesce("previous_date", unmoved).alias("previous_date"),
+        F.coalesce("previous", unmoved).alias("previous_date"),
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from cellwatch.functions import json_values as J
 from cellwatch.operators.json_records import profile_columns, with_records
+from cellwatch.sources.scratch import materialize
 from cellwatch.sources.table import BATCH_ID
 
 LINEAGE_COLUMNS = (BATCH_ID, "ingest_date", "source_file")
@@ -104,35 +105,42 @@ class JsonReader:
 
     def read(self, files: DataFrame, known: T.StructType) -> DataFrame:
         records = with_records(files, F.col("content").cast("string")).select(
-            "path", "modificationTime", F.explode("records").alias("record")
-        )
-        reserved = (*LINEAGE_COLUMNS, UNPARSED)
-        declared = _types_in(self.types)
-        types = {c.name: c.dataType for c in known if c.name not in reserved} | declared
-        types |= self._new_columns(records, [*types, *reserved], self.max_columns - len(types))
-
-        typed = records.select(
-            *[self._value(name, types[name], name in declared).alias(name) for name in types],
-            F.col("record").alias(UNPARSED),
+            F.explode("records").alias(UNPARSED),
             F.col("path").alias("source_file"),
+            F.col("modificationTime").alias("_seen_at"),
         )
-        stored = F.array(*[F.when(F.col(name).isNotNull(), name).otherwise("") for name in types])
-        rest = F.map_filter(
-            UNPARSED,
-            lambda key, value: J.is_filled(value) & ((key == "") | ~F.array_contains(stored, key)),
-        )
-        return typed.withColumn(UNPARSED, F.when(F.size(rest) > 0, F.to_json(rest)))
-
-    def _new_columns(
-        self, records: DataFrame, taken: list[str], room: int
-    ) -> dict[str, T.DataType]:
-        unknown = records.select(
-            F.map_filter("record", lambda key, _: ~key.isin(taken)).alias("record"),
-            "modificationTime",
+        reserved = (UNPARSED, *LINEAGE_COLUMNS)
+        types = {c.name: c.dataType for c in known if c.name not in reserved}
+        types |= _types_in(self.types)
+        # The files are parsed once. New columns are then sought only in what is left over.
+        typed = materialize(self._take_out(records, types))
+        new_types = self._new_columns(typed, [*types, *reserved], self.max_columns - len(types))
+        rest = F.when(F.size(UNPARSED) > 0, F.to_json(UNPARSED)).alias(UNPARSED)
+        return self._take_out(typed, new_types).select(*types, *new_types, rest, "source_file")
+
+    def _take_out(self, rows: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
+        """Move keys from the ``unparsed`` map into columns; a value that does not fit stays."""
+        declared, columns = _types_in(self.types), {}
+        for name, data_type in types.items():
+            value = J.member(F.col(UNPARSED), name)
+            any_text = data_type == T.StringType() and name not in declared
+            columns[name] = value.cast("string") if any_text else J.as_type(value, data_type)
+        unfilled = F.array(*[F.when(F.isnull(name), name) for name in types]).cast("array<string>")
+
+        def stays(key: Column, value: Column) -> Column:
+            return ~key.isin(*types) | (F.array_contains("_unfilled", key) & J.is_filled(value))
+
+        return (
+            rows.withColumns(columns)
+            .withColumn("_unfilled", unfilled)
+            .withColumn(UNPARSED, F.map_filter(UNPARSED, stays))
+            .drop("_unfilled")
         )
+
+    def _new_columns(self, rows: DataFrame, taken: list[str], room: int) -> dict[str, T.DataType]:
         name = F.col("column_name")
         candidates = (
-            profile_columns(unknown, "record", "modificationTime")
+            profile_columns(rows, UNPARSED, "_seen_at")
             .where(name.rlike(r"\A[A-Za-z]\w*\z") & ~F.lower(name).isin([t.lower() for t in taken]))
             .orderBy(F.desc("objects"), name)
             .limit(max(room, 0))
@@ -146,13 +154,6 @@ class JsonReader:
             for column in chosen.values()
         }
 
-    @staticmethod
-    def _value(name: str, data_type: T.DataType, is_declared: bool) -> Column:
-        value = J.member(F.col("record"), name)
-        if data_type == T.StringType() and not is_declared:
-            return value.cast("string")
-        return J.as_type(value, data_type)
-
 
 @dataclass(frozen=True)
 class DocumentReader:

@@ -1,6 +1,9 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache, partial
 from uuid import uuid4
 from weakref import WeakSet
@@ -13,6 +16,7 @@ from cellwatch.sources import filesystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _materialized: WeakSet[DataFrame] = WeakSet()
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,12 +40,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/cellwatch-{label}-{uuid4().hex}"
 
 
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """On leaving, remove the tables that were materialized inside this block."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, as a table in the shared folder, and return a scan of that table.
 
     Use it where a result is read several times or a loop would grow its lineage. Unlike a cache it
     survives the loss of any executor, and later joins are planned from its true size. The table
-    is removed when the application ends. Materializing the scan again costs nothing.
+    is removed at the end of the enclosing ``short_lived`` block, or else of the application.
+    Materializing the scan again costs nothing.
     """
     if rows in _materialized:
         return rows
@@ -49,7 +62,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "step")
     rows.write.parquet(path)
     storage, location = filesystem.locate(spark, path)
-    storage.deleteOnExit(location)
+    if cleanup := _cleanup.get():
+        cleanup.callback(storage.delete, location, True)
+    else:
+        storage.deleteOnExit(location)
     scan = spark.read.schema(rows.schema).parquet(path)
     _materialized.add(scan)
     return scan

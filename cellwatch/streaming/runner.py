@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from cellwatch.sources.scratch import short_lived
 from cellwatch.sources.table import BATCH_ID, Table
 
 
@@ -13,8 +14,13 @@ def drain(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint:
     After a failure the next call delivers the unfinished batch again under the same id, so a sink
     must be safe to repeat.
     """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with short_lived():
+            sink(batch, batch_id)
+
     query = (
-        stream.writeStream.foreachBatch(sink)
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

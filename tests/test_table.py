@@ -9,7 +9,7 @@ from cellwatch.operators.file_statistics import file_overlaps, file_ranges
 from cellwatch.operators.layout import Layout
 from cellwatch.operators.schemas import SchemaConflict
 from cellwatch.queries import layers, layers_sql
-from cellwatch.sources import scratch
+from cellwatch.sources import filesystem, scratch
 from cellwatch.sources.file_sink import write_files
 from cellwatch.sources.lake import BY_DATE
 from cellwatch.sources.table import BY_BATCH, Table
@@ -39,9 +39,14 @@ def test_upsert_moves_a_key_and_leaves_other_dates_untouched(spark, table):
 
 
 def test_upsert_by_version_ignores_outdated_rows(spark, table):
-    for rows in ([("a", 5, day(1)), ("b", 5, day(1))], [("a", 4, day(2)), ("b", 6, day(2))]):
-        upsert(table, frame(spark, KEYED, rows), ["id"], ["version"])
+    for rows in ([("a", 5, day(1)), ("b", 5, day(1))], [("a", 4, day(3)), ("b", 6, day(2))]):
+        actions = upsert(table, frame(spark, KEYED, rows), ["id"], ["version"])
     assert rows_of(table.read()) == [("a", 5, day(1)), ("b", 6, day(2))]
+    assert rows_of(actions) == [("b", "updated", day(1))]
+    assert sorted(table.note().changed_since(1)) == [str(day(1)), str(day(2))]
+
+    assert upsert(table, table.read(), ["id"], ["version"]).isEmpty()
+    assert table.note().revision == 2
 
 
 def test_upsert_stopped_while_replacing_a_partition_loses_nothing(spark, table, monkeypatch):
@@ -163,6 +168,16 @@ def test_materialized_rows_live_in_the_shared_folder(spark):
     assert scratch.materialize(stored) is stored
 
 
+def test_short_lived_tables_are_removed_with_their_block(spark):
+    outer = scratch.materialize(spark.range(1))
+    with scratch.short_lived():
+        inner = scratch.materialize_all(spark.range(1), spark.range(2))
+        files = [file for rows in inner for file in rows.inputFiles()]
+        assert scratch.materialize(outer) is outer
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+    assert outer.count() == 1
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.test.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
