@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 
 from cellwatch.operators.baselines import trailing_days
 from cellwatch.plans import dashboard
-from cellwatch.session import run_together
+from cellwatch.runtime.scratch import materialize_all
+from cellwatch.runtime.session import run_together
 from cellwatch.sources.lake import Lake
-from cellwatch.sources.scratch import materialize_all
 
 
 def refresh(lake: Lake, health: DataFrame, performance: DataFrame, as_of: date) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellwatch.operators import merge
 from cellwatch.operators.schemas import conform, merge_schemas, row_identity
-from cellwatch.sources.scratch import materialize
+from cellwatch.runtime.scratch import materialize
 from cellwatch.sources.table import Table
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from cellwatch.jobs.maintenance import append_unseen
 from cellwatch.operators.json_records import merge_profiles
 from cellwatch.plans import reading_files
+from cellwatch.runtime.scratch import materialize
 from cellwatch.sources.lake import Lake
-from cellwatch.sources.scratch import materialize
 from cellwatch.sources.table import BY_BATCH
 
 

@@ -7,10 +7,10 @@ from cellwatch.jobs.maintenance import append_unseen, upsert
 from cellwatch.operators.layout import Layout
 from cellwatch.plans import events, evidence
 from cellwatch.plans.findings import decide_requests, render_reports, split_findings
-from cellwatch.session import run_together
+from cellwatch.runtime.scratch import materialize, materialize_all
+from cellwatch.runtime.session import run_together
 from cellwatch.sources.file_sink import write_files
 from cellwatch.sources.lake import Lake
-from cellwatch.sources.scratch import materialize, materialize_all
 
 EVIDENCE = "triage.evidence"
 VALID_FINDINGS = "triage.valid_findings"

@@ -12,7 +12,7 @@ from cellwatch.functions.temporal import instant
 from cellwatch.functions.text import words
 from cellwatch.operators import similarity
 from cellwatch.operators.quality import split
-from cellwatch.sources.scratch import materialize
+from cellwatch.runtime.scratch import materialize
 
 # The line with which an engineer labels a note, and all lines that could give the label away.
 CAUSE_LABEL = r"(?m)^CAUSE: ([a-z]*)"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwatch.functions.numeric import is_finite
-from cellwatch.sources.scratch import materialize
+from cellwatch.runtime.scratch import materialize
 
 THROUGHPUT, LOAD, NOISE = "dl_throughput_mbps", "dl_prb_utilization", "interference_level_dbm"
 DEGRADED_BELOW = 0.95

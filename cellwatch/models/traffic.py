@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.operators.baselines import history_before
-from cellwatch.session import run_together
-from cellwatch.sources.scratch import materialize
+from cellwatch.runtime.scratch import materialize
+from cellwatch.runtime.session import run_together
 
 HOURS = range(24)
 

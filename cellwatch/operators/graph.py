@@ -7,7 +7,7 @@ like any other hot key. Each pass is written out, which keeps the lineage short.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.sources.scratch import materialize, materialize_all
+from cellwatch.runtime.scratch import materialize, materialize_all
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwatch.sources.scratch import materialize
+from cellwatch.runtime.scratch import materialize
 
 # Up to this many bytes of keywords go into one automaton, and may be broadcast.
 KEYWORD_BYTES = 8 * 2**20

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from cellwatch.sources.scratch import materialize, materialize_all
+from cellwatch.runtime.scratch import materialize, materialize_all
 
 # One task compares about this many queries with this many documents at a time.
 BLOCK_ROWS = 2048

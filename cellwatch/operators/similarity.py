@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellwatch.functions.text import words
 from cellwatch.operators.nearest import BLOCK_ROWS, nearest_vectors
-from cellwatch.sources.scratch import materialize, materialize_all
+from cellwatch.runtime.scratch import materialize, materialize_all
 
 
 def most_similar_texts(

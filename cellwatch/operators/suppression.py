@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cellwatch.functions.temporal import interval, time_slice
 from cellwatch.operators.schemas import row_identity
 from cellwatch.operators.timeline import fill_backward
-from cellwatch.sources.scratch import materialize
+from cellwatch.runtime.scratch import materialize
 
 QUIET_PERIOD = timedelta(hours=24)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwatch.functions.temporal import interval, time_slice
-from cellwatch.sources.scratch import materialize
+from cellwatch.runtime.scratch import materialize
 
 SLICE = timedelta(hours=1)
 
@@ -53,20 +53,17 @@ def asof_join(
         F.struct(*right_values).alias("_right"),
     )
 
-    # Lanes only share out the work, so a count of one row in ``stride`` is enough to size them.
-    stride = max(rows_per_lane // 1000, 1)
+    # Rows are dealt by their hash. Lanes only share out the work, so a rough count will do.
+    row_hash = F.xxhash64("_left")
     overfull = F.broadcast(
-        left_rows.where(F.hash("_left") % stride == 0)
-        .groupBy(*group)
-        .agg(F.ceil(F.count("*") * stride / rows_per_lane).alias("_lanes"))
+        left_rows.groupBy(*group)
+        .agg(F.ceil(F.approx_count_distinct(row_hash, 0.3) / rows_per_lane).alias("_lanes"))
         .where(F.col("_lanes") > 1)
         .orderBy(F.desc("_lanes"), *group)
         .limit(_SPLIT_SLICES)
     )
     lanes = F.coalesce("_lanes", F.lit(1))
-    dealt = left_rows.join(overfull, group, "left").withColumn(
-        "_lane", F.pmod(F.xxhash64("_left"), lanes)
-    )
+    dealt = left_rows.join(overfull, group, "left").withColumn("_lane", F.pmod(row_hash, lanes))
     copied = right_rows.join(overfull, group, "left").withColumn(
         "_lane", F.explode(F.sequence(F.lit(0), lanes - 1))
     )

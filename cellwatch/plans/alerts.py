@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cellwatch.functions.scoring import SEVERITY_THRESHOLDS
 from cellwatch.operators import baselines, suppression
 from cellwatch.plans.anomalies import CELL, NULL_RATE
-from cellwatch.sources.scratch import materialize
+from cellwatch.runtime.scratch import materialize
 
 _COMPARISONS = {
     ">": operator.gt,

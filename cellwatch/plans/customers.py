@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cellwatch.functions.privacy import daily_pseudonym
 from cellwatch.operators.ranking import first_per_key
 from cellwatch.plans.silver import is_congestion_drop, lacks_duration
-from cellwatch.sources.scratch import materialize
+from cellwatch.runtime.scratch import materialize
 
 UNKNOWN_PLAN = "UNKNOWN"
 CALLER_LINE = r"CALLER: (\+[0-9]+)"

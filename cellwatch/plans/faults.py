@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellwatch.operators import graph, timeline
 from cellwatch.plans.silver import is_congestion_drop, lacks_duration
-from cellwatch.sources.scratch import materialize
+from cellwatch.runtime.scratch import materialize
 
 RAISING_SEVERITIES = ("CRITICAL", "MAJOR", "MINOR")
 CLEARED = "CLEARED"

@@ -21,7 +21,7 @@ from cellwatch.plans import lookups
 from cellwatch.plans.events import FIELD_LABELS, with_brief
 from cellwatch.plans.evidence import in_position_order
 from cellwatch.plans.findings import check_findings
-from cellwatch.sources.scratch import materialize
+from cellwatch.runtime.scratch import materialize
 
 MAX_TURNS = 10
 

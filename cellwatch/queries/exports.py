@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cellwatch.functions.temporal import instant
 from cellwatch.plans import documents, events, gold
 from cellwatch.plans.silver import CALLS, READINGS
-from cellwatch.session import apply_defaults
+from cellwatch.runtime.session import apply_defaults
 
 # The day that reports are about. Baselines end before it, and trends count back from it.
 REPORT_DATE = date(2025, 6, 30)

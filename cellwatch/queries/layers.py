@@ -13,9 +13,9 @@ from cellwatch.operators.layout import Layout
 from cellwatch.operators.merge import with_actions
 from cellwatch.plans.silver import CALLS, READINGS, KeyedFeed
 from cellwatch.queries.exports import FIRST_LOAD, LAST_LOAD, Exports, load_time, split_at
-from cellwatch.session import run_together
+from cellwatch.runtime.scratch import materialize
+from cellwatch.runtime.session import run_together
 from cellwatch.sources.lake import BY_DATE, Lake
-from cellwatch.sources.scratch import materialize
 from cellwatch.sources.table import lies_in
 
 CLEAN_CALL_COLUMNS = (

@@ -9,8 +9,8 @@ from cellwatch.models.investigators import playbook
 from cellwatch.operators.row_functions import RowFunction
 from cellwatch.plans import anomalies, events, evidence, findings, investigation, lookups
 from cellwatch.queries.exports import REPORT_DATE, Exports
+from cellwatch.runtime.scratch import materialize, materialize_all
 from cellwatch.sources.lake import Lake
-from cellwatch.sources.scratch import materialize, materialize_all
 
 
 def parse_anomaly_requests(spark: SparkSession, data_dir: str) -> DataFrame:

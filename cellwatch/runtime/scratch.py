@@ -10,8 +10,8 @@ from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwatch.session import run_together
-from cellwatch.sources import filesystem
+from cellwatch.runtime import filesystem
+from cellwatch.runtime.session import run_together
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

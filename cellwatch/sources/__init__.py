@@ -1 +1 @@
-"""Reading and writing: landed files, stored tables and shared scratch space."""
+"""Reading and writing: landed files, their formats, and the stored tables of the lake."""

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from cellwatch.functions import json_values as J
 from cellwatch.operators.json_records import profile_columns, with_records
-from cellwatch.sources.scratch import materialize
+from cellwatch.runtime.scratch import materialize
 from cellwatch.sources.table import BATCH_ID
 
 LINEAGE_COLUMNS = (BATCH_ID, "ingest_date", "source_file")
@@ -125,17 +125,16 @@ class JsonReader:
             value = J.member(F.col(UNPARSED), name)
             any_text = data_type == T.StringType() and name not in declared
             columns[name] = value.cast("string") if any_text else J.as_type(value, data_type)
-        unfilled = F.array(*[F.when(F.isnull(name), name) for name in types]).cast("array<string>")
+        moved = F.array(*[F.when(F.isnotnull(name), name) for name in types]).cast("array<string>")
 
         def stays(key: Column, value: Column) -> Column:
-            return ~key.isin(*types) | (F.array_contains("_unfilled", key) & J.is_filled(value))
+            misfit = J.is_filled(value) & ~F.array_contains(moved, key).eqNullSafe(True)
+            return ~key.isin(*types) | misfit
 
-        return (
-            rows.withColumns(columns)
-            .withColumn("_unfilled", unfilled)
-            .withColumn(UNPARSED, F.map_filter(UNPARSED, stays))
-            .drop("_unfilled")
-        )
+        # Mostly every key has moved, and then the map need not be gone through.
+        any_left = F.size(UNPARSED) > sum(F.isnotnull(name).cast("int") for name in types)
+        rest = F.when(any_left, F.map_filter(UNPARSED, stays))
+        return rows.withColumns(columns).withColumn(UNPARSED, rest)
 
     def _new_columns(self, rows: DataFrame, taken: list[str], room: int) -> dict[str, T.DataType]:
         name = F.col("column_name")

@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from cellwatch.operators.layout import Layout
 from cellwatch.operators.schemas import quoted
-from cellwatch.session import apply_defaults, run_together
-from cellwatch.sources import filesystem, scratch
+from cellwatch.runtime import filesystem, scratch
+from cellwatch.runtime.session import apply_defaults, run_together
 from cellwatch.sources.table import BY_BATCH, Table
 
 LAYERS = {

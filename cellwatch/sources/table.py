@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from cellwatch.operators.layout import Layout
 from cellwatch.operators.schemas import conform, merge_schemas
-from cellwatch.sources import filesystem
+from cellwatch.runtime import filesystem
 
 BATCH_ID = "batch_id"
 BY_BATCH = Layout(partition_by=BATCH_ID)
@@ -24,6 +24,7 @@ BY_BATCH = Layout(partition_by=BATCH_ID)
 # A partition is named by its value as text: a date or a number. None is the partition of nulls.
 Partition = str | None
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 
 
 def lies_in(column: str, partitions: Collection[Partition]) -> Column:
@@ -137,7 +138,9 @@ class Table:
         """Add rows, and any columns that they bring."""
         note = self._open_for_writing()
         schema = merge_schemas(note.columns(), rows.schema)
-        self._writer(self.layout.arrange(conform(rows, schema)), "append").parquet(self.data_path)
+        writer = self._writer(self.layout.arrange(conform(rows, schema)), "append")
+        # Under its default attempt id, a commit would also take in the files of a killed append.
+        writer.option(_ATTEMPT_ID, uuid4().int % 2**31).parquet(self.data_path)
         note.record_change(None)
         self._commit(note, schema, {})
 
@@ -190,6 +193,11 @@ class Table:
         if note.pending:
             self._publish(note)
 
+    def has_applied(self, batch_id: int) -> bool:
+        """Whether the table, once recovered, reflects this batch. A sink that adds must skip it."""
+        self.recover()
+        return self.bookmark(BATCH_ID, -1) >= batch_id
+
     def _publish(self, note: TableNote) -> None:
         pending = note.pending
         schema, partitions = StructType.fromJson(pending["schema"]), pending["partitions"]

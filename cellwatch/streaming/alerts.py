@@ -15,9 +15,9 @@ from cellwatch.operators.schemas import row_identity
 from cellwatch.operators.suppression import QUIET_PERIOD, firings
 from cellwatch.plans.alerts import ALERT_KEY
 from cellwatch.plans.events import accepted_events
+from cellwatch.runtime.streams import drain
 from cellwatch.sources.lake import Lake
 from cellwatch.sources.table import BY_BATCH, Table
-from cellwatch.streaming.runner import already_applied, drain
 
 
 def fire_alerts(lake: Lake, requests: DataFrame, quiet: timedelta = QUIET_PERIOD) -> Table:
@@ -30,7 +30,7 @@ def fire_alerts(lake: Lake, requests: DataFrame, quiet: timedelta = QUIET_PERIOD
         return fired.select(key, F.col("received_at").alias("last_fired"))
 
     def fire(events: DataFrame, batch_id: int) -> None:
-        if already_applied(state, batch_id):
+        if state.has_applied(batch_id):
             return
         before = state.read_or_empty(last_firings(events))
 

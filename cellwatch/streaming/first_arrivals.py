@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cellwatch.operators.layout import Layout
 from cellwatch.operators.ranking import first_per_key
-from cellwatch.sources.scratch import materialize
+from cellwatch.runtime.scratch import materialize
 from cellwatch.sources.table import BATCH_ID, Table
 
 _KEY_DATE = "key_date"

@@ -9,10 +9,10 @@ from cellwatch.functions.numeric import round_half_away
 from cellwatch.functions.temporal import interval, start_of_hour
 from cellwatch.plans.audits import LATE_AFTER
 from cellwatch.plans.silver import CALLS, is_congestion_drop, lacks_duration
+from cellwatch.runtime.streams import drain
 from cellwatch.sources.lake import BY_DATE, Lake
 from cellwatch.sources.table import Table
 from cellwatch.streaming.first_arrivals import first_arrivals
-from cellwatch.streaming.runner import already_applied, drain
 
 _COUNTS = ("total_calls", "null_durations", "congestion_drops")
 
@@ -35,7 +35,7 @@ def watch_null_rate(lake: Lake, raw_calls: DataFrame, late_after: timedelta = LA
     )
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        if already_applied(table, batch_id):
+        if table.has_applied(batch_id):
             return
         new_calls = first_arrivals(batch, batch_id, table, key, arrival, "start_timestamp")
         counts = new_calls.withColumns(

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 
 from cellwatch.jobs import gold, silver
 from cellwatch.plans.silver import KeyedFeed
-from cellwatch.session import run_together
+from cellwatch.runtime.session import run_together
+from cellwatch.runtime.streams import drain
 from cellwatch.sources.lake import Lake
-from cellwatch.streaming.runner import drain
 
 
 def keep_current(

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from cellwatch.functions.temporal import interval
 from cellwatch.operators.timeline import merge_bursts
+from cellwatch.runtime.streams import drain
 from cellwatch.sources.lake import BY_DATE, Lake
 from cellwatch.sources.table import Table, lies_in
 from cellwatch.streaming.first_arrivals import first_arrivals
-from cellwatch.streaming.runner import already_applied, drain
 
 MAX_GAP = timedelta(minutes=5)
 STORM_SIZE = 5
@@ -28,7 +28,7 @@ def track_bursts(lake: Lake, raw_traps: DataFrame, max_gap: timedelta = MAX_GAP)
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if already_applied(table, batch_id):
+        if table.has_applied(batch_id):
             return
         new_traps = first_arrivals(batch, batch_id, table, ["trap_id"], ["trap_time"], "trap_time")
         spans = new_traps.select(

@@ -5,19 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.functions.temporal import (
-    interval,
-    micros_between,
-    time_slice,
-    to_zoned,
-    whole_units,
-)
+from cellwatch.functions.temporal import interval, micros_between, time_slice, to_zoned, whole_units
 from cellwatch.plans import events, lookups
-from cellwatch.session import run_together
+from cellwatch.runtime.scratch import materialize
+from cellwatch.runtime.session import run_together
+from cellwatch.runtime.streams import drain
 from cellwatch.sources.lake import Lake
-from cellwatch.sources.scratch import materialize
 from cellwatch.sources.table import BY_BATCH, Table
-from cellwatch.streaming.runner import drain
 
 REPORT_GOAL = timedelta(seconds=60)
 ANSWER_WINDOW = timedelta(hours=1)
@@ -85,7 +79,8 @@ def log_answers(
         ],
     ).select(asked["request_id"], "received_at", "finding_id", "submitted_at")
     entries = matches.unionByName(requests, allowMissingColumns=True)
-    drain(entries, table.write_batch, table.checkpoint_path)
+    cores = lake.spark.sparkContext.defaultParallelism
+    drain(entries, table.write_batch, table.checkpoint_path, state_partitions=cores)
     return table
 
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from cellwatch.session import build_session
+from cellwatch.runtime.session import build_session
 from cellwatch.sources.lake import Lake
 from tests.support import data_dir, write_rough_copy
 

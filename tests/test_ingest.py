@@ -13,8 +13,8 @@ from pyspark.errors import StreamingQueryException
 from cellwatch.plans import audits, documents
 from cellwatch.sources import landing
 from cellwatch.sources.formats import CsvReader, DocumentReader, JsonReader, ParquetReader
+from cellwatch.sources.ingest import ingest
 from cellwatch.sources.table import BY_BATCH, Table
-from cellwatch.streaming.ingest import ingest
 from tests.support import day, frame, rows_of
 
 
@@ -55,18 +55,20 @@ def test_each_file_loads_once_however_old_and_may_bring_a_column(feed, table):
     assert rows_of(audits.batch_history(table.read())) == [(0, day(1), 2, 1), (1, day(2), 1, 1)]
 
 
-def test_a_run_stopped_after_writing_a_batch_doubles_nothing(feed, table, monkeypatch):
+@pytest.mark.parametrize("noted", [False, True])
+def test_a_run_stopped_after_writing_a_batch_doubles_nothing(feed, table, monkeypatch, noted):
     for number in range(3):
         land(feed / f"{number}.parquet", {"id": [number]})
-    write_batch = Table.write_batch
+    commit = Table._commit
 
-    def write_and_stop(self, rows, batch_id):
-        write_batch(self, rows, batch_id)
-        if batch_id == 1:
+    def stop_at_second_batch(self, note, schema, bookmarks):
+        if noted or bookmarks["batch_id"] == 0:
+            commit(self, note, schema, bookmarks)
+        if bookmarks["batch_id"] == 1:
             raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(Table, "write_batch", write_and_stop)
+        patch.setattr(Table, "_commit", stop_at_second_batch)
         ingest(str(feed), ParquetReader(), table, files_per_batch=1)
 
     ingest(str(feed), ParquetReader(), table)
@@ -93,6 +95,7 @@ def test_csv_text_survives_and_each_file_has_its_own_header(feed, table):
 def test_json_schema_grows_and_what_fits_no_column_is_kept(feed, table):
     reader = JsonReader("id bigint, name string, rate double")
     land(feed / "a.json", '[{"id": 1, "name": 5, "rate": 2},\n{"id": 2, "rate": "n/a", "ID": 9}]')
+    land(feed / "null.json", '{"id": 5, "blank": null, "?": 1}')
     land(feed / "cut.json", '[{"id": 7, "never": 1}, {"id":')
     ingest(str(feed), reader, table)
     land(feed / "b.json", '{"id": 3, "name": "", "level": 1.5, "on": true, "bands": [1], "a b": 1}')
@@ -106,8 +109,9 @@ def test_json_schema_grows_and_what_fits_no_column_is_kept(feed, table):
         (1, None, 2.0, None, None, None, {"name": 5}),
         (2, None, None, None, None, None, {"rate": "n/a", "ID": 9}),
         (3, "", None, 1.5, True, "[1]", {"a b": 1}),
+        (5, None, None, None, None, None, {"?": 1}),
     ]
-    assert "never" not in table.schema().names
+    assert "blank" in table.schema().names and "never" not in table.schema().names
 
 
 def test_json_keys_beyond_the_column_limit_are_kept_as_text(feed, table):

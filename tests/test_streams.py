@@ -5,7 +5,8 @@ from pyspark.errors import StreamingQueryException
 
 from cellwatch.jobs import gold
 from cellwatch.plans.silver import CALLS, READINGS
-from cellwatch.streaming import alerts, hourly, layers, runner, storms, triage
+from cellwatch.runtime.streams import drain
+from cellwatch.streaming import alerts, hourly, layers, storms, triage
 from tests.support import at, frame, raw_calls, raw_readings, rows_of
 
 REQUESTS = "request_id long, received_at timestamp_ntz, body string"
@@ -16,14 +17,14 @@ FINDINGS = "finding_id long, request_id long, submitted_at timestamp_ntz"
 def stop_and_restart(monkeypatch):
     """Make each run fail just after its sink has written the first batch, and start it again."""
 
-    def interrupted_drain(stream, sink, checkpoint):
+    def interrupted_drain(stream, sink, checkpoint, **options):
         def write_and_stop(batch, batch_id):
             sink(batch, batch_id)
             raise OSError("stopped")
 
         with pytest.raises(StreamingQueryException, match="stopped"):
-            runner.drain(stream, write_and_stop, checkpoint)
-        runner.drain(stream, sink, checkpoint)
+            drain(stream, write_and_stop, checkpoint, **options)
+        drain(stream, sink, checkpoint, **options)
 
     for module in (alerts, hourly, layers, storms, triage):
         monkeypatch.setattr(module, "drain", interrupted_drain)

@@ -9,7 +9,7 @@ from cellwatch.operators.file_statistics import file_overlaps, file_ranges
 from cellwatch.operators.layout import Layout
 from cellwatch.operators.schemas import SchemaConflict
 from cellwatch.queries import layers, layers_sql
-from cellwatch.sources import filesystem, scratch
+from cellwatch.runtime import filesystem, scratch
 from cellwatch.sources.file_sink import write_files
 from cellwatch.sources.lake import BY_DATE
 from cellwatch.sources.table import BY_BATCH, Table
@@ -112,6 +112,14 @@ def test_append_unseen_treats_nulls_as_equal_and_writes_only_news(spark, lake):
     assert rows_of(table.read()) == [(None, 1, 1), (None, 2, 2), ("a", None, 1)]
 
 
+def test_an_append_leaves_out_what_a_killed_append_left_behind(spark, lake):
+    table = lake.table("test.rejects")
+    append_unseen(table, spark.range(1))
+    spark.range(1, 2).write.parquet(f"{table.data_path}/_temporary/0/task_1_0001_m_000000")
+    append_unseen(table, spark.range(2))
+    assert rows_of(table.read()) == [(0,), (1,)]
+
+
 def test_compaction_spreads_a_hot_cell_over_files_that_do_not_overlap(spark, lake):
     calls = spark.range(0, 3000, numPartitions=12).selectExpr(
         "id",
