@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cellwatch.operators.schemas import quoted
+from cellwatch.runtime.session import cores
 
 Z_ORDER_BITS = 10
 
@@ -66,11 +67,10 @@ class Layout:
         """Deal whole partitions out to the cores, largest first."""
         if len(sizes) <= 1:
             return rows.repartition(1)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
         by_size = F.lit(sorted(sizes, key=sizes.get, reverse=True))
         values = by_size.cast(ArrayType(rows.schema[self.partition_by].dataType))
         turn = F.array_position(values, self._partition()).cast("int")
-        return rows.repartitionById(min(len(sizes), cores), turn)
+        return rows.repartitionById(min(len(sizes), cores(rows.sparkSession)), turn)
 
 
 def with_z_value(rows: DataFrame, columns: Sequence[str], bits: int = Z_ORDER_BITS) -> DataFrame:

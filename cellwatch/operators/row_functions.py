@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cellwatch.runtime.session import cores
+
 RowFunction = Callable[[dict[str, Any]], Mapping[str, Any]]
 
 
@@ -34,4 +36,6 @@ def apply_to_rows(
             columns = [*batch.select(keep).columns, *outcomes.flatten()]
             yield pa.record_batch(columns, names=[*keep, *results.names])
 
-    return rows.mapInArrow(apply, StructType([*rows.select(keep).schema, *results]))
+    # The function may be slow, such as a call to a model, so even few rows go to all cores.
+    spread = rows.repartition(cores(rows.sparkSession))
+    return spread.mapInArrow(apply, StructType([*rows.select(keep).schema, *results]))

@@ -12,6 +12,7 @@ from cellwatch.functions.privacy import daily_pseudonym
 from cellwatch.operators.ranking import first_per_key
 from cellwatch.plans.silver import is_congestion_drop, lacks_duration
 from cellwatch.runtime.scratch import materialize
+from cellwatch.runtime.session import cores
 
 UNKNOWN_PLAN = "UNKNOWN"
 CALLER_LINE = r"CALLER: (\+[0-9]+)"
@@ -37,7 +38,7 @@ def _by_caller_day(calls: DataFrame, *more: str) -> GroupedData:
 
 def _on_each_day(numbers: DataFrame, days: Column, secret: str) -> DataFrame:
     """A row with the pseudonym for each of the days. Even a few numbers are hashed on all cores."""
-    spread = numbers.repartition(numbers.sparkSession.sparkContext.defaultParallelism)
+    spread = numbers.repartition(cores(numbers.sparkSession))
     return spread.withColumn("event_date", F.explode(days)).select(
         "*", _caller(daily_pseudonym(F.col("msisdn"), F.col("event_date"), secret))
     )

@@ -42,17 +42,20 @@ class KeyedFeed:
         return self.time in self.keys
 
     def passes(self, raw: DataFrame) -> Column:
-        """The quality gate. Empty strings and missing measures pass."""
+        """Whether a row passes the quality gate. Empty strings and missing measures do."""
         complete = quality.is_complete(self.required)
         time = to_utc(F.col(self.time), raw.schema[self.time].dataType)
         return complete & time.isNotNull() if self.rejects_unreadable_time else complete
 
+    def gate(self, raw: DataFrame) -> quality.Split:
+        """The rows that pass the gate and those that fail it, both unchanged."""
+        return quality.split(raw, self.passes(raw))
+
     def rejects(self, raw: DataFrame, now: datetime | None = None) -> DataFrame:
         """Each distinct row that fails the gate, unchanged, with the reason."""
-        failed = quality.split(raw, self.passes(raw)).rejected
         reason = F.when(quality.is_complete(self.required), BAD_TIMESTAMP)
         return quality.label_rejects(
-            quality.distinct_rows(failed, LINEAGE_COLUMNS),
+            quality.distinct_rows(self.gate(raw).rejected, LINEAGE_COLUMNS),
             reason.otherwise(NULL_MANDATORY_FIELD),
             now if self.stamps_rejects else None,
         )
@@ -67,7 +70,7 @@ class KeyedFeed:
         Deduplication comes first, so the long hashes are never shuffled, and a reader that does not
         ask for them never computes them.
         """
-        passed = quality.with_utc_time(raw.where(self.passes(raw)), self.time)
+        passed = quality.with_utc_time(self.gate(raw).passed, self.time)
         return (
             first_per_key(passed, self.keys, self._newest_first(passed))
             .transform(quality.cast_columns, self.casts)

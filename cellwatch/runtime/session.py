@@ -28,14 +28,18 @@ def build_session(
     return spark
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def apply_defaults(spark: SparkSession) -> None:
     """Set what the jobs count on, each only where the session has no value of its own."""
-    cores = spark.sparkContext.defaultParallelism
     defaults = {
         # Split a hot join key even where the next step then needs a shuffle of its own.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
         # Spark would list each new file in a task of its own, which takes longer than reading it.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark),
         # JSON may repeat a key inside a nested object; otherwise such a text counts as malformed.
         "spark.sql.variant.allowDuplicateKeys": True,
     }

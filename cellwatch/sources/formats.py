@@ -162,7 +162,9 @@ class DocumentReader:
     file_columns: ClassVar = ("path", "modificationTime", "length", "content")
 
     def read(self, files: DataFrame, known: T.StructType) -> DataFrame:
-        return self.parse(files.withColumnRenamed("modificationTime", "modification_time"))
+        documents = self.parse(files.withColumnRenamed("modificationTime", "modification_time"))
+        # Many small files should become few large ones.
+        return documents.hint("rebalance")
 
 
 def _types_in(ddl: str) -> dict[str, T.DataType]:

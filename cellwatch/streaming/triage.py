@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellwatch.functions.temporal import interval, micros_between, time_slice, to_zoned, whole_units
 from cellwatch.plans import events, lookups
 from cellwatch.runtime.scratch import materialize
-from cellwatch.runtime.session import run_together
+from cellwatch.runtime.session import cores, run_together
 from cellwatch.runtime.streams import drain
 from cellwatch.sources.lake import Lake
 from cellwatch.sources.table import BY_BATCH, Table
@@ -79,8 +79,7 @@ def log_answers(
         ],
     ).select(asked["request_id"], "received_at", "finding_id", "submitted_at")
     entries = matches.unionByName(requests, allowMissingColumns=True)
-    cores = lake.spark.sparkContext.defaultParallelism
-    drain(entries, table.write_batch, table.checkpoint_path, state_partitions=cores)
+    drain(entries, table.write_batch, table.checkpoint_path, state_partitions=cores(lake.spark))
     return table
 
 

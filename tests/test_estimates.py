@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellwatch.models import notes, radio, traffic
-from cellwatch.plans.estimates import active_subscribers, noisy_devices
+from cellwatch.plans.estimates import active_subscribers, duration_percentiles, noisy_devices
 from cellwatch.queries import audits, estimates
 from cellwatch.queries import exports_sql as sql
 from cellwatch.queries.exports import Exports
@@ -55,6 +55,17 @@ def test_percentiles_lie_near_their_rank(spark, rough_tables):
     assert not truth
 
 
+def test_percentiles_of_a_group_too_large_to_keep(spark):
+    calls = spark.range(0, 400_001, numPartitions=40).selectExpr(
+        "DATE '2025-06-01' AS event_date",
+        "CAST(NULL AS string) AS call_type",
+        "CAST(nullif(id, 0) AS int) AS duration_sec",
+    )
+    [(_, call_type, calls, *percentiles)] = rows_of(duration_percentiles(calls))
+    assert (call_type, calls) == (None, 400_000)
+    assert percentiles == pytest.approx([200_000, 380_000, 396_000], abs=2000)
+
+
 def test_noisy_devices_stand_out_among_more_than_a_sketch_can_hold(spark):
     traps = spark.range(0, 400_000, numPartitions=16).selectExpr("""
         CASE WHEN id % 100 = 0 THEN 'steady' WHEN id >= 395000 THEN 'late' WHEN id % 250 = 1
@@ -123,6 +134,19 @@ def test_forecast_beats_last_week_without_seeing_the_future(spark):
     assert rows_of(blind) == rows_of(week, *blind.columns)
 
 
+def test_forecast_knows_weekends_new_cells_and_silence(spark):
+    days = {"steady": range(1, 24), "new": range(11, 24), "silent": range(1, 16)}
+    rows = [
+        (cell, day(number), 10 if day(number).weekday() >= 5 else 100)
+        for cell, numbers in days.items()
+        for number in numbers
+    ]
+    health = frame(spark, "cell_tower_id string, event_date date, total_calls long", rows)
+    forecast = [(row[0], row[2]) for row in rows_of(traffic.forecast_calls(health, day(24)))]
+    week = [("steady", pytest.approx(calls, abs=5)) for calls in (100, 100, 100, 100, 10, 10, 100)]
+    assert forecast == [("silent", 0.0)] * 7 + week
+
+
 def test_throughput_fit_is_as_good_as_least_squares(spark, rough_tables):
     readings = database(rough_tables).sql(f"""
         SELECT technology, timestamp < {sql.FIRST} AS trains, dl_throughput_mbps AS y,
