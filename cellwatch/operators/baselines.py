@@ -73,9 +73,9 @@ def score_latest(
         F.avg(past).alias("baseline_mean"),
         deviation(past).alias("baseline_stddev"),
     )
-    # Asking for the whole newest row, not just its date, gives the subquery the same input columns
-    # as the main plan. Spark then reuses the shuffles below and computes ``daily`` once.
-    latest_date = per_key.select(F.max("newest")["event_date"]).scalar()
+    # Asking for the whole newest row, not just its date, gives the subquery the same columns as the
+    # main plan. Spark then reuses the shuffles below and computes ``daily`` once.
+    latest_date = per_key.select(F.max(F.struct("newest.event_date", "*"))["event_date"]).scalar()
     silent = F.col("newest.event_date") < F.col("event_date")
     latest = (
         per_key.where(F.col("baseline_days") >= min_days)
