@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellwatch.jobs.maintenance import append_unseen, upsert
 from cellwatch.operators.layout import Layout
-from cellwatch.plans import events, evidence
+from cellwatch.plans import events, evidence, lookups
 from cellwatch.plans.findings import decide_requests, render_reports, split_findings
 from cellwatch.runtime.scratch import materialize, materialize_all
 from cellwatch.runtime.session import run_together
@@ -93,7 +93,11 @@ def run(
     Reports are keyed by request, so a later finding replaces the request's report, and no rerun
     adds a second one.
     """
-    parsed, health = materialize_all(events.parse_requests(requests), health)
+    parsed, health, performance = materialize_all(
+        events.parse_requests(requests),
+        health.select(*lookups.HEALTH_COLUMNS),
+        performance.select(*lookups.PERFORMANCE_COLUMNS),
+    )
     accepted, rejected = events.split_requests(parsed)
     gathered, _, _ = run_together(
         lake.spark,

@@ -1,14 +1,15 @@
 """Searching many documents for many literal keywords in one pass.
 
 A join on ``contains`` would try every keyword on every document. Here each task runs its documents
-through an Aho-Corasick automaton of the keywords, at a cost that depends only on the length of the
-text, and passes on just its own first few matches of each keyword.
+through an Aho-Corasick automaton of the keywords' stems, cuts out the phrase that starts at each
+hit, and those phrases are equi-joined to the keywords. While the keywords are few enough to
+broadcast, a stem is the whole keyword. Beyond that, stems are shortened until they fit, so that a
+million cell ids share a few stems. The result is exact either way.
 """
 
 from bisect import insort
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping
-from math import ceil
+from collections.abc import Iterator, Mapping
 
 import ahocorasick
 import pyarrow as pa
@@ -17,23 +18,19 @@ from pyspark.sql import functions as F
 
 from cellwatch.runtime.scratch import materialize
 
-# Up to this many bytes of keywords go into one automaton, and may be broadcast.
-KEYWORD_BYTES = 8 * 2**20
-# With more keywords than that, one task searches about this many bytes of documents at a time.
-BLOCK_BYTES = 256 * 2**20
+# The most that is broadcast.
+STEM_BYTES = 8 * 2**20
 
-_MATCHES = "keyword string, path string, excerpt string, matches long"
-_ARROW_MATCHES = pa.schema(
-    {"keyword": pa.string(), "path": pa.string(), "excerpt": pa.string(), "matches": pa.int64()}
-)
+_STEM_LENGTHS = (2**31 - 1, 32, 16, 12, 10, 8, 6, 4, 2, 1, 0)
+# A task passes on what it has found once it holds this many different phrases.
+_PHRASES_IN_MEMORY = 200_000
+
+# For each stem: the lengths of its keywords, each with the most matches wanted for any of them.
+Stems = Mapping[str, Mapping[int, int]]
 
 
 def first_matches(
-    documents: DataFrame,
-    searches: DataFrame,
-    excerpt_length: int,
-    keyword_bytes: int = KEYWORD_BYTES,
-    block_bytes: int = BLOCK_BYTES,
+    documents: DataFrame, searches: DataFrame, excerpt_length: int, stem_bytes: int = STEM_BYTES
 ) -> DataFrame:
     """For each ``keyword`` of ``searches``, the first ``wanted`` documents that contain it.
 
@@ -46,83 +43,78 @@ def first_matches(
         searches.where(F.col("keyword").isNotNull() & (F.col("wanted") > 0))
         .groupBy("keyword")
         .agg(F.max("wanted").alias("wanted"))
+        .withColumn("phrase", F.lower("keyword"))
+    )
+    stems = documents.sparkSession.sparkContext.broadcast(_longest_stems(keywords, stem_bytes))
+    found = documents.select("path", F.lower("text").alias("text")).mapInArrow(
+        lambda batches: _scan(batches, stems.value), "phrase string, path string, matches long"
+    )
+
+    per_keyword = Window.partitionBy("phrase", "keyword")
+    winners = (
+        found.join(keywords, "phrase")
+        .withColumn("position", F.row_number().over(per_keyword.orderBy("path")))
+        .withColumn("matches", F.sum("matches").over(per_keyword))
+        .where(F.col("position") <= F.col("wanted"))
     )
-    documents = documents.select("path", "text")
-    shards = ceil(_total_bytes(keywords, "keyword") / keyword_bytes)
-    if shards <= 1:
-        wanted = documents.sparkSession.sparkContext.broadcast(dict(keywords.collect()))
-        found = documents.mapInArrow(
-            lambda batches: _search(batches, wanted.value, excerpt_length).to_batches(), _MATCHES
-        )
-    else:
-        blocks = max(ceil(_total_bytes(documents, "text") / block_bytes), 1)
-        found = _search_in_shards(documents, keywords, excerpt_length, shards, blocks)
-
-    per_keyword = Window.partitionBy("keyword")
-    ranked = found.select(
-        "keyword",
-        F.row_number().over(per_keyword.orderBy("path")).alias("position"),
-        "path",
-        "excerpt",
-        F.sum("matches").over(per_keyword).alias("matches"),
+    excerpts = documents.select("path", F.substring("text", 1, excerpt_length).alias("excerpt"))
+    return winners.join(excerpts, "path").select(
+        "keyword", "position", "path", "excerpt", "matches"
     )
-    return ranked.join(keywords, "keyword").where("position <= wanted").drop("wanted")
 
 
-def _total_bytes(rows: DataFrame, column: str) -> int:
-    return rows.agg(F.sum(F.octet_length(column) + 1)).first()[0] or 0
+def _longest_stems(keywords: DataFrame, budget: int) -> Stems:
+    for length in _STEM_LENGTHS:
+        stems = keywords.groupBy(
+            F.substring("phrase", 1, length).alias("stem"), F.length("phrase")
+        ).max("wanted")
+        if (stems.agg(F.sum(F.octet_length("stem") + 8)).first()[0] or 0) <= budget:
+            break
+    by_stem = defaultdict(dict)
+    for stem, keyword_length, wanted in stems.collect():
+        by_stem[stem][keyword_length] = wanted
+    return dict(by_stem)
 
 
-def _search_in_shards(
-    documents: DataFrame, keywords: DataFrame, excerpt_length: int, shards: int, blocks: int
-) -> DataFrame:
-    """Shuffle each shard of the keywords to each block of the documents; nothing is broadcast."""
-
-    def spread(rows: DataFrame, by: str, own: str, parts: int, other: str, copies: int):
-        return (
-            rows.withColumn(own, F.pmod(F.hash(by), F.lit(parts)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-            .groupBy("shard", "block")
-        )
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        wanted = dict(zip(shard["keyword"].to_pylist(), shard["wanted"].to_pylist()))
-        return _search(block.to_batches(), wanted, excerpt_length)
-
-    in_blocks = spread(documents, "path", "block", blocks, "shard", shards)
-    in_shards = spread(keywords, "keyword", "shard", shards, "block", blocks)
-    return in_blocks.cogroup(in_shards).applyInArrow(search, _MATCHES)
-
-
-def _search(
-    batches: Iterable[pa.RecordBatch], wanted: Mapping[str, int], excerpt_length: int
-) -> pa.Table:
-    """Each keyword's first matches among these documents; the first row counts all of them."""
-    spellings = defaultdict(list)
-    for keyword in wanted:
-        spellings[keyword.lower()].append(keyword)
+def _scan(batches: Iterator[pa.RecordBatch], stems: Stems) -> Iterator[pa.RecordBatch]:
+    """This task's first few documents with each phrase, so that a common one sends few rows."""
     automaton = ahocorasick.Automaton()
-    for lowered in spellings:
-        automaton.add_word(lowered, lowered)
+    for stem in filter(None, stems):
+        automaton.add_word(stem, stem)
     automaton.make_automaton()
 
-    def keywords_in(text: str) -> Iterator[str]:
-        hits = {lowered for _, lowered in automaton.iter(text.lower())} if len(automaton) else set()
-        for lowered in hits | {""}:
-            yield from spellings[lowered]
+    def phrases_in(text: str) -> dict[str, int]:
+        phrases = {}
+        for last, stem in automaton.iter(text) if len(automaton) else ():
+            start = last + 1 - len(stem)
+            for length, wanted in stems[stem].items():
+                if start + length <= len(text):
+                    phrases[text[start : start + length]] = wanted
+        # The empty stem starts everywhere.
+        for length, wanted in stems.get("", {}).items():
+            for start in range(len(text) - length + 1 if length else 1):
+                phrases[text[start : start + length]] = wanted
+        return phrases
 
     counts, firsts = Counter(), defaultdict(list)
     for batch in batches:
         for path, text in zip(batch["path"].to_pylist(), batch["text"].to_pylist()):
-            document = (path, text[:excerpt_length])
-            for keyword in keywords_in(text):
-                counts[keyword] += 1
-                insort(firsts[keyword], document)
-                del firsts[keyword][wanted[keyword] :]
+            for phrase, wanted in phrases_in(text).items():
+                counts[phrase] += 1
+                insort(firsts[phrase], path)
+                del firsts[phrase][wanted:]
+            if len(firsts) >= _PHRASES_IN_MEMORY:
+                yield _hand_over(firsts, counts)
+    yield _hand_over(firsts, counts)
+
 
+def _hand_over(firsts: dict[str, list[str]], counts: Counter) -> pa.RecordBatch:
+    """Empty both into rows. A phrase's first row carries its count."""
     rows = [
-        {"keyword": keyword, "path": path, "excerpt": excerpt, "matches": counts.pop(keyword, 0)}
-        for keyword, found in firsts.items()
-        for path, excerpt in found
+        {"phrase": phrase, "path": path, "matches": counts.pop(phrase, 0)}
+        for phrase, paths in firsts.items()
+        for path in paths
     ]
-    return pa.Table.from_pylist(rows, _ARROW_MATCHES)
+    firsts.clear()
+    schema = pa.schema({"phrase": pa.string(), "path": pa.string(), "matches": pa.int64()})
+    return pa.RecordBatch.from_pylist(rows, schema)

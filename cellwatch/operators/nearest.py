@@ -3,7 +3,7 @@
 Documents are clustered into lists, and a query searches only the lists whose centres are closest to
 it. How many lists that takes is measured, not fixed: trial queries are answered exactly, and the
 search is widened until it gets them nearly as similar a set of documents. A query that still comes
-up short searches all lists. Every similarity that is returned is exact.
+up short is completed through its terms. Every similarity that is returned is exact.
 
 Vectors are rows of ``id``, ``terms`` and ``weights``.
 """
@@ -53,10 +53,25 @@ def nearest_vectors(
 
     trial = search(_arbitrary(queries, _TRIAL_QUERIES), lists)
     found = materialize(_best(search(queries, _probes_needed(trial, k, lists)), k))
-    satisfied = found.where(F.col("position") == k).select("query")
-    short = queries.join(satisfied.toDF("id"), "id", "left_anti")
-    exhaustive = _best(search(short, lists), k)
-    return found.join(satisfied, "query", "left_semi").unionByName(exhaustive).drop("probe")
+    satisfied = found.where(F.col("position") == k).select(F.col("query").alias("id"))
+    short = queries.join(satisfied, "id", "left_anti")
+    if not short.isEmpty():
+        by_term = _search(_listed_by_term(short), _strongest_per_term(documents, k), k, block_rows)
+        candidates = found.drop("position").unionByName(by_term)
+        found = _best(candidates.dropDuplicates(["query", "document"]), k)
+    return found.drop("probe")
+
+
+def _listed_by_term(vectors: DataFrame) -> DataFrame:
+    entries = F.inline(F.arrays_zip("terms", "weights")).alias("list", "weight")
+    return vectors.select("*", entries, F.lit(0).alias("probe"))
+
+
+def _strongest_per_term(documents: DataFrame, k: int) -> DataFrame:
+    """With these, a query finds ``k`` documents that share a term with it, or all that do."""
+    rank = F.row_number().over(Window.partitionBy("list").orderBy(F.desc("weight"), "id"))
+    ranked = _listed_by_term(documents).select("id", "list", rank.alias("rank"))
+    return ranked.where(F.col("rank") <= k).join(documents, "id")
 
 
 def _arbitrary(vectors: DataFrame, count: int) -> DataFrame:

@@ -1,24 +1,17 @@
-"""Linking pseudonymised calls to customers.
+"""Linking calls to customers. No result holds a phone number or a name."""
 
-Clean calls hold no phone numbers. A known number is therefore turned into its pseudonym for each
-day of interest, and that is joined to the calls. No result holds a number or a name. ``secret``
-must be the one with which the calls were cleaned.
-"""
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.functions.privacy import daily_pseudonym
 from cellwatch.operators.ranking import first_per_key
-from cellwatch.plans.silver import is_congestion_drop, lacks_duration
-from cellwatch.runtime.scratch import materialize
-from cellwatch.runtime.session import cores
+from cellwatch.plans.silver import CALLS, is_congestion_drop, lacks_duration
 
 UNKNOWN_PLAN = "UNKNOWN"
 CALLER_LINE = r"CALLER: (\+[0-9]+)"
 
-_CALLER_DAY = ["caller", "event_date"]
-
 
 def number_owners(subscribers: DataFrame) -> DataFrame:
     """Each number's current record: every customer's newest version, and of those the newest."""
@@ -27,40 +20,27 @@ def number_owners(subscribers: DataFrame) -> DataFrame:
     return first_per_key(current.dropna(subset="msisdn"), ["msisdn"], newest_first)
 
 
-def _caller(pseudonym: Column) -> Column:
-    """The pseudonym as bytes, which are half as much to shuffle as its hex digits."""
-    return F.unhex(pseudonym).alias("caller")
-
-
-def _by_caller_day(calls: DataFrame, *more: str) -> GroupedData:
-    return calls.groupBy("event_date", _caller(F.col("caller_msisdn_hashed")), *more)
-
-
-def _on_each_day(numbers: DataFrame, days: Column, secret: str) -> DataFrame:
-    """A row with the pseudonym for each of the days. Even a few numbers are hashed on all cores."""
-    spread = numbers.repartition(cores(numbers.sparkSession))
-    return spread.withColumn("event_date", F.explode(days)).select(
-        "*", _caller(daily_pseudonym(F.col("msisdn"), F.col("event_date"), secret))
-    )
+def plan_experience_daily(raw_calls: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Per day and tariff plan: callers, calls, missing durations and congestion drops.
 
-
-def plan_experience_daily(calls: DataFrame, subscribers: DataFrame, secret: str = "") -> DataFrame:
-    """Per day and tariff plan: callers, calls, missing durations and congestion drops."""
+    Two daily pseudonyms are equal exactly if their numbers are, so the link is made in the raw
+    layer, where the customer records are anyway. Linking the clean table instead would mean hashing
+    every customer once for every day.
+    """
     counts = {
         "total_calls": F.count("*"),
         "null_durations": F.count_if(lacks_duration()),
         "congestion_drops": F.count_if(is_congestion_drop()),
     }
-    # With one row per caller and day, even a bulk sender joins one to one.
-    caller_days = materialize(
-        _by_caller_day(calls).agg(*[count.alias(name) for name, count in counts.items()])
+    # With one row per caller and day, even a bulk sender is no hot key in the join.
+    caller_days = (
+        replace(CALLS, phone_numbers=())
+        .clean(raw_calls)
+        .groupBy("event_date", F.col("caller_msisdn").alias("msisdn"))
+        .agg(*[count.alias(name) for name, count in counts.items()])
     )
-    days_with_calls = caller_days.select(F.collect_set("event_date")).scalar()
-    owners = number_owners(subscribers).select("msisdn", "plan_name", days_with_calls.alias("days"))
-    plans = _on_each_day(owners, F.col("days"), secret).select(*_CALLER_DAY, "plan_name")
-    # Spark would size the plans by the customers alone, and might broadcast them for every day.
     return (
-        caller_days.join(plans.hint("merge"), _CALLER_DAY, "left")
+        caller_days.join(number_owners(subscribers).select("msisdn", "plan_name"), "msisdn", "left")
         .fillna({"plan_name": UNKNOWN_PLAN})
         .groupBy("event_date", "plan_name")
         .agg(
@@ -75,30 +55,36 @@ def care_calls_after_drops(
     """Per transcript: the caller's calls and congestion drops in the ``days`` up to its date.
 
     ``worst_cell`` had most of the drops. A transcript without a number or a date is not ``linked``.
+    The number is turned into its pseudonym for each of those days, so ``secret`` must be the one
+    with which the calls were cleaned.
     """
-    contact = ["msisdn", "file_date"]
+    contact, caller_day = ["msisdn", "file_date"], ["caller_msisdn_hashed", "event_date"]
     contacts = transcripts.select(
         F.col("source_file").alias("path"),
         "file_date",
         F.nullif(F.regexp_extract("raw_text", CALLER_LINE, 1), F.lit("")).alias("msisdn"),
     )
-    period = F.transform(F.lit(list(range(days))), lambda back: F.date_sub("file_date", back))
-    wanted = _on_each_day(contacts.select(contact).dropna().distinct(), period, secret)
-    usage = _by_caller_day(calls, "cell_tower_id").agg(
+    period = F.array(*[F.date_sub("file_date", back) for back in range(days)])
+    pseudonym = daily_pseudonym(F.col("msisdn"), F.col("event_date"), secret)
+    wanted = (
+        contacts.select(contact)
+        .dropna()
+        .distinct()
+        .withColumn("event_date", F.explode(period))
+        .withColumn("caller_msisdn_hashed", pseudonym)
+    )
+    usage = calls.groupBy(*caller_day, "cell_tower_id").agg(
         F.count("*").alias("calls"), F.count_if(is_congestion_drop()).alias("drops")
     )
     drops = F.col("drops")
+    totals = [F.sum("calls").alias("calls"), F.sum(drops).alias("drops")]
     most_drops_first = F.when(drops > 0, F.struct(-drops, "cell_tower_id"))
     experience = (
-        wanted.join(usage, _CALLER_DAY)
+        wanted.join(usage, caller_day)
         .groupBy(*contact, "cell_tower_id")
-        .agg(F.sum("calls").alias("calls"), F.sum(drops).alias("drops"))
+        .agg(*totals)
         .groupBy(contact)
-        .agg(
-            F.sum("calls").alias("calls"),
-            F.sum(drops).alias("drops"),
-            F.min_by("cell_tower_id", most_drops_first).alias("worst_cell"),
-        )
+        .agg(*totals, F.min_by("cell_tower_id", most_drops_first).alias("worst_cell"))
     )
     linked = F.isnotnull("msisdn") & F.isnotnull("file_date")
     return contacts.join(experience, contact, "left").select(

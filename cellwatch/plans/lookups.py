@@ -46,6 +46,10 @@ RADIO_TREND = (
     "avg_dl_throughput_mbps",
 )
 
+# All that the lookups read of the two daily tables.
+HEALTH_COLUMNS = ("event_date", "cell_tower_id", *CONTEXT_MEASURES)
+PERFORMANCE_COLUMNS = ("cell_id", *RADIO_TREND)
+
 
 def with_context(askers: DataFrame, health: DataFrame, day: str = "event_date") -> DataFrame:
     """Add the health figures of ``cell_id`` on the day written in ``day``, or else an ``error``."""

@@ -55,7 +55,7 @@ def related_incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_experience_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily customer experience by tariff plan."""
     exports = Exports(spark, data_dir)
-    return customers.plan_experience_daily(exports.calls(), exports.raw("subscribers"))
+    return customers.plan_experience_daily(exports.raw("call_records"), exports.raw("subscribers"))
 
 
 def care_calls_after_drops(spark: SparkSession, data_dir: str) -> DataFrame:

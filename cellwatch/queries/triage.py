@@ -52,10 +52,16 @@ def note_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.note_history(asked, exports.searchable_notes())
 
 
+def _daily_tables(exports: Exports) -> list[DataFrame]:
+    return [
+        exports.health().select(*lookups.HEALTH_COLUMNS),
+        exports.performance().select(*lookups.PERFORMANCE_COLUMNS),
+    ]
+
+
 def _triage_inputs(exports: Exports) -> list[DataFrame]:
     """Accepted events, daily health, daily performance and notes, each computed once."""
-    stored = materialize_all(exports.events(), exports.health(), exports.performance())
-    return [*stored, exports.searchable_notes()]
+    return [*materialize_all(exports.events(), *_daily_tables(exports)), exports.searchable_notes()]
 
 
 def triage_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +92,7 @@ def model_root_cause_triage(
 def detect_to_evidence(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Detect the latest day's null-rate anomalies, store their evidence, and summarize it."""
     exports = Exports(spark, data_dir)
-    health, performance = materialize_all(exports.health(), exports.performance())
+    health, performance = materialize_all(*_daily_tables(exports))
     detected = materialize(events.null_rate_events(anomalies.null_rate_anomalies(health, as_of)))
     gathered = triage.store_evidence(
         Lake.scratch(spark), detected, health, performance, exports.searchable_notes()

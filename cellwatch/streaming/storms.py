@@ -4,12 +4,12 @@ No trap is too late, and a late one may join two bursts of any age. A session wi
 never close, so the bursts live in a table, and each batch rewrites only the dates it can affect.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.functions.temporal import interval
+from cellwatch.functions.temporal import instant, interval
 from cellwatch.operators.timeline import merge_bursts
 from cellwatch.runtime.streams import drain
 from cellwatch.sources.lake import BY_DATE, Lake
@@ -61,7 +61,10 @@ def _within_reach(bursts: DataFrame, new_traps: DataFrame, max_gap: timedelta) -
         F.to_date(F.col("last_trap") + interval(max_gap)),
     )
     active = new_traps.select("device_id", F.col("event_date").alias("day")).distinct()
-    reaching = bursts.withColumn("day", F.explode(days))
+    # As a literal, the bound lets the scan skip the files of older bursts.
+    earliest = new_traps.select(F.min("first_trap")).first()[0] or datetime.max
+    recent = bursts.where(F.col("last_trap") >= instant(earliest) - interval(max_gap))
+    reaching = recent.withColumn("day", F.explode(days))
     return reaching.join(active, ["device_id", "day"], "left_semi").drop("day")
 
 

@@ -81,9 +81,7 @@ def test_a_number_belongs_to_its_newest_current_owner(spark):
     columns = "record_seq long, customer_id long, msisdn string, plan_name string"
     calls = raw_calls(spark, {}, {}, {"caller_msisdn": "+9993"}, {"caller_msisdn": "+9994"})
 
-    by_plan = customers.plan_experience_daily(
-        PEPPERED.clean(calls), frame(spark, columns, versions), PEPPERED.secret
-    )
+    by_plan = customers.plan_experience_daily(calls, frame(spark, columns, versions))
 
     assert rows_of(by_plan, "plan_name", "active_subscribers", "total_calls") == [
         ("NEW", 1, 2),

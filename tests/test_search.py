@@ -12,8 +12,8 @@ from cellwatch.queries import estimates
 from tests.support import data_dir, database, frame, in_order, rows_of
 
 
-@pytest.mark.parametrize("budgets", [{}, {"keyword_bytes": 40, "block_bytes": 1500}])
-def test_keywords_are_literal_overlapping_and_caseless(spark, budgets):
+@pytest.mark.parametrize("stem_bytes", [keyword_search.STEM_BYTES, 120, 0])
+def test_keywords_are_literal_overlapping_and_caseless(spark, stem_bytes):
     rng = random.Random(1)
     texts = {f"p{n:03}": "".join(rng.choices("aAbÄä.*% 確", k=n % 40)) for n in range(150)}
     texts["q"] = "x" * 5000 + "needle"
@@ -29,7 +29,7 @@ def test_keywords_are_literal_overlapping_and_caseless(spark, budgets):
     documents = frame(spark, "path string, text string", texts.items()).repartition(3)
     searches = [*wanted.items(), ("a", 1), ("b", 0), (None, 3)]
     found = keyword_search.first_matches(
-        documents, frame(spark, "keyword string, wanted int", searches), 10, **budgets
+        documents, frame(spark, "keyword string, wanted int", searches), 10, stem_bytes
     )
     assert rows_of(found) == in_order(expected)
 
