@@ -106,14 +106,22 @@ class Table:
         self._save(note)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """Scan the table or some partitions. Columns added later are null in older rows."""
+        """Scan the table, or some partitions without even listing the others' files.
+
+        Columns that were added later are null in older rows.
+        """
         schema = self.schema()
         if not schema:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        rows = self.spark.read.schema(schema).parquet(self.data_path).to(schema)
-        if partitions is None:
-            return rows
-        return rows.where(lies_in(self.layout.partition_by, partitions))
+        folders = [self.data_path] if partitions is None else self._stored_folders(partitions)
+        if not folders:
+            return conform(self.spark.range(0).select(), schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.data_path)
+        return reader.parquet(*folders).to(schema)
+
+    def read_batches(self, first: int, last: int) -> DataFrame:
+        """Scan what ``write_batch`` stored under these ids and all between."""
+        return self.read([str(batch_id) for batch_id in range(first, last + 1)])
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """Scan the table; if it has never been written, no rows with the columns of ``like``."""
@@ -207,10 +215,8 @@ class Table:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.data_path)
         # A dynamic overwrite passes over partitions that get no rows.
-        for emptied in set(partitions or ()) - sizes.keys():
-            folder = f"{self.data_path}/{self.layout.partition_by}={emptied or _NULL_FOLDER}"
-            if filesystem.exists(self.spark, folder):
-                staged.drop(*self.layout.folders).limit(0).write.mode("overwrite").parquet(folder)
+        for folder in self._stored_folders(set(partitions or ()) - sizes.keys()):
+            staged.drop(*self.layout.folders).limit(0).write.mode("overwrite").parquet(folder)
         note.pending = None
         note.record_change(partitions)
         self._commit(note, schema, pending["bookmarks"])
@@ -225,6 +231,11 @@ class Table:
             raise RuntimeError(f"a write to {self.path} was stopped; call recover() first")
         return note
 
+    def _stored_folders(self, partitions: Collection[Partition]) -> list[str]:
+        prefix = f"{self.data_path}/{self.layout.partition_by}="
+        folders = [prefix + (name or _NULL_FOLDER) for name in partitions]
+        return [folder for folder in folders if filesystem.exists(self.spark, folder)]
+
     def _staged(self, folder: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
 

@@ -44,7 +44,7 @@ def fire_alerts(lake: Lake, requests: DataFrame, quiet: timedelta = QUIET_PERIOD
             *events.columns, F.coalesce(earlier, "last_fired").alias("previous_fired_at")
         )
         alerts.write_batch(fired, batch_id)
-        after = before.unionByName(last_firings(alerts.read([str(batch_id)])))
+        after = before.unionByName(last_firings(alerts.read_batches(batch_id, batch_id)))
         latest = after.groupBy("key").agg(F.max("last_fired").alias("last_fired"))
         state.replace(latest, batch_id=batch_id)
 

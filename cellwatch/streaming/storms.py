@@ -13,7 +13,7 @@ from cellwatch.functions.temporal import instant, interval
 from cellwatch.operators.timeline import merge_bursts
 from cellwatch.runtime.streams import drain
 from cellwatch.sources.lake import BY_DATE, Lake
-from cellwatch.sources.table import Table, lies_in
+from cellwatch.sources.table import Table
 from cellwatch.streaming.first_arrivals import first_arrivals
 
 MAX_GAP = timedelta(minutes=5)
@@ -39,10 +39,14 @@ def track_bursts(lake: Lake, raw_traps: DataFrame, max_gap: timedelta = MAX_GAP)
             F.col("severity").eqNullSafe("CRITICAL").cast("int").alias("critical_traps"),
             F.to_date("trap_time").alias("event_date"),
         )
-        stored = table.read_or_empty(spans)
-        dates = BY_DATE.count_rows(spans.unionByName(_within_reach(stored, spans, max_gap)))
+        if table.exists():
+            neighbours = _within_reach(table.read(), spans, max_gap)
+            dates = BY_DATE.count_rows(spans.unionByName(neighbours))
+            spans = spans.unionByName(table.read(dates))
+        else:
+            dates = None
         bursts = merge_bursts(
-            spans.unionByName(stored.where(lies_in("event_date", dates))),
+            spans,
             ["device_id"],
             ("first_trap", "last_trap"),
             max_gap,
