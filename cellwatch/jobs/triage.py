@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from cellwatch.jobs.maintenance import append_unseen, upsert
 from cellwatch.operators.layout import Layout
-from cellwatch.plans import events, evidence, lookups
+from cellwatch.plans import events, evidence
 from cellwatch.plans.findings import decide_requests, render_reports, split_findings
-from cellwatch.runtime.scratch import materialize, materialize_all
+from cellwatch.runtime.scratch import materialize
 from cellwatch.runtime.session import run_together
 from cellwatch.sources.file_sink import write_files
 from cellwatch.sources.lake import Lake
@@ -91,14 +91,9 @@ def run(
     """Take every request to a written report or a stated reason for none; one row per request.
 
     Reports are keyed by request, so a later finding replaces the request's report, and no rerun
-    adds a second one.
+    adds a second one. ``health`` is read more than once, so it should be a stored table.
     """
-    parsed, health, performance = materialize_all(
-        events.parse_requests(requests),
-        health.select(*lookups.HEALTH_COLUMNS),
-        performance.select(*lookups.PERFORMANCE_COLUMNS),
-    )
-    accepted, rejected = events.split_requests(parsed)
+    accepted, rejected = events.split_requests(materialize(events.parse_requests(requests)))
     gathered, _, _ = run_together(
         lake.spark,
         lambda: store_evidence(lake, accepted.drop("body"), health, performance, notes),

@@ -64,7 +64,7 @@ def throughput_shortfall(readings: DataFrame, scored_from: date) -> DataFrame:
     expected = F.col("intercept") + effects
     return (
         usable.where(~trains)
-        .join(fit_throughput(usable.where(trains)), "technology")
+        .join(materialize(fit_throughput(usable.where(trains))), "technology")
         .groupBy("cell_id", "technology")
         .agg(
             F.count("*").alias("readings"),

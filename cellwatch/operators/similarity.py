@@ -17,7 +17,7 @@ def most_similar_texts(
     queries are answered once, and of equal documents no more than ``k`` can be anyone's best ``k``.
     """
     counts = materialize(_term_counts(documents))
-    rarity = (
+    rarity = materialize(
         counts.groupBy("term")
         .agg(F.log(F.lit(documents.count()) / F.count("*")).alias("rarity"))
         .where(F.col("rarity") > 0)

@@ -42,6 +42,7 @@ def firings(
     if busy_keys.isEmpty():
         fired = _walk(instants, quiet)
     else:
+        busy_keys = materialize(busy_keys)
         ordinary = _walk(instants.join(busy_keys, "key", "left_anti"), quiet)
         fired = ordinary.unionByName(_leap(instants.join(busy_keys, "key", "left_semi"), quiet))
     return fired.select("key.*", F.col("time").alias(time), F.col("id").alias(alert_id))

@@ -53,7 +53,11 @@ PERFORMANCE_COLUMNS = ("cell_id", *RADIO_TREND)
 
 def with_context(askers: DataFrame, health: DataFrame, day: str = "event_date") -> DataFrame:
     """Add the health figures of ``cell_id`` on the day written in ``day``, or else an ``error``."""
-    figures = health.select(
+    # An outer join cannot broadcast the askers. This semi-join can, and prunes dates as well.
+    wanted = askers.select(
+        F.col("cell_id").alias("cell_tower_id"), F.col(day).try_cast("date").alias("event_date")
+    )
+    figures = health.join(wanted.distinct(), wanted.columns, "left_semi").select(
         F.col("cell_tower_id").alias("cell_id"),
         F.col("event_date").cast("string").alias(day),
         *CONTEXT_MEASURES,

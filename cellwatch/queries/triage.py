@@ -126,7 +126,6 @@ def triage_run(spark: SparkSession, data_dir: str) -> DataFrame:
         Lake.scratch(spark),
         exports.raw("anomaly_requests"),
         exports.raw("triage_findings"),
-        exports.health(),
-        exports.performance(),
+        *materialize_all(*_daily_tables(exports)),
         exports.searchable_notes(),
     )

@@ -13,6 +13,7 @@ from cellwatch.plans import events, evidence, findings, gold, investigation, loo
 from cellwatch.plans.silver import CALLS, READINGS
 from cellwatch.queries import triage as queries
 from cellwatch.queries import triage_sql
+from cellwatch.runtime.scratch import materialize
 from tests.support import (
     assert_matches_sql,
     at,
@@ -102,6 +103,16 @@ def test_brief_quotes_the_body(spark):
     ]
 
 
+def test_a_context_lookup_reads_only_the_dates_asked_for(spark, lake, sources):
+    health = lake.table("gold.daily_network_health")
+    health.replace(sources[0])
+    for other_day in Path(health.data_path, f"event_date={day(2)}").glob("part-*"):
+        other_day.write_bytes(b"made unreadable for the test")
+    parsed = materialize(events.parse_requests(requests(spark, EVENT)))
+    answered = lookups.with_context(events.split_requests(parsed).passed, health.read(), "date")
+    assert rows_of(answered, "total_calls", "error") == [(1, None)]
+
+
 def test_radio_trend_counts_rows_or_days(spark, sources):
     asked = frame(spark, "cell_id string, days int", [("A", 2), ("A", 0), (None, 5), ("A'--", 5)])
     by_rows = lookups.radio_trend(asked, sources[1])
