@@ -33,6 +33,7 @@ def upsert(
 
     layout, source = table.layout, materialize(source)
     candidates = table.read(layout.count_rows(source) if keys_fix_partition else None)
+    candidates = conform(candidates, merge_schemas(candidates.schema, source.schema))
     matches = materialize(merge.match_keys(candidates, source, keys, layout.partition_by, version))
     changes = merge.effective_changes(source, matches, keys)
 

@@ -51,7 +51,7 @@ def nearest_vectors(
     def search(some_queries: DataFrame, probes: int) -> DataFrame:
         return _search(_route(some_queries, centres, probes), indexed, k, block_rows)
 
-    trial = search(_arbitrary(queries, _TRIAL_QUERIES), lists)
+    trial = search(_about(_TRIAL_QUERIES, queries), lists)
     found = materialize(_best(search(queries, _probes_needed(trial, k, lists)), k))
     satisfied = found.where(F.col("position") == k).select(F.col("query").alias("id"))
     short = queries.join(satisfied, "id", "left_anti")
@@ -74,8 +74,10 @@ def _strongest_per_term(documents: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k).join(documents, "id")
 
 
-def _arbitrary(vectors: DataFrame, count: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64("id"), "id").limit(count)
+def _about(count: int, vectors: DataFrame) -> DataFrame:
+    """Roughly so many of the vectors, the same on every run, to tune the search with."""
+    share = count / max(vectors.count(), 1)
+    return materialize(vectors.where(F.xxhash64("id") / 2.0**64 + 0.5 <= share))
 
 
 def _best(matches: DataFrame, k: int, *groups: str) -> DataFrame:
@@ -94,8 +96,8 @@ def _probes_needed(trial: DataFrame, k: int, lists: int) -> int:
 
 def _train_centres(documents: DataFrame, lists: int) -> np.ndarray:
     """Spherical k-means on a few documents per list, starting from arbitrary documents."""
-    training = materialize(_arbitrary(documents, lists * _TRAINING_ROWS_PER_LIST))
-    centres = _folded(_arbitrary(training, lists).toArrow())
+    training = _about(lists * _TRAINING_ROWS_PER_LIST, documents)
+    centres = _folded(training.orderBy(F.hash("id"), "id").limit(lists).toArrow())
     for _ in range(_TRAINING_PASSES):
         sums = (
             _route(training, centres, 1)

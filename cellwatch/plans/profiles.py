@@ -9,9 +9,12 @@ from cellwatch.plans.anomalies import CSSR, NULL_RATE
 from cellwatch.plans.silver import lacks_duration
 
 
-def sample_rows(rows: DataFrame, k: int = 3) -> DataFrame:
-    """Any ``k`` rows, to see what a feed looks like."""
-    return rows.limit(k)
+def sample_rows(rows: DataFrame, k: int = 3, seed: int | None = None) -> DataFrame:
+    """Any ``k`` rows, to see what a feed looks like.
+
+    They are the first at hand, or with a ``seed``, a repeatable draw from the whole table.
+    """
+    return (rows if seed is None else rows.orderBy(F.xxhash64(F.lit(seed), "*"))).limit(k)
 
 
 def kpi_by_technology(raw_readings: DataFrame) -> DataFrame:

@@ -66,8 +66,8 @@ def traps_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Any three raw customer records."""
-    return profiles.sample_rows(Exports(spark, data_dir).raw("subscribers"))
+    """Three raw customer records, drawn from the whole table."""
+    return profiles.sample_rows(Exports(spark, data_dir).raw("subscribers"), seed=0)
 
 
 def note_preview(spark: SparkSession, data_dir: str) -> DataFrame:

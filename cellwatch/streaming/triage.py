@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.functions.temporal import interval, micros_between, time_slice, to_zoned, whole_units
@@ -60,14 +60,14 @@ def log_answers(
     asked = requests.select(
         "*",
         F.explode(F.array(own_slice, own_slice + 1)).alias("slice"),
-        to_zoned(F.col("received_at")).alias("asked"),
+        _event_clock("received_at").alias("asked"),
     ).withWatermark("asked", _in_words(disorder))
     answered = findings.select(
         "request_id",
         "finding_id",
         "submitted_at",
         time_slice(F.col("submitted_at"), window).alias("slice"),
-        to_zoned(F.col("submitted_at")).alias("answered"),
+        _event_clock("submitted_at").alias("answered"),
     ).withWatermark("answered", _in_words(disorder))
 
     matches = asked.join(
@@ -83,6 +83,11 @@ def log_answers(
     return table
 
 
+def _event_clock(time: str) -> Column:
+    """The time moved far ahead, since a watermark starts in 1970 and drops everything up to it."""
+    return to_zoned(F.col(time) + interval(timedelta(days=2000 * 365)))
+
+
 def _in_words(length: timedelta) -> str:
     return f"{length // timedelta(milliseconds=1)} milliseconds"
 

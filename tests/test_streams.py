@@ -1,5 +1,7 @@
 """Each stream gets one batch per delivery, and every batch is stopped once and then replayed."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -121,13 +123,15 @@ def test_requests_get_their_context_or_are_set_aside(spark, lake, deliver):
 
 @pytest.mark.parametrize("ahead", ["requests", "findings"])
 def test_answers_are_matched_whichever_stream_runs_ahead(spark, lake, deliver, ahead):
-    received = {1: at(1, minutes=30), 2: at(3, minutes=30), 3: at(5), 4: at(9)}
+    epoch = datetime(1970, 1, 1)
+    received = {1: at(1, minutes=30), 2: at(3, minutes=30), 3: at(5), 4: at(9), 5: epoch}
     submitted = [
         (11, 1, at(1, minutes=30, seconds=59.9999)),
         (10, 1, at(1, minutes=30, seconds=59.9999)),
         (20, 2, at(3, minutes=29)),
         (21, 2, at(3, minutes=90)),
         (30, 3, at(5, hours=1, microseconds=1)),
+        (50, 5, epoch),
         (99, 99, at(20)),
     ]
     rows = {
@@ -146,4 +150,5 @@ def test_answers_are_matched_whichever_stream_runs_ahead(spark, lake, deliver, a
         (2, 21, 3_600_000, "slow"),
         (3, None, None, "unanswered"),
         (4, None, None, "unanswered"),
+        (5, 50, 0, "on_time"),
     ]

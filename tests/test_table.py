@@ -49,6 +49,12 @@ def test_upsert_by_version_ignores_outdated_rows(spark, table):
     assert table.note().revision == 2
 
 
+def test_a_row_stored_without_a_version_is_older_than_any(spark, table):
+    upsert(table, frame(spark, KEYED, [("a", 9, day(1))]).drop("version"), ["id"])
+    upsert(table, frame(spark, KEYED, [("a", 1, day(2))]), ["id"], ["version"])
+    assert rows_of(table.read()) == [("a", day(2), 1)]
+
+
 def test_upsert_stopped_while_replacing_a_partition_loses_nothing(spark, table, monkeypatch):
     upsert(table, frame(spark, KEYED, [("a", 1, day(1)), ("kept", 1, day(1))]), ["id"])
     changes = frame(spark, KEYED, [("a", 2, day(2))])
