@@ -4,7 +4,7 @@ Nothing here depends on the session's time zone. Functions such as ``date_trunc`
 ``date_format`` do, and shift times that fall into a daylight-saving gap.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ _UNIX_EPOCH = datetime(1970, 1, 1)
 _ENDS_IN_ZONE = r":\d\d(\.\d+)?\s*(Z|[+-]\d\d(:?\d\d)?)$"
 
 
+def utc_now() -> datetime:
+    """The present, for jobs that are given no time of their own."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def instant(moment: date | datetime) -> Column:
     """A literal time; a date stands for its midnight."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -10,8 +10,11 @@ from cellwatch.jobs.gold import HEALTH, PERFORMANCE
 from cellwatch.operators.layout import Layout
 from cellwatch.plans import alerts, anomalies, events
 from cellwatch.sources.lake import Lake
+from cellwatch.sources.table import Table
 
-EVENTS = "triage.events"
+
+def events_table(lake: Lake) -> Table:
+    return lake.table("triage.events", Layout("as_of"))
 
 
 def run(lake: Lake, as_of: date) -> DataFrame:
@@ -21,7 +24,7 @@ def run(lake: Lake, as_of: date) -> DataFrame:
     if performance.exists():
         found.append(events.cssr_events(anomalies.cssr_anomalies(performance.read(), as_of)))
 
-    table = lake.table(EVENTS, Layout("as_of"))
+    table = events_table(lake)
     table.recover()
     table.replace(reduce(DataFrame.union, found).withColumn("as_of", F.lit(as_of)), [str(as_of)])
     return alerts.p1_alert(health, as_of)

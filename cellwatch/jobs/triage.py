@@ -1,11 +1,15 @@
 """From posted anomalies and findings to written incident reports."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellwatch.functions.temporal import instant, utc_now
 from cellwatch.jobs.maintenance import append_unseen, upsert
 from cellwatch.operators.layout import Layout
-from cellwatch.plans import events, evidence
+from cellwatch.operators.row_functions import RowFunction
+from cellwatch.plans import events, evidence, investigation
 from cellwatch.plans.findings import decide_requests, render_reports, split_findings
 from cellwatch.runtime.scratch import materialize
 from cellwatch.runtime.session import run_together
@@ -115,3 +119,27 @@ def run(
             allowMissingColumns=True,
         )
     )
+
+
+def investigate(
+    lake: Lake,
+    anomalies: DataFrame,
+    health: DataFrame,
+    performance: DataFrame,
+    notes: DataFrame,
+    investigator: RowFunction,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Have ``investigator`` work through accepted events, and report each valid finding.
+
+    Returns every event's outcome, with the ``incident_id`` of its report if it got one.
+    """
+    outcomes = investigation.investigate(anomalies, health, performance, notes, investigator)
+    complete = F.col("status") == "complete"
+    findings = outcomes.where(complete).withColumns(
+        {"finding_id": F.col("request_id"), "submitted_at": instant(now or utc_now())}
+    )
+    incidents = write_reports(lake, findings, key="request_id").select("request_id", "incident_id")
+    return outcomes.join(incidents, "request_id", "left").withColumn(
+        "incident_id", F.when(complete, F.col("incident_id"))
+    )

@@ -90,6 +90,12 @@ def cssr_events(anomalies: DataFrame) -> DataFrame:
     return _as_events(anomalies, CSSR, "observed_cssr")
 
 
+def as_requests(events: DataFrame) -> DataFrame:
+    """Detected events as if they had been posted. The same anomaly always gets the same id."""
+    request_id = F.xxhash64("cell_id", "metric", "technology", "date")
+    return events.select(request_id.alias("request_id"), F.col("payload").alias("body"))
+
+
 def _as_events(anomalies: DataFrame, metric: str, observed: str) -> DataFrame:
     events = anomalies.select(
         "cell_id",

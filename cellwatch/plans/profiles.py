@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cellwatch.functions.numeric import rounded_mean
 from cellwatch.operators.ranking import top_k
+from cellwatch.operators.schemas import row_identity
 from cellwatch.plans.anomalies import CSSR, NULL_RATE
 from cellwatch.plans.silver import lacks_duration
 
@@ -14,7 +15,9 @@ def sample_rows(rows: DataFrame, k: int = 3, seed: int | None = None) -> DataFra
 
     They are the first at hand, or with a ``seed``, a repeatable draw from the whole table.
     """
-    return (rows if seed is None else rows.orderBy(F.xxhash64(F.lit(seed), "*"))).limit(k)
+    if seed is not None:
+        rows = rows.orderBy(F.xxhash64(F.lit(seed), row_identity(rows.columns)))
+    return rows.limit(k)
 
 
 def kpi_by_technology(raw_readings: DataFrame) -> DataFrame:

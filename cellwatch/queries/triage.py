@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellwatch.jobs import triage
 from cellwatch.models.investigators import playbook
 from cellwatch.operators.row_functions import RowFunction
-from cellwatch.plans import anomalies, events, evidence, findings, investigation, lookups
+from cellwatch.plans import anomalies, events, evidence, findings, lookups
 from cellwatch.queries.exports import REPORT_DATE, Exports
 from cellwatch.runtime.scratch import materialize, materialize_all
 from cellwatch.sources.lake import Lake
@@ -81,12 +81,13 @@ def diagnose_evidence(
 def model_root_cause_triage(
     spark: SparkSession, data_dir: str, investigator: RowFunction = playbook
 ) -> DataFrame:
-    """Each accepted anomaly investigated over up to ten turns of lookups, with the finding.
+    """Each accepted anomaly investigated over up to ten turns of lookups, and reported.
 
     The default investigator follows fixed rules. To have a language model do the work, pass
     ``cellwatch.models.investigators.language_model(...)``.
     """
-    return investigation.investigate(*_triage_inputs(Exports(spark, data_dir)), investigator)
+    inputs = _triage_inputs(Exports(spark, data_dir))
+    return triage.investigate(Lake.scratch(spark), *inputs, investigator)
 
 
 def detect_to_evidence(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:

@@ -15,12 +15,14 @@ from cellwatch.plans.silver import KeyedFeed
 from cellwatch.runtime.session import run_together
 from cellwatch.runtime.streams import drain
 from cellwatch.sources.lake import Lake
+from cellwatch.sources.table import Table
 
 
 def keep_current(
     lake: Lake, feed: KeyedFeed, raw: DataFrame, daily_tables: Sequence[gold.DailyTable] = ()
-) -> None:
-    """Apply what has arrived on the ``raw`` stream, in any order; no row is too late."""
+) -> Table:
+    """Apply what has arrived, in any order and however late, and return the clean table."""
+    clean = lake.table(f"silver.{feed.name}")
 
     def apply(batch: DataFrame, _: int) -> None:
         run_together(
@@ -30,4 +32,5 @@ def keep_current(
         )
         run_together(lake.spark, *[partial(gold.refresh, lake, daily) for daily in daily_tables])
 
-    drain(raw, apply, lake.table(f"silver.{feed.name}").checkpoint_path)
+    drain(raw, apply, clean.checkpoint_path)
+    return clean
