@@ -22,5 +22,5 @@ def refresh(lake: Lake, health: DataFrame, performance: DataFrame, as_of: date)
     snapshot = materialize_all(health.select(charted), trailing_days(performance, as_of))
     datasets = dashboard.datasets(*snapshot, as_of)
     tables = {name: lake.table(f"dashboard.{name}") for name in datasets}
-    run_together(lake.spark, *[partial(tables[name].overwrite, datasets[name]) for name in tables])
+    run_together(lake.spark, *[partial(tables[name].replace, datasets[name]) for name in tables])
     return dashboard.chart_points({name: table.read() for name, table in tables.items()})

@@ -25,6 +25,5 @@ def run(lake: Lake, as_of: date) -> DataFrame:
         found.append(events.cssr_events(anomalies.cssr_anomalies(performance.read(), as_of)))
 
     table = events_table(lake)
-    table.recover()
     table.replace(reduce(DataFrame.union, found).withColumn("as_of", F.lit(as_of)), [str(as_of)])
     return alerts.p1_alert(health, as_of)

@@ -28,7 +28,7 @@ def upsert(
     """
     table.recover()
     if not table.exists():
-        table.overwrite(source)
+        table.replace(source)
         return None
 
     layout, source = table.layout, materialize(source)
@@ -70,10 +70,10 @@ def append_unseen(
     return added
 
 
-def compact(table: Table, partitions: Collection[str] | None = None) -> int:
+def compact(table: Table, partitions: Collection[str] | None = None) -> None:
     """Rewrite the table, or some partitions, into few files arranged as its layout says.
 
-    The rows stay the same; their number is returned.
+    The rows stay the same.
     """
     table.recover()
-    return table.replace(table.read(partitions), partitions)
+    table.replace(table.read(partitions), partitions)

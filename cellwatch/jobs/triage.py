@@ -28,7 +28,7 @@ def store_evidence(
 ) -> DataFrame:
     """Replace ``triage.evidence`` with the full evidence of these events, and return it."""
     table = lake.table(EVIDENCE)
-    table.overwrite(evidence.gather_evidence(anomalies, health, performance, notes))
+    table.replace(evidence.gather_evidence(anomalies, health, performance, notes))
     return table.read()
 
 

@@ -36,29 +36,28 @@ class Layout:
         counts = rows.groupBy(self._partition().alias("value")).count()
         return dict(counts.select(F.col("value").cast("string"), "count").collect())
 
-    def arrange(self, rows: DataFrame, sizes: Mapping[str | None, int] | None = None) -> DataFrame:
-        """Distribute and sort the rows for writing; ``sizes`` is their ``count_rows``, if known.
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Distribute and sort the rows for writing.
 
         A partition too large for one file is spread over many tasks, and so is a hot value inside
         it. Clustering reads the rows several times, so they should come from a stored table.
         """
-        if sizes is None and self.cluster_by:
-            sizes = self.count_rows(rows)
+        if not self.cluster_by:
+            return rows.hint("rebalance", *self.folders) if self.folders else rows
+
+        sizes = self.count_rows(rows)
         columns, order = list(map(quoted, rows.columns)), [*self.folders, *self.cluster_by]
         if len(self.cluster_by) > 1:
             rows = with_z_value(rows, self.cluster_by)
             order.insert(len(self.folders), "_z")
-
-        if sizes is not None and max(sizes.values(), default=0) <= self.rows_per_file:
+        if max(sizes.values(), default=0) <= self.rows_per_file:
             spread = self._one_file_each(rows, sizes)
-        elif self.cluster_by:
+        else:
             # Range bounds are estimated, so aim below a full file. The hash lets a hot value span
             # several neighbouring files.
             files = ceil(sum(sizes.values()) / (0.8 * self.rows_per_file))
             spread = rows.repartitionByRange(files, *order, F.xxhash64(*columns))
-        else:
-            spread = rows.hint("rebalance", *self.folders) if self.folders else rows
-        return spread.sortWithinPartitions(*order).select(columns) if self.cluster_by else spread
+        return spread.sortWithinPartitions(*order).select(columns)
 
     def _partition(self) -> Column:
         return F.col(self.partition_by) if self.partition_by else F.lit(None)

@@ -147,7 +147,7 @@ def zorder_kpi_layout(spark: SparkSession, data_dir: str, files_per_date: int =
     """
     lake, name = Lake.scratch(spark), gold.PERFORMANCE.name
     unordered, standard = lake.table(name, BY_DATE), lake.table(name).layout
-    unordered.overwrite(Exports(spark, data_dir).performance())
+    unordered.replace(Exports(spark, data_dir).performance())
     largest = max(BY_DATE.count_rows(unordered.read()).values(), default=1)
     rows_per_file = min(standard.rows_per_file, -(-largest // files_per_date))
 

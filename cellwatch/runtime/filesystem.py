@@ -27,6 +27,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly inside ``path``."""
+    filesystem, location = locate(spark, path)
+    entries = filesystem.listStatus(location)
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that is not in use."""
+    filesystem, destination = locate(spark, target)
+    filesystem.mkdirs(destination.getParent())
+    origin = _hadoop_class(spark, "Path")(source)
+    if filesystem.exists(destination) or not filesystem.rename(origin, destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or None if there is no such file."""
     filesystem, location = locate(spark, path)

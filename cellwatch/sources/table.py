@@ -2,10 +2,13 @@
 
 The note keeps the schema, so that reading opens no footers and columns can be added, and the
 bookmarks of the job that writes the table. A table has one writer at a time.
+
+New content is written beside the table and swapped in by renaming folders. What it replaces is
+never deleted here: it moves to ``replaced/``, for the site's retention rules to deal with.
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -110,14 +113,17 @@ class Table:
 
         Columns that were added later are null in older rows.
         """
-        schema = self.schema()
-        if not schema:
+        note = self.note()
+        if note.pending:
+            raise RuntimeError(f"{self.path} is half replaced; its writer has yet to finish")
+        if not (schema := note.columns()):
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        folders = [self.data_path] if partitions is None else self._stored_folders(partitions)
-        if not folders:
+        folders = [self.data_path + name for name in self._folder_names(partitions)]
+        stored = [folder for folder in folders if filesystem.exists(self.spark, folder)]
+        if not stored:
             return conform(self.spark.range(0).select(), schema)
         reader = self.spark.read.schema(schema).option("basePath", self.data_path)
-        return reader.parquet(*folders).to(schema)
+        return reader.parquet(*stored).to(schema)
 
     def read_batches(self, first: int, last: int) -> DataFrame:
         """Scan what ``write_batch`` stored under these ids and all between."""
@@ -131,120 +137,116 @@ class Table:
         """The number of stored rows, 0 if the table has never been written."""
         return self.read().count() if self.exists() else 0
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Write all rows and the schema directly, for rows that a rerun can compute again.
-
-        A first write that is stopped leaves no table; a later one may leave the table empty.
-        """
-        self.recover()
-        note = self._open_for_writing()
-        self._writer(self.layout.arrange(rows), "overwrite").parquet(self.data_path)
-        note.record_change(None)
-        self._commit(note, rows.schema, {})
-
     def append(self, rows: DataFrame) -> None:
         """Add rows, and any columns that they bring."""
         note = self._open_for_writing()
+        if not note.schema:
+            self.replace(rows)
+            return
         schema = merge_schemas(note.columns(), rows.schema)
-        writer = self._writer(self.layout.arrange(conform(rows, schema)), "append")
         # Under its default attempt id, a commit would also take in the files of a killed append.
-        writer.option(_ATTEMPT_ID, uuid4().int % 2**31).parquet(self.data_path)
+        writer = self._writer(conform(rows, schema)).option(_ATTEMPT_ID, uuid4().int % 2**31)
+        writer.mode("append").parquet(self.data_path)
         note.record_change(None)
         self._commit(note, schema, {})
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a stream's batch as its own partition, so that a replay overwrites itself."""
+        """Store a stream's batch as its own partition, so that a replay replaces itself."""
         note = self._open_for_writing()
         schema = merge_schemas(note.columns(), StructType(list(rows.schema)).add(BATCH_ID, "long"))
-        folder = f"{self.data_path}/{BATCH_ID}={batch_id}"
-        conform(rows, schema).drop(BATCH_ID).write.mode("overwrite").parquet(folder)
-        self._commit(note, schema, {BATCH_ID: batch_id})
+
+        def write(folder: str) -> None:
+            conform(rows, schema).drop(BATCH_ID).write.parquet(f"{folder}/{BATCH_ID}={batch_id}")
+
+        self._stage_and_swap(note, write, schema, [str(batch_id)], {BATCH_ID: batch_id})
 
     def replace(
         self, rows: DataFrame, partitions: Collection[Partition] | None = None, **bookmarks: Any
-    ) -> int:
-        """Make ``rows`` the content of the listed partitions, and return the number of rows.
+    ) -> None:
+        """Make ``rows``, which may come from this table, the content of the listed partitions.
 
-        Without a list, all rows and the schema are replaced. The rows may come from this table:
-        they are staged in full before anything is overwritten. From then on the change counts as
-        made, bookmarks included, because ``recover`` can finish it after any stop.
+        A listed partition that gets no rows disappears. Without a list, all rows and the schema are
+        replaced. Rows and bookmarks change together or not at all.
         """
         note = self._open_for_writing()
         if partitions is not None:
             partitions = list(partitions)
             rows = conform(rows, merge_schemas(note.columns(), rows.schema))
-        folder = f"staged-{uuid4().hex}"
-        storage, staged = filesystem.locate(self.spark, f"{self.path}/{folder}")
-        try:
-            rows.write.parquet(f"{self.path}/{folder}")
-            sizes = self.layout.count_rows(self._staged(folder, rows.schema))
-            if partitions is not None and (strays := sizes.keys() - set(partitions)):
-                raise ValueError(f"rows lie outside the partitions to replace, in {strays}")
-        except Exception:
-            storage.delete(staged, True)
-            raise
-        note.pending = {
-            "folder": folder,
-            "schema": rows.schema.jsonValue(),
-            "partitions": partitions,
-            "sizes": list(sizes.items()),
-            "bookmarks": bookmarks,
-        }
-        self._save(note)
-        self._publish(note)
-        storage.delete(staged, True)
-        return sum(sizes.values())
+        self._stage_and_swap(note, self._writer(rows).parquet, rows.schema, partitions, bookmarks)
 
     def recover(self) -> None:
-        """Finish a replacement that was stopped. A writer does this before it reads the table."""
+        """Finish a swap that was stopped. A writer does this before it reads the table."""
         note = self.note()
         if note.pending:
-            self._publish(note)
+            self._swap(note)
 
     def has_applied(self, batch_id: int) -> bool:
         """Whether the table, once recovered, reflects this batch. A sink that adds must skip it."""
         self.recover()
         return self.bookmark(BATCH_ID, -1) >= batch_id
 
-    def _publish(self, note: TableNote) -> None:
-        pending = note.pending
-        schema, partitions = StructType.fromJson(pending["schema"]), pending["partitions"]
-        staged, sizes = self._staged(pending["folder"], schema), dict(pending["sizes"])
-        writer = self._writer(self.layout.arrange(staged, sizes), "overwrite")
-        if partitions is not None:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.data_path)
-        # A dynamic overwrite passes over partitions that get no rows.
-        for folder in self._stored_folders(set(partitions or ()) - sizes.keys()):
-            staged.drop(*self.layout.folders).limit(0).write.mode("overwrite").parquet(folder)
-        note.pending = None
-        note.record_change(partitions)
-        self._commit(note, schema, pending["bookmarks"])
+    def _stage_and_swap(
+        self,
+        note: TableNote,
+        write: Callable[[str], None],
+        schema: StructType,
+        partitions: list[Partition] | None,
+        bookmarks: dict[str, Any],
+    ) -> None:
+        name = f"{note.revision + 1:08}-{uuid4().hex[:8]}"
+        staged, listed = f"{self.path}/staged/{name}", set(self._folder_names(partitions))
+        storage, location = filesystem.locate(self.spark, staged)
+        try:
+            write(staged)
+            written = listed
+            if partitions is not None:
+                written = {f"/{folder}" for folder in filesystem.folders_in(self.spark, staged)}
+            if strays := written - listed:
+                raise ValueError(f"rows lie outside the partitions to replace, in {strays}")
+        except Exception:
+            storage.delete(location, True)
+            raise
+        # Once this is noted the change counts as made, because ``recover`` can always finish it.
+        note.pending = {
+            "name": name,
+            "schema": schema.jsonValue(),
+            "partitions": partitions,
+            "emptied": sorted(listed - written),
+            "bookmarks": bookmarks,
+        }
+        self._save(note)
+        self._swap(note)
+        storage.delete(location, True)
+
+    def _swap(self, note: TableNote) -> None:
+        pending, note.pending = note.pending, None
+        for folder in self._folder_names(pending["partitions"]):
+            live = self.data_path + folder
+            staged = f"{self.path}/staged/{pending['name']}{folder}"
+            waiting = filesystem.exists(self.spark, staged)
+            if (waiting or folder in pending["emptied"]) and filesystem.exists(self.spark, live):
+                filesystem.move(self.spark, live, f"{self.path}/replaced/{pending['name']}{folder}")
+            if waiting:
+                filesystem.move(self.spark, staged, live)
+        note.record_change(pending["partitions"])
+        self._commit(note, StructType.fromJson(pending["schema"]), pending["bookmarks"])
 
     def _open_for_writing(self) -> TableNote:
-        if not filesystem.exists(self.spark, self._note_path):
-            if filesystem.exists(self.spark, self.data_path):
-                raise FileExistsError(f"{self.data_path} holds files that belong to no table")
-            self._save(TableNote())
+        self.recover()
         note = self.note()
-        if note.pending:
-            raise RuntimeError(f"a write to {self.path} was stopped; call recover() first")
+        if not note.schema and filesystem.exists(self.spark, self.data_path):
+            raise FileExistsError(f"{self.data_path} holds files that belong to no table")
         return note
 
-    def _stored_folders(self, partitions: Collection[Partition]) -> list[str]:
-        prefix = f"{self.data_path}/{self.layout.partition_by}="
-        folders = [prefix + (name or _NULL_FOLDER) for name in partitions]
-        return [folder for folder in folders if filesystem.exists(self.spark, folder)]
-
-    def _staged(self, folder: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
+    def _folder_names(self, partitions: Collection[Partition] | None) -> list[str]:
+        """What to add to the data folder's path to reach each partition, or the whole table."""
+        if partitions is None:
+            return [""]
+        return [f"/{self.layout.partition_by}={name or _NULL_FOLDER}" for name in partitions]
 
-    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        return (
-            rows.write.mode(mode)
-            .partitionBy(*self.layout.folders)
-            .options(maxRecordsPerFile=self.layout.rows_per_file, partitionOverwriteMode="static")
-        )
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = self.layout.arrange(rows).write.partitionBy(*self.layout.folders)
+        return writer.option("maxRecordsPerFile", self.layout.rows_per_file)
 
     def _commit(self, note: TableNote, schema: StructType, bookmarks: dict[str, Any]) -> None:
         note.schema = schema.toNullable().jsonValue()

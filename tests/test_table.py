@@ -1,3 +1,4 @@
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from cellwatch.queries import layers, layers_sql
 from cellwatch.runtime import filesystem, scratch
 from cellwatch.sources.file_sink import write_files
 from cellwatch.sources.lake import BY_DATE
-from cellwatch.sources.table import BY_BATCH, Table
+from cellwatch.sources.table import BY_BATCH
 from tests.support import data_dir, database, day, executed_plan, frame, rows_of
 
 KEYED = "id string, version int, event_date date"
@@ -55,23 +56,30 @@ def test_a_row_stored_without_a_version_is_older_than_any(spark, table):
     assert rows_of(table.read()) == [("a", day(2), 1)]
 
 
-def test_upsert_stopped_while_replacing_a_partition_loses_nothing(spark, table, monkeypatch):
-    upsert(table, frame(spark, KEYED, [("a", 1, day(1)), ("kept", 1, day(1))]), ["id"])
-    changes = frame(spark, KEYED, [("a", 2, day(2))])
+@pytest.mark.parametrize("moves_done", range(4))
+def test_upsert_stopped_in_its_swap_loses_nothing(spark, table, monkeypatch, moves_done):
+    stored = [("a", 1, day(1)), ("kept", 1, day(1)), ("b", 1, day(2))]
+    upsert(table, frame(spark, KEYED, stored), ["id"])
+    changes = frame(spark, KEYED, [("a", 2, day(3)), ("b", 2, day(3))])
+    move, moves = filesystem.move, count()
 
-    def lose_partition_and_stop(self, note):
-        folder = f"{self.data_path}/event_date={day(1)}"
-        changes.drop("event_date").limit(0).write.mode("overwrite").parquet(folder)
-        raise OSError("stopped")
+    def move_or_stop(*arguments):
+        if next(moves) == moves_done:
+            raise OSError("stopped")
+        move(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Table, "_publish", lose_partition_and_stop)
-        upsert(table, changes, ["id"])
-    with pytest.raises(RuntimeError, match="recover"):
-        table.replace(changes)
+        patch.setattr(filesystem, "move", move_or_stop)
+        upsert(table, changes, ["id"], ["version"])
+    with pytest.raises(RuntimeError, match="half replaced"):
+        table.read()
 
-    upsert(table, changes, ["id"])
-    assert rows_of(table.read()) == [("a", 2, day(2)), ("kept", 1, day(1))]
+    upsert(table, changes, ["id"], ["version"])
+    assert rows_of(table.read()) == [("a", 2, day(3)), ("b", 2, day(3)), ("kept", 1, day(1))]
+    assert sorted(table.note().changed_since(1)) == [str(day(number)) for number in (1, 2, 3)]
+    assert not Path(table.data_path, f"event_date={day(2)}").exists()
+    [replaced] = Path(table.path, "replaced").iterdir()
+    assert rows_of(spark.read.parquet(str(replaced))) == sorted(stored)
 
 
 def test_a_failing_replacement_leaves_the_table_as_it_was(spark, table):
@@ -82,17 +90,17 @@ def test_a_failing_replacement_leaves_the_table_as_it_was(spark, table):
     with pytest.raises(ValueError, match="outside"):
         table.replace(rows, [str(day(2))])
     assert rows_of(table.read()) == [("a", 1, day(1))]
-    assert not list(Path(table.path).glob("staged-*"))
+    assert not list(Path(table.path).glob("staged/*"))
 
 
 def test_files_of_unknown_origin_are_never_overwritten(spark, table):
     Path(table.data_path).mkdir(parents=True)
     with pytest.raises(FileExistsError):
-        table.overwrite(frame(spark, KEYED, []))
+        table.replace(frame(spark, KEYED, []))
 
 
 def test_reading_partitions_prunes_the_scan(spark, table):
-    table.overwrite(frame(spark, KEYED, [("a", 1, day(1)), ("b", 1, day(2))]))
+    table.replace(frame(spark, KEYED, [("a", 1, day(1)), ("b", 1, day(2))]))
     for other in Path(table.data_path, f"event_date={day(2)}").glob("part-*"):
         other.write_bytes(b"made unreadable for the test")
     assert rows_of(table.read([str(day(1))]), "id") == [("a",)]
@@ -134,7 +142,7 @@ def test_compaction_spreads_a_hot_cell_over_files_that_do_not_overlap(spark, lak
         "1 AS duration_sec",
     )
     table = lake.table("test.calls", Layout("event_date", rows_per_file=300))
-    table.overwrite(calls.limit(0))
+    table.replace(calls.limit(0))
     calls.write.mode("append").partitionBy("event_date").parquet(table.data_path)
 
     report = cluster_calls_by_cell(table).collect()
@@ -156,9 +164,9 @@ def test_overlaps_are_counted_like_pairs(spark):
 
 def test_z_order_lets_a_filter_on_either_column_skip_most_files(spark, lake):
     grid = spark.range(64 * 64).selectExpr("1 AS part", "id DIV 64 AS x", "chr(48 + id % 64) AS y")
-    lake.table("test.grid", Layout("part")).overwrite(grid)
+    lake.table("test.grid", Layout("part")).replace(grid)
     table = lake.table("test.grid", Layout("part", ("x", "y"), rows_per_file=80))
-    assert compact(table) == 64 * 64
+    compact(table)
 
     files = file_ranges(table.read(), "part", ["x", "y"]).collect()
     assert sum(file.lowest_x <= 20 <= file.highest_x for file in files) < len(files) / 3
