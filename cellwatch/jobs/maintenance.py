@@ -39,7 +39,7 @@ def upsert(
 
     left_behind = matches.where("replaced").select("previous")
     if partitions := layout.count_rows(changes.select(layout.partition_by).union(left_behind)):
-        table.replace(merge.merge_rows(table.read(partitions), changes, keys), partitions)
+        table.replace(merge.merge_rows(table.read(partitions), changes, matches, keys), partitions)
     return merge.merge_actions(changes, matches, keys)
 
 

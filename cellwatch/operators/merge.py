@@ -32,9 +32,12 @@ def effective_changes(source: DataFrame, matches: DataFrame, keys: Sequence[str]
     return source.join(matches.where("NOT replaced"), list(keys), "left_anti")
 
 
-def merge_rows(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_rows(
+    target: DataFrame, changes: DataFrame, matches: DataFrame, keys: Sequence[str]
+) -> DataFrame:
     """The target with matched rows replaced whole and new keys added; none is deleted."""
-    kept = target.join(changes, list(keys), "left_anti")
+    # Most changes are new keys, so the matches are far likelier to be small enough to broadcast.
+    kept = target.join(matches.where("replaced"), list(keys), "left_anti")
     return kept.unionByName(changes, allowMissingColumns=True)
 
 
