@@ -228,7 +228,8 @@ class Table:
                 filesystem.move(self.spark, live, f"{self.path}/replaced/{pending['name']}{folder}")
             if waiting:
                 filesystem.move(self.spark, staged, live)
-        note.record_change(pending["partitions"])
+        # Batches are followed by their bookmark; listing each would let the note grow for ever.
+        note.record_change(None if self.layout == BY_BATCH else pending["partitions"])
         self._commit(note, StructType.fromJson(pending["schema"]), pending["bookmarks"])
 
     def _open_for_writing(self) -> TableNote:
