@@ -2,9 +2,9 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,20 +32,25 @@ def with_cause(notes: DataFrame) -> DataFrame:
 
 
 def predict_causes(training: DataFrame, notes: DataFrame) -> DataFrame:
-    """Add ``predicted_cause``, by naive Bayes over hashed word counts; null if nothing trains."""
+    """Add ``predicted_cause``, or null if nothing trains.
+
+    The model is complement naive Bayes over hashed word counts scaled to unit length (Rennie et
+    al., 2003), which neither one very long note nor a rare cause throws off.
+    """
     if training.isEmpty():
         return notes.withColumn("predicted_cause", F.lit(None).cast("string"))
     model = Pipeline(
         stages=[
             StringIndexer(inputCol="cause", outputCol="label", stringOrderType="alphabetAsc"),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS),
-            # Most buckets hold no word, so add-one smoothing would drown a small class's counts.
-            NaiveBayes(smoothing=0.05),
+            HashingTF(inputCol="words", outputCol="counts", numFeatures=_WORD_BUCKETS),
+            Normalizer(inputCol="counts", outputCol="features"),
+            # Most buckets hold no word, so add-one smoothing would drown the weights.
+            NaiveBayes(modelType="complement", smoothing=0.001),
         ]
     ).fit(training)
-    indexer, hasher, classifier = model.stages
+    indexer, *scorers = model.stages
     namer = IndexToString(inputCol="prediction", outputCol="predicted_cause", labels=indexer.labels)
-    predicted = namer.transform(classifier.transform(hasher.transform(notes)))
+    predicted = PipelineModel([*scorers, namer]).transform(notes)
     return predicted.select(*notes.columns, "predicted_cause")
 
 
