@@ -5,13 +5,25 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwatch.llm import bpe, decontamination, line_dedup, quality_rules, simhash
+from cellwatch.llm import (
+    bpe,
+    decontamination,
+    line_dedup,
+    pii,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    toxicity,
+)
+from cellwatch.llm.pii_labelers import STRICT_KINDS
 from cellwatch.queries.exports import Exports
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+TOXIC_FROM = 0.7
+GOOD_FROM = 0.5
 
 
 def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
@@ -61,3 +73,54 @@ def token_round_trip(
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and its offending sentences."""
+    tables = Exports(spark, data_dir)
+    documents = tables.raw("documents")
+    model = toxicity.fit(documents, _training_labels(tables, "toxic"))
+    return _with_verdict(toxicity.score(documents, model), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being of good quality."""
+    tables = Exports(spark, data_dir)
+    documents = tables.raw("documents")
+    network = quality_classifier.fit(documents, _training_labels(tables, "quality"))
+    return _with_verdict(quality_classifier.score(documents, network), GOOD_FROM)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the strict ones."""
+    found = pii.find_personal_data(Exports(spark, data_dir).raw("documents"))
+    strict = F.filter("spans", lambda span: span.strict)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    return found.select(
+        "doc_id",
+        *[count(kind.name).alias(f"n_{kind.name}") for kind in STRICT_KINDS],
+        F.sha2(listed(strict), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def _held_out() -> Column:
+    """A fixed third of the documents, whose labels no model sees."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def _training_labels(tables: Exports, column: str) -> DataFrame:
+    return tables.raw("labels").where(~_held_out()).select("doc_id", F.col(column).alias("label"))
+
+
+def _with_verdict(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    others = scored.drop("doc_id", "score").columns
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted, *others)
