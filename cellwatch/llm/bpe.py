@@ -28,6 +28,13 @@ _MEMO_KEY_LENGTH = 48
 _NO_MERGE = 1 << 62
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Read a local ``.tiktoken`` file: on each line a token in base64 and its rank."""
+    with open(path, "rb") as lines:
+        entries = [line.split() for line in lines if line.strip()]
+    return {base64.b64decode(token): int(rank) for token, rank in entries}
+
+
 class _Memo(dict):
     """The results of a function for short arguments. It starts afresh when it is full."""
 
@@ -58,13 +65,6 @@ class Vocabulary:
     def __reduce__(self) -> tuple:
         return type(self), self._arguments
 
-    @classmethod
-    def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
-        """Read a local ``.tiktoken`` file: on each line a token in base64 and its rank."""
-        with open(path, "rb") as lines:
-            entries = [line.split() for line in lines if line.strip()]
-        return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         split = (self._splitter.findall(text, concurrent=False) for text in texts.to_pylist())
@@ -117,7 +117,7 @@ class Vocabulary:
             if (
                 token in self._ranks
                 and not dead_end[start + length]
-                and (not tokens or self._compatible[tokens[-1], token])
+                and self._compatible[(tokens[-1], token) if tokens else (token,)]
             ):
                 tokens.append(token)
                 start += length
@@ -126,10 +126,10 @@ class Vocabulary:
                 length -= 1
         return tokens
 
-    def _stay_apart(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank and leftmost first, gives them."""
+    def _stay_apart(self, tokens: tuple[str, ...]) -> bool:
+        """Whether merging the tokens' bytes, lowest rank and leftmost first, gives them again."""
         rank_of = self._ranks.get
-        parts = list("".join(pair))
+        parts = list("".join(tokens))
         ranks = [rank_of(left + right, _NO_MERGE) for left, right in zip(parts, parts[1:])]
         while ranks and (lowest := min(ranks)) != _NO_MERGE:
             at = ranks.index(lowest)
@@ -137,7 +137,7 @@ class Vocabulary:
             del ranks[at]
             for gap in range(max(at - 1, 0), min(at + 1, len(ranks))):
                 ranks[gap] = rank_of(parts[gap] + parts[gap + 1], _NO_MERGE)
-        return tuple(parts) == pair
+        return tuple(parts) == tokens
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -29,7 +29,7 @@ GOOD_FROM = 0.5
 def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The multilingual vocabulary in the given folder, or in that which ``TOKENIZER_DIR`` names."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return bpe.Vocabulary.from_rank_file(os.path.join(folder, RANK_FILE))
+    return bpe.Vocabulary(bpe.read_ranks(os.path.join(folder, RANK_FILE)))
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
