@@ -44,6 +44,8 @@ _REGIONS = {
 _REGION_OF = {word: region for region, words in _REGIONS.items() for word in words.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits already name no character, and thousands would make the parser raise.
+_OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 # Words that short blocks around an article often have.
 _FURNITURE = re.compile(
     r"©|\b(advertisement|comments?|cookies?|copyright|log in|newsletter|privacy|related|reply|"
@@ -191,7 +193,7 @@ def _describe_tag(tag: str, attributes: dict[str, str | None]) -> tuple[set[str]
 def page_blocks(html: str) -> list[Block]:
     """The leaf blocks in page order, with references decoded and white space collapsed."""
     collector = _LeafCollector()
-    collector.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    collector.feed(_OVERLONG_NUMBER.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
     collector.close()
     leaves = collector.leaves
     return [
