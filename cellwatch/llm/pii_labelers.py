@@ -132,7 +132,7 @@ VOTED_KINDS = (
                 "hotel city river airport museum",
             ),
         ),
-        prior=0.15,
+        prior=0.2,
     ),
     Kind(
         "address",
@@ -145,7 +145,7 @@ VOTED_KINDS = (
             by_words(_STREETS, "million billion percent years"),
             by_words("address lives living resides ship deliver home", "page chapter figure top"),
         ),
-        prior=0.15,
+        prior=0.2,
     ),
     Kind(
         "local_phone",
@@ -205,7 +205,7 @@ VOTED_KINDS = (
                 "published updated posted released founded retrieved",
             ),
         ),
-        prior=0.1,
+        prior=0.2,
     ),
     Kind(
         "credential",
