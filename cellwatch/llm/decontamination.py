@@ -6,13 +6,16 @@ moves on. Walks over two similar sequences fall back into step after an edit, so
 differing positions. A signature samples some positions of a window's embedding. Windows that share
 a signature with an item are candidates, and the exact edit distance decides.
 
-Texts are compared as sequences of words, without regard to case, punctuation or spacing.
+Texts are compared as sequences of words, without regard to case, punctuation or spacing. The longer
+lines of an item are sought on their own as well, since a question leaks without its answer too, and
+line deduplication may already have cut a much-quoted item to pieces.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,7 +28,7 @@ from cellwatch.runtime.scratch import materialize
 _SAMPLES = 5
 _TRIALS = 1000
 _MAX_REPETITIONS = 500
-_MATCHES = "array<struct<item_id: long, item_words: int, edits: int, start: int, end: int>>"
+_MATCHES = "array<struct<item_id: long, words: int, edits: int, start: int, end: int>>"
 
 
 @dataclass(frozen=True)
@@ -35,12 +38,14 @@ class Search:
     A passage matches an item if at most ``max_edit_share`` of the item's words must be inserted,
     deleted or replaced. Signatures are added until ``recall`` of the passages with that many
     random edits are found. Closer passages are found more often, and exact ones always. One pass
-    over the corpus looks for ``block_characters`` of items, which bounds what is broadcast.
+    over the corpus looks for ``block_characters`` of items, which bounds what is broadcast. A line
+    of at least ``min_line_words`` is treated like an item.
     """
 
     max_edit_share: float = 0.15
     recall: float = 0.95
-    block_characters: int = 8_000_000
+    min_line_words: int = 10
+    block_characters: int = 4_000_000
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -58,6 +63,16 @@ class Search:
         return 1 << ((words - self.allowed_edits(words)).bit_length() - 1)
 
 
+class Match(NamedTuple):
+    """A span of code points that is ``edits`` away from an item, or a line, of ``words`` words."""
+
+    item_id: int | None
+    words: int
+    edits: int
+    start: int
+    end: int
+
+
 class Walk:
     """One CGK embedding for windows of a given size, and the positions sampled from it."""
 
@@ -120,16 +135,20 @@ class ItemIndex:
     def __init__(self, items: Sequence[tuple[int | None, str]], search: Search = Search()) -> None:
         self._search = search
         self._splitter = WordSplitter()
-        self._ids = [item_id for item_id, _ in items]
-        self._words = [
-            words
-            for run in self._splitter.runs([text for _, text in items])
-            for words in np.split(run.hashes(), run.bounds[1:-1])
+        parts = [
+            (item_id, part, search.min_line_words if part != text else 1)
+            for item_id, text in items
+            for part in dict.fromkeys([text, *text.split("\n")])
         ]
+        runs = self._splitter.runs([part for _, part, _ in parts])
+        hashed = (words for run in runs for words in np.split(run.hashes(), run.bounds[1:-1]))
+        self._ids, self._words = [], []
         by_window = defaultdict(list)
-        for item, words in enumerate(self._words):
-            if len(words):
-                by_window[search.window(len(words))].append(item)
+        for (item_id, _, fewest_words), words in zip(parts, hashed):
+            if len(words) >= fewest_words:
+                by_window[search.window(len(words))].append(len(self._ids))
+                self._ids.append(item_id)
+                self._words.append(words)
         self.tables = [
             table for window, alike in by_window.items() for table in self._repeat(window, alike)
         ]
@@ -164,11 +183,13 @@ class ItemIndex:
         edited[new] = random.integers(1 << 64, size=len(new), dtype=np.uint64)
         return edited
 
-    def matches(self, texts: Sequence[str]) -> list[list[tuple]]:
-        """For each text, the closest passage for each item that it holds."""
-        return [found for run in self._splitter.runs(texts) for found in self._verified(run)]
+    def matches(self, texts: Sequence[str]) -> list[list[Match]]:
+        """For each text and each item id that it holds, the passage with the most words intact."""
+        verified = (found for run in self._splitter.runs(texts) for found in self._verified(run))
+        ranked = (sorted(found, key=lambda match: match.words - match.edits) for found in verified)
+        return [list({match.item_id: match for match in found}.values()) for found in ranked]
 
-    def _verified(self, run: Words) -> list[list[tuple]]:
+    def _verified(self, run: Words) -> list[list[Match]]:
         hashes = run.hashes()
         found = [[] for _ in range(run.texts)]
         for text, item, first, last in self._candidates(run, hashes.astype(np.uint32)):
@@ -179,7 +200,7 @@ class ItemIndex:
             if passage := closest_passage(words, hashes[low:high], limit):
                 edits, start, end = passage
                 span = [run.starts[low + start], run.ends[low + end - 1]] - run.offsets[text]
-                found[text].append((self._ids[item], len(words), edits, *span.tolist()))
+                found[text].append(Match(self._ids[item], len(words), edits, *span.tolist()))
         return found
 
     def _candidates(self, run: Words, symbols: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
@@ -243,9 +264,9 @@ def find_contamination(
 ) -> DataFrame:
     """One row for each row of ``documents`` and each item (``item_id``, ``text``) found in it.
 
-    It has ``doc_id``, ``item_id``, ``item_words``, the least number of ``edits``, and the code
-    points from ``start`` up to ``end`` of the earliest passage with that few. Texts and items
-    without words match nothing, and a repeated item counts once. No document is shuffled.
+    It has ``doc_id`` and the fields of ``Match``, for the earliest passage with the fewest edits.
+    Texts and items without words match nothing. Items that share an id are reported as one, in
+    each block of the benchmark. No document is shuffled.
     """
     found = [
         documents.select("doc_id", matches.alias("matches")).select("doc_id", F.inline("matches"))

@@ -80,6 +80,19 @@ def test_exact_copies_of_any_length_are_always_found():
     assert found == [[(n, len(text.split()), 0, 0, len(text))] for n, text in enumerate(texts)]
 
 
+def test_a_long_line_of_an_item_is_found_without_the_rest():
+    random = Random(5)
+    question, hint, answer = (" ".join(words(random, count)) for count in (25, 9, 12))
+    index = ItemIndex([(7, item := f"{question}\n{hint}\n{answer}")])
+    found = index.matches([item, f"{answer} {question}", f"{prose(random)} {answer}", hint])
+    assert [[match[:3] for match in matches] for matches in found] == [
+        [(7, 46, 0)],
+        [(7, 25, 0)],
+        [(7, 12, 0)],
+        [],
+    ]
+
+
 @pytest.mark.parametrize("search", [Search(), Search(block_characters=100)])
 def test_odd_rows_and_items(spark, search):
     random = Random(4)
