@@ -16,10 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellwatch.operators.running import over_earlier_rows, total
 from cellwatch.runtime.scratch import materialize
 
 # The most that is broadcast.
 STEM_BYTES = 8 * 2**20
+# While no search wants more, a task sends so few rows for a keyword that one task can rank them.
+FEW_MATCHES = 100
 
 _STEM_LENGTHS = (2**31 - 1, 32, 16, 12, 10, 8, 6, 4, 2, 1, 0)
 # A task passes on what it has found once it holds this many different phrases.
@@ -50,19 +53,30 @@ def first_matches(
         lambda batches: _scan(batches, stems.value), "phrase string, path string, matches long"
     )
 
-    per_keyword = Window.partitionBy("phrase", "keyword")
-    winners = (
-        found.join(keywords, "phrase")
-        .withColumn("position", F.row_number().over(per_keyword.orderBy("path")))
-        .withColumn("matches", F.sum("matches").over(per_keyword))
-        .where(F.col("position") <= F.col("wanted"))
-    )
+    hits = found.join(keywords, "phrase")
+    most_wanted = max((n for lengths in stems.value.values() for n in lengths.values()), default=0)
+    ranked = _rank_in_window(hits) if most_wanted <= FEW_MATCHES else _rank_in_lanes(hits)
+    winners = ranked.where(F.col("position") <= F.col("wanted"))
     excerpts = documents.select("path", F.substring("text", 1, excerpt_length).alias("excerpt"))
     return winners.join(excerpts, "path").select(
         "keyword", "position", "path", "excerpt", "matches"
     )
 
 
+def _rank_in_window(hits: DataFrame) -> DataFrame:
+    per_keyword = Window.partitionBy("phrase", "keyword")
+    position = F.row_number().over(per_keyword.orderBy("path"))
+    return hits.withColumns({"position": position, "matches": F.sum("matches").over(per_keyword)})
+
+
+def _rank_in_lanes(hits: DataFrame) -> DataFrame:
+    hits = materialize(hits)
+    counts = materialize(hits.groupBy("keyword").agg(F.sum("matches").alias("matches")))
+    ahead = {"ahead": total(F.lit(1))}
+    ranked = over_earlier_rows(hits.drop("matches"), ["keyword"], ["path"], ahead)
+    return ranked.withColumn("position", F.col("ahead").cast("int") + 1).join(counts, "keyword")
+
+
 def _longest_stems(keywords: DataFrame, budget: int) -> Stems:
     for length in _STEM_LENGTHS:
         stems = keywords.groupBy(

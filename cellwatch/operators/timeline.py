@@ -1,8 +1,8 @@
 """Operators over each key's events in time order, which hold up when one key has most events.
 
-None of them sorts a whole key in one task or pairs up rows. They cut time into slices and work on
-each key's slices in parallel. What must cross a slice boundary goes through one summary row per
-slice, and the number of those is bounded by the calendar. Keys and times must not be null.
+None of them sorts a whole key in one task or pairs up rows. They either shrink each slice of time
+to one summary row, of which the calendar bounds the number, or deal a key's rows out to lanes of
+bounded size. Keys and times must not be null.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwatch.functions.temporal import interval, time_slice
+from cellwatch.operators.running import nearest, over_earlier_rows, total
 from cellwatch.runtime.scratch import materialize
 
-SLICE = timedelta(hours=1)
-
 # A key's slice with more rows than this is dealt out to several tasks in an as-of join.
 ROWS_PER_LANE = 2_000_000
 # So many of the fullest slices are split. The bound lets their list be broadcast.
@@ -93,25 +92,9 @@ def fill_backward(
 
     ``order`` is the time, followed by any columns that break ties.
     """
-    group = [*keys, "_slice"]
-    sliced = rows.withColumn("_slice", time_slice(F.col(order[0]), SLICE))
-    later_slices = (
-        Window.partitionBy(*keys)
-        .orderBy(F.desc("_slice"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    beyond = (
-        sliced.groupBy(*group)
-        .agg(F.min_by(column, F.when(F.col(column).isNotNull(), F.struct(*order))).alias("_first"))
-        .select(*group, F.last("_first", ignorenulls=True).over(later_slices).alias("_beyond"))
-    )
-    rest_of_slice = (
-        Window.partitionBy(*group)
-        .orderBy(*[F.desc(name) for name in order])
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    next_value = F.coalesce(F.last(column, ignorenulls=True).over(rest_of_slice), "_beyond")
-    return sliced.join(beyond, group).withColumn(column, next_value).select(rows.columns)
+    backwards = [F.desc(name) for name in order]
+    ahead = over_earlier_rows(rows, keys, backwards, {"_ahead": nearest(F.col(column))})
+    return ahead.withColumn(column, F.coalesce(column, "_ahead")).drop("_ahead")
 
 
 def count_in_intervals(
@@ -151,46 +134,15 @@ def _running_counts(
     counts: Mapping[str, Column],
 ) -> DataFrame:
     """For each distinct probe, the counts of its key's events strictly before its ``_time``."""
-    group = [*keys, "_slice"]
     marks = events.select(
         *keys, F.col(time).alias("_time"), *[flag.alias(name) for name, flag in counts.items()]
     ).unionByName(probes.withColumn("_probe", F.lit(True)), allowMissingColumns=True)
-    instants = (
-        marks.groupBy(*keys, "_time")
-        .agg(F.max("_probe").alias("_probe"), *[F.count_if(name).alias(name) for name in counts])
-        .withColumn("_slice", time_slice(F.col("_time"), SLICE))
-    )
-
-    in_slice = Window.partitionBy(*group).orderBy("_time")
-    earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-    before = {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in counts}
-    milestones = materialize(
-        instants.select(
-            *group,
-            "_time",
-            "_probe",
-            F.lead("_time").over(in_slice).isNull().alias("_ends_slice"),
-            *[before[name].alias(name) for name in counts],
-            *[(before[name] + F.col(name)).alias(f"_total_{name}") for name in counts],
-        ).where(F.col("_probe") | F.col("_ends_slice"))
-    )
-
-    earlier_slices = (
-        Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = milestones.where("_ends_slice").select(
-        *group,
-        *[F.sum(f"_total_{name}").over(earlier_slices).alias(f"_offset_{name}") for name in counts],
-    )
-    return (
-        milestones.where("_probe")
-        .join(offsets, group)
-        .select(
-            *keys,
-            "_time",
-            *[(F.col(name) + F.zeroifnull(f"_offset_{name}")).alias(name) for name in counts],
-        )
+    instants = marks.groupBy(*keys, "_time").agg(
+        F.max("_probe").alias("_probe"), *[F.count_if(name).alias(f"_{name}") for name in counts]
     )
+    before = {name: total(F.col(f"_{name}")) for name in counts}
+    probed = over_earlier_rows(instants, keys, ["_time"], before, wanted=F.col("_probe"))
+    return probed.select(*keys, "_time", *counts)
 
 
 def find_gaps(rows: DataFrame, keys: Sequence[str], time: str, longer_than: timedelta) -> DataFrame:

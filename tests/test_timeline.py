@@ -5,9 +5,10 @@ from datetime import timedelta
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cellwatch.operators import suppression, timeline
+from cellwatch.operators import running, suppression, timeline
 from tests.support import at, frame, in_order, rows_of
 
 EVENTS = "key string, time timestamp_ntz, id long"
@@ -63,6 +64,26 @@ def test_fill_backward_reaches_across_empty_slices(spark):
     assert rows_of(filled) == in_order((*row[:3], next_value(row)) for row in rows)
 
 
+def test_a_key_that_floods_one_second_is_spread_evenly_and_gets_the_same_results(spark):
+    rows = spark.range(0, 60_000, numPartitions=4).selectExpr(
+        "IF(id % 3 = 0, -1, id % 500) AS key",
+        "TIMESTAMP_NTZ '2025-06-01' + IF(id % 3 = 0, 0, id) * INTERVAL 1 SECOND AS time",
+        "id",
+        "IF(id % 20001 = 0, id, NULL) AS value",
+    )
+    tasks = running.in_lanes(rows, ["key", "time", "id"]).select(
+        F.count("*").over(Window.partitionBy("key", "_lane")).alias("sorted_together"),
+        F.spark_partition_id().alias("task"),
+    )
+    loads = tasks.groupBy("task").agg(F.count("*"), F.max("sorted_together")).collect()
+    assert max(load[1] for load in loads) < 1.5 * 60_000 / 8
+
+    backwards = Window.partitionBy("key").orderBy(F.desc("time"), F.desc("id"))
+    plainly = rows.withColumn("value", F.last("value", ignorenulls=True).over(backwards))
+    filled = timeline.fill_backward(rows, ["key"], ["time", "id"], "value")
+    assert filled.count() == 60_000 and filled.exceptAll(plainly).isEmpty()
+
+
 def test_counts_in_overlapping_empty_and_open_intervals(spark):
     rows = events(4, 500)
     lengths = [timedelta(0), timedelta(minutes=15), timedelta(hours=7), None]
