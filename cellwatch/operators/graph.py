@@ -55,23 +55,83 @@ def _only_stars(edges: DataFrame) -> bool:
     return nodes.where((F.col("down") == 1) & (F.col("edges") > 1)).isEmpty()
 
 
-def ancestors(starts: DataFrame, parents: DataFrame) -> DataFrame:
-    """``start``, ``node`` and ``hops`` for every other node on the way up from each start.
+def totals_below(starts: DataFrame, parents: DataFrame) -> DataFrame:
+    """Per ``node`` that some other start reaches: the sums of their amounts, and ``max_hops``.
 
-    ``starts`` has one column of nodes. ``parents`` has two, a node and its only parent. A walk ends
-    where no parent is given or before it would visit a node twice, so loops are safe.
+    ``starts`` has one row per node, followed by its amounts. ``parents`` has a node and its only
+    parent. A walk ends where no parent is given or before it would visit a node twice. Totals are
+    carried up by doubling, so no table has more than one row for each node.
     """
-    leaps = parents.toDF("node", "target").dropna()
-    paths = starts.toDF("start").withColumns({"node": F.col("start"), "hops": F.lit(0)})
-    # ``paths`` holds all walks of fewer than ``span`` hops, and ``leaps`` lead exactly ``span`` up.
-    span = 1
+    amounts = starts.columns[1:]
+    starts, parents = materialize_all(
+        starts.toDF("node", *amounts), parents.toDF("node", "target").dropna()
+    )
+    loops = find_loops(parents)
+    reached = _carry_up(starts, parents.join(loops, "node", "left_anti"), amounts)
+    totals = reached.join(loops, "node", "left_anti")
+    totals = totals.unionByName(_carry_around(reached, loops, amounts))
+    own = starts.select("node", *[(-F.col(name)).alias(name) for name in amounts])
+    without_own = _merged(totals.unionByName(own, allowMissingColumns=True), amounts)
+    return without_own.where(F.col("max_hops") > 0)
+
+
+def _merged(totals: DataFrame, amounts: list[str]) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in amounts]
+    return totals.groupBy("node").agg(*sums, F.max("max_hops").alias("max_hops"))
+
+
+def find_loops(parents: DataFrame) -> DataFrame:
+    """Each ``node`` on a loop, the ``loop``'s lowest node, and its ``place``: the hops to that."""
+    # A row says where ``span`` hops lead, and which is the lowest node on the way and how far off.
+    itself = F.struct(F.col("node").alias("loop"), F.lit(0).alias("place"))
+    walks = parents.toDF("node", "target").withColumn("lowest", itself)
+    span, ends = 1, None
     while True:
-        further = paths.join(leaps, "node").select(
-            "start", F.col("target").alias("node"), (F.col("hops") + span).alias("hops")
+        ends, before = walks.select("target").distinct().count(), ends
+        # Once longer walks end on no fewer nodes, those are all on loops, none longer than that.
+        if not ends or ends == before <= span:
+            on_loops = walks.select(F.col("target").alias("node")).distinct()
+            return materialize(walks.join(on_loops, "node", "left_semi").select("node", "lowest.*"))
+        later = F.col("beyond").withField("place", F.col("beyond.place") + span)
+        walks = materialize(
+            walks.toDF("node", "via", "lowest")
+            .join(walks.toDF("via", "target", "beyond"), "via")
+            .select("node", "target", F.least("lowest", later).alias("lowest"))
+        )
+        span *= 2
+
+
+def _carry_up(starts: DataFrame, leaps: DataFrame, amounts: list[str]) -> DataFrame:
+    """In a forest, the totals of the starts at or below each node."""
+    # ``totals`` cover the starts fewer than ``span`` hops below, and ``leaps`` lead ``span`` up.
+    totals, span = starts.withColumn("max_hops", F.lit(0)), 1
+    while not leaps.isEmpty():
+        lifted = totals.join(leaps, "node").select(
+            F.col("target").alias("node"), *amounts, (F.col("max_hops") + span).alias("max_hops")
         )
-        longer = paths.union(further).groupBy("start", "node").agg(F.min("hops").alias("hops"))
         doubled = leaps.toDF("node", "via").join(leaps.toDF("via", "target"), "via").drop("via")
-        paths, leaps = materialize_all(longer, doubled)
+        totals, leaps = materialize_all(_merged(totals.unionByName(lifted), amounts), doubled)
         span *= 2
-        if paths.where(F.col("hops") == span - 1).isEmpty():
-            return paths.where(F.col("hops") > 0)
+    return totals
+
+
+def _carry_around(totals: DataFrame, loops: DataFrame, amounts: list[str]) -> DataFrame:
+    """What arrives anywhere on a loop reaches all of it: the totals for each of its nodes."""
+    arrivals = loops.join(totals, "node", "left")
+    whole = materialize(
+        arrivals.groupBy("loop").agg(
+            F.count("*").cast("int").alias("size"), *[F.sum(name).alias(name) for name in amounts]
+        )
+    )
+    farthest = arrivals.join(whole, "loop").select("loop", "size", "place", "max_hops").dropna()
+    longest = whole.agg(F.max("size")).first()[0] or 1
+    for power in range((longest - 1).bit_length()):
+        # Steps double, and the last is shortened so that no walk comes back to its start.
+        step = F.greatest(F.least(F.lit(2**power), F.col("size") - 2**power), F.lit(0))
+        moved = farthest.withColumns(
+            {"place": F.pmod(F.col("place") - step, "size"), "max_hops": F.col("max_hops") + step}
+        )
+        both = farthest.unionByName(moved).groupBy("loop", "size", "place")
+        farthest = materialize(both.agg(F.max("max_hops").alias("max_hops")))
+    around = loops.join(farthest, ["loop", "place"]).join(whole, "loop")
+    return around.select("node", *amounts, "max_hops")

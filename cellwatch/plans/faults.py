@@ -74,17 +74,13 @@ def upstream_suspects(inventory: DataFrame, anomalies: DataFrame) -> DataFrame:
     uplinks = inventory.join(listed, "parent_id", "left_semi").select("device_id", "parent_id")
     cells = inventory.where(F.col("device_type") == "CELL").select("device_id")
     raised = anomalies.where(F.col("z_score") > 0).select(
-        F.col("cell_tower_id").alias("start"), F.lit(True).alias("raised")
+        F.col("cell_tower_id").alias("device_id"), F.lit(1).alias("raised")
     )
-    below = (
-        graph.ancestors(cells, uplinks)
-        .join(raised, "start", "left")
-        .groupBy(F.col("node").alias("device_id"))
-        .agg(
-            F.count("*").alias("cells_below"),
-            F.max("hops").alias("max_hops"),
-            F.count("raised").alias("anomalous_cells"),
-        )
+    counted = cells.join(raised, "device_id", "left").select(
+        "device_id", F.lit(1).alias("cells_below"), F.zeroifnull("raised").alias("anomalous_cells")
+    )
+    below = graph.totals_below(counted, uplinks).select(
+        F.col("node").alias("device_id"), "cells_below", "max_hops", "anomalous_cells"
     )
     anomalous = F.col("anomalous_cells")
     return (

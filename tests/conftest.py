@@ -1,5 +1,5 @@
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from cellwatch.runtime.session import build_session
 from cellwatch.sources.lake import Lake
@@ -26,6 +26,19 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"), catalog_prefix=f"{tmp_path.name.lower()}_")
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[tuple[DataFrame, str]]:
+    """Every frame that is written as Parquet during the test, with the folder it went to."""
+    writes, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        writes.append((writer._df, path))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return writes
+
+
 @pytest.fixture(scope="session")
 def rough_tables(tmp_path_factory) -> str:
     """The exported tables with more nulls, more copies, and a cell with a third of the rows."""

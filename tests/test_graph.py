@@ -1,6 +1,8 @@
 import random
 from itertools import pairwise
 
+from pyarrow.dataset import dataset
+
 from cellwatch.operators import graph
 from tests.support import frame, in_order, rows_of
 
@@ -21,21 +23,36 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     assert rows_of(components) == in_order(expected)
 
 
-def test_ancestors_on_long_paths_and_loops(spark):
+def test_totals_on_long_paths_and_loops(spark):
     rng = random.Random(2)
-    parents = {node: node + 1 for node in range(40)} | {40: 25, 50: 50, 51: None}
+    parents = {node: node + 1 for node in range(40)} | {40: 28, 50: 50, 51: None, 60: 61, 61: 60}
     parents |= {node: rng.randrange(100, 170) for node in range(100, 160)}
-    starts = [0, 30, 50, 51, 52, *range(100, 160, 2)]
+    parents |= dict(zip(range(200, 230), rng.sample(range(200, 230), 30)))
+    parents |= {53: 50, 70: 71, 71: 70}
+    starts = [0, 30, 50, 51, 52, 53, 60, *range(100, 230, 2)]
 
-    expected = []
+    expected = {}
     for start in starts:
         visited = [start]
         while (parent := parents.get(visited[-1])) is not None and parent not in visited:
-            expected.append((start, parent, len(visited)))
+            count, total, hops = expected.get(parent, (0, 0, 0))
+            expected[parent] = count + 1, total + start, max(hops, len(visited))
             visited.append(parent)
 
-    found = graph.ancestors(
-        frame(spark, "id int", [(start,) for start in starts]),
+    found = graph.totals_below(
+        frame(spark, "id int, count int, total int", [(start, 1, start) for start in starts]),
         frame(spark, "id int, parent int", parents.items()),
     )
-    assert rows_of(found) == in_order(expected)
+    assert rows_of(found) == in_order((node, *totals) for node, totals in expected.items())
+
+
+def test_no_table_outgrows_a_very_long_chain_and_loop(spark, written):
+    chain, loop = 100_000, 500
+    parents = spark.range(chain + loop).selectExpr(
+        "id", f"IF(id < {chain}, nullif(id + 1, {chain}), {chain} + (id + 1) % {loop}) AS parent"
+    )
+    found = graph.totals_below(parents.selectExpr("id", "1 AS below"), parents)
+
+    others = f"IF(node < {chain}, node, {loop - 1})"
+    assert found.where(f"below = {others} AND max_hops = below").count() == chain + loop - 1
+    assert max(dataset(path).count_rows() for _, path in written) <= chain + loop
