@@ -1,14 +1,15 @@
 """Nearest neighbours among sparse unit vectors, without comparing every query with every document.
 
-Documents are clustered into lists, and a query searches only the lists whose centres are closest to
-it. How many lists that takes is measured, not fixed: trial queries are answered exactly, and the
-search is widened until it gets them nearly as similar a set of documents. A query that still comes
-up short is completed through its terms. Every similarity that is returned is exact.
+All documents are clustered into lists, about as many as the square root of their number. A query
+searches the lists whose centres are closest to it, and doubles their number for as long as the
+farther half still gives it one of its best matches. A query that comes up short is completed
+through its terms. Every similarity that is returned is exact.
+
+The centres are a table like any other, and are searched tile by tile, so nothing is broadcast.
 
 Vectors are rows of ``id``, ``terms`` and ``weights``.
 """
 
-from collections.abc import Iterator
 from math import isqrt
 from typing import NamedTuple
 
@@ -17,19 +18,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import StructType
 
-from cellwatch.runtime.scratch import materialize, materialize_all
+from cellwatch.runtime.scratch import materialize
 
 # One task compares about this many queries with this many documents at a time.
 BLOCK_ROWS = 2048
-# The share of the best possible summed similarity that the trial queries must reach.
-TARGET_QUALITY = 0.97
 
-_TRIAL_QUERIES = 256
-# Centres are dense vectors over folded terms. Together these bound their broadcast to 16 MB.
-_MAX_LISTS, _DIMENSIONS = 4096, 1024
-_TRAINING_ROWS_PER_LIST, _TRAINING_PASSES = 32, 2
+_FIRST_PROBES = 8
+_TRAINING_PASSES = 2
+# A centre sums many documents. Folding their terms into this many bounds its size.
+_DIMENSIONS = 2048
 _TERMS_PER_PRODUCT = 2048
 
 
@@ -38,23 +37,23 @@ def nearest_vectors(
 ) -> DataFrame:
     """``query``, ``document``, ``similarity`` and ``position`` of up to ``k`` positive matches."""
     queries, documents = (rows.select("id", "terms", "weights") for rows in (queries, documents))
-    size = documents.count()
-    if size <= block_rows:
-        one_list = {"list": F.lit(0), "probe": F.lit(0)}
-        queries, documents = queries.withColumns(one_list), documents.withColumns(one_list)
-        return _best(_search(queries, documents, k, block_rows), k).drop("probe")
-
-    lists = min(isqrt(size), _MAX_LISTS)
-    centres = _train_centres(documents, lists)
-    indexed, queries = materialize_all(_route(documents, centres, 1), queries)
-
-    def search(some_queries: DataFrame, probes: int) -> DataFrame:
-        return _search(_route(some_queries, centres, probes), indexed, k, block_rows)
-
-    trial = search(_about(_TRIAL_QUERIES, queries), lists)
-    found = materialize(_best(search(queries, _probes_needed(trial, k, lists)), k))
-    satisfied = found.where(F.col("position") == k).select(F.col("query").alias("id"))
-    short = queries.join(satisfied, "id", "left_anti")
+    queries = materialize(queries)
+    indexed, centres = _build_index(documents, block_rows)
+
+    def search(some: DataFrame, first: int, probes: int) -> DataFrame:
+        routes = _closest_lists(some, centres, probes, block_rows).where(F.col("probe") >= first)
+        return _search(materialize(some.join(routes, "id")), indexed, k, block_rows)
+
+    def asking(matches: DataFrame, how: str) -> DataFrame:
+        return queries.join(matches.select(F.col("query").alias("id")), "id", how)
+
+    probes, lists = _FIRST_PROBES, centres.count()
+    found = materialize(_best(search(queries, 0, probes), k))
+    while probes < lists and not (far := found.where(F.col("probe") >= probes // 2)).isEmpty():
+        wider = search(asking(far, "left_semi"), probes, 2 * probes)
+        found, probes = materialize(_best(found.drop("position").unionByName(wider), k)), 2 * probes
+
+    short = asking(found.where(F.col("position") == k), "left_anti")
     if not short.isEmpty():
         by_term = _search(_listed_by_term(short), _strongest_per_term(documents, k), k, block_rows)
         candidates = found.drop("position").unionByName(by_term)
@@ -74,57 +73,49 @@ def _strongest_per_term(documents: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k).join(documents, "id")
 
 
-def _about(count: int, vectors: DataFrame) -> DataFrame:
-    """Roughly so many of the vectors, the same on every run, to tune the search with."""
-    share = count / max(vectors.count(), 1)
-    return materialize(vectors.where(F.xxhash64("id") / 2.0**64 + 0.5 <= share))
-
-
-def _best(matches: DataFrame, k: int, *groups: str) -> DataFrame:
-    best_first = Window.partitionBy("query", *groups).orderBy(F.desc("similarity"), "document")
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    best_first = Window.partitionBy("query").orderBy(F.desc("similarity"), "document")
     ranked = matches.withColumn("position", F.row_number().over(best_first))
     return ranked.where(F.col("position") <= k)
 
 
-def _probes_needed(trial: DataFrame, k: int, lists: int) -> int:
-    """The fewest lists, among powers of two and all of them, that serve the trial queries well."""
-    options = [2**power for power in range((lists - 1).bit_length())] + [lists]
-    within = trial.withColumn("probes", F.explode(F.lit(options))).where("probe < probes")
-    reached = dict(_best(within, k, "probes").groupBy("probes").sum("similarity").collect())
-    return next(n for n in options if reached.get(n, 0) >= TARGET_QUALITY * reached.get(lists, 0))
+def _build_index(documents: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Every document with its ``list``, and the lists' centres: spherical k-means on them all."""
+    lists = max(isqrt(documents.count()), 1)
+    draw = F.xxhash64("id")
+    centres = materialize(_folded(documents).orderBy(draw).limit(lists).withColumn("id", draw))
+    for _ in range(_TRAINING_PASSES):
+        closest = _closest_lists(documents, centres, 1, block_rows).drop("probe")
+        # A document that shares no term with any centre goes to a new list.
+        own_list = F.coalesce("list", F.pmod(draw, F.lit(lists)))
+        indexed = materialize(documents.join(closest, "id", "left").withColumn("list", own_list))
+        centres = materialize(_centres_of(indexed))
+    return indexed, centres
 
 
-def _train_centres(documents: DataFrame, lists: int) -> np.ndarray:
-    """Spherical k-means on a few documents per list, starting from arbitrary documents."""
-    training = _about(lists * _TRAINING_ROWS_PER_LIST, documents)
-    centres = _folded(training.orderBy(F.hash("id"), "id").limit(lists).toArrow())
-    for _ in range(_TRAINING_PASSES):
-        sums = (
-            _route(training, centres, 1)
-            .select("list", F.inline(F.arrays_zip("terms", "weights")))
-            .groupBy("list", F.pmod("terms", F.lit(_DIMENSIONS)))
-            .sum("weights")
-            .toArrow()
-        )
-        numbers, dimensions, weights = (column.to_numpy() for column in sums.columns)
-        centres = np.zeros_like(centres)
-        centres[numbers, dimensions] = weights
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
-    return centres
+def _folded(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn("terms", F.transform("terms", lambda term: F.pmod(term, _DIMENSIONS)))
 
 
-def _route(vectors: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
-    """A row for each of a vector's closest lists: the ``list``, and its ``probe`` number from 0."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+def _centres_of(indexed: DataFrame) -> DataFrame:
+    entries = _folded(indexed).select("list", F.inline(F.arrays_zip("terms", "weights")))
+    sums = entries.groupBy("list", "terms").agg(F.sum("weights").alias("weights"))
+    gathered = sums.groupBy("list").agg(
+        F.collect_list(F.struct("terms", "weights")).alias("sum"),
+        F.sqrt(F.sum(F.col("weights") ** 2)).alias("length"),
+    )
+    weights = F.transform("sum.weights", lambda weight: weight / F.col("length"))
+    return gathered.select(F.col("list").alias("id"), "sum.terms", weights.alias("weights"))
 
-    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ranking = np.argsort(-(_folded(batch) @ shared.value.T), kind="stable")[:, :probes]
-            yield batch.append_column("lists", pa.array(ranking.tolist(), pa.list_(pa.int32())))
 
-    schema = StructType(list(vectors.schema)).add("lists", ArrayType(IntegerType()))
-    ranked = vectors.mapInArrow(closest, schema)
-    return ranked.select(*vectors.columns, F.posexplode("lists").alias("probe", "list"))
+def _closest_lists(
+    vectors: DataFrame, centres: DataFrame, count: int, block_rows: int
+) -> DataFrame:
+    """``id``, ``list`` and its ``probe`` number from 0, for each of a vector's closest lists."""
+    together = {"list": F.lit(0), "probe": F.lit(0)}
+    sides = _folded(vectors).withColumns(together), centres.withColumns(together)
+    ranked = _best(_search(*sides, count, block_rows), count)
+    return ranked.select("query", "document", F.col("position") - 1).toDF("id", "list", "probe")
 
 
 def _search(queries: DataFrame, documents: DataFrame, k: int, block_rows: int) -> DataFrame:
@@ -192,7 +183,7 @@ class _Entries(NamedTuple):
     weights: np.ndarray
 
 
-def _entries(vectors: pa.Table | pa.RecordBatch) -> _Entries:
+def _entries(vectors: pa.Table) -> _Entries:
     lengths = pc.list_value_length(vectors["terms"]).to_numpy()
     terms, weights = (pc.list_flatten(vectors[name]).to_numpy() for name in ("terms", "weights"))
     return _Entries(len(lengths), np.repeat(np.arange(len(lengths)), lengths), terms, weights)
@@ -202,12 +193,5 @@ def _dense(entries: _Entries, sorted_terms: np.ndarray) -> np.ndarray:
     columns = np.minimum(np.searchsorted(sorted_terms, entries.terms), len(sorted_terms) - 1)
     known = sorted_terms[columns] == entries.terms
     matrix = np.zeros((entries.vectors, len(sorted_terms)))
-    matrix[entries.rows[known], columns[known]] = entries.weights[known]
-    return matrix
-
-
-def _folded(vectors: pa.Table | pa.RecordBatch) -> np.ndarray:
-    entries = _entries(vectors)
-    matrix = np.zeros((entries.vectors, _DIMENSIONS), dtype=np.float32)
-    np.add.at(matrix, (entries.rows, entries.terms % _DIMENSIONS), entries.weights)
+    np.add.at(matrix, (entries.rows[known], columns[known]), entries.weights[known])
     return matrix

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from cellwatch.operators import keyword_search, nearest, similarity
@@ -12,13 +13,13 @@ from cellwatch.queries import estimates
 from tests.support import data_dir, database, frame, in_order, rows_of
 
 
-@pytest.mark.parametrize("stem_bytes", [keyword_search.STEM_BYTES, 120, 0])
-def test_keywords_are_literal_overlapping_and_caseless(spark, stem_bytes):
+@pytest.mark.parametrize(("stem_bytes", "most"), [(2**20, 1000), (120, 1000), (0, 1000), (120, 50)])
+def test_keywords_are_literal_overlapping_and_caseless(spark, stem_bytes, most):
     rng = random.Random(1)
     texts = {f"p{n:03}": "".join(rng.choices("aAbÄä.*% 確", k=n % 40)) for n in range(150)}
     texts["q"] = "x" * 5000 + "needle"
     keywords = ["", "a", "A", "ab", "aab", "ÄB", ".*", "%", "_", " b ", "確確", "NEEDLE", "absent"]
-    wanted = {keyword: rng.choice([1, 3, 1000]) for keyword in keywords}
+    wanted = {keyword: rng.choice([1, 3, most]) for keyword in keywords}
 
     expected = []
     for keyword, count in wanted.items():
@@ -48,7 +49,11 @@ def checked_quality(found, queries, documents):
         length = math.hypot(*weights.values())
         return {word: weight / length for word, weight in weights.items() if weight}
 
-    vectors = {name: unit(text) for name, text in documents.items()}
+    places = {name: place for place, name in enumerate(documents)}
+    columns = {word: np.zeros(len(documents)) for word in spread}
+    for name, text in documents.items():
+        for word, weight in unit(text).items():
+            columns[word][places[name]] = weight
     answers = {query: [] for query in queries}
     for query, position, document, score in sorted(found.collect()):
         assert position == len(answers[query]) + 1
@@ -56,27 +61,27 @@ def checked_quality(found, queries, documents):
 
     reached = possible = 0
     for query, text in queries.items():
-        asked = unit(text).items()
-        truth = {name: sum(w * held.get(t, 0) for t, w in asked) for name, held in vectors.items()}
-        best = sorted(filter(None, truth.values()), reverse=True)[:3]
+        truth = sum((w * columns[word] for word, w in unit(text).items()), np.zeros(len(places)))
+        best = np.sort(truth[truth > 0])[-3:]
         scores = dict(answers[query])
         assert len(scores) == len(answers[query]) == len(best)
         assert list(scores.values()) == sorted(scores.values(), reverse=True)
-        assert scores == pytest.approx({name: truth[name] for name in scores})
+        assert scores == pytest.approx({name: truth[places[name]] for name in scores})
         reached, possible = reached + sum(scores.values()), possible + sum(best)
     return reached / possible
 
 
-def test_similar_notes_are_the_best_ones_while_the_notes_fit_one_block(spark):
-    tables = database(data_dir("sf0.01"))
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_similar_notes_are_nearly_the_best_ones(spark, scale):
+    tables = database(data_dir(scale))
     notes = tables.sql("SELECT path, content FROM noc_note_files WHERE path ~~ '%.txt'").fetchall()
     findings = tables.sql(
         "SELECT finding_id, concat_ws(' ', root_cause_hypothesis, narrative) FROM triage_findings"
     ).fetchall()
 
-    found = estimates.similar_past_notes(spark, data_dir("sf0.01"))
+    found = estimates.similar_past_notes(spark, data_dir(scale))
     texts = {path: content.decode(errors="replace") for path, content in notes}
-    assert checked_quality(found, dict(findings), texts) == pytest.approx(1)
+    assert checked_quality(found, dict(findings), texts) >= 0.95
 
 
 def test_indexed_search_stays_near_the_best_with_copies_and_rare_words(spark):
