@@ -1,6 +1,8 @@
-"""Changing a stored Parquet table: upsert, append without repeats, and compaction."""
+"""Changing a stored Parquet table: upsert, substitution, append without repeats, compaction."""
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,8 @@ from pyspark.sql import functions as F
 from cellwatch.operators import merge
 from cellwatch.operators.schemas import conform, merge_schemas, row_identity
 from cellwatch.runtime.scratch import materialize
-from cellwatch.sources.table import Table
+from cellwatch.runtime.session import run_together
+from cellwatch.sources.table import Files, Table
 
 
 def upsert(
@@ -18,11 +21,12 @@ def upsert(
     version: Sequence[str] = (),
     keys_fix_partition: bool = False,
 ) -> DataFrame | None:
-    """Merge ``source``, one row per key, into a partitioned table, or create the table from it.
+    """Merge ``source``, one row per key, into the table, or create the table from it.
 
-    With ``version``, a source row that is no newer than the stored one changes nothing. Only the
-    partitions that gain or lose a row are rewritten. Finding them takes a scan of the whole table's
-    key columns, unless ``keys_fix_partition`` says that a key can only ever lie in one partition.
+    With ``version``, a source row that is no newer than the stored one changes nothing. New keys go
+    into new files, and only the files that hold a replaced row are rewritten. Finding them takes a
+    scan of the whole table's key columns, unless ``keys_fix_partition`` says that a key can only
+    ever lie in one partition.
 
     After a merge, returns each changed key with its ``action`` and its ``previous`` partition.
     """
@@ -32,17 +36,87 @@ def upsert(
         return None
 
     layout, source = table.layout, materialize(source)
-    candidates = table.read(layout.count_rows(source) if keys_fix_partition else None)
-    candidates = conform(candidates, merge_schemas(candidates.schema, source.schema))
-    matches = materialize(merge.match_keys(candidates, source, keys, layout.partition_by, version))
-    changes = merge.effective_changes(source, matches, keys)
-
-    left_behind = matches.where("replaced").select("previous")
-    if partitions := layout.count_rows(changes.select(layout.partition_by).union(left_behind)):
-        table.replace(merge.merge_rows(table.read(partitions), changes, matches, keys), partitions)
+    stored = table.read(layout.count_rows(source) if keys_fix_partition else None)
+    schema = merge_schemas(stored.schema, source.schema)
+    located = _with_file_name(conform(stored, schema))
+    matches = materialize(merge.match_keys(located, source, keys, layout.partition(), version))
+    changes = conform(merge.effective_changes(source, matches, keys), schema)
+
+    replaced = matches.where("replaced").select("previous", "_file")
+    arriving, (files, leaving) = run_together(
+        table.spark, partial(layout.count_rows, changes), partial(_files_at, replaced)
+    )
+    if arriving:
+        merged = merge.merge_rows(conform(table.read_files(files), schema), changes, matches, keys)
+        growth = sum(arriving.values()) - leaving
+        table.exchange(dict.fromkeys(arriving, ()) | files, merged, growth)
     return merge.merge_actions(changes, matches, keys)
 
 
+def replace_keys(table: Table, keys: DataFrame, rows: DataFrame) -> None:
+    """Put ``rows`` in place of all stored rows with one of the ``keys``, or create the table."""
+    table.recover()
+    if not table.exists():
+        table.replace(rows)
+        return
+    files, leaving = _files_at(_places_of(table, _with_file_name(table.read()), keys))
+    arriving = table.layout.count_rows(rows)
+    kept = table.read_files(files).join(keys, keys.columns, "left_anti")
+    if changed := dict.fromkeys(arriving, ()) | files:
+        table.exchange(changed, kept.unionByName(rows), sum(arriving.values()) - leaving)
+
+
+def substitute(
+    table: Table, columns: Sequence[str], substitutes: DataFrame, doomed: DataFrame | None = None
+) -> tuple[int, int]:
+    """In one write, delete the rows with ``doomed`` keys and change values in ``columns``.
+
+    ``substitutes`` has each ``old`` value once, its ``new`` one, and any columns of the table that
+    must agree as well. Only the files concerned are rewritten. Returns the number of rows deleted
+    and of rows changed.
+    """
+    table.recover()
+    if not table.exists():
+        return 0, 0
+    located, scope = _with_file_name(table.read()), substitutes.drop("old", "new").columns
+    by_column = {name: substitutes.withColumnRenamed("old", name) for name in columns}
+    wanted = [keys.drop("new") for keys in by_column.values()] + [doomed] * (doomed is not None)
+    files, _ = _files_at(reduce(DataFrame.union, [_places_of(table, located, k) for k in wanted]))
+    if not files:
+        return 0, 0
+
+    stored = table.read_files(files)
+    rows = stored if doomed is None else stored.join(doomed, doomed.columns, "left_anti")
+    rows = rows.withColumn("_changed", F.lit(False))
+    for name, values in by_column.items():
+        after = {name: F.coalesce("_new", name), "_changed": F.expr("_changed OR _new IS NOT NULL")}
+        rows = rows.join(values.withColumnRenamed("new", "_new"), [*scope, name], "left")
+        rows = rows.withColumns(after).drop("_new")
+    rows = materialize(rows)
+    kept, changed = rows.select(F.count("*"), F.count_if("_changed")).first()
+    deleted = stored.count() - kept
+    table.exchange(files, rows.drop("_changed"), -deleted)
+    return deleted, changed
+
+
+def _with_file_name(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("_file", F.substring_index(F.input_file_name(), "/", -1))
+
+
+def _places_of(table: Table, located: DataFrame, keys: DataFrame) -> DataFrame:
+    return merge.rows_with_keys(located, keys).select(table.layout.partition(), "_file")
+
+
+def _files_at(places: DataFrame) -> tuple[Files, int]:
+    """From the partition and file name of some rows, their distinct files and their number."""
+    per_file = places.toDF("partition", "file").groupBy(F.col("partition").cast("string"), "file")
+    files, rows = defaultdict(list), 0
+    for partition, name, count in per_file.count().collect():
+        files[partition].append(name)
+        rows += count
+    return dict(files), rows
+
+
 def append_unseen(
     table: Table, rows: DataFrame, ignore: Collection[str] = (), arrival: str | None = None
 ) -> int:

@@ -33,7 +33,7 @@ class Layout:
 
     def count_rows(self, rows: DataFrame) -> dict[str | None, int]:
         """Rows per partition, by the partition's value as text."""
-        counts = rows.groupBy(self._partition().alias("value")).count()
+        counts = rows.groupBy(self.partition().alias("value")).count()
         return dict(counts.select(F.col("value").cast("string"), "count").collect())
 
     def arrange(self, rows: DataFrame) -> DataFrame:
@@ -47,20 +47,22 @@ class Layout:
 
         sizes = self.count_rows(rows)
         columns, order = list(map(quoted, rows.columns)), [*self.folders, *self.cluster_by]
-        if len(self.cluster_by) > 1:
-            rows = with_z_value(rows, self.cluster_by)
-            order.insert(len(self.folders), "_z")
         if max(sizes.values(), default=0) <= self.rows_per_file:
+            # With one file to a folder there is none to skip, so a plain sort is all that helps.
             spread = self._one_file_each(rows, sizes)
         else:
+            if len(self.cluster_by) > 1:
+                rows = with_z_value(rows, self.cluster_by)
+                order.insert(len(self.folders), "_z")
             # Range bounds are estimated, so aim below a full file. The hash lets a hot value span
             # several neighbouring files.
             files = ceil(sum(sizes.values()) / (0.8 * self.rows_per_file))
             spread = rows.repartitionByRange(files, *order, F.xxhash64(*columns))
         return spread.sortWithinPartitions(*order).select(columns)
 
-    def _partition(self) -> Column:
-        return F.col(self.partition_by) if self.partition_by else F.lit(None)
+    def partition(self) -> Column:
+        """A row's partition; null in a table without any."""
+        return F.col(self.partition_by) if self.partition_by else F.lit(None).cast("string")
 
     def _one_file_each(self, rows: DataFrame, sizes: Mapping[str | None, int]) -> DataFrame:
         """Deal whole partitions out to the cores, largest first."""
@@ -68,7 +70,7 @@ class Layout:
             return rows.repartition(1)
         by_size = F.lit(sorted(sizes, key=sizes.get, reverse=True))
         values = by_size.cast(ArrayType(rows.schema[self.partition_by].dataType))
-        turn = F.array_position(values, self._partition()).cast("int")
+        turn = F.array_position(values, self.partition()).cast("int")
         return rows.repartitionById(min(len(sizes), cores(rows.sparkSession)), turn)
 
 

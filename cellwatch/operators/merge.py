@@ -1,30 +1,56 @@
 """Merging changed rows into keyed rows. Both sides have one row per key; null keys never match.
 
-The target only ever meets the source in inner and anti-joins, so against a small source it is
-scanned but not shuffled.
+The target is scanned but never shuffled whole: a Bloom filter of the source's keys first drops
+nearly all of its rows that cannot match.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The filter has at most this many 64-bit words, which bounds its broadcast to 64 MB. With 30
+# million keys it lets 4% of the other rows through, and with more keys a growing share.
+FILTER_WORDS = 1 << 22
+_BITS_PER_KEY = 4
+
+
+def possibly_in(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS
+) -> DataFrame:
+    """All rows whose key ``others`` has, and a few more, found without shuffling ``rows``."""
+    hashed = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
+    places = [F.shiftrightunsigned(hashed, 58 - 6 * i).bitwiseAND(63) for i in range(_BITS_PER_KEY)]
+    ones = [F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places]
+    word, bits = F.pmod(hashed, F.lit(words)), reduce(lambda a, b: a.bitwiseOR(b), ones)
+    bloom = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    all_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), all_set, "left_semi")
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all of its columns."""
+    return possibly_in(rows, keys, keys.columns).join(keys, keys.columns, "left_semi")
+
 
 def match_keys(
     target: DataFrame,
     source: DataFrame,
     keys: Sequence[str],
-    remember: str,
+    remember: Column,
     version: Sequence[str] = (),
 ) -> DataFrame:
-    """The keys that both sides have, with the target's ``remember`` column as ``previous``.
+    """The keys that both sides have, with the target's ``_file``, and ``remember`` as ``previous``.
 
     A key is ``replaced`` unless ``version`` columns say that the source's row is no newer.
     """
-    old = target.select(*keys, F.col(remember).alias("previous"), F.struct(*version).alias("old"))
+    old = possibly_in(target, source, keys).select(
+        *keys, "_file", remember.alias("previous"), F.struct(*version).alias("old")
+    )
     new = source.select(*keys, F.struct(*version).alias("new"))
     replaced = F.col("new") > F.col("old") if version else F.lit(True)
-    return old.join(new, list(keys)).select(*keys, "previous", replaced.alias("replaced"))
+    return old.join(new, list(keys)).select(*keys, "_file", "previous", replaced.alias("replaced"))
 
 
 def effective_changes(source: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,11 +1,22 @@
 """Letting a schema grow, and tagging its columns."""
 
 from collections.abc import Mapping, Sequence
+from itertools import filterfalse
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from cellwatch.operators.json_shapes import (
+    INFERRED_FROM,
+    derive,
+    is_inferred,
+    retyped,
+    shape_of,
+    widen,
+    with_shape,
+)
+
 # Pairs of a narrow type and a wider one under which Spark can read the same Parquet files.
 _WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
 
@@ -20,9 +31,12 @@ def quoted(name: str) -> str:
 
 
 def merge_schemas(known: StructType, incoming: StructType) -> StructType:
-    """The known columns, widened where needed, followed by the new ones. Case is ignored."""
-    columns = {column.name.lower(): column for column in known}
-    for new in incoming:
+    """The known columns, widened where needed, followed by the new ones. Case is ignored.
+
+    Columns that are inferred from JSON come last. They never conflict, since they widen to text.
+    """
+    columns = {column.name.lower(): column for column in filterfalse(is_inferred, known)}
+    for new in filterfalse(is_inferred, incoming):
         old = columns.get(new.name.lower(), new)
         old_type, new_type = old.dataType.simpleString(), new.dataType.simpleString()
         widens = (old_type, new_type) in _WIDENINGS
@@ -31,11 +45,15 @@ def merge_schemas(known: StructType, incoming: StructType) -> StructType:
         columns[new.name.lower()] = StructField(
             old.name, new.dataType if widens else old.dataType, True, old.metadata | new.metadata
         )
-    return StructType(list(columns.values())).toNullable()
+    plain = StructType(list(columns.values())).toNullable()
+    return with_shape(plain, widen(shape_of(known), shape_of(incoming)))
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give the rows exactly these columns, with null in those they lack."""
+    if INFERRED_FROM in rows.columns:
+        fitting = {c.name for c in rows.schema if is_inferred(c)} - {*retyped(rows.schema, schema)}
+        rows = derive(rows, schema, {c.name for c in schema if is_inferred(c)} - fitting)
     present = {name.lower() for name in rows.columns}
     absent = [column for column in schema if column.name.lower() not in present]
     if absent:

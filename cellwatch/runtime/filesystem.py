@@ -34,8 +34,15 @@ def folders_in(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
 
+def files_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files directly inside ``path``; none if there is no such folder."""
+    filesystem, location = locate(spark, path)
+    entries = filesystem.listStatus(location) if filesystem.exists(location) else []
+    return [entry.getPath().getName() for entry in entries if entry.isFile()]
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder to a path that is not in use."""
+    """Rename a file or folder to a path that is not in use."""
     filesystem, destination = locate(spark, target)
     filesystem.mkdirs(destination.getParent())
     origin = _hadoop_class(spark, "Path")(source)

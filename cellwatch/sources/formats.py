@@ -14,13 +14,18 @@ from functools import partial, reduce
 from typing import ClassVar, Protocol
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellwatch.functions import json_values as J
-from cellwatch.operators.json_records import profile_columns, with_records
+from cellwatch.operators.json_records import with_records
+from cellwatch.operators.json_shapes import INFERRED_FROM, parse_shape, shape_of, widen, with_shape
+from cellwatch.operators.schemas import conform, merge_schemas
 from cellwatch.runtime.scratch import materialize
+from cellwatch.sources.file_sink import open_folder
 from cellwatch.sources.table import BATCH_ID
 
 LINEAGE_COLUMNS = (BATCH_ID, "ingest_date", "source_file")
@@ -30,22 +35,43 @@ UNPARSED = "unparsed"
 class Reader(Protocol):
     # The ``binaryFile`` columns that the reader needs. Without ``content``, no file is opened.
     file_columns: ClassVar[tuple[str, ...]]
+    # Whether files such as ``_SUCCESS`` or ``.draft`` are data too, and not a writer's bookkeeping.
+    takes_any_name: ClassVar[bool]
 
     def read(self, files: DataFrame, known: T.StructType) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
 class ParquetReader:
-    """Parquet files, with whatever columns they have."""
+    """Parquet files, with whatever columns they have, each at the widest type that any gives it."""
 
     file_columns: ClassVar = ("path",)
+    takes_any_name: ClassVar = False
 
     def read(self, files: DataFrame, known: T.StructType) -> DataFrame:
-        paths = _literal_paths(row.path for row in files.collect())
-        rows = files.sparkSession.read.option("mergeSchema", True).parquet(*paths)
+        spark, paths = files.sparkSession, _literal_paths(row.path for row in files.collect())
+        try:
+            rows = spark.read.option("mergeSchema", True).parquet(*paths)
+        except Exception as failure:
+            if "CANNOT_MERGE_SCHEMAS" not in str(failure):
+                raise
+            # Spark can read an int as a bigint, but will not choose to.
+            schemas = [spark.read.parquet(path).schema for path in _one_path_per_schema(files)]
+            rows = spark.read.schema(reduce(merge_schemas, schemas)).parquet(*paths)
         return rows.withColumn("source_file", _scanned_file())
 
 
+def _one_path_per_schema(files: DataFrame) -> list[str]:
+    @F.arrow_udf("string")
+    def footer(paths: pa.Array) -> pa.Array:
+        places = map(open_folder, paths.to_pylist())
+        schemas = (pq.read_schema(path, filesystem=storage) for storage, path in places)
+        return pa.array([str([(c.name, c.type) for c in schema]) for schema in schemas], "string")
+
+    examples = files.groupBy(footer("path")).agg(F.min("path").alias("path")).collect()
+    return _literal_paths(sorted(row.path for row in examples))
+
+
 @dataclass(frozen=True)
 class CsvReader:
     """UTF-8 CSV files as in RFC 4180, each with its own header line.
@@ -57,6 +83,7 @@ class CsvReader:
 
     types: str = ""
     file_columns: ClassVar = ("path", "content")
+    takes_any_name: ClassVar = False
 
     def read(self, files: DataFrame, known: T.StructType) -> DataFrame:
         header = F.substring_index(F.col("content").cast("string"), "\n", 1)
@@ -87,71 +114,48 @@ class CsvReader:
 class JsonReader:
     """Files that each hold one JSON array of objects, or one object. Other files give no rows.
 
-    ``types`` fixes the type of some columns. Any further key becomes a column when it is first
-    seen, typed by its values; nested or mixed values are kept as text. What fits no column goes to
-    ``unparsed`` as a JSON object: values of the wrong kind, keys that make no valid column name,
-    and keys beyond ``max_columns``.
+    ``types`` fixes the type of some columns. A value of another kind reads as null there and goes
+    to ``unparsed``. Every other key, however it is spelled, becomes a column of an inferred type,
+    with lists and objects nested, and is kept as it came in ``inferred_from``.
     """
 
     types: str = ""
-    max_columns: int = 500
-    file_columns: ClassVar = ("path", "modificationTime", "content")
-
-    _SCALARS: ClassVar = {
-        "bigint": T.LongType(),
-        "double": T.DoubleType(),
-        "boolean": T.BooleanType(),
-    }
+    file_columns: ClassVar = ("path", "content")
+    takes_any_name: ClassVar = False
 
     def read(self, files: DataFrame, known: T.StructType) -> DataFrame:
+        declared = _types_in(self.types)
         records = with_records(files, F.col("content").cast("string")).select(
-            F.explode("records").alias(UNPARSED),
-            F.col("path").alias("source_file"),
-            F.col("modificationTime").alias("_seen_at"),
+            F.explode("records").alias("_record"), F.col("path").alias("source_file")
         )
-        reserved = (UNPARSED, *LINEAGE_COLUMNS)
-        types = {c.name: c.dataType for c in known if c.name not in reserved}
-        types |= _types_in(self.types)
-        # The files are parsed once. New columns are then sought only in what is left over.
-        typed = materialize(self._take_out(records, types))
-        new_types = self._new_columns(typed, [*types, *reserved], self.max_columns - len(types))
-        rest = F.when(F.size(UNPARSED) > 0, F.to_json(UNPARSED)).alias(UNPARSED)
-        return self._take_out(typed, new_types).select(*types, *new_types, rest, "source_file")
-
-    def _take_out(self, rows: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
-        """Move keys from the ``unparsed`` map into columns; a value that does not fit stays."""
-        declared, columns = _types_in(self.types), {}
-        for name, data_type in types.items():
-            value = J.member(F.col(UNPARSED), name)
-            any_text = data_type == T.StringType() and name not in declared
-            columns[name] = value.cast("string") if any_text else J.as_type(value, data_type)
-        moved = F.array(*[F.when(F.isnotnull(name), name) for name in types]).cast("array<string>")
-
-        def stays(key: Column, value: Column) -> Column:
-            misfit = J.is_filled(value) & ~F.array_contains(moved, key).eqNullSafe(True)
-            return ~key.isin(*types) | misfit
-
-        # Mostly every key has moved, and then the map need not be gone through.
-        any_left = F.size(UNPARSED) > sum(F.isnotnull(name).cast("int") for name in types)
-        rest = F.when(any_left, F.map_filter(UNPARSED, stays))
-        return rows.withColumns(columns).withColumn(UNPARSED, rest)
-
-    def _new_columns(self, rows: DataFrame, taken: list[str], room: int) -> dict[str, T.DataType]:
-        name = F.col("column_name")
-        candidates = (
-            profile_columns(rows, UNPARSED, "_seen_at")
-            .where(name.rlike(r"\A[A-Za-z]\w*\z") & ~F.lower(name).isin([t.lower() for t in taken]))
-            .orderBy(F.desc("objects"), name)
-            .limit(max(room, 0))
+        record, inferred = F.col("_record"), F.col(INFERRED_FROM)
+        values = [J.as_type(J.member(record, n), to).alias(n) for n, to in declared.items()]
+        taken = F.array(*[F.when(F.isnotnull(n), n) for n in declared]).cast("array<string>")
+        # Mostly every key has gone to a declared column, and the map need not be gone through.
+        any_left = F.size(record) > sum(F.isnotnull(name).cast("int") for name in declared)
+
+        def left_over(belongs: Callable[[Column, Column], Column]) -> Column:
+            members = F.when(any_left, F.map_filter(record, belongs))
+            return F.when(F.size(members) > 0, F.to_variant_object(members))
+
+        def misfit(key: Column, value: Column) -> Column:
+            is_taken = F.array_contains(taken, key).eqNullSafe(True)
+            return key.isin(*declared) & J.is_filled(value) & ~is_taken
+
+        parsed = records.select("*", *values).select(
+            *declared,
+            F.to_json(left_over(misfit)).alias(UNPARSED),
+            "source_file",
+            left_over(lambda key, _: ~key.isin(*declared)).alias(INFERRED_FROM),
         )
-        # Column names ignore case, so of keys that differ only in case the commonest gets the name.
-        chosen = {}
-        for column in candidates.collect():
-            chosen.setdefault(column.column_name.lower(), column)
-        return {
-            column.column_name: self._SCALARS.get(column.data_type, T.StringType())
-            for column in chosen.values()
-        }
+        # The files are parsed once, and the types are inferred on the way.
+        seen = Observation()
+        watched = parsed.observe(seen, F.schema_of_variant_agg(inferred).alias("shape"))
+        rows = materialize(watched.withColumn(INFERRED_FROM, F.to_json(inferred)))
+        shape = widen(shape_of(known), parse_shape(seen.get["shape"]))
+        # No key may take the name of a lineage column that is yet to be filled in.
+        plain = T.StructType(list(rows.schema)).add("ingest_date", "date").add(BATCH_ID, "long")
+        return conform(rows, with_shape(plain, shape))
 
 
 @dataclass(frozen=True)
@@ -160,6 +164,7 @@ class DocumentReader:
 
     parse: Callable[[DataFrame], DataFrame]
     file_columns: ClassVar = ("path", "modificationTime", "length", "content")
+    takes_any_name: ClassVar = True
 
     def read(self, files: DataFrame, known: T.StructType) -> DataFrame:
         documents = self.parse(files.withColumnRenamed("modificationTime", "modification_time"))

@@ -1,0 +1,71 @@
+"""Finding and reading the landed files that Spark's own sources pass over because of their names.
+
+Spark takes a name that starts with ``_`` or ``.``, or ends in ``._COPYING_``, for a writer's
+bookkeeping. People name their documents as they like, so such files are fetched here, by the
+executors and through Arrow's file systems.
+"""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from cellwatch.runtime import filesystem
+from cellwatch.runtime.session import cores
+from cellwatch.sources.file_sink import open_folder
+
+_LISTING = "path string, modificationTime timestamp, length long"
+
+
+def _is_hidden(name: str) -> bool:
+    underscored = name.startswith("_") and "=" not in name
+    return underscored or name.startswith(".") or name.endswith("._COPYING_")
+
+
+def _is_passed_over(relative_path: str) -> bool:
+    *folders, name = relative_path.split("/")
+    # Hadoop keeps a checksum of each file beside it, which is part of that file and no document.
+    if name.startswith(".") and name.endswith(".crc"):
+        return False
+    entered = ("_metadata", "_common_metadata")
+    return _is_hidden(name) or any(_is_hidden(f) and not f.startswith(entered) for f in folders)
+
+
+def list_hidden(spark: SparkSession, folder: str) -> DataFrame:
+    """Each such file under ``folder`` that is not empty. Its subfolders are listed side by side."""
+    root, tasks = filesystem.qualified(spark, folder), cores(spark)
+    subfolders = sorted(filesystem.folders_in(spark, root))
+    schema = to_arrow_schema(StructType.fromDDL(_LISTING))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, base = open_folder(root)
+        trees = [fs.FileSelector(f"{base}/{name}", recursive=True) for name in subfolders]
+        for task in (number for batch in batches for number in batch["id"].to_pylist()):
+            for tree in [fs.FileSelector(base), *trees][task::tasks]:
+                files = [
+                    dict(zip(schema.names, (root + file.path[len(base) :], file.mtime, file.size)))
+                    for file in storage.get_file_info(tree)
+                    if file.is_file and file.size and _is_passed_over(file.path[len(base) :])
+                ]
+                yield pa.RecordBatch.from_pylist(files, schema)
+
+    return spark.range(tasks, numPartitions=tasks).mapInArrow(walk, _LISTING)
+
+
+def with_content(listed: DataFrame, folder: str) -> DataFrame:
+    """Add ``content`` to rows of ``list_hidden``, which makes them rows as of ``binaryFile``."""
+    root = filesystem.qualified(listed.sparkSession, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, base = open_folder(root)
+        for batch in batches:
+            for row, path in enumerate(batch["path"].to_pylist()):
+                with storage.open_input_file(base + path[len(root) :]) as file:
+                    yield batch.slice(row, 1).append_column("content", pa.array([file.read()]))
+
+    spread = listed.repartition(cores(listed.sparkSession), F.col("path"))
+    return spread.mapInArrow(read, f"{_LISTING}, content binary")

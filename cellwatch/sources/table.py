@@ -3,20 +3,22 @@
 The note keeps the schema, so that reading opens no footers and columns can be added, and the
 bookmarks of the job that writes the table. A table has one writer at a time.
 
-New content is written beside the table and swapped in by renaming folders. What it replaces is
+New content is written beside the table and swapped in by renaming. What it replaces is
 never deleted here: it moves to ``replaced/``, for the site's retention rules to deal with.
 """
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cellwatch.operators.json_shapes import retyped
 from cellwatch.operators.layout import Layout
 from cellwatch.operators.schemas import conform, merge_schemas
 from cellwatch.runtime import filesystem
@@ -26,8 +28,11 @@ BY_BATCH = Layout(partition_by=BATCH_ID)
 
 # A partition is named by its value as text: a date or a number. None is the partition of nulls.
 Partition = str | None
+# The names of some data files in each of some partitions. An unpartitioned table has one: None.
+Files = Mapping[Partition, Collection[str]]
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ATTEMPT_ID = "mapreduce.job.application.attempt.id"
+_RENAMES_AT_ONCE = 16
 
 
 def lies_in(column: str, partitions: Collection[Partition]) -> Column:
@@ -36,6 +41,12 @@ def lies_in(column: str, partitions: Collection[Partition]) -> Column:
     return F.when(F.isnull(column), None in partitions).otherwise(named)
 
 
+def _counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The rows, and a function that gives their number once they have been written."""
+    seen = Observation()
+    return rows.observe(seen, F.count("*").alias("rows")), lambda: seen.get["rows"]
+
+
 @dataclass
 class TableNote:
     """What is known about a table beyond its files."""
@@ -49,6 +60,10 @@ class TableNote:
     changed: list[tuple[Partition, int]] = field(default_factory=list)
     # A replacement whose rows are staged but may not all be in place yet.
     pending: dict[str, Any] | None = None
+    # The number of rows, where the writes so far have told it.
+    size: int | None = 0
+    # Inferred columns that older files hold with another type, until the whole table is rewritten.
+    retyped: list[str] = field(default_factory=list)
 
     def columns(self) -> StructType:
         return StructType.fromJson(self.schema) if self.schema else StructType()
@@ -91,7 +106,7 @@ class Table:
 
     def note(self) -> TableNote:
         text = filesystem.read_text(self.spark, self._note_path)
-        return TableNote(**json.loads(text)) if text else TableNote()
+        return TableNote(**{"size": None} | json.loads(text)) if text else TableNote()
 
     def schema(self) -> StructType:
         """The stored columns; none if the table has never been written."""
@@ -111,19 +126,30 @@ class Table:
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """Scan the table, or some partitions without even listing the others' files.
 
-        Columns that were added later are null in older rows.
+        Columns that were added later are null in older rows. While a write is being swapped in,
+        only the partitions that it changes are refused.
         """
-        note = self.note()
-        if note.pending:
+        note, names = self.note(), self._folder_names(partitions)
+        swapping = self._folder_names(note.pending["partitions"]) if note.pending else []
+        if swapping and ("" in (*names, *swapping) or set(names) & set(swapping)):
             raise RuntimeError(f"{self.path} is half replaced; its writer has yet to finish")
+        folders = [self.data_path + name for name in names]
+        return self._scan(note, [path for path in folders if filesystem.exists(self.spark, path)])
+
+    def read_files(self, files: Files) -> DataFrame:
+        """Scan only these data files. This is for the table's writer."""
+        folders = self._by_folder(files).items()
+        paths = [f"{self.data_path}{folder}/{name}" for folder, names in folders for name in names]
+        return self._scan(self.note(), paths)
+
+    def _scan(self, note: TableNote, paths: list[str]) -> DataFrame:
         if not (schema := note.columns()):
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        folders = [self.data_path + name for name in self._folder_names(partitions)]
-        stored = [folder for folder in folders if filesystem.exists(self.spark, folder)]
-        if not stored:
+        if not paths:
             return conform(self.spark.range(0).select(), schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.data_path)
-        return reader.parquet(*stored).to(schema)
+        readable = StructType([column for column in schema if column.name not in note.retyped])
+        reader = self.spark.read.schema(readable).option("basePath", self.data_path)
+        return conform(reader.parquet(*paths), schema)
 
     def read_batches(self, first: int, last: int) -> DataFrame:
         """Scan what ``write_batch`` stored under these ids and all between."""
@@ -135,7 +161,8 @@ class Table:
 
     def count(self) -> int:
         """The number of stored rows, 0 if the table has never been written."""
-        return self.read().count() if self.exists() else 0
+        size = self.note().size
+        return self.read().count() if size is None else size
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, and any columns that they bring."""
@@ -144,21 +171,27 @@ class Table:
             self.replace(rows)
             return
         schema = merge_schemas(note.columns(), rows.schema)
+        # The note comes first, so that it is true whether or not the rows then arrive.
+        note.size = None
+        note.record_change(None)
+        self._commit(note, schema, {})
         # Under its default attempt id, a commit would also take in the files of a killed append.
         writer = self._writer(conform(rows, schema)).option(_ATTEMPT_ID, uuid4().int % 2**31)
         writer.mode("append").parquet(self.data_path)
-        note.record_change(None)
-        self._commit(note, schema, {})
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+    def write_batch(self, rows: DataFrame, batch_id: int, bookmark: str = BATCH_ID) -> None:
         """Store a stream's batch as its own partition, so that a replay replaces itself."""
         note = self._open_for_writing()
         schema = merge_schemas(note.columns(), StructType(list(rows.schema)).add(BATCH_ID, "long"))
+        folder = f"/{BATCH_ID}={batch_id}"
+        others = None if filesystem.exists(self.spark, self.data_path + folder) else note.size
 
-        def write(folder: str) -> None:
-            conform(rows, schema).drop(BATCH_ID).write.parquet(f"{folder}/{BATCH_ID}={batch_id}")
+        def write(staged: str) -> int | None:
+            counted, count = _counted(conform(rows, schema).drop(BATCH_ID))
+            counted.write.parquet(staged + folder)
+            return None if others is None else others + count()
 
-        self._stage_and_swap(note, write, schema, [str(batch_id)], {BATCH_ID: batch_id})
+        self._stage_and_swap(note, write, schema, [str(batch_id)], {bookmark: batch_id})
 
     def replace(
         self, rows: DataFrame, partitions: Collection[Partition] | None = None, **bookmarks: Any
@@ -172,7 +205,36 @@ class Table:
         if partitions is not None:
             partitions = list(partitions)
             rows = conform(rows, merge_schemas(note.columns(), rows.schema))
-        self._stage_and_swap(note, self._writer(rows).parquet, rows.schema, partitions, bookmarks)
+
+        def write(staged: str) -> int | None:
+            if partitions is not None or self.layout.cluster_by:
+                return self._writer(rows).parquet(staged)
+            counted, count = _counted(self.layout.arrange(rows))
+            self._writer(counted, arranged=True).parquet(staged)
+            return count()
+
+        self._stage_and_swap(note, write, rows.schema, partitions, bookmarks)
+
+    def exchange(self, files: Files, rows: DataFrame, growth: int) -> None:
+        """Take the listed data files out and put ``rows`` in, which are ``growth`` more, at once.
+
+        Every partition that gets rows must be listed, if only with no files. All other files stay.
+        """
+        note = self._open_for_writing()
+        rows = conform(rows, merge_schemas(note.columns(), rows.schema))
+        # A folder that keeps none of its files is swapped whole.
+        thinned = {
+            folder: sorted(names)
+            for folder, names in self._by_folder(files).items()
+            if set(self._data_files(self.data_path + folder)) - set(names)
+        }
+
+        def write(staged: str) -> int | None:
+            self._writer(rows).parquet(staged)
+            return None if note.size is None else note.size + growth
+
+        partitions = list(files) if self.layout.partition_by else None
+        self._stage_and_swap(note, write, rows.schema, partitions, {}, thinned)
 
     def recover(self) -> None:
         """Finish a swap that was stopped. A writer does this before it reads the table."""
@@ -188,16 +250,18 @@ class Table:
     def _stage_and_swap(
         self,
         note: TableNote,
-        write: Callable[[str], None],
+        write: Callable[[str], int | None],
         schema: StructType,
         partitions: list[Partition] | None,
         bookmarks: dict[str, Any],
+        thinned: dict[str, list[str]] | None = None,
     ) -> None:
+        """``write`` fills the staging folder, and returns the table's new size if it knows it."""
         name = f"{note.revision + 1:08}-{uuid4().hex[:8]}"
         staged, listed = f"{self.path}/staged/{name}", set(self._folder_names(partitions))
         storage, location = filesystem.locate(self.spark, staged)
         try:
-            write(staged)
+            size = write(staged)
             written = listed
             if partitions is not None:
                 written = {f"/{folder}" for folder in filesystem.folders_in(self.spark, staged)}
@@ -212,6 +276,8 @@ class Table:
             "schema": schema.jsonValue(),
             "partitions": partitions,
             "emptied": sorted(listed - written),
+            "thinned": thinned or {},
+            "size": size,
             "bookmarks": bookmarks,
         }
         self._save(note)
@@ -220,18 +286,33 @@ class Table:
 
     def _swap(self, note: TableNote) -> None:
         pending, note.pending = note.pending, None
-        for folder in self._folder_names(pending["partitions"]):
-            live = self.data_path + folder
-            staged = f"{self.path}/staged/{pending['name']}{folder}"
-            waiting = filesystem.exists(self.spark, staged)
-            if (waiting or folder in pending["emptied"]) and filesystem.exists(self.spark, live):
-                filesystem.move(self.spark, live, f"{self.path}/replaced/{pending['name']}{folder}")
-            if waiting:
-                filesystem.move(self.spark, staged, live)
+        folders = self._folder_names(pending["partitions"])
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(lambda folder: self._swap_folder(pending, folder), folders))
         # Batches are followed by their bookmark; listing each would let the note grow for ever.
         note.record_change(None if self.layout == BY_BATCH else pending["partitions"])
+        note.size = pending["size"]
+        if pending["partitions"] is None and not pending["thinned"]:
+            note.schema, note.retyped = None, []
         self._commit(note, StructType.fromJson(pending["schema"]), pending["bookmarks"])
 
+    def _swap_folder(self, pending: dict[str, Any], folder: str) -> None:
+        """Make those of a folder's renames that have not been made yet."""
+        live = self.data_path + folder
+        staged = f"{self.path}/staged/{pending['name']}{folder}"
+        replaced = f"{self.path}/replaced/{pending['name']}{folder}"
+        if folder in pending["thinned"]:
+            for name in set(pending["thinned"][folder]) & set(self._data_files(live)):
+                filesystem.move(self.spark, f"{live}/{name}", f"{replaced}/{name}")
+            for name in self._data_files(staged):
+                filesystem.move(self.spark, f"{staged}/{name}", f"{live}/{name}")
+            return
+        waiting = filesystem.exists(self.spark, staged)
+        if (waiting or folder in pending["emptied"]) and filesystem.exists(self.spark, live):
+            filesystem.move(self.spark, live, replaced)
+        if waiting:
+            filesystem.move(self.spark, staged, live)
+
     def _open_for_writing(self) -> TableNote:
         self.recover()
         note = self.note()
@@ -245,11 +326,20 @@ class Table:
             return [""]
         return [f"/{self.layout.partition_by}={name or _NULL_FOLDER}" for name in partitions]
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = self.layout.arrange(rows).write.partitionBy(*self.layout.folders)
+    def _by_folder(self, files: Files) -> dict[str, Collection[str]]:
+        folders = self._folder_names(files if self.layout.partition_by else None)
+        return dict(zip(folders, files.values()))
+
+    def _data_files(self, folder: str) -> list[str]:
+        return [name for name in filesystem.files_in(self.spark, folder) if name[0] not in "._"]
+
+    def _writer(self, rows: DataFrame, arranged: bool = False) -> DataFrameWriter:
+        rows = rows if arranged else self.layout.arrange(rows)
+        writer = rows.write.partitionBy(*self.layout.folders)
         return writer.option("maxRecordsPerFile", self.layout.rows_per_file)
 
     def _commit(self, note: TableNote, schema: StructType, bookmarks: dict[str, Any]) -> None:
+        note.retyped = sorted({*note.retyped, *retyped(note.columns(), schema)})
         note.schema = schema.toNullable().jsonValue()
         note.bookmarks.update(bookmarks)
         self._save(note)

@@ -9,8 +9,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
+from cellwatch.jobs import bronze, silver
+from cellwatch.jobs.maintenance import compact
+from cellwatch.operators.json_shapes import describe_fields, select_as
 from cellwatch.plans import audits, documents
+from cellwatch.plans.silver import READINGS
 from cellwatch.sources import landing
 from cellwatch.sources.formats import CsvReader, DocumentReader, JsonReader, ParquetReader
 from cellwatch.sources.ingest import ingest
@@ -92,32 +97,116 @@ def test_csv_text_survives_and_each_file_has_its_own_header(feed, table):
     ]
 
 
-def test_json_schema_grows_and_what_fits_no_column_is_kept(feed, table):
-    reader = JsonReader("id bigint, name string, rate double")
+def test_parquet_files_that_differ_in_width_load_together(feed, table):
+    land(feed / "a.parquet", {"id": pa.array([1], pa.int32()), "rate": [0.5]})
+    land(feed / "b.parquet", {"id": [2**40], "rate": pa.array([2], pa.int32()), "more": ["x"]})
+    assert ingest(str(feed), ParquetReader(), table) == 2
+    assert rows_of(table.read(), "id", "rate", "more") == [(1, 0.5, None), (2**40, 2.0, "x")]
+
+
+def test_a_declared_json_column_keeps_its_type_and_sets_misfits_aside(feed, table):
     land(feed / "a.json", '[{"id": 1, "name": 5, "rate": 2},\n{"id": 2, "rate": "n/a", "ID": 9}]')
-    land(feed / "null.json", '{"id": 5, "blank": null, "?": 1}')
+    land(feed / "b.json", '{"id": 4.0, "name": "", "rate": null}')
     land(feed / "cut.json", '[{"id": 7, "never": 1}, {"id":')
-    ingest(str(feed), reader, table)
-    land(feed / "b.json", '{"id": 3, "name": "", "level": 1.5, "on": true, "bands": [1], "a b": 1}')
-    ingest(str(feed), reader, table)
-    land(feed / "c.json", '{"id": 4.0, "level": 2, "bands": {"low": 1}, "batch_id": 1, "": 0}')
-    ingest(str(feed), reader, table)
-
-    stored = rows_of(table.read(), "id", "name", "rate", "level", "on", "bands", "unparsed")
-    assert [(*row[:-1], json.loads(row[-1])) for row in stored] == [
-        (None, None, None, 2.0, None, '{"low":1}', {"id": 4, "batch_id": 1, "": 0}),
-        (1, None, 2.0, None, None, None, {"name": 5}),
-        (2, None, None, None, None, None, {"rate": "n/a", "ID": 9}),
-        (3, "", None, 1.5, True, "[1]", {"a b": 1}),
-        (5, None, None, None, None, None, {"?": 1}),
+
+    ingest(str(feed), JsonReader("id bigint, name string, rate double"), table)
+
+    assert rows_of(table.read(), "id", "name", "rate", "ID_", "unparsed") == [
+        (None, "", None, None, '{"id":4}'),
+        (1, None, 2.0, None, '{"name":5}'),
+        (2, None, None, 9, '{"rate":"n/a"}'),
+    ]
+    assert "never" not in table.schema().names
+
+
+def test_drifting_json_gives_the_same_table_in_one_run_or_many(lake, feed, table):
+    objects = [
+        {"n": 1, "level": 3, "late": None, "bands": [], "mast": {}, "odd": 3, "Tag": 1},
+        {"n": 2, "level": 3.5, "bands": [1, None], "mast": {"tilt": 2}, "odd": 4.5, "tag": "t"},
+        {"n": 3, "late": 1.5, "mast": {"Tilt": [{"a/b": True}], "tilt": 0.5}, "odd": {"k": [1]}},
+        {"n": 4, "": 0, "batch_id": "b", "OBJECT<`a.b": None},
     ]
-    assert "blank" in table.schema().names and "never" not in table.schema().names
+    for number, content in enumerate(objects):
+        land(feed / f"{number}.json", json.dumps(content))
+        ingest(str(feed), JsonReader(), table, day(1))
+    at_once = lake.table("bronze.at_once", BY_BATCH)
+    ingest(str(feed), JsonReader(), at_once, day(1))
+
+    assert table.schema() == at_once.schema()
+    stored = table.read().drop("batch_id").orderBy("n")
+    assert stored.collect() == at_once.read().drop("batch_id").orderBy("n").collect()
+    assert stored.select("level", "late", "bands", "mast", "odd", "tag", "Tag_").collect() == [
+        (3.0, None, [], (None, None), "3", None, 1),
+        (3.5, None, [1, None], (None, 2.0), "4.5", "t", None),
+        (None, 1.5, None, ([(True,)], 0.5), '{"k":[1]}', None, None),
+        (None,) * 7,
+    ]
+    assert rows_of(describe_fields(stored, "source_file")) == [
+        ("/", "bigint", 1, 1, 0.0),
+        ("/OBJECT<`a.b", "string", 0, 0, None),
+        ("/Tag", "bigint", 1, 1, 1.0),
+        ("/bands", "array", 2, 2, None),
+        ("/bands/*", "bigint", 1, 1, 1.0),
+        ("/batch_id", "string", 1, 1, None),
+        ("/late", "double", 1, 1, 1.5),
+        ("/level", "double", 2, 2, 6.5),
+        ("/mast", "struct", 3, 3, None),
+        ("/mast/Tilt", "array", 1, 1, None),
+        ("/mast/Tilt/*", "struct", 1, 1, None),
+        ("/mast/Tilt/*/a~1b", "boolean", 1, 1, None),
+        ("/mast/tilt", "double", 2, 2, 2.5),
+        ("/n", "bigint", 4, 4, 10.0),
+        ("/odd", "string", 3, 3, None),
+        ("/tag", "string", 1, 1, None),
+    ]
+    steady = select_as(stored, StructType.fromDDL("odd double, absent string"))
+    assert steady.collect() == [(3.0, None), (4.5, None), (None, None), (None, None)]
+
+    before = stored.collect()
+    compact(table)
+    assert not table.note().retyped
+    assert table.read().drop("batch_id").orderBy("n").collect() == before
+
+
+def test_a_widened_key_passes_through_to_the_clean_table(lake, tmp_path):
+    reading = {"cell_id": "A", "timestamp": "2025-06-04T03:00:00Z", "technology": "4G"}
+    deliveries = [{"sinr_db": 3}, {"cell_id": "B", "sinr_db": 3.5}, {"cell_id": "C", "hour": "x"}]
+    for number, changes in enumerate(deliveries):
+        both = [reading | changes, changes | {"timestamp": None}]
+        land(tmp_path / "zone" / "kpi" / f"{number}.json", json.dumps(both))
+        bronze.ingest_feed(lake, str(tmp_path / "zone"), "kpi")
+        silver.refresh(lake, READINGS)
+    assert rows_of(lake.table("silver.kpi").read(), "cell_id", "sinr_db", "hour", "hour_") == [
+        ("A", 3.0, 3, None),
+        ("B", 3.5, 3, None),
+        ("C", None, 3, "x"),
+    ]
+    assert rows_of(lake.table("quarantine.kpi").read(), "sinr_db") == [(None,), (3.0,), (3.5,)]
+
+
+def test_each_of_very_many_json_keys_becomes_a_column(feed, table):
+    values = {f"5g_{number}": number for number in range(599)} | {"rsrp-dbm": -90.5}
+    land(feed / "a.json", json.dumps(values))
+    ingest(str(feed), JsonReader(), table)
+    assert values.items() <= table.read().first().asDict().items()
+
+
+def test_documents_load_once_whatever_their_names(feed, table, monkeypatch):
+    names = ["_a.txt", "2025-06-01/.b.txt", "c.txt._COPYING_", "_old/x/d.txt", "_e=1.txt", "f.txt"]
+    for name in [*names[1:], ".f.txt.bak.crc"]:
+        land(feed / name, name)
+    land(feed / "_empty", "")
+    reader = DocumentReader(documents.parse_notes)
+    assert ingest(str(feed), reader, table) == 5
 
+    land(feed / names[0], names[0])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "_commit", lambda *_: 1 / 0)
+        ingest(str(feed), reader, table)
 
-def test_json_keys_beyond_the_column_limit_are_kept_as_text(feed, table):
-    land(feed / "a.json", '[{"common": 1, "rare": 2}, {"common": 3}]')
-    ingest(str(feed), JsonReader(max_columns=1), table)
-    assert rows_of(table.read(), "common", "unparsed") == [(1, '{"rare":2}'), (3, None)]
+    assert ingest(str(feed), reader, table) == 6
+    expected = sorted((f"file:{feed / name}", name) for name in names)
+    assert rows_of(table.read(), "source_file", "raw_text") == expected
 
 
 def test_notes_keep_the_quirks_of_their_headers(feed, table):

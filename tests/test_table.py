@@ -1,3 +1,4 @@
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 
@@ -8,6 +9,7 @@ from cellwatch.jobs.compaction import cluster_calls_by_cell
 from cellwatch.jobs.maintenance import append_unseen, compact, upsert
 from cellwatch.operators.file_statistics import file_overlaps, file_ranges
 from cellwatch.operators.layout import Layout
+from cellwatch.operators.merge import possibly_in
 from cellwatch.operators.schemas import SchemaConflict
 from cellwatch.queries import layers, layers_sql
 from cellwatch.runtime import filesystem, scratch
@@ -24,6 +26,20 @@ def table(lake):
     return lake.table("test.rows", BY_DATE)
 
 
+@contextmanager
+def stopping_at_move(monkeypatch, moves_done):
+    move, moves = filesystem.move, count()
+
+    def move_or_stop(*arguments):
+        if next(moves) == moves_done:
+            raise OSError("stopped")
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(filesystem, "move", move_or_stop)
+        yield
+
+
 def test_upsert_moves_a_key_and_leaves_other_dates_untouched(spark, table):
     upsert(table, frame(spark, KEYED, [("a", 1, day(1)), ("b", 1, day(2)), ("c", 1, None)]), ["id"])
     untouched = Path(table.data_path, f"event_date={day(2)}")
@@ -39,6 +55,28 @@ def test_upsert_moves_a_key_and_leaves_other_dates_untouched(spark, table):
     assert set(untouched.iterdir()) == files
 
 
+def test_upsert_rewrites_only_the_files_that_hold_a_replaced_key(spark, table):
+    def files_after(*rows):
+        upsert(table, frame(spark, KEYED, [(*row, day(1)) for row in rows]), ["id"], ["version"])
+        return set(table.read().inputFiles())
+
+    first = files_after(("a", 1), ("b", 1))
+    second = files_after(("c", 1), ("d", 1), ("a", 0))
+    third = files_after(("c", 2), ("e", 1))
+
+    assert first < second and second & third == first
+    assert rows_of(table.read(), "id", "version") == list(zip("abcde", [1, 1, 2, 1, 1]))
+    assert table.note().size == 5
+
+
+def test_stored_keys_are_filtered_before_any_shuffle(spark):
+    stored, arriving = spark.range(200_000), spark.range(0, 200_000, 25).selectExpr("int(id) AS id")
+    passed = possibly_in(stored, arriving, ["id"], words=1000)
+    assert passed.where("id % 25 = 0").count() == 8000
+    assert passed.count() < 8000 + 0.05 * 200_000
+    assert "Exchange" not in executed_plan(passed).partition("BroadcastExchange")[0]
+
+
 def test_upsert_by_version_ignores_outdated_rows(spark, table):
     for rows in ([("a", 5, day(1)), ("b", 5, day(1))], [("a", 4, day(3)), ("b", 6, day(2))]):
         actions = upsert(table, frame(spark, KEYED, rows), ["id"], ["version"])
@@ -61,15 +99,8 @@ def test_upsert_stopped_in_its_swap_loses_nothing(spark, table, monkeypatch, mov
     stored = [("a", 1, day(1)), ("kept", 1, day(1)), ("b", 1, day(2))]
     upsert(table, frame(spark, KEYED, stored), ["id"])
     changes = frame(spark, KEYED, [("a", 2, day(3)), ("b", 2, day(3))])
-    move, moves = filesystem.move, count()
-
-    def move_or_stop(*arguments):
-        if next(moves) == moves_done:
-            raise OSError("stopped")
-        move(*arguments)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(filesystem, "move", move_or_stop)
+    with stopping_at_move(monkeypatch, moves_done):
         upsert(table, changes, ["id"], ["version"])
     with pytest.raises(RuntimeError, match="half replaced"):
         table.read()
@@ -82,6 +113,24 @@ def test_upsert_stopped_in_its_swap_loses_nothing(spark, table, monkeypatch, mov
     assert rows_of(spark.read.parquet(str(replaced))) == sorted(stored)
 
 
+@pytest.mark.parametrize("moves_done", range(2))
+def test_a_stop_between_two_files_loses_nothing_and_blocks_only_that_date(
+    spark, table, monkeypatch, moves_done
+):
+    for rows in ([("a", 1, day(1)), ("far", 1, day(2))], [("b", 1, day(1)), ("c", 1, day(1))]):
+        upsert(table, frame(spark, KEYED, rows), ["id"])
+    changes = frame(spark, KEYED, [("b", 2, day(1))])
+
+    with stopping_at_move(monkeypatch, moves_done):
+        upsert(table, changes, ["id"], ["version"])
+    assert rows_of(table.read([str(day(2))]), "id") == [("far",)]
+    with pytest.raises(RuntimeError, match="half replaced"):
+        table.read([str(day(1))])
+
+    upsert(table, changes, ["id"], ["version"])
+    assert rows_of(table.read(), "id", "version") == [("a", 1), ("b", 2), ("c", 1), ("far", 1)]
+
+
 def test_a_failing_replacement_leaves_the_table_as_it_was(spark, table):
     rows = frame(spark, KEYED, [("a", 1, day(1))])
     table.replace(rows)
