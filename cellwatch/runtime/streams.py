@@ -2,50 +2,29 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
 
 from cellwatch.runtime.scratch import short_lived
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
-
-def drain(
-    stream: DataFrame,
-    sink: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    state_partitions: int | None = None,
-) -> None:
+def drain(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Pass everything that has arrived to ``sink``, batch by batch, and then stop.
 
     After a failure the next call delivers the unfinished batch again under the same id, so a sink
-    must be safe to repeat. ``state_partitions`` sizes a stateful stream on its first run. Every
-    such partition commits files in every batch, so they should be fewer than a shuffle's.
+    must be safe to repeat.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with short_lived():
             sink(batch, batch_id)
 
-    writer = (
+    query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
+        .start()
     )
-    query = _start(stream.sparkSession, writer, state_partitions)
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter, partitions: int | None) -> StreamingQuery:
-    if partitions is None:
-        return writer.start()
-    # A stream copies the session's settings as it starts.
-    usual = spark.conf.get(_PARTITIONS_SETTING)
-    spark.conf.set(_PARTITIONS_SETTING, partitions)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(_PARTITIONS_SETTING, usual)

@@ -2,21 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.functions.temporal import interval, micros_between, time_slice, to_zoned, whole_units
+from cellwatch.functions.temporal import interval, micros_between, whole_units
 from cellwatch.plans import events, lookups
 from cellwatch.runtime.scratch import materialize
-from cellwatch.runtime.session import cores, run_together
+from cellwatch.runtime.session import run_together
 from cellwatch.runtime.streams import drain
-from cellwatch.sources.lake import Lake
-from cellwatch.sources.table import BY_BATCH, Table
+from cellwatch.sources.lake import BY_DATE, Lake
+from cellwatch.sources.table import BATCH_ID, BY_BATCH, Table
 
 REPORT_GOAL = timedelta(seconds=60)
 ANSWER_WINDOW = timedelta(hours=1)
-# How far out of order each stream may deliver its own rows.
-DISORDER = timedelta(minutes=10)
 
 
 def attach_context(lake: Lake, requests: DataFrame, health: DataFrame) -> Table:
@@ -41,57 +39,42 @@ def attach_context(lake: Lake, requests: DataFrame, health: DataFrame) -> Table:
 
 
 def log_answers(
-    lake: Lake,
-    requests: DataFrame,
-    findings: DataFrame,
-    window: timedelta = ANSWER_WINDOW,
-    disorder: timedelta = DISORDER,
+    lake: Lake, requests: DataFrame, findings: DataFrame, window: timedelta = ANSWER_WINDOW
 ) -> Table:
     """Append to ``triage.answers`` every request, and its findings that came within ``window``.
 
-    The join keeps a row only until the slower stream has passed its window, so either stream may
-    run ahead. Logging the request itself shows it as unanswered at once, where an outer join would
-    hold it back until later rows move the watermark.
+    A watermarked join would drop rows that are delivered late. So each batch is joined to a dated
+    ledger of all earlier rows, of which it reads only the dates within ``window`` of its own.
+    Either stream may run ahead, and no row is too late.
     """
     table = lake.table("triage.answers", BY_BATCH)
-    requests = requests.select("request_id", "received_at")
-    # With the time slice in the key, a flood of findings for one request spreads over many tasks.
-    own_slice = time_slice(F.col("received_at"), window)
-    asked = requests.select(
-        "*",
-        F.explode(F.array(own_slice, own_slice + 1)).alias("slice"),
-        _event_clock("received_at").alias("asked"),
-    ).withWatermark("asked", _in_words(disorder))
-    answered = findings.select(
-        "request_id",
-        "finding_id",
-        "submitted_at",
-        time_slice(F.col("submitted_at"), window).alias("slice"),
-        _event_clock("submitted_at").alias("answered"),
-    ).withWatermark("answered", _in_words(disorder))
-
-    matches = asked.join(
-        answered,
-        [
-            asked["request_id"] == answered["request_id"],
-            asked["slice"] == answered["slice"],
-            F.col("answered").between(F.col("asked"), F.col("asked") + interval(window)),
-        ],
-    ).select(asked["request_id"], "received_at", "finding_id", "submitted_at")
-    entries = matches.unionByName(requests, allowMissingColumns=True)
-    drain(entries, table.write_batch, table.checkpoint_path, state_partitions=cores(lake.spark))
+    ledger = Table(lake.spark, f"{table.path}/seen", BY_DATE)
+    asked, answered = ["request_id", "received_at"], ["request_id", "finding_id", "submitted_at"]
+    time = F.coalesce("received_at", "submitted_at")
+    nearby = F.sequence(F.to_date(time - interval(window)), F.to_date(time + interval(window)))
+    delay = F.col("submitted_at") - F.col("received_at")
+
+    def matches(askers: DataFrame, answers: DataFrame) -> DataFrame:
+        paired = askers.select(asked).dropna().join(answers.select(answered).dropna(), "request_id")
+        return paired.where(delay.between(interval(timedelta(0)), interval(window)))
+
+    def log(batch: DataFrame, batch_id: int) -> None:
+        if table.has_applied(batch_id):
+            return
+        new = materialize(batch)
+        # A replay may enter its rows twice, but disregards its own entries, and no match repeats.
+        ledger.append(new.withColumns({"event_date": F.to_date(time), BATCH_ID: F.lit(batch_id)}))
+        dates = BY_DATE.count_rows(new.select(F.explode(nearby).alias("event_date")))
+        old = ledger.read(dates).where(F.col(BATCH_ID) < batch_id).select(new.columns)
+        found = matches(new, new.union(old)).union(matches(old, new)).distinct()
+        entries = found.unionByName(new.select(asked).dropna(), allowMissingColumns=True)
+        table.write_batch(entries, batch_id)
+
+    both = requests.select(asked).unionByName(findings.select(answered), allowMissingColumns=True)
+    drain(both, log, table.checkpoint_path)
     return table
 
 
-def _event_clock(time: str) -> Column:
-    """The time moved far ahead, since a watermark starts in 1970 and drops everything up to it."""
-    return to_zoned(F.col(time) + interval(timedelta(days=2000 * 365)))
-
-
-def _in_words(length: timedelta) -> str:
-    return f"{length // timedelta(milliseconds=1)} milliseconds"
-
-
 def time_to_report(answers: DataFrame, goal: timedelta = REPORT_GOAL) -> DataFrame:
     """Per logged request: its earliest finding, the latency, and whether that met the ``goal``."""
     earliest = F.when(F.isnotnull("finding_id"), F.struct("submitted_at", "finding_id"))

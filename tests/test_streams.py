@@ -19,14 +19,14 @@ FINDINGS = "finding_id long, request_id long, submitted_at timestamp_ntz"
 def stop_and_restart(monkeypatch):
     """Make each run fail just after its sink has written the first batch, and start it again."""
 
-    def interrupted_drain(stream, sink, checkpoint, **options):
+    def interrupted_drain(stream, sink, checkpoint):
         def write_and_stop(batch, batch_id):
             sink(batch, batch_id)
             raise OSError("stopped")
 
         with pytest.raises(StreamingQueryException, match="stopped"):
-            drain(stream, write_and_stop, checkpoint, **options)
-        drain(stream, sink, checkpoint, **options)
+            drain(stream, write_and_stop, checkpoint)
+        drain(stream, sink, checkpoint)
 
     for module in (alerts, hourly, layers, storms, triage):
         monkeypatch.setattr(module, "drain", interrupted_drain)
@@ -152,3 +152,12 @@ def test_answers_are_matched_whichever_stream_runs_ahead(spark, lake, deliver, a
         (4, None, None, "unanswered"),
         (5, 50, 0, "on_time"),
     ]
+
+
+def test_rows_delivered_a_day_late_are_still_matched(spark, lake, deliver):
+    for number in (3, 4, 2):
+        requests = frame(spark, REQUESTS, [(number, at(number, seconds=-2))])
+        findings = frame(spark, FINDINGS, [(number, number, at(number, seconds=3))])
+        answers = triage.log_answers(lake, deliver(requests, "asked"), deliver(findings, "found"))
+    outcomes = rows_of(triage.time_to_report(answers.read()), "request_id", "latency_ms", "outcome")
+    assert outcomes == [(number, 5000, "on_time") for number in (2, 3, 4)]
