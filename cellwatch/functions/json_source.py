@@ -1,44 +1,56 @@
 """Values of a JSON object exactly as the sender wrote them.
 
 Spark's JSON functions print numbers and nested values anew, so ``0.0001`` comes back as ``1.0E-4``.
-Text that quotes a request to a person needs the original, which takes this one Python helper.
+Text that quotes a request to a person needs the original, so it is cut out of the text itself.
 """
 
-import json
-import re
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PUNCTUATION = re.compile(r"\s*[{:,}]\s*")
+# A string, a bracket or separator, or a run of anything else.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{}:,]|[^"\[\]{}:,]++'
+
+
+def written_members(json_object: Column) -> Column:
+    """The ``key`` and ``value`` of each member of a well-formed object, in order.
+
+    Strings are decoded, null is null, and any other value is the text that stands for it.
+    """
+    # As the argument of a lambda, a value is computed once however often it is used.
+    return F.transform(F.array(F.regexp_extract_all(json_object, F.lit(_TOKEN), 0)), _members)[0]
+
+
+def last_member(members: Column, key: str) -> Column:
+    """The last of the ``written_members`` with this key, or null if there is none."""
+    return F.try_element_at(F.filter(members, lambda member: member.key == key), F.lit(-1))
+
 
+def _members(tokens: Column) -> Column:
+    def state(read: Column, depth: Column, cuts: Column) -> Column:
+        return F.struct(read.alias("read"), depth.alias("depth"), cuts.alias("cuts"))
 
-def _members(text: str) -> Iterator[tuple[str, str | None]]:
-    decoder = json.JSONDecoder(parse_int=str, parse_float=str)
-    position = _PUNCTUATION.match(text).end()
-    while text.startswith('"', position):
-        key, position = decoder.raw_decode(text, position)
-        start = _PUNCTUATION.match(text, position).end()
-        value, end = decoder.raw_decode(text, start)
-        if value is not None:
-            value = _encodable(value) if text[start] == '"' else text[start:end]
-        yield _encodable(key), value
-        position = _PUNCTUATION.match(text, end).end()
+    def step(before: Column, token: Column) -> Column:
+        depth = before.depth + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        separates = (before.depth + depth == 1) | ((depth == 1) & token.isin(":", ","))
+        cuts = F.when(separates, F.array_append(before.cuts, before.read + 1))
+        return state(before.read + 1, depth, cuts.otherwise(before.cuts))
 
+    def between(end: Column) -> Column:
+        def piece(first: Column) -> Column:
+            start, stop = F.get(end.cuts, first), F.get(end.cuts, first + 1)
+            return _decoded(F.array_join(F.slice(tokens, start + 1, stop - start - 1), ""))
 
-def _encodable(text: str) -> str:
-    """Replace the lone surrogates that a JSON escape can produce but UTF-8 cannot hold."""
-    return text.encode(errors="replace").decode()
+        def member(_: Column, i: Column) -> Column:
+            is_key = (i % 2 == 0) & (i + 2 < F.size(end.cuts))
+            return F.when(is_key, F.struct(piece(i).alias("key"), piece(i + 1).alias("value")))
 
+        return F.array_compact(F.transform(end.cuts, member))
 
-def written_values(json_object: Column) -> Column:
-    """Map each key of a well-formed object to its value: strings decoded, others as written."""
+    nothing_read = state(F.lit(0), F.lit(0), F.array().cast("array<int>"))
+    return F.aggregate(tokens, nothing_read, step, between)
 
-    @F.arrow_udf("map<string, string>")
-    def split_members(texts: pa.Array) -> pa.Array:
-        members = [dict(_members(text)) for text in texts.to_pylist()]
-        return pa.array(members, pa.map_(pa.string(), pa.string()))
 
-    return split_members(json_object)
+def _decoded(piece: Column) -> Column:
+    text = F.btrim(piece, F.lit(" \t\r\n"))
+    is_string = text.startswith('"')
+    return F.when(is_string, F.try_parse_json(text).cast("string")).when(text != "null", text)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.functions import json_values as J
-from cellwatch.functions.json_source import written_values
+from cellwatch.functions.json_source import last_member, written_members
 from cellwatch.functions.text import or_none
 from cellwatch.operators.json_records import with_records
 from cellwatch.operators.quality import Split, split
@@ -45,14 +45,14 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         name: (J.as_number if name in NUMBER_FIELDS else J.as_text)(J.member(event, name))
         for name in FIELD_LABELS
     }
-    fields["severity"] = _with_default_severity(event, fields["severity"])
+    fields["severity"] = _or_default_severity(J.member(event, "severity"), fields["severity"])
     accepted = F.col("status") == "accepted"
     filled = checked.withColumns({name: F.when(accepted, value) for name, value in fields.items()})
     return filled.drop("records")
 
 
-def _with_default_severity(event: Column, severity: Column) -> Column:
-    return F.when(F.map_contains_key(event, "severity"), severity).otherwise(DEFAULT_SEVERITY)
+def _or_default_severity(member: Column, severity: Column) -> Column:
+    return F.when(member.isNotNull(), severity).otherwise(DEFAULT_SEVERITY)
 
 
 def split_requests(parsed: DataFrame) -> Split:
@@ -68,12 +68,12 @@ def accepted_events(requests: DataFrame) -> DataFrame:
 
 def with_brief(events: DataFrame) -> DataFrame:
     """Add ``brief``, the text that hands an event to an investigator, quoting its ``body``."""
-    written = F.col("_written")
-    values = {name: J.member(written, name) for name in FIELD_LABELS}
-    values["severity"] = _with_default_severity(written, values["severity"])
+    members = {name: last_member(F.col("_written"), name) for name in FIELD_LABELS}
+    values = {name: member.value for name, member in members.items()}
+    values["severity"] = _or_default_severity(members["severity"], values["severity"])
     lines = "".join(f"  {label:<9}: %s\n" for label in FIELD_LABELS.values())
     brief = F.format_string(f"{BRIEF_HEADING}\n\n{lines}", *map(or_none, values.values()))
-    quoted = events.withColumn("_written", written_values(F.col("body")))
+    quoted = events.withColumn("_written", written_members(F.col("body")))
     return quoted.withColumn("brief", brief).drop("_written")
 
 
@@ -90,10 +90,14 @@ def cssr_events(anomalies: DataFrame) -> DataFrame:
     return _as_events(anomalies, CSSR, "observed_cssr")
 
 
+def with_request_id(events: DataFrame) -> DataFrame:
+    """Give detected events a ``request_id``. The same anomaly always gets the same one."""
+    return events.withColumn("request_id", F.xxhash64("cell_id", "metric", "technology", "date"))
+
+
 def as_requests(events: DataFrame) -> DataFrame:
-    """Detected events as if they had been posted. The same anomaly always gets the same id."""
-    request_id = F.xxhash64("cell_id", "metric", "technology", "date")
-    return events.select(request_id.alias("request_id"), F.col("payload").alias("body"))
+    """Detected events as if they had been posted."""
+    return with_request_id(events).select("request_id", F.col("payload").alias("body"))
 
 
 def _as_events(anomalies: DataFrame, metric: str, observed: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
 from cellwatch.functions import temporal, text
-from cellwatch.functions.json_source import written_values
+from cellwatch.functions.json_source import written_members
 from cellwatch.functions.numeric import hits, round_half_away
 from cellwatch.functions.privacy import daily_pseudonym
 from cellwatch.functions.scoring import severity, z_score
@@ -121,7 +121,7 @@ def test_words_are_runs_of_ascii_letters(spark):
 
 def test_json_values_are_quoted_as_written(spark):
     body = ' { "a" : 0.000010 ,"b":[1,  {"c": "}"}], "a\\u00e9": "x\\ny","n":null,"t":1,"t":1E3 } '
-    assert evaluate(spark, "string", [body, "{}"], written_values) == [
+    assert list(map(dict, evaluate(spark, "string", [body, "{}"], written_members))) == [
         {"a": "0.000010", "b": '[1,  {"c": "}"}]', "aé": "x\ny", "n": None, "t": "1E3"},
         {},
     ]
