@@ -1,24 +1,29 @@
 """The morning check: running both detectors over the stored daily tables."""
 
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellwatch.functions.temporal import instant, utc_now
 from cellwatch.jobs.gold import HEALTH, PERFORMANCE
+from cellwatch.jobs.maintenance import append_unseen
 from cellwatch.operators.layout import Layout
 from cellwatch.plans import alerts, anomalies, events
 from cellwatch.sources.lake import Lake
 from cellwatch.sources.table import Table
 
+ALERT_LOG = "triage.alert_log"
+NOTIFICATIONS = "triage.notifications"
+
 
 def events_table(lake: Lake) -> Table:
     return lake.table("triage.events", Layout("as_of"))
 
 
-def run(lake: Lake, as_of: date) -> DataFrame:
-    """Store the anomalies as the ``as_of`` partition of ``triage.events``; return the P1 alert."""
+def run(lake: Lake, as_of: date, now: datetime | None = None) -> DataFrame:
+    """Store the anomalies as the ``as_of`` partition of ``triage.events``, and check the alert."""
     health, performance = lake.table(HEALTH.name).read(), lake.table(PERFORMANCE.name)
     found = [events.null_rate_events(anomalies.null_rate_anomalies(health, as_of))]
     if performance.exists():
@@ -26,4 +31,26 @@ def run(lake: Lake, as_of: date) -> DataFrame:
 
     table = events_table(lake)
     table.replace(reduce(DataFrame.union, found).withColumn("as_of", F.lit(as_of)), [str(as_of)])
-    return alerts.p1_alert(health, as_of)
+    return check_alert(lake, health, now or utc_now(), as_of)
+
+
+def check_alert(
+    lake: Lake, health: DataFrame, checked_at: datetime, as_of: date | None = None
+) -> DataFrame:
+    """Log one check of the P1 alert and return its entry. It fires at most once in 24 hours.
+
+    Each firing is added to ``triage.notifications``, once. The log is what decides: a check that is
+    repeated for the same time changes nothing, and only adds a notification that a stop left out.
+    """
+    log, now = lake.table(ALERT_LOG), instant(checked_at)
+    log.recover()
+    last_check = last_fired = None
+    if log.exists():
+        so_far = log.read().where(F.col("checked_at") <= now)
+        last_check, last_fired = so_far.agg(F.max("checked_at"), F.max("last_fired_at")).first()
+    if last_check != checked_at:
+        day = as_of or checked_at.date()
+        log.append(alerts.scheduled_p1_alert(health, day, checked_at, last_fired))
+    fired = log.read().where(F.col("state") == "fired").drop("state", "last_fired_at")
+    append_unseen(lake.table(NOTIFICATIONS), fired)
+    return log.read().where(F.col("checked_at") == now)

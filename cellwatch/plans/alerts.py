@@ -3,12 +3,13 @@
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.functions.scoring import SEVERITY_THRESHOLDS
+from cellwatch.functions.temporal import instant
 from cellwatch.operators import baselines, suppression
 from cellwatch.plans.anomalies import CELL, NULL_RATE
 from cellwatch.runtime.scratch import materialize
@@ -51,7 +52,7 @@ P1_RULE = AlertRule(
     "p1_count",
     ">",
     0,
-    subject="P1: calls are losing their durations",
+    subject="[TELECOM P1] CDR Null Rate Anomaly Detected",
     body="On the latest day, at least one cell's null rate lies 5 or more deviations from normal.",
 )
 ANY_ANOMALY_RULE = AlertRule(
@@ -89,6 +90,28 @@ def p1_alert(health: DataFrame, as_of: date) -> DataFrame:
     return P1_RULE.evaluate(severity_counts(health, [as_of]).select("as_of", "p1_count"))
 
 
+def scheduled_p1_alert(
+    health: DataFrame,
+    as_of: date,
+    checked_at: datetime,
+    last_fired_at: datetime | None,
+    quiet: timedelta = suppression.QUIET_PERIOD,
+) -> DataFrame:
+    """One row whose ``state`` is ``ok``, ``fired``, or ``suppressed`` by a recent firing."""
+    armed = last_fired_at is None or checked_at - last_fired_at >= quiet
+    state = F.when(P1_RULE.fires(), "fired" if armed else "suppressed").otherwise("ok")
+    fired, earlier = state == "fired", last_fired_at and instant(last_fired_at)
+    return severity_counts(health, [as_of]).select(
+        instant(checked_at).alias("checked_at"),
+        health.select(F.max("event_date")).scalar().alias("scored_date"),
+        "p1_count",
+        state.alias("state"),
+        F.when(fired, instant(checked_at)).otherwise(earlier).alias("last_fired_at"),
+        F.when(fired, P1_RULE.subject).alias("subject"),
+        F.when(fired, P1_RULE.body).alias("body"),
+    )
+
+
 def any_anomaly_alert(health: DataFrame, as_of: Sequence[date]) -> DataFrame:
     """For each ``as_of``, whether the wider alert fires, which any severity sets off."""
     return severity_counts(health, as_of).select("*", ANY_ANOMALY_RULE.fires())

@@ -1,11 +1,26 @@
 """Queries for baselines, anomalies and alerts. Baselines end the day before ``as_of``."""
 
-from datetime import date, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cellwatch.functions.temporal import instant
+from cellwatch.jobs import detection
 from cellwatch.plans import alerts, anomalies, events
+from cellwatch.plans.gold import daily_network_health
+from cellwatch.plans.silver import CALLS
 from cellwatch.queries.exports import REPORT_DATE, Exports
+from cellwatch.runtime.scratch import materialize_all
+from cellwatch.sources.lake import Lake
+
+# Morning and evening, from the day before the report date to the day after.
+CHECK_TIMES = tuple(
+    datetime.combine(REPORT_DATE + timedelta(days), time(hour, 30))
+    for days in (-1, 0, 1)
+    for hour in (8, 20)
+)
 
 
 def null_rate_baseline(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -73,6 +88,21 @@ def p1_alert(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> D
     return alerts.p1_alert(Exports(spark, data_dir).health(), as_of)
 
 
+def scheduled_alert_rearm(
+    spark: SparkSession, data_dir: str, times: Sequence[datetime] = CHECK_TIMES
+) -> DataFrame:
+    """The log of the P1 alert after a check at each time, over the calls landed by then."""
+    lake, raw = Lake.scratch(spark), Exports(spark, data_dir).raw("call_records")
+
+    def health_at(moment: datetime) -> DataFrame:
+        health = daily_network_health(CALLS.clean(raw.where(F.col("landed_at") <= instant(moment))))
+        return health.select("event_date", *anomalies.CELL, anomalies.NULL_RATE)
+
+    for moment, health in zip(times, materialize_all(*map(health_at, times))):
+        detection.check_alert(lake, health, moment)
+    return lake.table(detection.ALERT_LOG).read()
+
+
 def any_anomaly_alert(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The wider alert, evaluated on ``as_of`` and again on the morning after."""
     health = Exports(spark, data_dir).health()

@@ -2,6 +2,7 @@
 
 from cellwatch.plans.alerts import P1_RULE
 from cellwatch.queries import exports_sql as sql
+from cellwatch.queries.detection import CHECK_TIMES
 from cellwatch.queries.exports_sql import AS_OF, count_where, rounded, top
 
 
@@ -150,11 +151,11 @@ FROM (
 )"""
 
 
-def _alert(as_of: str) -> str:
+def _alert(as_of: str, health: str = sql.HEALTH) -> str:
     return f"""
     SELECT {as_of} AS as_of, {_SEVERITY_COUNTS},
         p1_count + p2_count + p3_count AS anomalies, anomalies > 0 AS fires
-    FROM ({_latest_scored(sql.HEALTH, "cell_tower_id", "null_rate_duration", as_of)})"""
+    FROM ({_latest_scored(health, "cell_tower_id", "null_rate_duration", as_of)})"""
 
 
 ANY_ANOMALY_ALERT = f"{_alert(AS_OF)} UNION ALL {_alert(f'{AS_OF} + 1')}"
@@ -165,6 +166,33 @@ SELECT as_of, p1_count, p1_count > 0 AS fires,
     if(p1_count > 0, $${P1_RULE.body}$$, NULL) AS body
 FROM ({_alert(AS_OF)})"""
 
+
+def _check(number: int, moment: str) -> str:
+    health = sql.health(sql.calls(f"landed_at <= {moment}"))
+    return f"""
+    SELECT {number} AS number, {moment} AS checked_at, p1_count,
+        (SELECT max(event_date) FROM ({health})) AS scored_date
+    FROM ({_alert(f"CAST({moment} AS DATE)", health)})"""
+
+
+SCHEDULED_ALERT_REARM = f"""
+WITH RECURSIVE checks AS MATERIALIZED (
+    {" UNION ALL ".join(_check(n, f"TIMESTAMP '{at}'") for n, at in enumerate(CHECK_TIMES, 1))}
+), clock AS (
+    SELECT 0 AS number, NULL::TIMESTAMP AS last_fired_at
+    UNION ALL
+    SELECT checks.number,
+        if(p1_count > 0 AND coalesce(checked_at >= last_fired_at + INTERVAL 24 HOURS, true),
+            checked_at, last_fired_at)
+    FROM clock JOIN checks ON checks.number = clock.number + 1
+)
+SELECT checked_at, scored_date, p1_count,
+    if(p1_count = 0, 'ok', if(last_fired_at = checked_at, 'fired', 'suppressed')) AS state,
+    last_fired_at,
+    if(state = 'fired', $${P1_RULE.subject}$$, NULL) AS subject,
+    if(state = 'fired', $${P1_RULE.body}$$, NULL) AS body
+FROM checks JOIN clock USING (number)"""
+
 ALERT_BACKTEST = f"""
 SELECT event_date, count(*) AS active_cells, count(z) AS scored_cells, {_SEVERITY_COUNTS},
     p1_count > 0 AS fires

@@ -62,17 +62,22 @@ READINGS = readings()
 
 DROPS = "sum((disconnect_reason = 'CONGESTION')::INTEGER)"
 
-HEALTH = f"""
-SELECT event_date, cell_tower_id,
-    count(*) AS total_calls,
-    {DROPS}::BIGINT AS congestion_drops,
-    {rounded(f"100 * {DROPS} / count(*)", 2)} AS drop_rate_pct,
-    {rounded("avg(duration_sec)", 1)} AS avg_duration_sec,
-    {rounded("avg((duration_sec IS NULL)::INTEGER)", 4)} AS null_rate_duration,
-    sum(roaming_flag::INTEGER)::BIGINT AS roaming_calls,
-    {rounded("avg(data_volume_mb)", 3)} AS avg_data_volume_mb,
-    count(DISTINCT call_type) AS distinct_call_types
-FROM ({CALLS}) GROUP BY event_date, cell_tower_id"""
+
+def health(clean_calls: str) -> str:
+    return f"""
+    SELECT event_date, cell_tower_id,
+        count(*) AS total_calls,
+        {DROPS}::BIGINT AS congestion_drops,
+        {rounded(f"100 * {DROPS} / count(*)", 2)} AS drop_rate_pct,
+        {rounded("avg(duration_sec)", 1)} AS avg_duration_sec,
+        {rounded("avg((duration_sec IS NULL)::INTEGER)", 4)} AS null_rate_duration,
+        sum(roaming_flag::INTEGER)::BIGINT AS roaming_calls,
+        {rounded("avg(data_volume_mb)", 3)} AS avg_data_volume_mb,
+        count(DISTINCT call_type) AS distinct_call_types
+    FROM ({clean_calls}) GROUP BY event_date, cell_tower_id"""
+
+
+HEALTH = health(CALLS)
 
 PERFORMANCE = f"""
 SELECT event_date, cell_id, technology,

@@ -3,10 +3,11 @@ import statistics
 
 import pytest
 
+from cellwatch.jobs import detection as checks
 from cellwatch.operators import baselines
 from cellwatch.plans import alerts, anomalies, dashboard
 from cellwatch.queries import detection
-from tests.support import data_dir, day, executed_plan, frame, rows_of
+from tests.support import at, data_dir, day, executed_plan, frame, rows_of
 
 USUAL = [0.25, 0.375, 0.5]
 
@@ -100,3 +101,20 @@ def test_detector_scans_the_raw_calls_once_and_only_the_columns_it_needs(spark):
     plan = executed_plan(result)
     assert "ReusedExchange" in plan and "Partial" in plan
     assert "callee_msisdn" not in plan and "sha2" not in plan
+
+
+def test_the_alert_notifies_once_a_day_across_stops_and_repeats(spark, lake, monkeypatch):
+    alarming, calm = health(spark, a=[*USUAL, 1.0]), health(spark, a=[*USUAL, 0.4])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(checks, "append_unseen", lambda *_: 1 / 0)
+        checks.check_alert(lake, alarming, at(4))
+    for hours, table in [(0, calm), (6, calm), (23.9, alarming), (24, alarming), (24, alarming)]:
+        checks.check_alert(lake, table, at(4, hours=hours), day(4))
+
+    assert rows_of(lake.table(checks.ALERT_LOG).read(), "checked_at", "state", "last_fired_at") == [
+        (at(4), "fired", at(4)),
+        (at(4, hours=6), "ok", at(4)),
+        (at(4, hours=23.9), "suppressed", at(4)),
+        (at(5), "fired", at(5)),
+    ]
+    assert rows_of(lake.table(checks.NOTIFICATIONS).read(), "checked_at") == [(at(4),), (at(5),)]
