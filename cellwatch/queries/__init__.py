@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = ("layers", "audits", "dashboard", "detection", "triage", "network", "estimates")
+_MODULES = "layers audits dashboard detection triage network subscribers estimates".split()
 
 
 def catalog() -> dict[str, Query]:
