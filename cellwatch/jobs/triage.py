@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from cellwatch.functions.temporal import instant, utc_now
 from cellwatch.jobs.maintenance import append_unseen, upsert
 from cellwatch.operators.layout import Layout
-from cellwatch.operators.row_functions import RowFunction
-from cellwatch.plans import events, evidence, investigation
+from cellwatch.plans import events, evidence
 from cellwatch.plans.findings import decide_requests, render_reports, split_findings
 from cellwatch.runtime.scratch import materialize
 from cellwatch.runtime.session import run_together
@@ -26,10 +25,10 @@ REJECTED_FINDINGS = "quarantine.findings"
 def store_evidence(
     lake: Lake, anomalies: DataFrame, health: DataFrame, performance: DataFrame, notes: DataFrame
 ) -> DataFrame:
-    """Replace ``triage.evidence`` with the full evidence of these events, and return it."""
+    """Upsert the full evidence of these events into ``triage.evidence``, and return theirs."""
     table = lake.table(EVIDENCE)
-    table.replace(evidence.gather_evidence(anomalies, health, performance, notes))
-    return table.read()
+    upsert(table, evidence.gather_evidence(anomalies, health, performance, notes), ["request_id"])
+    return table.read().join(anomalies, "request_id", "left_semi")
 
 
 def sort_findings(lake: Lake, findings: DataFrame) -> DataFrame:
@@ -44,14 +43,14 @@ def sort_findings(lake: Lake, findings: DataFrame) -> DataFrame:
     return tables[0].read_or_empty(valid).unionByName(tables[1].read_or_empty(rejected))
 
 
-def write_reports(lake: Lake, valid_findings: DataFrame, key: str = "finding_id") -> DataFrame:
+def write_reports(lake: Lake, reports: DataFrame, key: str = "finding_id") -> DataFrame:
     """Write one Markdown file per ``key`` under ``<lake>/incidents``; return the incidents table.
 
-    The files come first, so the table never lists a report that does not exist. A lake should keep
-    to one key, since the ids and paths of reports are made from it.
+    ``reports`` are rendered and stored, since they are read twice. The files come first, so the
+    table never lists a report that does not exist. A lake should keep to one key, since the ids and
+    paths of reports are made from it.
     """
     folder = f"{lake.root.rstrip('/')}/incidents"
-    reports = render_reports(valid_findings, key)
     write_files(reports.select("path", F.col("report").alias("content")), folder)
     incidents = reports.select(
         "finding_id",
@@ -78,7 +77,7 @@ def report_findings(lake: Lake, findings: DataFrame) -> DataFrame:
     valid, rejected = split_findings(findings)
     incidents, _ = run_together(
         lake.spark,
-        lambda: write_reports(lake, valid),
+        lambda: write_reports(lake, materialize(render_reports(valid))),
         lambda: append_unseen(lake.table(REJECTED_FINDINGS), rejected),
     )
     return incidents
@@ -104,42 +103,25 @@ def run(
         lambda: append_unseen(lake.table(REJECTED_REQUESTS), rejected),
         lambda: append_unseen(lake.table(REJECTED_FINDINGS), split_findings(findings).rejected),
     )
-    decided = materialize(decide_requests(gathered, findings))
-    to_report = decided.where(F.col("status") == "written").select("finding.*")
-    incidents = write_reports(lake, to_report, key="request_id")
-
-    report_key = ["request_id", "finding_id"]
-    outcome = ["request_id", "status", "cell_id", "evidence_sources"]
-    return (
-        decided.select(*outcome, "finding.finding_id")
-        .join(incidents.select(*report_key, "severity", "incident_id"), report_key, "left")
-        .select(*outcome, "finding_id", "severity", "incident_id")
-        .unionByName(
-            rejected.select("request_id", F.lit("rejected").alias("status")),
-            allowMissingColumns=True,
-        )
-    )
+    outcome = F.struct("request_id", "status", "cell_id", "evidence_sources").alias("outcome")
+    decided = decide_requests(gathered, findings).select(outcome, "finding.*")
+    rendered = materialize(render_reports(decided, key="request_id"))
+    write_reports(lake, rendered.where(F.col("outcome.status") == "written"), key="request_id")
 
+    refused = rejected.select("request_id", F.lit("rejected").alias("status"))
+    answered = rendered.select("outcome.*", "finding_id", "severity", "incident_id")
+    return answered.unionByName(refused, allowMissingColumns=True)
 
-def investigate(
-    lake: Lake,
-    anomalies: DataFrame,
-    health: DataFrame,
-    performance: DataFrame,
-    notes: DataFrame,
-    investigator: RowFunction,
-    now: datetime | None = None,
-) -> DataFrame:
-    """Have ``investigator`` work through accepted events, and report each valid finding.
 
-    Returns every event's outcome, with the ``incident_id`` of its report if it got one.
-    """
-    outcomes = investigation.investigate(anomalies, health, performance, notes, investigator)
+def report_investigations(
+    lake: Lake, outcomes: DataFrame, now: datetime | None = None
+) -> DataFrame:
+    """Write a report for each complete investigation, and add its ``incident_id`` to its row."""
     complete = F.col("status") == "complete"
-    findings = outcomes.where(complete).withColumns(
+    findings = outcomes.withColumns(
         {"finding_id": F.col("request_id"), "submitted_at": instant(now or utc_now())}
     )
-    incidents = write_reports(lake, findings, key="request_id").select("request_id", "incident_id")
-    return outcomes.join(incidents, "request_id", "left").withColumn(
-        "incident_id", F.when(complete, F.col("incident_id"))
-    )
+    rendered = materialize(render_reports(findings, key="request_id"))
+    write_reports(lake, rendered.where(complete), key="request_id")
+    incident_id = F.when(complete, F.col("incident_id")).alias("incident_id")
+    return rendered.select(*outcomes.columns, incident_id)

@@ -19,7 +19,7 @@ from cellwatch.operators.quality import split
 from cellwatch.operators.row_functions import RowFunction, apply_to_rows
 from cellwatch.plans import lookups
 from cellwatch.plans.events import FIELD_LABELS, with_brief
-from cellwatch.plans.evidence import in_position_order
+from cellwatch.plans.evidence import ENOUGH_SOURCES, in_position_order
 from cellwatch.plans.findings import check_findings
 from cellwatch.runtime.scratch import materialize
 
@@ -46,34 +46,38 @@ def investigate(
 ) -> DataFrame:
     """One row per event: its ``status``, the ``turns`` and ``lookups`` taken, and the finding.
 
-    The status is ``complete``, ``invalid_finding``, ``failed`` or ``out_of_turns``. Each turn is
-    written out before the next, so losing an executor never makes an earlier turn be asked again.
+    The statuses are those of ``outcomes``. Each turn is written out before the next, so losing an
+    executor never makes an earlier turn be asked again.
     """
-    nothing_yet = F.array().cast(f"array<struct<number int, lookup {LOOKUP}, answer string>>")
-    seen = nothing_yet.alias("seen")
+    step = f"struct<number int, lookup {LOOKUP}, answer string, found boolean>"
+    seen = F.array().cast(f"array<{step}>").alias("seen")
     cases = with_brief(events).select("request_id", *FIELD_LABELS, "brief", seen)
     move = f"lookups array<{LOOKUP}>, finding {FINDING}"
     closed = []
     for turn in range(1, max_turns + 1):
         moves = materialize(apply_to_rows(cases, investigator, move, keep=cases.columns))
-        asks = F.isnull("finding") & (F.size("lookups") > 0) & F.lit(turn < max_turns)
-        asking, done = split(moves, asks)
-        closed.append(done.withColumn("turns", F.lit(turn)))
+        asks = F.isnull("finding") & (F.size("lookups") > 0)
+        asking, done = split(moves, asks & F.lit(turn < max_turns))
+        closed.append(done.withColumns({"turns": F.lit(turn), "still_asking": asks}))
         if asking.isEmpty():
             break
+        asked = asking.select("request_id", F.posexplode("lookups").alias("number", "lookup"))
+        in_order = F.sort_array(F.collect_list(F.struct("number", "lookup", "answer", "found")))
+        answers = answer_lookups(asked, health, performance, notes).groupBy("request_id")
         cases = (
-            asking.join(_answers(asking, health, performance, notes), "request_id")
+            asking.join(answers.agg(in_order.alias("answers")), "request_id")
             .withColumn("seen", F.concat("seen", "answers"))
             .select(cases.columns)
         )
-    return _outcomes(reduce(DataFrame.unionByName, closed))
+    fruitful = F.filter("seen", lambda step: step.found)["lookup"]["tool"]
+    counts = {"lookups": F.size("seen"), "evidence_sources": F.size(F.array_distinct(fruitful))}
+    return outcomes(reduce(DataFrame.unionByName, closed).withColumns(counts))
 
 
-def _answers(
-    asking: DataFrame, health: DataFrame, performance: DataFrame, notes: DataFrame
+def answer_lookups(
+    asked: DataFrame, health: DataFrame, performance: DataFrame, notes: DataFrame
 ) -> DataFrame:
-    """Per request, its lookups of this turn with their answers, in the order asked."""
-    asked = asking.select("request_id", F.posexplode("lookups").alias("number", "lookup"))
+    """To ``request_id``, ``number`` and ``lookup``, add the ``answer`` and if it ``found`` data."""
 
     def calls_of(tool: str, *arguments: str) -> DataFrame:
         calls = asked.where(F.col("lookup.tool") == tool)
@@ -82,8 +86,9 @@ def _answers(
     def listed(rows: DataFrame, columns: tuple[str, ...], name: str) -> DataFrame:
         return rows.groupBy(_ASKED).agg(in_position_order(columns).alias(name))
 
-    def answer(rows: DataFrame, *columns: Column | str) -> DataFrame:
-        return rows.select(*_ASKED, F.to_json(F.struct(*columns)).alias("answer"))
+    def answer(rows: DataFrame, found: Column, *columns: Column | str) -> DataFrame:
+        text = F.to_json(F.struct(*columns))
+        return rows.select(*_ASKED, text.alias("answer"), found.alias("found"))
 
     context = lookups.with_context(calls_of(lookups.CONTEXT_TOOL, "cell_id", "event_date"), health)
     cells = calls_of(lookups.TREND_TOOL, "cell_id", "days")
@@ -91,30 +96,37 @@ def _answers(
     radio = listed(lookups.radio_trend(cells, performance), lookups.RADIO_TREND, "kpi_trend")
     trends = calls.join(radio, _ASKED, "full")
     history = lookups.note_history(calls_of(lookups.HISTORY_TOOL, "keyword", "max_notes"), notes)
-    found = (
-        answer(context, *lookups.CONTEXT_MEASURES, "error")
-        .union(answer(trends, "cdr_trend", "kpi_trend"))
-        .union(answer(listed(history, ("file", "excerpt", "message"), "notes"), "notes"))
+    excerpts = listed(history, ("file", "excerpt", "message"), "notes")
+    answered = (
+        answer(context, F.isnull("error"), *lookups.CONTEXT_MEASURES, "error")
+        .union(answer(trends, F.lit(True), "cdr_trend", "kpi_trend"))
+        .union(answer(excerpts, F.isnull(F.col("notes")[0]["message"]), "notes"))
     )
     tool = F.col("lookup.tool")
     problem = F.when(tool.isin(*lookups.TOOLS), "No data found").otherwise(
         F.concat(F.lit("No such lookup: "), or_none(tool))
     )
     return (
-        asked.join(found, _ASKED, "left")
+        asked.join(answered, _ASKED, "left")
         .withColumn("answer", F.coalesce("answer", F.to_json(F.struct(problem.alias("error")))))
-        .groupBy("request_id")
-        .agg(F.sort_array(F.collect_list(F.struct("number", "lookup", "answer"))).alias("answers"))
+        .fillna({"found": False})
     )
 
 
-def _outcomes(closed: DataFrame) -> DataFrame:
+def outcomes(closed: DataFrame) -> DataFrame:
+    """Give each ended investigation its status. Only a ``complete`` one may be reported.
+
+    That takes a valid finding, and data from enough kinds of lookup. The others are ``failed``,
+    ``out_of_turns``, ``no_finding``, ``invalid_finding`` and ``thin_evidence``.
+    """
     checked = check_findings(closed.drop("severity").select("*", "finding.*"))
     status = (
         F.when(F.isnotnull("error"), "failed")
-        .when(F.col("valid"), "complete")
-        .when(F.isnull("finding") & (F.size("lookups") > 0), "out_of_turns")
-        .otherwise("invalid_finding")
+        .when(F.col("still_asking"), "out_of_turns")
+        .when(F.isnull("finding"), "no_finding")
+        .when(~F.col("valid"), "invalid_finding")
+        .when(F.col("evidence_sources") < ENOUGH_SOURCES, "thin_evidence")
+        .otherwise("complete")
     )
     return checked.select(
         "request_id",
@@ -122,7 +134,8 @@ def _outcomes(closed: DataFrame) -> DataFrame:
         F.col("date").alias("event_date"),
         status.alias("status"),
         "turns",
-        F.size("seen").alias("lookups"),
+        "lookups",
+        "evidence_sources",
         "finding.*",
         F.coalesce("error", F.when(status == "invalid_finding", F.col("problems"))).alias("error"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellwatch.jobs import triage
 from cellwatch.models.investigators import playbook
 from cellwatch.operators.row_functions import RowFunction
-from cellwatch.plans import anomalies, events, evidence, findings, lookups
+from cellwatch.plans import anomalies, events, evidence, findings, investigation, lookups, replies
 from cellwatch.queries.exports import REPORT_DATE, Exports
 from cellwatch.runtime.scratch import materialize, materialize_all
 from cellwatch.sources.lake import Lake
@@ -78,7 +78,14 @@ def diagnose_evidence(
     return evidence.diagnose(evidence.summarize_requests(gathered), diagnosis)
 
 
-def model_root_cause_triage(
+def model_root_cause_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A language model's recorded investigation of each anomaly, replayed, checked and reported."""
+    exports = Exports(spark, data_dir)
+    outcomes = replies.replay(*_triage_inputs(exports), exports.raw("model_replies"))
+    return triage.report_investigations(Lake.scratch(spark), outcomes)
+
+
+def live_root_cause_triage(
     spark: SparkSession, data_dir: str, investigator: RowFunction = playbook
 ) -> DataFrame:
     """Each accepted anomaly investigated over up to ten turns of lookups, and reported.
@@ -86,15 +93,16 @@ def model_root_cause_triage(
     The default investigator follows fixed rules. To have a language model do the work, pass
     ``cellwatch.models.investigators.language_model(...)``.
     """
-    inputs = _triage_inputs(Exports(spark, data_dir))
-    return triage.investigate(Lake.scratch(spark), *inputs, investigator)
+    outcomes = investigation.investigate(*_triage_inputs(Exports(spark, data_dir)), investigator)
+    return triage.report_investigations(Lake.scratch(spark), outcomes)
 
 
 def detect_to_evidence(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Detect the latest day's null-rate anomalies, store their evidence, and summarize it."""
     exports = Exports(spark, data_dir)
     health, performance = materialize_all(*_daily_tables(exports))
-    detected = materialize(events.null_rate_events(anomalies.null_rate_anomalies(health, as_of)))
+    detected = events.null_rate_events(anomalies.null_rate_anomalies(health, as_of))
+    detected = materialize(events.with_request_id(detected))
     gathered = triage.store_evidence(
         Lake.scratch(spark), detected, health, performance, exports.searchable_notes()
     )

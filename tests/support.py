@@ -26,6 +26,7 @@ TABLES = {
     "anomaly_requests": {"received_at"},
     "lookup_calls": {"request_id", "tool"},
     "triage_findings": {"request_id", "submitted_at"},
+    "model_replies": {"request_id", "turn"},
 }
 
 _SPARK_TYPES = {
@@ -138,8 +139,8 @@ def write_rough_copy(source: str, target: Path) -> None:
 def write_empty_copy(source: str, target: Path) -> None:
     """Copy the tables' columns without any rows."""
     connection = database(source)
-    for name in TABLES:
-        connection.table(name).limit(0).write_parquet(str(target / f"{name}.parquet"))
+    for table in Path(source).glob("*.parquet"):
+        connection.table(table.stem).limit(0).write_parquet(str(target / table.name))
 
 
 def _same(actual: object, expected: object) -> bool:

@@ -9,7 +9,7 @@ import pytest
 from cellwatch.jobs import triage
 from cellwatch.models import investigators
 from cellwatch.operators.row_functions import apply_to_rows
-from cellwatch.plans import events, evidence, findings, gold, investigation, lookups
+from cellwatch.plans import events, evidence, findings, gold, investigation, lookups, replies
 from cellwatch.plans.silver import CALLS, READINGS
 from cellwatch.queries import triage as queries
 from cellwatch.queries import triage_sql
@@ -222,6 +222,14 @@ def test_run_gives_a_reason_for_each_request_and_one_report_at_most(spark, lake,
     assert rows_of(lake.table(triage.REJECTED_REQUESTS).read(), "status") == [("invalid_json",)]
 
 
+def test_a_later_run_keeps_the_evidence_of_earlier_requests(spark, lake, sources):
+    posted = materialize(events.accepted_events(requests(spark, EVENT, EVENT, EVENT)))
+    triage.store_evidence(lake, posted.where("request_id < 2"), *sources)
+    latest = triage.store_evidence(lake, posted.where("request_id > 0"), *sources)
+    assert rows_of(latest, "request_id") == [(1,), (2,)]
+    assert rows_of(lake.table(triage.EVIDENCE).read(), "request_id") == [(0,), (1,), (2,)]
+
+
 def test_a_language_model_steers_its_own_lookups(spark, sources):
     def scripted_model(prompt):
         if "Metric   : down" in prompt:
@@ -230,6 +238,8 @@ def test_a_language_model_steers_its_own_lookups(spark, sources):
             return '{"finding": {"severity": "P1"}}'
         if "Metric   : endless" in prompt or "a backhaul fault" not in prompt:
             asked = [{"tool": "get_weather"}, {"tool": "get_noc_history", "keyword": "BACKHAUL"}]
+            cell = "Z" if "Metric   : thin" in prompt else "A"
+            asked.append({"tool": "get_metric_trend", "cell_id": cell})
             return f"Let me check. {json.dumps({'lookups': asked})}"
         finding = {
             "severity": "P2",
@@ -240,16 +250,18 @@ def test_a_language_model_steers_its_own_lookups(spark, sources):
         }
         return json.dumps({"finding": finding})
 
-    posted = requests(spark, *[EVENT | {"metric": m} for m in ("m", "down", "hasty", "endless")])
+    metrics = ("m", "down", "hasty", "endless", "thin")
+    posted = requests(spark, *[EVENT | {"metric": metric} for metric in metrics])
     model = investigators.language_model(scripted_model)
     accepted = events.accepted_events(posted)
     outcomes = investigation.investigate(accepted, *sources, model, max_turns=3)
 
     assert rows_of(outcomes, "request_id", "status", "turns", "lookups") == [
-        (0, "complete", 2, 2),
+        (0, "complete", 2, 3),
         (1, "failed", 1, 0),
         (2, "invalid_finding", 1, 0),
-        (3, "out_of_turns", 3, 4),
+        (3, "out_of_turns", 3, 6),
+        (4, "thin_evidence", 2, 3),
     ]
     assert "No such lookup: get_weather" in outcomes.where("request_id = 0").first().narrative
 
@@ -258,7 +270,57 @@ def test_playbook_concludes_on_every_exported_event_that_names_a_cell(spark):
     folder = data_dir("sf0.001")
     accepted = database(folder).sql(triage_sql.TRIAGE_EVIDENCE)
     cells = dict(accepted.select("request_id", "cell_id").fetchall())
-    outcomes = queries.model_root_cause_triage(spark, folder)
-    assert dict(outcomes.select("request_id", "status").collect()) == {
-        request: "failed" if cell is None else "complete" for request, cell in cells.items()
-    }
+    outcomes = queries.live_root_cause_triage(spark, folder).collect()
+    assert sorted(row.request_id for row in outcomes) == sorted(cells)
+    for row in outcomes:
+        concluded = "complete" if row.evidence_sources >= 2 else "thin_evidence"
+        assert row.status == ("failed" if cells[row.request_id] is None else concluded)
+        assert (row.incident_id is not None) == (row.status == "complete")
+
+
+def test_recorded_replies_are_replayed_up_to_where_they_end(spark, sources):
+    context = ("get_anomaly_context", '{"cell_id": "A", "event_date": "2025-06-01"}')
+    trend = ("get_metric_trend", '{"cell_id": "A", "days": "many"}')
+    useless = [("get_noc_history", '{"keyword": "absent"}'), (context[0], '{"cell'), (None, None)]
+
+    def report(severity):
+        texts = {"severity": severity, "root_cause_hypothesis": "why", "narrative": "story"}
+        finding = texts | {"recommended_actions": ["a", "b", "c"], "confidence": 1}
+        return replies.REPORT_TOOL, json.dumps(finding)
+
+    scripts = [
+        [(1, []), (1, [context, trend]), (2, [*map(report, ("P1", "P2", "P9"))]), (3, None)],
+        [(1, [context, context, *useless, report("P1"), trend]), (2, [])],
+        [(1, [context, trend]), (2, [report(None)]), (3, [])],
+        [(1, [context, trend]), (2, []), (3, [report("P1")])],
+        [(1, [context, trend]), (3, [report("P1")])],
+        [*((turn, [context]) for turn in range(1, 11)), (11, [report("P1")])],
+        [],
+    ]
+    recorded = [(request, *reply) for request, script in enumerate(scripts) for reply in script]
+    columns = """reply_id long, request_id long, turn int,
+        tool_calls array<struct<name string, arguments string>>"""
+    given = frame(spark, columns, [(n, *row) for n, row in enumerate([*recorded, (99, 1, [])])])
+    accepted = materialize(events.accepted_events(requests(spark, *[EVENT] * len(scripts))))
+
+    outcomes = replies.replay(accepted, *sources, given)
+
+    shown = ("request_id", "status", "turns", "lookups", "evidence_sources", "severity", "error")
+    assert rows_of(outcomes, *shown) == [
+        (0, "complete", 3, 2, 2, "P2", None),
+        (1, "thin_evidence", 2, 6, 1, "P1", None),
+        (2, "invalid_finding", 3, 2, 2, None, "severity"),
+        (3, "no_finding", 2, 2, 2, None, None),
+        (4, "failed", 1, 2, 2, None, "no reply was recorded for turn 2"),
+        (5, "out_of_turns", 10, 10, 1, None, None),
+        (6, "failed", 0, 0, 0, None, "no reply was recorded for turn 1"),
+    ]
+
+
+def test_exported_replies_give_reports_only_with_evidence(spark, rough_tables):
+    outcomes = queries.model_root_cause_triage(spark, rough_tables).toPandas()
+    accepted = database(rough_tables).sql(triage_sql.TRIAGE_EVIDENCE).df()
+    assert sorted(outcomes.request_id) == sorted(accepted.request_id)
+    reported = outcomes.dropna(subset="incident_id")
+    assert len(reported) == (outcomes.status == "complete").sum() > len(outcomes) / 2
+    assert reported.evidence_sources.min() >= 2 and reported.root_cause_hypothesis.nunique() > 4
