@@ -36,16 +36,17 @@ class Layout:
         counts = rows.groupBy(self.partition().alias("value")).count()
         return dict(counts.select(F.col("value").cast("string"), "count").collect())
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def arrange(self, rows: DataFrame, sizes: Mapping[str | None, int] | None = None) -> DataFrame:
         """Distribute and sort the rows for writing.
 
         A partition too large for one file is spread over many tasks, and so is a hot value inside
         it. Clustering reads the rows several times, so they should come from a stored table.
+        ``sizes`` are their ``count_rows``, if the caller has them.
         """
         if not self.cluster_by:
             return rows.hint("rebalance", *self.folders) if self.folders else rows
 
-        sizes = self.count_rows(rows)
+        sizes = self.count_rows(rows) if sizes is None else sizes
         columns, order = list(map(quoted, rows.columns)), [*self.folders, *self.cluster_by]
         if max(sizes.values(), default=0) <= self.rows_per_file:
             # With one file to a folder there is none to skip, so a plain sort is all that helps.

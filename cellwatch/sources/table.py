@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -175,9 +175,7 @@ class Table:
         note.size = None
         note.record_change(None)
         self._commit(note, schema, {})
-        # Under its default attempt id, a commit would also take in the files of a killed append.
-        writer = self._writer(conform(rows, schema)).option(_ATTEMPT_ID, uuid4().int % 2**31)
-        writer.mode("append").parquet(self.data_path)
+        self._write(conform(rows, schema), self.data_path)
 
     def write_batch(self, rows: DataFrame, batch_id: int, bookmark: str = BATCH_ID) -> None:
         """Store a stream's batch as its own partition, so that a replay replaces itself."""
@@ -207,15 +205,12 @@ class Table:
             rows = conform(rows, merge_schemas(note.columns(), rows.schema))
 
         def write(staged: str) -> int | None:
-            if partitions is not None or self.layout.cluster_by:
-                return self._writer(rows).parquet(staged)
-            counted, count = _counted(self.layout.arrange(rows))
-            self._writer(counted, arranged=True).parquet(staged)
-            return count()
+            written = self._write(rows, staged)
+            return written if partitions is None else None
 
         self._stage_and_swap(note, write, rows.schema, partitions, bookmarks)
 
-    def exchange(self, files: Files, rows: DataFrame, growth: int) -> None:
+    def exchange(self, files: Files, rows: DataFrame, growth: int, **bookmarks: Any) -> None:
         """Take the listed data files out and put ``rows`` in, which are ``growth`` more, at once.
 
         Every partition that gets rows must be listed, if only with no files. All other files stay.
@@ -230,11 +225,11 @@ class Table:
         }
 
         def write(staged: str) -> int | None:
-            self._writer(rows).parquet(staged)
+            self._write(rows, staged)
             return None if note.size is None else note.size + growth
 
         partitions = list(files) if self.layout.partition_by else None
-        self._stage_and_swap(note, write, rows.schema, partitions, {}, thinned)
+        self._stage_and_swap(note, write, rows.schema, partitions, bookmarks, thinned)
 
     def recover(self) -> None:
         """Finish a swap that was stopped. A writer does this before it reads the table."""
@@ -333,10 +328,18 @@ class Table:
     def _data_files(self, folder: str) -> list[str]:
         return [name for name in filesystem.files_in(self.spark, folder) if name[0] not in "._"]
 
-    def _writer(self, rows: DataFrame, arranged: bool = False) -> DataFrameWriter:
-        rows = rows if arranged else self.layout.arrange(rows)
-        writer = rows.write.partitionBy(*self.layout.folders)
-        return writer.option("maxRecordsPerFile", self.layout.rows_per_file)
+    def _write(self, rows: DataFrame, folder: str) -> int:
+        """Add the rows to a folder as the layout says, and return their number."""
+        if self.layout.cluster_by:
+            sizes = self.layout.count_rows(rows)
+            arranged, count = self.layout.arrange(rows, sizes), lambda: sum(sizes.values())
+        else:
+            arranged, count = _counted(self.layout.arrange(rows))
+        # Under its default attempt id, a commit would also take in the files of a killed write.
+        options = {"maxRecordsPerFile": self.layout.rows_per_file, _ATTEMPT_ID: uuid4().int % 2**31}
+        writer = arranged.write.partitionBy(*self.layout.folders).options(**options)
+        writer.mode("append").parquet(folder)
+        return count()
 
     def _commit(self, note: TableNote, schema: StructType, bookmarks: dict[str, Any]) -> None:
         note.retyped = sorted({*note.retyped, *retyped(note.columns(), schema)})
