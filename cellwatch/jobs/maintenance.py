@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,17 +54,22 @@ def upsert(
     return merge.merge_actions(changes, matches, keys)
 
 
-def replace_keys(table: Table, keys: DataFrame, rows: DataFrame) -> None:
-    """Put ``rows`` in place of all stored rows with one of the ``keys``, or create the table."""
+def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, **bookmarks: Any) -> None:
+    """Put ``rows`` in place of all stored rows with one of the ``keys``, or create the table.
+
+    If the keys include the partition column, no other partition is read.
+    """
     table.recover()
     if not table.exists():
-        table.replace(rows)
+        table.replace(rows, **bookmarks)
         return
-    files, leaving = _files_at(_places_of(table, _with_file_name(table.read()), keys))
-    arriving = table.layout.count_rows(rows)
-    kept = table.read_files(files).join(keys, keys.columns, "left_anti")
+    layout = table.layout
+    stored = table.read(layout.count_rows(keys) if layout.partition_by in keys.columns else None)
+    files, leaving = _files_at(_places_of(table, _with_file_name(stored), keys))
+    arriving = layout.count_rows(rows)
+    merged = table.read_files(files).join(keys, keys.columns, "left_anti").unionByName(rows)
     if changed := dict.fromkeys(arriving, ()) | files:
-        table.exchange(changed, kept.unionByName(rows), sum(arriving.values()) - leaving)
+        table.exchange(changed, merged, sum(arriving.values()) - leaving, **bookmarks)
 
 
 def substitute(

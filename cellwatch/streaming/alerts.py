@@ -1,8 +1,8 @@
 """Suppressing repeated alerts in a stream.
 
-The state, each key's last firing time, is a table that is joined to each batch. A keyed state
-function would have to sort all of a key's alerts in one task, and an alert flood is just the case
-in which one key has most of them.
+The state, each key's last firing time, is a table in which each batch looks up its own keys and
+upserts those that fired. A keyed state function would have to sort all of a key's alerts in one
+task, and an alert flood is just the case in which one key has most of them.
 """
 
 from datetime import timedelta
@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwatch.functions.temporal import interval
+from cellwatch.jobs.maintenance import upsert
+from cellwatch.operators.merge import rows_with_keys
 from cellwatch.operators.schemas import row_identity
 from cellwatch.operators.suppression import QUIET_PERIOD, firings
 from cellwatch.plans.alerts import ALERT_KEY
 from cellwatch.plans.events import accepted_events
+from cellwatch.runtime.scratch import materialize
 from cellwatch.runtime.streams import drain
 from cellwatch.sources.lake import Lake
 from cellwatch.sources.table import BY_BATCH, Table
@@ -29,10 +32,9 @@ def fire_alerts(lake: Lake, requests: DataFrame, quiet: timedelta = QUIET_PERIOD
     def last_firings(fired: DataFrame) -> DataFrame:
         return fired.select(key, F.col("received_at").alias("last_fired"))
 
-    def fire(events: DataFrame, batch_id: int) -> None:
-        if state.has_applied(batch_id):
-            return
-        before = state.read_or_empty(last_firings(events))
+    def new_firings(events: DataFrame) -> DataFrame:
+        stored = state.read_or_empty(last_firings(events))
+        before = materialize(rows_with_keys(stored, events.select(key).distinct()))
 
         def with_state(rows: DataFrame) -> DataFrame:
             return rows.select("*", key).join(before, "key", "left")
@@ -40,13 +42,16 @@ def fire_alerts(lake: Lake, requests: DataFrame, quiet: timedelta = QUIET_PERIOD
         rearmed = F.col("received_at") >= F.col("last_fired") + interval(quiet)
         armed = with_state(events).where(F.isnull("last_fired") | rearmed)
         earlier = F.lag("received_at").over(Window.partitionBy("key").orderBy("received_at"))
-        fired = with_state(firings(armed, ALERT_KEY, "received_at", "request_id", quiet)).select(
+        return with_state(firings(armed, ALERT_KEY, "received_at", "request_id", quiet)).select(
             *events.columns, F.coalesce(earlier, "last_fired").alias("previous_fired_at")
         )
-        alerts.write_batch(fired, batch_id)
-        after = before.unionByName(last_firings(alerts.read_batches(batch_id, batch_id)))
-        latest = after.groupBy("key").agg(F.max("last_fired").alias("last_fired"))
-        state.replace(latest, batch_id=batch_id)
+
+    def fire(events: DataFrame, batch_id: int) -> None:
+        if not alerts.has_applied(batch_id):
+            alerts.write_batch(new_firings(materialize(events)), batch_id)
+        fired = last_firings(alerts.read_batches(batch_id, batch_id))
+        latest = fired.groupBy("key").agg(F.max("last_fired").alias("last_fired"))
+        upsert(state, latest, ["key"], version=["last_fired"])
 
     events = accepted_events(requests).select("request_id", *ALERT_KEY, "received_at")
     drain(events, fire, alerts.checkpoint_path)

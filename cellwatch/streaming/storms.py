@@ -1,16 +1,18 @@
 """Collapsing each device's bursts of traps into storms.
 
 No trap is too late, and a late one may join two bursts of any age. A session window can therefore
-never close, so the bursts live in a table, and each batch rewrites only the dates it can affect.
+never close, so the bursts live in a table, and each batch replaces only those that it can affect.
 """
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.functions.temporal import instant, interval
+from cellwatch.functions.temporal import interval
+from cellwatch.jobs.maintenance import replace_keys
 from cellwatch.operators.timeline import merge_bursts
+from cellwatch.runtime.scratch import materialize
 from cellwatch.runtime.streams import drain
 from cellwatch.sources.lake import BY_DATE, Lake
 from cellwatch.sources.table import Table
@@ -39,37 +41,45 @@ def track_bursts(lake: Lake, raw_traps: DataFrame, max_gap: timedelta = MAX_GAP)
             F.col("severity").eqNullSafe("CRITICAL").cast("int").alias("critical_traps"),
             F.to_date("trap_time").alias("event_date"),
         )
+        longest = table.bookmark("longest_days", 0)
+        neighbours = spans.limit(0)
         if table.exists():
-            neighbours = _within_reach(table.read(), spans, max_gap)
-            dates = BY_DATE.count_rows(spans.unionByName(neighbours))
-            spans = spans.unionByName(table.read(dates))
-        else:
-            dates = None
-        bursts = merge_bursts(
-            spans,
+            neighbours = materialize(_within_reach(table, spans, max_gap, longest))
+        merged = merge_bursts(
+            spans.unionByName(neighbours),
             ["device_id"],
             ("first_trap", "last_trap"),
             max_gap,
             sums=["traps", "critical_traps"],
-        ).withColumn("event_date", F.to_date("first_trap"))
-        table.replace(bursts, dates, batch_id=batch_id)
+        )
+        bursts = materialize(merged.withColumn("event_date", F.to_date("first_trap")))
+        days = bursts.agg(F.max(F.datediff("last_trap", "first_trap"))).first()[0] or 0
+        absorbed = neighbours.select("event_date", "device_id", "first_trap")
+        replace_keys(table, absorbed, bursts, batch_id=batch_id, longest_days=max(longest, days))
 
     drain(traps, merge, table.checkpoint_path)
     return table
 
 
-def _within_reach(bursts: DataFrame, new_traps: DataFrame, max_gap: timedelta) -> DataFrame:
-    """The bursts that reach into a day on which their device has a new trap."""
-    days = F.sequence(
-        F.to_date(F.col("first_trap") - interval(max_gap)),
-        F.to_date(F.col("last_trap") + interval(max_gap)),
+def _within_reach(
+    bursts: Table, new_traps: DataFrame, max_gap: timedelta, longest_days: int
+) -> DataFrame:
+    """The stored bursts that a new trap may join. Only the dates that can hold one are read."""
+    active = new_traps.groupBy("device_id", F.col("event_date").alias("day")).agg(
+        F.min("first_trap").alias("earliest"), F.max("last_trap").alias("latest")
+    )
+    reach = max_gap.days + 1
+    near = F.sequence(F.date_sub("day", longest_days + reach), F.date_add("day", reach))
+    stored = bursts.read(BY_DATE.count_rows(active.select(F.explode(near).alias("event_date"))))
+
+    since, until = F.col("first_trap") - interval(max_gap), F.col("last_trap") + interval(max_gap)
+    return (
+        stored.withColumn("day", F.explode(F.sequence(F.to_date(since), F.to_date(until))))
+        .join(active, ["device_id", "day"])
+        .where((since <= F.col("latest")) & (F.col("earliest") <= until))
+        .select(stored.columns)
+        .distinct()
     )
-    active = new_traps.select("device_id", F.col("event_date").alias("day")).distinct()
-    # As a literal, the bound lets the scan skip the files of older bursts.
-    earliest = new_traps.select(F.min("first_trap")).first()[0] or datetime.max
-    recent = bursts.where(F.col("last_trap") >= instant(earliest) - interval(max_gap))
-    reaching = recent.withColumn("day", F.explode(days))
-    return reaching.join(active, ["device_id", "day"], "left_semi").drop("day")
 
 
 def storms(bursts: DataFrame, size: int = STORM_SIZE) -> DataFrame:
