@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -122,6 +123,18 @@ def test_planted_shapes_become_the_clusters(spark, shapes):
     assert [group[:2] for group in groups] == [(label, 0.0) for label in range(shapes)]
 
 
+def test_clusters_of_scattered_cells_cost_at_most_twice_the_best_split(spark):
+    hours = np.random.default_rng(1).integers(24, size=(8, 30)) // np.arange(1, 9)[:, None]
+    points = np.array([np.bincount(called_at, minlength=24) / 30 for called_at in hours])
+    members = np.eye(4)[list(product(range(4), repeat=len(points)))].transpose(0, 2, 1)
+    explained = ((members @ points) ** 2).sum(axis=2) / np.maximum(members.sum(axis=2), 1)
+    least = (points**2).sum() - explained.sum(axis=1).max()
+
+    calls = [(str(cell), int(hour)) for cell, called_at in enumerate(hours) for hour in called_at]
+    cells = traffic.cluster_cells(frame(spark, "cell_tower_id string, hour int", calls)).collect()
+    assert 0 < least - 1e-9 <= sum(cell.distance**2 for cell in cells) <= 2 * least
+
+
 def test_forecast_beats_last_week_without_seeing_the_future(spark):
     week = estimates.cell_traffic_forecast(spark, data_dir("sf0.01"))
     rows = week.toPandas()
