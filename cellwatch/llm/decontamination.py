@@ -117,8 +117,8 @@ class _Table:
 
     def __init__(self, walk: Walk, symbols: np.ndarray, owners: np.ndarray) -> None:
         inside = np.append(owners, -1).take(walk.last_words(symbols), mode="clip") == owners
-        entries = walk.signatures(symbols).astype(np.int64) * 2**31 + owners
-        signatures, items = np.divmod(np.unique(entries[inside]), 2**31)
+        entries = np.unique(_paired(walk.signatures(symbols), owners)[inside])
+        signatures, items = np.divmod(entries, 2**31)
         self._walk = walk
         self._index = KeyIndex(signatures.astype(np.uint32))
         self.items = items.astype(np.int32)
@@ -128,6 +128,15 @@ class _Table:
         windows, entries = self._index.find(self._walk.signatures(symbols))
         return windows, self.items[entries]
 
+    def collides_with(self, symbols: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """Whether each window shares its signature with the one item that is given for it."""
+        entries = _paired(self._index.keys, self.items)
+        return np.isin(_paired(self._walk.signatures(symbols), items), entries)
+
+
+def _paired(signatures: np.ndarray, items: np.ndarray) -> np.ndarray:
+    return signatures.astype(np.int64) * 2**31 + items
+
 
 class ItemIndex:
     """A block of benchmark items, with as many signature tables as the wanted recall takes."""
@@ -165,8 +174,7 @@ class ItemIndex:
         wanted = min(1.0, recall + 2 * (recall * (1 - recall) / _TRIALS) ** 0.5)
         for _ in range(_MAX_REPETITIONS):
             yield (table := _Table(Walk(window, random), symbols, np.take(items, places)))
-            windows, hits = table.collisions(copies)
-            found[trials[windows][originals[trials[windows]] == hits]] = True
+            found[trials[table.collides_with(copies, originals[trials])]] = True
             absent = np.setdiff1d(absent, table.items)
             if found.mean() >= wanted and not len(absent):
                 return

@@ -80,6 +80,14 @@ def test_exact_copies_of_any_length_are_always_found():
     assert found == [[(n, len(text.split()), 0, 0, len(text))] for n, text in enumerate(texts)]
 
 
+def test_items_from_one_template_are_told_apart():
+    random = Random(6)
+    template = " ".join(words(random, 20))
+    items = [(n, " ".join([template, *words(random, 10)])) for n in range(3000)]
+    found = ItemIndex(items).matches([items[7][1], f"{template} {prose(random)}"])
+    assert [[match.item_id for match in matches] for matches in found] == [[7], []]
+
+
 def test_a_long_line_of_an_item_is_found_without_the_rest():
     random = Random(5)
     question, hint, answer = (" ".join(words(random, count)) for count in (25, 9, 12))
