@@ -12,7 +12,7 @@ lost, and the work grows with the corpus and not with its square.
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, count, islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ TILE_SIZE = 1024
 
 _SEED = 42
 _TILES_PER_SHELF = 4
+_MAX_COPIES = 200
 _SHINGLES_AT_ONCE = 1 << 15
 
 
@@ -107,8 +108,8 @@ def spanning_links(
 
     A pair of tiles gives fewer edges than it has fingerprints, even if they are all linked.
     """
-    if not 0 <= radius < 32:
-        raise ValueError("the radius must be from 0 to 31 bits")
+    if not 0 <= radius <= 64:
+        raise ValueError("the radius must be from 0 to 64 bits")
     shelves = _shelves(fingerprints.count(), radius, tile_size * _TILES_PER_SHELF)
     entries = fingerprints.select(
         "fingerprint", F.bit_count("fingerprint").alias("ones"), F.explode(shelves).alias("shelf")
@@ -145,11 +146,16 @@ def spanning_links(
 def _shelves(fingerprints: int, radius: int, shelf_size: int) -> Column:
     """The shelves of a fingerprint: one for each choice of bit fields that a link may leave whole.
 
-    Of ``radius + whole`` fields, two linked fingerprints agree in at least ``whole``. That number
-    is the least at which the agreeing bits can tell enough shelves apart.
+    Of ``radius + whole`` fields, two linked fingerprints agree in at least ``whole``. More whole
+    fields mean more copies but smaller shelves, and the number with the fewest comparisons is used.
     """
+
+    def comparisons(whole: int) -> float:
+        copies, bits = math.comb(radius + whole, whole), whole * (64 // max(radius + whole, 1))
+        return copies * max(shelf_size, fingerprints >> bits) if copies <= _MAX_COPIES else math.inf
+
     shelves = max(1, math.ceil(fingerprints / shelf_size))
-    whole = next(n for n in count() if 2 ** (n * (64 // max(radius + n, 1))) >= shelves)
+    whole = min(range(8), key=comparisons)
     fields = radius + whole
     masks = [sum(1 << bit for bit in range(field, 64, fields)) for field in range(fields)]
     choices = np.array([sum(chosen) for chosen in combinations(masks, whole)], np.uint64)

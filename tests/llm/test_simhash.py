@@ -50,7 +50,7 @@ def test_every_shingle_of_a_long_text_votes():
     assert simhash.fingerprint(text.encode()) == simhash.fingerprint(b"other " * 4)
 
 
-@pytest.mark.parametrize(("radius", "tile_size"), [(4, simhash.TILE_SIZE), (4, 5), (7, 9), (0, 5)])
+@pytest.mark.parametrize(("radius", "tile_size"), [(4, simhash.TILE_SIZE), (4, 5), (7, 6), (0, 5)])
 def test_tiles_connect_what_comparing_all_pairs_connects(spark, radius, tile_size):
     random = Random(radius)
 
