@@ -20,6 +20,7 @@ from cellwatch.llm import (
 )
 from cellwatch.llm.pii_labelers import STRICT_KINDS
 from cellwatch.queries.exports import Exports
+from cellwatch.runtime.scratch import materialize
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOXIC_FROM = 0.7
@@ -40,7 +41,7 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements and failure bits, and whether the standard policy keeps it."""
-    ledger = quality_rules.build_ledger(Exports(spark, data_dir).raw("documents"))
+    ledger = materialize(quality_rules.build_ledger(Exports(spark, data_dir).raw("documents")))
     judged = quality_rules.apply_policy(ledger, quality_rules.STANDARD)
     judged = judged.withColumn("base_failed", ~quality_rules.passes(ledger, quality_rules.BASE))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
