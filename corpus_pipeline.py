@@ -5,6 +5,8 @@ Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the
 they were given, extra ones included, and an empty table passes through each of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from cellwatch.llm.columns import text_of
 from cellwatch.llm.queries import standard_vocabulary
 from cellwatch.queries.exports import Exports
 from cellwatch.runtime.scratch import materialize
+from cellwatch.runtime.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the tokens")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
