@@ -11,7 +11,7 @@ The texts are read once. All later steps work on the stored candidates.
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.llm.columns import batched, text_of
@@ -75,13 +75,11 @@ def fit(proposed: DataFrame, examples_per_ballot: int = EXAMPLES_PER_BALLOT) ->
         _, ballots, counts = map(np.array, zip(*(t for t in tallies if t.kind == kind)))
         accuracies[KINDS[kind].name] = estimate_accuracies(ballots, counts, KINDS[kind].prior)
 
-    drawn = Window.partitionBy("kind", "votes").orderBy(F.xxhash64("start", "features"))
-    examples = sorted(
-        voted.withColumn("draw", F.row_number().over(drawn))
-        .where(F.col("draw") <= examples_per_ballot)
-        .select("kind", "votes", "features")
-        .collect()
-    )
+    # Each ballot has so many slots, and each slot takes the candidate with the lowest hash.
+    draw = F.xxhash64("start", "features")
+    slots = voted.groupBy("kind", "votes", F.pmod(draw, F.lit(examples_per_ballot)).alias("slot"))
+    chosen = slots.agg(F.min_by("features", draw).alias("features")).drop("slot")
+    examples = sorted(chosen.collect())
     targets = [
         posterior(np.array(votes), accuracies[KINDS[kind].name], KINDS[kind].prior)
         for kind, votes, _ in examples
