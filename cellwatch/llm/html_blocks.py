@@ -6,9 +6,9 @@ the work is linear in the page, however deeply it nests.
 
 import re
 from bisect import bisect
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # Elements as HTML defines them: those that start a block, have no end tag, or show no text.
@@ -18,7 +18,22 @@ _BLOCK_TAGS = frozenset(
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_UNSEEN_TAGS = frozenset("iframe noscript script select style svg template textarea title".split())
+_UNSEEN_TAGS = frozenset("select svg template".split())
+# These show no text either, and hold no tags. Each is skipped up to its end tag.
+_END_OF_RAW_TEXT = {
+    tag: re.compile(rf"</{tag}(?![^\s/>])|\Z", re.IGNORECASE)
+    for tag in "iframe noscript script style textarea title".split()
+}
+# A comment, a tag, or a declaration. One that is never closed runs to the end of the page.
+_MARKUP = re.compile(
+    r"""<(?: !(?=--).*?(?:-->|\Z)
+        | (?P<ends>/?) (?P<tag>[A-Za-z][^\s/>]*+)
+          (?P<attributes> (?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+ ) >?
+        | [!?/][^>]*+>? )""",
+    re.VERBOSE | re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_TELLING_ATTRIBUTE = re.compile("class|id|role|style|hidden", re.IGNORECASE)
 # The open blocks that a start tag ends. Any block-level tag also ends a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -44,16 +59,18 @@ _REGIONS = {
 _REGION_OF = {word: region for region, words in _REGIONS.items() for word in words.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Eight digits already name no character, and thousands would make the parser raise.
+# Eight digits already name no character, and thousands would make ``unescape`` raise.
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 # Words that short blocks around an article often have.
 _FURNITURE = re.compile(
     r"©|\b(advertisement|comments?|cookies?|copyright|log in|newsletter|privacy|related|reply|"
     r"rights reserved|said|says|share|sign up|sponsored|subscribe|wrote)\b"
 )
+_LINE_BREAK = "\N{LINE SEPARATOR}"
 
-# Two neighbouring blocks are 0 to this many steps further apart in the tree than siblings.
-MAX_GAP = 3
+# The gap between neighbouring blocks is how many steps further apart in the tree they are than
+# siblings. The largest gap stands for blocks in different regions of the page.
+MAX_GAP = 4
 
 
 class Block(NamedTuple):
@@ -96,38 +113,64 @@ class _Leaf(NamedTuple):
         return self.element.outer if alone and self.element.outer else self.element
 
 
-class _LeafCollector(HTMLParser):
+class _LeafCollector:
+    """Follows the open elements through one page, and gathers its leaves."""
+
     def __init__(self) -> None:
-        super().__init__()
         self.leaves: list[_Leaf] = []
         self._stack = [_Element("", None, 0, frozenset(), "none", 0)]
-        self._open: Counter[str] = Counter()
+        self._open: defaultdict[str, int] = defaultdict(int)
         self._runs: list[tuple[str, _Element]] = []
         self._shallowest = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> list[_Leaf]:
+        position = 0
+        while markup := _MARKUP.search(html, position):
+            if markup.start() > position:
+                self._text(html[position : markup.start()])
+            position, (ends, tag, attributes) = markup.end(), markup.groups()
+            if ends:
+                self._end(tag.lower())
+            elif tag and (closing := _END_OF_RAW_TEXT.get(tag := tag.lower())):
+                position = closing.search(html, position).start()
+            elif tag:
+                self._start(tag, attributes)
+        self._text(html[position:])
+        while len(self._stack) > 1:
+            self._pop()
+        self._end_leaf()
+        return self.leaves
+
+    def _text(self, text: str) -> None:
+        if "unseen" not in self._stack[-1].context:
+            self._runs.append((unescape(text), self._stack[-1]))
+
+    def _line_break(self) -> None:
+        """One break is white space. Two in a row part paragraphs, as on pages without ``p``."""
+        last = next((text for text, _ in reversed(self._runs) if text.strip(" \t\r\n")), None)
+        if last == _LINE_BREAK:
+            self._end_leaf()
+        self._text(_LINE_BREAK)
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag == "br":
-            self.handle_data(" ")
-        if tag in _BLOCK_TAGS and "unseen" not in self._stack[-1].context:
+            self._line_break()
+        elif tag in _BLOCK_TAGS and "unseen" not in self._stack[-1].context:
             self._end_leaf()
             while (inner := self._stack[-1].block.tag) == "p" or inner in _ENDED_BY.get(tag, ()):
-                self.handle_endtag(inner)
-        if tag not in _VOID_TAGS:
-            self._stack.append(self._child(tag, dict(attrs)))
-            self._open[tag] += 1
-
-    def _child(self, tag: str, attributes: dict[str, str | None]) -> _Element:
+                self._end(inner)
+        if tag in _VOID_TAGS or (tag == "svg" and attributes.endswith("/")):
+            return
         parent = self._stack[-1]
         marks, region = _describe_tag(tag, attributes)
         context = parent.context if marks <= parent.context else parent.context | marks
-        depth = parent.depth + (tag in _BLOCK_TAGS)
-        region = region or parent.region
-        return _Element(tag, parent.block, depth, context, region, len(self.leaves))
+        depth, region = parent.depth + (tag in _BLOCK_TAGS), region or parent.region
+        self._stack.append(_Element(tag, parent.block, depth, context, region, len(self.leaves)))
+        self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        top = self._stack[-1]
+    def _end(self, tag: str) -> None:
         if not self._open[tag]:
-            if tag in _BLOCK_TAGS and "unseen" not in top.context:
+            if tag in _BLOCK_TAGS and "unseen" not in self._stack[-1].context:
                 self._end_leaf()
             return
         # The end of an inline element does not end the blocks that were opened inside it.
@@ -145,57 +188,44 @@ class _LeafCollector(HTMLParser):
         element.end_leaf = len(self.leaves)
         return element
 
-    def handle_data(self, data: str) -> None:
-        if "unseen" not in self._stack[-1].context:
-            self._runs.append((data, self._stack[-1]))
-
-    def parse_marked_section(self, start: int, report: bool = True) -> int:
-        """Skip ``<![...>`` as browsers do; the base class refuses the kinds it does not know."""
-        return self.parse_bogus_comment(start)
-
-    def close(self) -> None:
-        super().close()
-        while len(self._stack) > 1:
-            self._pop()
-        self._end_leaf()
-
     def _end_leaf(self) -> None:
         runs, self._runs = self._runs, []
-        if not (text := " ".join("".join(data for data, _ in runs).split())):
+        if not runs or not (text := " ".join("".join([data for data, _ in runs]).split())):
             return
         worded = [(size, element) for data, element in runs if (size := len(data.strip()))]
         linked = sum(size for size, element in worded if "in:a" in element.context)
         context = frozenset.intersection(*(element.context for _, element in worded))
         element = worded[0][1].block
-        before = self.leaves[-1].element.depth if self.leaves else 0
-        gap = min(max(before + element.depth - 2 * self._shallowest - 2, 0), MAX_GAP)
+        before = self.leaves[-1].element if self.leaves else element
+        steps = max(before.depth + element.depth - 2 * self._shallowest - 2, 0)
+        gap = min(steps, MAX_GAP - 1) if before.region == element.region else MAX_GAP
         self._shallowest = element.depth
         self.leaves.append(_Leaf(text, linked / sum(n for n, _ in worded), element, context, gap))
 
 
-def _describe_tag(tag: str, attributes: dict[str, str | None]) -> tuple[set[str], str | None]:
+def _describe_tag(tag: str, attributes: str) -> tuple[set[str], str | None]:
     """What a tag adds to the context of all inside it, and the most specific region it names."""
     if tag in _UNSEEN_TAGS:
         return {"unseen"}, None
-    if tag in ("html", "body"):
+    if tag in ("html", "head", "body"):
         return set(), None
-    marks = {f"in:{tag}"} if tag in _BLOCK_TAGS or tag == "a" else set()
-    if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style") or ""):
-        marks.add("hidden")
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    named = {_REGION_OF.get(word.lower()) for word in [tag, *_NAME_WORD.findall(names)]}
-    regions = [region for region in _REGIONS if region in named]
-    if not regions:
-        return marks, None
-    return marks | {f"within:{regions[-1]}"}, regions[-1]
+    is_link = tag == "a" and "href" in attributes.lower()
+    marks = {f"in:{tag}"} if tag in _BLOCK_TAGS or is_link else set()
+    region = _REGION_OF.get(tag)
+    if attributes and _TELLING_ATTRIBUTE.search(attributes):
+        values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+        if "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")):
+            marks.add("hidden")
+        names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+        named = {region, *(_REGION_OF.get(word.lower()) for word in _NAME_WORD.findall(names))}
+        region = next((region for region in reversed(_REGIONS) if region in named), None)
+    return marks | {f"within:{region}"} if region else marks, region
 
 
 def page_blocks(html: str) -> list[Block]:
     """The leaf blocks in page order, with references decoded and white space collapsed."""
-    collector = _LeafCollector()
-    collector.feed(_OVERLONG_NUMBER.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
-    collector.close()
-    leaves = collector.leaves
+    html = _OVERLONG_NUMBER.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}"))
+    leaves = _LeafCollector().read(html)
     return [
         Block(leaf.text, [*sorted(leaf.context), *_text_features(leaf), *placement], leaf.gap)
         for leaf, placement in zip(leaves, _placements(leaves))
@@ -230,7 +260,10 @@ def _placements(leaves: list[_Leaf]) -> list[list[str]]:
         to_core = _relation(i, leaf, core)
         to_headline = "none" if headline is None else _relation(i, leaf, leaves[headline].container)
         to_headline = "itself" if i == headline else to_headline
+        # A wrapper around the whole page, such as a form, does not set a leaf apart.
+        regions = {mark for mark in leaf.context - core.context if mark.startswith("within:")}
         return [
+            f"set apart:{bool(regions - {'within:content'})}",
             f"core:{to_core}",
             f"headline:{to_headline}",
             f"core and headline:{to_core} {to_headline}",

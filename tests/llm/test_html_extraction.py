@@ -44,8 +44,9 @@ def page(seed, paragraphs=5):
         ('<a title="1 > 0">1 < 2</a><![odd[ ]]> fine', ["1 < 2 fine"]),
         ("\N{BYTE ORDER MARK}<p>&nbsp;</p><table><tr><td>a<td>b<tr><td>c", ["a", "b", "c"]),
         (f"<p>a&#{'9' * 5000};b &#{'0' * 5000}65;", ["a�b A"]),
+        ("one<br>\n<BR/>two<br>lines<SCRIPT>no</Script ><svg/>!<!-- no", ["one", "two lines!"]),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_blocks_hold_the_visible_text(html, texts):
     assert [block.text for block in page_blocks(html)] == texts
@@ -57,6 +58,11 @@ def test_any_markup_can_be_read(pieces):
     assert all(block.text and 0 <= block.gap <= MAX_GAP for block in page_blocks("".join(pieces)))
 
 
+@pytest.mark.parametrize("unit", ["<a ", "<!--", '<a b="', "</", "<script>", "<br> ", "<b> "])
+def test_markup_that_is_never_closed_is_read_once(unit):
+    assert [block.text for block in page_blocks("text" + unit * 100_000)] == ["text"]
+
+
 def test_features_name_ancestors_however_deep_the_page_nests():
     html = '<nav class="mainMenu">' + "<div><span>x</i>" * 20_000 + "</nav><p>Text."
     *inside, outside = page_blocks(html)
