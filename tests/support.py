@@ -27,6 +27,8 @@ TABLES = {
     "lookup_calls": {"request_id", "tool"},
     "triage_findings": {"request_id", "submitted_at"},
     "model_replies": {"request_id", "turn"},
+    "documents": set(),
+    "pages": set(),
 }
 
 _SPARK_TYPES = {
