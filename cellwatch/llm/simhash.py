@@ -77,9 +77,16 @@ def drop_near_duplicates(
     """Exactly one row of each group: that with the smallest id, and once even if it is repeated."""
     key = spare_name(documents, "document")
     grouped = _with_leaders(documents, shingle_words, radius, tile_size)
-    leaders = grouped.where(F.col("key") == F.col("leader.key")).select(F.col("key").alias(key))
-    distinct = documents.withColumn(key, row_key()).dropDuplicates([key])
-    return distinct.join(leaders.distinct(), key, "left_semi").drop(key)
+    contested = materialize(
+        grouped.groupBy(F.col("key").alias(key), F.expr("key = leader.key").alias("leads"))
+        .count()
+        .where("NOT leads OR count > 1")
+    )
+    keyed = documents.withColumn(key, row_key())
+    kept, repeated = keyed.join(contested, key, "left_anti"), contested.where("leads")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def _with_leaders(documents: DataFrame, shingle_words: int, radius: int, tile: int) -> DataFrame:
