@@ -8,20 +8,18 @@ characters, since the Aho-Corasick automaton that finds the tokens works on stri
 
 import base64
 from array import array
+from collections.abc import Callable
 from functools import cached_property
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.llm.columns import arrow_batched, share, text_of
-
-# The pieces that are encoded separately: contractions, words, numbers, other marks, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from cellwatch.llm.pieces import SPLIT_PATTERN, splitter
 
 _MEMO_ENTRIES = 1 << 19
 _MEMO_KEY_LENGTH = 48
@@ -58,7 +56,6 @@ class Vocabulary:
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._arguments = ranks, pattern
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
-        self._splitter = regex.compile(pattern)
         self._compatible = _Memo(self._stay_apart)
         self._packed_ids = _Memo(self._encode_piece)
 
@@ -66,12 +63,14 @@ class Vocabulary:
         return type(self), self._arguments
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
-        split = (self._splitter.findall(text, concurrent=False) for text in texts.to_pylist())
-        packed = [b"".join(map(self._packed_ids.__getitem__, pieces)) for pieces in split]
+        """The ids of each text. A piece is looked up once, however often the texts have it."""
+        pieces = self._split(texts.to_pylist())
+        distinct = pieces.values.dictionary_encode()
+        packed = [self._packed_ids[p] for p in distinct.dictionary.to_numpy(zero_copy_only=False)]
         ids = np.frombuffer(b"".join(packed), np.int32)
-        offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
+        offsets = pa.array(np.cumsum([0, *map(len, packed)]) // ids.itemsize, pa.int32())
+        by_piece = pa.ListArray.from_arrays(offsets, ids).take(distinct.indices)
+        return pa.ListArray.from_arrays(by_piece.offsets.take(pieces.offsets), by_piece.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null for a null list or one with an unknown id."""
@@ -81,6 +80,10 @@ class Vocabulary:
         offsets = np.cumsum(np.append(0, ids.value_lengths().fill_null(0)), dtype=np.int32)
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
 
+    @cached_property
+    def _split(self) -> Callable[[list[str]], pa.ListArray]:
+        return splitter(self._arguments[1])
+
     @cached_property
     def _tokens(self) -> pa.Array:
         by_rank = {rank: token for token, rank in self._arguments[0].items()}
@@ -94,8 +97,8 @@ class Vocabulary:
         automaton.make_automaton()
         return automaton
 
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode().decode("latin-1")
+    def _encode_piece(self, piece: bytes) -> bytes:
+        data = piece.decode("latin-1")
         tokens = [data] if data in self._ranks else self._backtrack(data)
         return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
 

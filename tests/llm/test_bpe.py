@@ -39,6 +39,16 @@ def test_ids_equal_those_of_the_merge_loop(vocabulary, expected_ids, text):
     assert vocabulary.decode(ids).to_pylist() == [text.encode()]
 
 
+def test_every_code_point_is_split_as_the_library_splits_it():
+    # These tokens form only where a character shares its piece with the one before it.
+    pairs = [bytes([first, second]) for first in b"a1\t" for second in range(256)]
+    ranks = BYTES | {pair: rank for rank, pair in enumerate(pairs, start=256)}
+    vocabulary, expected_ids = bpe.Vocabulary(ranks), library_encoder(ranks)
+    for first in [*range(0, 0xD800, 0x800), *range(0xE000, 0x110000, 0x800)]:
+        text = "".join(f"a{c}1{c}\t{c}\n" for c in map(chr, range(first, first + 0x800)))
+        assert vocabulary.encode(pa.array([text])).values.to_numpy().tolist() == expected_ids(text)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_any_ranking_of_tokens_is_reproduced(seed):
     random = Random(seed)
