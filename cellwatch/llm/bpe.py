@@ -10,6 +10,7 @@ import base64
 from array import array
 from collections.abc import Callable
 from functools import cached_property
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -22,8 +23,11 @@ from cellwatch.llm.columns import arrow_batched, share, text_of
 from cellwatch.llm.pieces import SPLIT_PATTERN, splitter
 
 _MEMO_ENTRIES = 1 << 19
-_MEMO_KEY_LENGTH = 48
+_MEMO_PIECE_BYTES = 48
 _NO_MERGE = 1 << 62
+# Two ids are the digits of one number in this base, which is a smaller key than a tuple. It is a
+# prime above all ids, so that both digits affect the key's place in a dictionary.
+_PAIR_BASE = 2_654_435_761
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -34,39 +38,102 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class _Memo(dict):
-    """The results of a function for short arguments. It starts afresh when it is full."""
+    """The results of a function, for the arguments worth keeping. It starts afresh when full."""
 
-    def __init__(self, function) -> None:
-        self._function = function
+    def __init__(self, function: Callable, worth_keeping: Callable | None = None) -> None:
+        self._function, self._worth_keeping = function, worth_keeping
 
     def __missing__(self, key):
         value = self._function(key)
         if len(self) >= _MEMO_ENTRIES:
             self.clear()
-        if len(key) <= _MEMO_KEY_LENGTH:
+        if not self._worth_keeping or self._worth_keeping(key):
             self[key] = value
         return value
 
 
+class _Backtracker:
+    """Encodes one piece at a time. Tokens are known by their ids throughout."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
+        # An id without bytes. It precedes a piece's first token, and is every token's last prefix.
+        self._nothing = max(ranks.values()) + 1
+        self._spellings = [""] * (self._nothing + 1)
+        self._longest_prefix = [self._nothing] * (self._nothing + 1)
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for token, rank in self._ranks.items():
+            prefixes = (token[:end] for end in range(len(token) - 1, 0, -1))
+            known = (self._ranks[prefix] for prefix in prefixes if prefix in self._ranks)
+            self._spellings[rank], self._longest_prefix[rank] = token, next(known, self._nothing)
+            self._automaton.add_word(token, rank)
+        self._automaton.make_automaton()
+        self._lengths = list(map(len, self._spellings))
+        self._compatible = _Memo(self._stay_apart)
+
+    def packed_ids(self, piece: bytes) -> bytes:
+        """The ids as 32-bit integers. A piece that is itself a token is never split."""
+        data = piece.decode("latin-1")
+        ids = [self._ranks[data]] if data in self._ranks else self._backtrack(data)
+        return array("i", ids).tobytes()
+
+    def _backtrack(self, data: str) -> list[int]:
+        lengths, compatible, size = self._lengths, self._compatible, len(data)
+        # Matches come in the order of their ends, so the last one from each start is its longest.
+        longest = [self._nothing] * (size + 1)
+        for last, token in self._automaton.iter(data):
+            longest[last + 1 - lengths[token]] = token
+
+        tokens, dead_end = [self._nothing], bytearray(size + 1)
+        start, token = 0, longest[0]
+        while start < size:
+            end = start + lengths[token]
+            if not dead_end[end] and compatible[tokens[-1] * _PAIR_BASE + token]:
+                tokens.append(token)
+                start, token = end, longest[end]
+                continue
+            while (token := self._longest_prefix[token]) == self._nothing:
+                dead_end[start] = True
+                token = tokens.pop()
+                start -= lengths[token]
+        return tokens[1:]
+
+    def _stay_apart(self, pair: int) -> bool:
+        """Whether merging two tokens' bytes, lowest rank and leftmost first, gives them again."""
+        left, right = self._spellings[pair // _PAIR_BASE], self._spellings[pair % _PAIR_BASE]
+        rank_of, parts, seam = self._ranks.get, list(left + right), len(left) - 1
+        ranks = [rank_of(one + other, _NO_MERGE) for one, other in pairwise(parts)]
+        while ranks and (lowest := min(ranks)) != _NO_MERGE:
+            at = ranks.index(lowest)
+            if at == seam:
+                return False
+            seam -= at < seam
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank_of(parts[at - 1] + parts[at], _NO_MERGE)
+            if at < len(ranks):
+                ranks[at] = rank_of(parts[at] + parts[at + 1], _NO_MERGE)
+        return parts == ([left, right] if left else [right])
+
+
 class Vocabulary:
     """Tokens with their ranks, which are both their ids and the order in which they merge."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self._arguments = ranks, pattern
-        self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
-        self._compatible = _Memo(self._stay_apart)
-        self._packed_ids = _Memo(self._encode_piece)
+        self._ranks, self._pattern = ranks, pattern
 
     def __reduce__(self) -> tuple:
-        return type(self), self._arguments
+        return type(self), (self._ranks, self._pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A piece is looked up once, however often the texts have it."""
         pieces = self._split(texts.to_pylist())
         distinct = pieces.values.dictionary_encode()
-        packed = [self._packed_ids[p] for p in distinct.dictionary.to_numpy(zero_copy_only=False)]
+        spellings = distinct.dictionary.to_numpy(zero_copy_only=False)
+        packed = list(map(self._packed_ids.__getitem__, spellings))
         ids = np.frombuffer(b"".join(packed), np.int32)
         offsets = pa.array(np.cumsum([0, *map(len, packed)]) // ids.itemsize, pa.int32())
         by_piece = pa.ListArray.from_arrays(offsets, ids).take(distinct.indices)
@@ -82,65 +149,16 @@ class Vocabulary:
 
     @cached_property
     def _split(self) -> Callable[[list[str]], pa.ListArray]:
-        return splitter(self._arguments[1])
+        return splitter(self._pattern)
 
     @cached_property
     def _tokens(self) -> pa.Array:
-        by_rank = {rank: token for token, rank in self._arguments[0].items()}
+        by_rank = {rank: token for token, rank in self._ranks.items()}
         return pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
 
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for token in self._ranks:
-            automaton.add_word(token)
-        automaton.make_automaton()
-        return automaton
-
-    def _encode_piece(self, piece: bytes) -> bytes:
-        data = piece.decode("latin-1")
-        tokens = [data] if data in self._ranks else self._backtrack(data)
-        return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
-
-    def _backtrack(self, data: str) -> list[str]:
-        # Matches come in the order of their ends, so the last one from each start is its longest.
-        longest = [0] * (len(data) + 1)
-        for last, length in self._automaton.iter(data):
-            longest[last + 1 - length] = length
-
-        tokens: list[str] = []
-        dead_end = bytearray(len(data) + 1)
-        start, length = 0, longest[0]
-        while start < len(data):
-            if length == 0:
-                dead_end[start] = True
-                length = len(tokens.pop())
-                start -= length
-            token = data[start : start + length]
-            if (
-                token in self._ranks
-                and not dead_end[start + length]
-                and self._compatible[(tokens[-1], token) if tokens else (token,)]
-            ):
-                tokens.append(token)
-                start += length
-                length = longest[start]
-            else:
-                length -= 1
-        return tokens
-
-    def _stay_apart(self, tokens: tuple[str, ...]) -> bool:
-        """Whether merging the tokens' bytes, lowest rank and leftmost first, gives them again."""
-        rank_of = self._ranks.get
-        parts = list("".join(tokens))
-        ranks = [rank_of(left + right, _NO_MERGE) for left, right in zip(parts, parts[1:])]
-        while ranks and (lowest := min(ranks)) != _NO_MERGE:
-            at = ranks.index(lowest)
-            parts[at] += parts.pop(at + 1)
-            del ranks[at]
-            for gap in range(max(at - 1, 0), min(at + 1, len(ranks))):
-                ranks[gap] = rank_of(parts[gap] + parts[gap + 1], _NO_MERGE)
-        return tuple(parts) == tokens
+    def _packed_ids(self) -> _Memo:
+        return _Memo(_Backtracker(self._ranks).packed_ids, lambda p: len(p) <= _MEMO_PIECE_BYTES)
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
