@@ -14,9 +14,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.llm.columns import batched, text_of
+from cellwatch.llm.columns import batched, share, text_of
 from cellwatch.llm.learning import descend, sigmoid
-from cellwatch.llm.pii_labelers import FEATURE_BUCKETS, KINDS, LABELERS, candidates
+from cellwatch.llm.pii_labelers import FEATURE_BUCKETS, KINDS, LABELERS, Candidate, candidates
 from cellwatch.runtime.scratch import materialize
 
 # The classifier is fitted on at most so many candidates for each kind and each of the 27 ballots.
@@ -40,6 +40,20 @@ class SpanModel:
     accuracies: dict[str, np.ndarray]
     weights: np.ndarray
 
+    def accepts(self, candidate: Candidate, threshold: float) -> bool:
+        """Whether the span is strict, or scores above ``threshold``."""
+        strict = candidate.votes is None
+        return strict or sigmoid(self.weights[candidate.features].sum()) > threshold
+
+    def masked(self, text: str, threshold: float) -> str:
+        """The text with a placeholder for each stretch of accepted spans."""
+        parts, covered = [], 0
+        for span in sorted(c for c in candidates(text) if self.accepts(c, threshold)):
+            if span.start >= covered:
+                parts += text[covered : span.start], f"[{KINDS[span.kind].name.upper()}]"
+            covered = max(covered, span.end)
+        return "".join([*parts, text[covered:]])
+
 
 def propose(documents: DataFrame) -> DataFrame:
     """``doc_id`` and its ``candidates``, with their votes and features, as a stored table."""
@@ -133,3 +147,15 @@ def find_personal_data(
     """
     proposed = propose(documents)
     return classify(proposed, fit(proposed, examples_per_ballot), threshold)
+
+
+def redact(documents: DataFrame, model: SpanModel, threshold: float = 0.5) -> DataFrame:
+    """Every row, with a placeholder such as ``[EMAIL]`` for each span that ``classify`` accepts.
+
+    Overlapping spans share the placeholder of the first. A null text stays null. This is one pass
+    without a shuffle, so a model fitted on one crawl can be applied to the next.
+    """
+    spark = documents.sparkSession
+    shared = share(spark, model)
+    mask = batched(spark, lambda rows: [shared.value.masked(t, threshold) for t in rows], "string")
+    return documents.withColumn("text", F.when(F.isnotnull("text"), mask(text_of())))

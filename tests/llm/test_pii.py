@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cellwatch.llm import pii, queries
-from cellwatch.llm.pii_labelers import KINDS, candidates
+from cellwatch.llm.pii_labelers import FEATURE_BUCKETS, KINDS, candidates
 from tests.llm.corpus import DOCUMENTS, documents, prose, with_clashing_columns
 from tests.support import data_dir, database, frame, rows_of
 
@@ -97,6 +97,29 @@ def test_the_classifier_accepts_personal_spans_in_unseen_documents(spark):
         *([(re.search(r"\[(.*)]", line)[1], kind)] for line, kind in PERSONAL.items()),
         *([] for _ in HARMLESS),
     ]
+    for number, spans in found:
+        for kind, start, end, *_ in spans:
+            texts[number] = f"{texts[number][:start]}[{kind.upper()}]{texts[number][end:]}"
+    redacted = pii.redact(documents(spark, corpus(2, 1)), model)
+    assert rows_of(redacted, "doc_id", "text") == list(enumerate(texts))
+
+
+def test_redaction_covers_overlapping_spans_and_keeps_every_row(spark):
+    long = prose(Random(4), 5_000)
+    cases = [
+        ((None, "😀 1.2.3.4@a.bc, or +1 4242 4242 4242!"), "😀 [EMAIL], or [PHONE]!"),
+        ((1, None), None),
+        ((2, ""), ""),
+        *[((3, f"{long} a@b.cd"), f"{long} [EMAIL]")] * 2,
+    ]
+    given = with_clashing_columns(frame(spark, DOCUMENTS, [row for row, _ in cases]))
+    untrained = pii.SpanModel({}, np.zeros(FEATURE_BUCKETS))
+
+    redacted = pii.redact(given, untrained)
+
+    assert rows_of(redacted, "doc_id", "text") == [(row[0], text) for row, text in cases]
+    assert rows_of(redacted.drop("text")) == rows_of(given.drop("text"))
+    assert pii.redact(given.limit(0), untrained).isEmpty()
 
 
 def test_odd_rows(spark):
