@@ -158,6 +158,8 @@ class ItemIndex:
                 by_window[search.window(len(words))].append(len(self._ids))
                 self._ids.append(item_id)
                 self._words.append(words)
+        # A matching passage has at most this many words, so it ends no farther from any window.
+        self._reach = np.array([n + search.allowed_edits(n) for n in map(len, self._words)])
         self.tables = [
             table for window, alike in by_window.items() for table in self._repeat(window, alike)
         ]
@@ -194,17 +196,15 @@ class ItemIndex:
     def matches(self, texts: Sequence[str]) -> list[list[Match]]:
         """For each text and each item id that it holds, the passage with the most words intact."""
         verified = (found for run in self._splitter.runs(texts) for found in self._verified(run))
-        ranked = (sorted(found, key=lambda match: match.words - match.edits) for found in verified)
+        ranked = (sorted(found, key=lambda m: (m.words - m.edits, -m.start)) for found in verified)
         return [list({match.item_id: match for match in found}.values()) for found in ranked]
 
     def _verified(self, run: Words) -> list[list[Match]]:
         hashes = run.hashes()
         found = [[] for _ in range(run.texts)]
-        for text, item, first, last in self._candidates(run, hashes.astype(np.uint32)):
+        for text, item, low, high in self._candidates(run, hashes.astype(np.uint32)):
             words = self._words[item]
             limit = self._search.allowed_edits(len(words))
-            low = max(run.bounds[text], first - len(words) - limit)
-            high = min(run.bounds[text + 1], last + len(words) + limit)
             if passage := closest_passage(words, hashes[low:high], limit):
                 edits, start, end = passage
                 span = [run.starts[low + start], run.ends[low + end - 1]] - run.offsets[text]
@@ -212,15 +212,22 @@ class ItemIndex:
         return found
 
     def _candidates(self, run: Words, symbols: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Each text and item that collide, with the first and last window at which they do."""
+        """A text, an item, and the start and end of each stretch of words around their collisions.
+
+        Only stretches that overlap are joined, so what lies between two distant collisions in a
+        long text is never verified.
+        """
         if not self.tables:
             return
-        windows, items = np.hstack([table.collisions(symbols) for table in self.tables])
-        pairs = run.owners(windows) * len(self._ids) + items
-        order = np.lexsort((windows, pairs))
-        pairs, firsts, counts = np.unique(pairs[order], return_index=True, return_counts=True)
-        texts, items = np.divmod(pairs, len(self._ids))
-        yield from zip(texts, items, windows[order[firsts]], windows[order[firsts + counts - 1]])
+        collisions = np.hstack([table.collisions(symbols) for table in self.tables])
+        windows, items = collisions[:, np.lexsort(collisions)]
+        texts = run.owners(windows)
+        lows = np.maximum(windows - self._reach[items], run.bounds[texts])
+        highs = np.minimum(windows + self._reach[items], run.bounds[texts + 1])
+        apart = np.ones(len(windows) + 1, bool)
+        apart[1:-1] = (items[1:] != items[:-1]) | (lows[1:] >= highs[:-1])
+        firsts, lasts = apart[:-1], apart[1:]
+        yield from zip(texts[firsts], items[firsts], lows[firsts], highs[lasts])
 
 
 def _end_to_end(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

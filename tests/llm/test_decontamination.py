@@ -101,6 +101,23 @@ def test_a_long_line_of_an_item_is_found_without_the_rest():
     ]
 
 
+def test_only_the_words_around_collisions_are_verified(monkeypatch):
+    random, verified = Random(7), []
+    item, filler = words(random, 40), prose(random, 3000)
+    before = f"{edited(random, item, 2)} {filler} "
+    quote = " ".join(item)
+
+    def watched(item, text, limit):
+        verified.append(len(text))
+        return closest_passage(item, text, limit)
+
+    monkeypatch.setattr(decontamination, "closest_passage", watched)
+    found = ItemIndex([(1, quote)]).matches([f"{before}{quote} {filler} {quote}"])
+
+    assert found == [[(1, 40, 0, len(before), len(before) + len(quote))]]
+    assert sum(verified) < 3 * 4 * len(item)
+
+
 @pytest.mark.parametrize("search", [Search(), Search(block_characters=100)])
 def test_odd_rows_and_items(spark, search):
     random = Random(4)
