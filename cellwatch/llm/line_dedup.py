@@ -19,6 +19,7 @@ MIN_SITES = 10
 SKETCH_BITS = 10
 # An estimate within this many standard errors of the threshold is replaced by an exact count.
 _DOUBT = 6
+_WHITE_SPACE = " \t\n\r\x0b\x0c"
 
 
 def _lines() -> Column:
@@ -29,12 +30,15 @@ def line_occurrences(documents: DataFrame, site: str = "source") -> DataFrame:
     """``document`` (a key), ``position``, ``line`` and ``site`` (hashes) for each non-blank line.
 
     Lines are compared without the white space at their ends. All null sites count as one site.
+    ``lines`` is the number of non-blank lines in the whole document.
     """
-    lines = documents.select(
-        row_key().alias("document"), F.xxhash64(site).alias("site"), _lines().alias("lines")
-    ).select("document", "site", F.posexplode_outer("lines").alias("position", "line"))
-    trimmed = F.btrim("line", F.lit(" \t\r\x0b\x0c"))
-    return lines.where(trimmed != "").withColumn("line", F.xxhash64(trimmed))
+    trimmed = F.transform(_lines(), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
+    hashes = F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
+    hashed = documents.select(
+        row_key().alias("document"), F.xxhash64(site).alias("site"), hashes.alias("hashes")
+    ).withColumn("lines", F.size(F.array_compact("hashes")))
+    each = F.posexplode_outer("hashes").alias("position", "line")
+    return hashed.select("document", "site", "lines", each).where(F.col("line").isNotNull())
 
 
 def site_sketches(occurrences: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
@@ -74,23 +78,31 @@ def remove_boilerplate(
     min_sites: int = MIN_SITES,
     sketch_bits: int = SKETCH_BITS,
     count_as: str | None = None,
+    spare_whole_copies: bool = False,
 ) -> DataFrame:
     """Every row of ``documents``, without the lines that are on at least ``min_sites`` sites.
 
     Blank lines and the order of lines stay. A text without boilerplate is untouched, so a null
     stays null; one that is all boilerplate becomes empty. Repeated rows add no site and are all
     cleaned alike. ``count_as`` names a column to add or replace with the number of lines removed.
+
+    An article that is copied whole to ``min_sites`` sites has only such lines. With
+    ``spare_whole_copies``, a text of which nothing would remain is left untouched instead, so that
+    a later deduplication of documents can keep one copy of it.
     """
     apply_defaults(documents.sparkSession)
     occurrences = materialize(line_occurrences(documents, site))
     # Both sides of each join are stored tables, so Spark knows their sizes and can split a hot key.
     boilerplate = materialize(widespread_lines(occurrences, min_sites, sketch_bits).select("line"))
     key, positions = spare_name(documents, "document"), spare_name(documents, "positions")
-    removals = materialize(
+    removals = (
         occurrences.join(boilerplate, "line", "left_semi")
-        .groupBy(F.col("document").alias(key))
-        .agg(F.collect_set("position").alias(positions))
+        .groupBy("document")
+        .agg(F.collect_set("position").alias("positions"), F.max("lines").alias("lines"))
     )
+    if spare_whole_copies:
+        removals = removals.where(F.size("positions") < F.col("lines"))
+    removals = materialize(removals.drop("lines").toDF(key, positions))
     marked = documents.withColumn(key, row_key()).join(removals, key, "left")
     removed = F.col(positions)
     changes = {"text": F.when(removed.isNull(), F.col("text")).otherwise(_without(removed))}

@@ -30,6 +30,21 @@ def test_only_lines_on_many_sites_go_whatever_the_rows_look_like(spark):
     assert line_dedup.remove_boilerplate(given.limit(0)).isEmpty()
 
 
+def test_whole_copies_can_be_spared_while_other_texts_lose_the_same_lines(spark):
+    article = "Home\n\nstory\n \r\nstory\n"
+    rows = [(n, article, site) for n, site in enumerate("abc")] * 2
+    rows += [(3, "Home\nstory\nremark", "d"), (4, None, "d"), (5, " \n", "d")]
+    given = with_clashing_columns(frame(spark, DOCUMENTS, rows))
+
+    cleaned = line_dedup.remove_boilerplate(
+        given, min_sites=3, count_as="removed", spare_whole_copies=True
+    )
+
+    spared = [(n, article, 0) for n in (0, 0, 1, 1, 2, 2)]
+    others = [(3, "remark", 2), (4, None, 0), (5, " \n", 0)]
+    assert rows_of(cleaned, "doc_id", "text", "removed") == spared + others
+
+
 @pytest.mark.parametrize("sketch_bits", [6, line_dedup.SKETCH_BITS])
 def test_the_threshold_is_exact_where_the_sketches_are_not(spark, sketch_bits):
     spreads = [1, 50, *range(380, 420), 3000]
