@@ -24,8 +24,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the lines that many sources share, and count ``n_chars`` anew. Every row stays."""
-    return line_dedup.remove_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut out the lines that many sources share, and count ``n_chars`` anew. Every row stays.
+
+    A text that many sources copy whole is not emptied, so that the next stage keeps it once.
+    """
+    cleaned = line_dedup.remove_boilerplate(docs, spare_whole_copies=True)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
