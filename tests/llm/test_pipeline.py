@@ -40,6 +40,17 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     ]
 
 
+def test_articles_that_many_sites_copy_are_each_kept_once(spark, tmp_path):
+    articles = [f"{prose(Random(n))}\n\n{prose(Random(n + 2))}" for n in range(2)]
+    rows = [(n, articles[n % 2], f"site {n}") for n in range(30)]
+    write_tables(spark, tmp_path, frame(spark, COLUMNS, rows), [])
+
+    tokens = corpus_pipeline.run(spark, str(tmp_path))
+
+    decoded = rows_of(bpe.decode(tokens, standard_vocabulary()), "doc_id", "decoded")
+    assert decoded == [(n, article.encode()) for n, article in enumerate(articles)]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     write_tables(spark, tmp_path, frame(spark, COLUMNS, []), [])
     tokens = corpus_pipeline.run(spark, str(tmp_path))
