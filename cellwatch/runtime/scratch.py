@@ -1,7 +1,7 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
@@ -59,18 +59,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     if rows in _materialized:
         return rows
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    path = temporary_folder(spark, "step")
+    rows.write.mode("append").parquet(path)
+    scan = spark.read.schema(rows.schema).parquet(path)
+    _materialized.add(scan)
+    return scan
+
+
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A new folder inside the shared one, which lasts as long as a materialized table."""
+    path = new_folder(spark, label)
     storage, location = filesystem.locate(spark, path)
+    storage.mkdirs(location)
     if cleanup := _cleanup.get():
         cleanup.callback(storage.delete, location, True)
     else:
         storage.deleteOnExit(location)
-    scan = spark.read.schema(rows.schema).parquet(path)
-    _materialized.add(scan)
-    return scan
+    return path
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent results at the same time."""
     return run_together(frames[0].sparkSession, *[partial(materialize, rows) for rows in frames])
+
+
+def resumable(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """A scan of the rows that ``compute`` gives, which are stored under ``folder`` only once.
+
+    Each attempt writes a table of its own, and the file ``finished`` names the one that was
+    completed. What ``compute`` materializes on the way is removed as soon as it has served.
+    """
+    marker = f"{folder}/finished"
+    if not (attempt := filesystem.read_text(spark, marker)):
+        attempt = f"rows-{uuid4().hex}"
+        with short_lived():
+            compute().write.parquet(f"{folder}/{attempt}")
+        filesystem.write_text(spark, marker, attempt)
+    return spark.read.parquet(f"{folder}/{attempt}")

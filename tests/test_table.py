@@ -3,6 +3,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from cellwatch.jobs.compaction import cluster_calls_by_cell
@@ -264,3 +265,16 @@ def test_file_sink_writes_exact_bytes_and_stays_inside_its_folder(spark, tmp_pat
     assert [(folder / name).read_bytes() for name in ("a/é.gz", "b")] == [b"\xff", b""]
     with pytest.raises(Exception, match="leads out"):
         write_files(frame(spark, columns, [("a/../../c", b"")]), str(folder))
+
+
+def test_a_resumable_step_is_computed_until_it_has_finished_once(spark, tmp_path, written):
+    def numbers(check):
+        return lambda: scratch.materialize(spark.range(3)).where(F.assert_true(check).isNull())
+
+    with pytest.raises(SparkRuntimeException):
+        scratch.resumable(spark, str(tmp_path), numbers(F.col("id") < 2))
+    for check in (F.col("id") < 3, F.col("id") < 2):
+        assert scratch.resumable(spark, str(tmp_path), numbers(check)).count() == 3
+
+    working_tables = [path for _, path in written if not path.startswith(str(tmp_path))]
+    assert [filesystem.exists(spark, path) for path in working_tables] == [False, False]
