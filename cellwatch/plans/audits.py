@@ -128,3 +128,21 @@ def reconcile_layers(raw: DataFrame, feed: KeyedFeed, daily_keys: Sequence[str])
         _total(F.when(passed, rows - kept)).alias("superseded_rows"),
         F.count_if(passed).alias("gold_rows"),
     )
+
+
+def replaced_folders(listing: DataFrame) -> DataFrame:
+    """From a listing of a lake, each folder of files that a write replaced, with its size.
+
+    ``revision`` numbers the table's writes. No job reads these folders, so all may be expired.
+    """
+    pattern = r"^((.+?)/replaced/([0-9]+)-[0-9a-f]{8})/"
+    folder, table, revision = (F.regexp_extract("path", pattern, group) for group in (1, 2, 3))
+    return (
+        listing.where(F.col("path").rlike(pattern) & ~F.col("is_directory"))
+        .groupBy(
+            F.translate(table, "/", ".").alias("table_name"),
+            revision.cast("long").alias("revision"),
+            folder.alias("folder"),
+        )
+        .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes"))
+    )
