@@ -6,6 +6,7 @@ they were given, extra ones included, and an empty table passes through each of
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from cellwatch.llm import bpe, decontamination, line_dedup, quality_rules, simha
 from cellwatch.llm.columns import text_of
 from cellwatch.llm.queries import standard_vocabulary
 from cellwatch.queries.exports import Exports
-from cellwatch.runtime.scratch import materialize
+from cellwatch.runtime.scratch import resumable, temporary_folder
 from cellwatch.runtime.session import build_session
 
 
@@ -65,11 +66,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each is written as Parquet, which the next one reads."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents. Each is written as Parquet, which the next one reads.
+
+    In a ``work_dir`` the stages' results outlast the application, and another run goes on after
+    the last one that finished. So each corpus needs a ``work_dir`` of its own.
+    """
+    folder = work_dir or temporary_folder(spark, "corpus")
     docs = Exports(spark, sf_dir).raw("documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = resumable(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
 
 
@@ -77,5 +83,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the tokens")
+    parser.add_argument("--work-dir", help="keep each stage's result here, and resume from it")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    run(build_session(), arguments.tables, arguments.work_dir).write.parquet(arguments.output)
