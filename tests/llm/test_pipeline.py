@@ -2,6 +2,9 @@
 
 from random import Random
 
+import pytest
+from pyspark.errors import AnalysisException
+
 import corpus_pipeline
 from cellwatch.llm import bpe
 from cellwatch.llm.queries import standard_vocabulary
@@ -51,6 +54,18 @@ def test_articles_that_many_sites_copy_are_each_kept_once(spark, tmp_path):
     assert decoded == [(n, article.encode()) for n, article in enumerate(articles)]
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, written):
+    tables, work = str(tmp_path), f"{tmp_path}/work"
+    frame(spark, COLUMNS, [(1, prose(Random(1)))]).write.parquet(f"{tables}/documents.parquet")
+    with pytest.raises(AnalysisException, match="benchmark"):
+        corpus_pipeline.run(spark, tables, work)
+    frame(spark, "item_id long, text string", []).write.parquet(f"{tables}/benchmark.parquet")
+    written.clear()
+
+    assert rows_of(corpus_pipeline.run(spark, tables, work), "doc_id", "round_trips") == [(1, True)]
+    assert [path.split("/")[-2] for _, path in written] == ["benchmark_decontamination", "byte_bpe"]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     write_tables(spark, tmp_path, frame(spark, COLUMNS, []), [])
     tokens = corpus_pipeline.run(spark, str(tmp_path))
