@@ -7,16 +7,21 @@ small sketch per line, however many of its documents have that line.
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.llm.columns import row_key, spare_name, text_of
+from cellwatch.llm.columns import arrow_batched, row_key, share, spare_name, text_of
+from cellwatch.llm.words import KeyIndex
 from cellwatch.runtime.scratch import materialize
 from cellwatch.runtime.session import apply_defaults
 
 MIN_SITES = 10
 # A sketch has 2 ** SKETCH_BITS registers.
 SKETCH_BITS = 10
+# So many hashes of boilerplate lines, 32 MB, may be broadcast.
+BROADCAST_LINES = 4_000_000
 # An estimate within this many standard errors of the threshold is replaced by an exact count.
 _DOUBT = 6
 _WHITE_SPACE = " \t\n\r\x0b\x0c"
@@ -26,19 +31,21 @@ def _lines() -> Column:
     return F.split(text_of(), "\n")
 
 
+def _hash_of(line: Column) -> Column:
+    """Null for a blank line."""
+    trimmed = F.btrim(line, F.lit(_WHITE_SPACE))
+    return F.when(trimmed != "", F.xxhash64(trimmed))
+
+
 def line_occurrences(documents: DataFrame, site: str = "source") -> DataFrame:
     """``document`` (a key), ``position``, ``line`` and ``site`` (hashes) for each non-blank line.
 
     Lines are compared without the white space at their ends. All null sites count as one site.
-    ``lines`` is the number of non-blank lines in the whole document.
     """
-    trimmed = F.transform(_lines(), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
-    hashes = F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
-    hashed = documents.select(
-        row_key().alias("document"), F.xxhash64(site).alias("site"), hashes.alias("hashes")
-    ).withColumn("lines", F.size(F.array_compact("hashes")))
-    each = F.posexplode_outer("hashes").alias("position", "line")
-    return hashed.select("document", "site", "lines", each).where(F.col("line").isNotNull())
+    lines = documents.select(
+        row_key().alias("document"), F.xxhash64(site).alias("site"), _lines().alias("lines")
+    ).select("document", "site", F.posexplode_outer("lines").alias("position", "line"))
+    return lines.withColumn("line", _hash_of(F.col("line"))).where(F.isnotnull("line"))
 
 
 def site_sketches(occurrences: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
@@ -79,6 +86,7 @@ def remove_boilerplate(
     sketch_bits: int = SKETCH_BITS,
     count_as: str | None = None,
     spare_whole_copies: bool = False,
+    broadcast_lines: int = BROADCAST_LINES,
 ) -> DataFrame:
     """Every row of ``documents``, without the lines that are on at least ``min_sites`` sites.
 
@@ -89,26 +97,53 @@ def remove_boilerplate(
     An article that is copied whole to ``min_sites`` sites has only such lines. With
     ``spare_whole_copies``, a text of which nothing would remain is left untouched instead, so that
     a later deduplication of documents can keep one copy of it.
+
+    With up to ``broadcast_lines`` distinct lines to remove, no text is shuffled. With more, each is
+    shuffled once, and the result is the same.
     """
     apply_defaults(documents.sparkSession)
     occurrences = materialize(line_occurrences(documents, site))
     # Both sides of each join are stored tables, so Spark knows their sizes and can split a hot key.
     boilerplate = materialize(widespread_lines(occurrences, min_sites, sketch_bits).select("line"))
-    key, positions = spare_name(documents, "document"), spare_name(documents, "positions")
-    removals = (
-        occurrences.join(boilerplate, "line", "left_semi")
-        .groupBy("document")
-        .agg(F.collect_set("position").alias("positions"), F.max("lines").alias("lines"))
-    )
-    if spare_whole_copies:
-        removals = removals.where(F.size("positions") < F.col("lines"))
-    removals = materialize(removals.drop("lines").toDF(key, positions))
-    marked = documents.withColumn(key, row_key()).join(removals, key, "left")
-    removed = F.col(positions)
-    changes = {"text": F.when(removed.isNull(), F.col("text")).otherwise(_without(removed))}
+    positions, rest = spare_name(documents, "positions"), spare_name(documents, "rest")
+    if boilerplate.count() <= broadcast_lines:
+        marked = documents.withColumn(positions, _positions_by_lookup(boilerplate))
+    else:
+        doomed = occurrences.join(boilerplate, "line", "left_semi")
+        marked = _with_positions_by_join(documents, doomed, positions)
+
+    marked = marked.withColumn(rest, F.when(F.size(positions) > 0, _without(F.col(positions))))
+    cut = F.btrim(rest, F.lit(_WHITE_SPACE)) != "" if spare_whole_copies else F.isnotnull(rest)
+    changes = {"text": F.when(cut, F.col(rest)).otherwise(F.col("text"))}
     if count_as:
-        changes[count_as] = F.coalesce(F.array_size(removed), F.lit(0)).cast("long")
-    return marked.withColumns(changes).drop(key, positions)
+        changes[count_as] = F.when(cut, F.size(positions)).otherwise(0).cast("long")
+    return marked.withColumns(changes).drop(positions, rest)
+
+
+def _positions_by_lookup(boilerplate: DataFrame) -> Column:
+    """Where a text has any of these lines, of which there must be few enough to broadcast."""
+    spark = boilerplate.sparkSession
+    lines = boilerplate.toArrow()["line"].to_numpy().view(np.uint64)
+    index = share(spark, KeyIndex(np.sort(lines)))
+
+    def positions(texts: pa.ListArray) -> pa.ListArray:
+        hashes = texts.flatten()
+        found, _ = index.value.find(hashes.drop_null().to_numpy().view(np.uint64))
+        hits = np.flatnonzero(hashes.is_valid())[found]
+        first_lines = np.cumsum(np.append(0, texts.value_lengths()))
+        offsets = np.searchsorted(hits, first_lines)
+        within_text = hits - first_lines[:-1].repeat(np.diff(offsets))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), within_text.astype(np.int32))
+
+    return arrow_batched(spark, positions, "array<int>")(F.transform(_lines(), _hash_of))
+
+
+def _with_positions_by_join(documents: DataFrame, occurrences: DataFrame, name: str) -> DataFrame:
+    """Add the positions of each document's ``occurrences``; null where it has none."""
+    key = spare_name(documents, "document")
+    per_document = occurrences.groupBy("document").agg(F.collect_set("position")).toDF(key, name)
+    keyed = documents.withColumn(key, row_key())
+    return keyed.join(materialize(per_document), key, "left").drop(key)
 
 
 def _without(positions: Column) -> Column:

@@ -1,12 +1,19 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from cellwatch.llm import line_dedup, queries, queries_sql
 from tests.llm.corpus import DOCUMENTS, with_clashing_columns
-from tests.support import assert_matches_sql, data_dir, frame, in_order, rows_of
+from tests.support import assert_matches_sql, data_dir, executed_plan, frame, in_order, rows_of
+
+
+@pytest.fixture(params=[line_dedup.BROADCAST_LINES, 0], ids=["lookup", "join"])
+def remove_boilerplate(request):
+    return partial(line_dedup.remove_boilerplate, broadcast_lines=request.param)
 
 
-def test_only_lines_on_many_sites_go_whatever_the_rows_look_like(spark):
+def test_only_lines_on_many_sites_go_whatever_the_rows_look_like(spark, remove_boilerplate):
     long = "\n".join(f"Home\nline {number}" for number in range(50_000))
     cases = [
         ((1, "Home\nfirst\n\n  Home \r\nlast\n", "a"), "first\n\nlast\n", 2),
@@ -21,24 +28,22 @@ def test_only_lines_on_many_sites_go_whatever_the_rows_look_like(spark):
     ]
     given = with_clashing_columns(frame(spark, DOCUMENTS, [row for row, _, _ in cases]))
 
-    cleaned = line_dedup.remove_boilerplate(given.repartition(3), min_sites=3, count_as="removed")
+    cleaned = remove_boilerplate(given.repartition(3), min_sites=3, count_as="removed")
 
     assert cleaned.columns == [*given.columns, "removed"]
     assert rows_of(cleaned.drop("text", "removed")) == rows_of(given.drop("text"))
     expected = in_order((row[0], text, removed) for row, text, removed in cases)
     assert rows_of(cleaned, "doc_id", "text", "removed") == expected
-    assert line_dedup.remove_boilerplate(given.limit(0)).isEmpty()
+    assert remove_boilerplate(given.limit(0)).isEmpty()
 
 
-def test_whole_copies_can_be_spared_while_other_texts_lose_the_same_lines(spark):
+def test_whole_copies_can_be_spared_while_others_lose_the_same_lines(spark, remove_boilerplate):
     article = "Home\n\nstory\n \r\nstory\n"
     rows = [(n, article, site) for n, site in enumerate("abc")] * 2
     rows += [(3, "Home\nstory\nremark", "d"), (4, None, "d"), (5, " \n", "d")]
     given = with_clashing_columns(frame(spark, DOCUMENTS, rows))
 
-    cleaned = line_dedup.remove_boilerplate(
-        given, min_sites=3, count_as="removed", spare_whole_copies=True
-    )
+    cleaned = remove_boilerplate(given, min_sites=3, count_as="removed", spare_whole_copies=True)
 
     spared = [(n, article, 0) for n in (0, 0, 1, 1, 2, 2)]
     others = [(3, "remark", 2), (4, None, 0), (5, " \n", 0)]
@@ -64,3 +69,11 @@ def test_the_query_matches_its_sql(spark):
     cleaned = queries.documents_without_boilerplate(spark, folder)
     assert_matches_sql(cleaned, queries_sql.DOCUMENTS_WITHOUT_BOILERPLATE, folder)
     assert cleaned.where("n_removed_lines > 0").count() > 100
+
+
+def test_the_lookup_shuffles_no_text_and_equals_the_join(spark):
+    documents = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
+    looked_up = line_dedup.remove_boilerplate(documents)
+    joined = line_dedup.remove_boilerplate(documents, broadcast_lines=0)
+    assert rows_of(looked_up) == rows_of(joined)
+    assert "Exchange" not in executed_plan(looked_up) and "Join" in executed_plan(joined)
