@@ -6,6 +6,8 @@ small sketch per line, however many of its documents have that line.
 """
 
 import math
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +26,20 @@ SKETCH_BITS = 10
 BROADCAST_LINES = 4_000_000
 # An estimate within this many standard errors of the threshold is replaced by an exact count.
 _DOUBT = 6
-_WHITE_SPACE = " \t\n\r\x0b\x0c"
+_WHITE_SPACE = " \t\r\x0b\x0c"
 
 
 def _lines() -> Column:
     return F.split(text_of(), "\n")
 
 
-def _hash_of(line: Column) -> Column:
-    """Null for a blank line."""
-    trimmed = F.btrim(line, F.lit(_WHITE_SPACE))
-    return F.when(trimmed != "", F.xxhash64(trimmed))
+def _line_hashes() -> Column:
+    def hash_of(line: Column) -> Column:
+        # Trimming walks over the whole line, so it is only done where an end needs it.
+        padded = reduce(or_, [line.startswith(c) | line.endswith(c) for c in _WHITE_SPACE])
+        return F.xxhash64(F.when(padded, F.btrim(line, F.lit(_WHITE_SPACE))).otherwise(line))
+
+    return F.transform(_lines(), hash_of)
 
 
 def line_occurrences(documents: DataFrame, site: str = "source") -> DataFrame:
@@ -43,9 +48,9 @@ def line_occurrences(documents: DataFrame, site: str = "source") -> DataFrame:
     Lines are compared without the white space at their ends. All null sites count as one site.
     """
     lines = documents.select(
-        row_key().alias("document"), F.xxhash64(site).alias("site"), _lines().alias("lines")
+        row_key().alias("document"), F.xxhash64(site).alias("site"), _line_hashes().alias("lines")
     ).select("document", "site", F.posexplode_outer("lines").alias("position", "line"))
-    return lines.withColumn("line", _hash_of(F.col("line"))).where(F.isnotnull("line"))
+    return lines.where(F.col("line") != F.xxhash64(F.lit("")))
 
 
 def site_sketches(occurrences: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
@@ -113,7 +118,7 @@ def remove_boilerplate(
         marked = _with_positions_by_join(documents, doomed, positions)
 
     marked = marked.withColumn(rest, F.when(F.size(positions) > 0, _without(F.col(positions))))
-    cut = F.btrim(rest, F.lit(_WHITE_SPACE)) != "" if spare_whole_copies else F.isnotnull(rest)
+    cut = F.col(rest).rlike(r"\S") if spare_whole_copies else F.isnotnull(rest)
     changes = {"text": F.when(cut, F.col(rest)).otherwise(F.col("text"))}
     if count_as:
         changes[count_as] = F.when(cut, F.size(positions)).otherwise(0).cast("long")
@@ -127,15 +132,13 @@ def _positions_by_lookup(boilerplate: DataFrame) -> Column:
     index = share(spark, KeyIndex(np.sort(lines)))
 
     def positions(texts: pa.ListArray) -> pa.ListArray:
-        hashes = texts.flatten()
-        found, _ = index.value.find(hashes.drop_null().to_numpy().view(np.uint64))
-        hits = np.flatnonzero(hashes.is_valid())[found]
+        hits, _ = index.value.find(texts.flatten().to_numpy().view(np.uint64))
         first_lines = np.cumsum(np.append(0, texts.value_lengths()))
         offsets = np.searchsorted(hits, first_lines)
         within_text = hits - first_lines[:-1].repeat(np.diff(offsets))
         return pa.ListArray.from_arrays(offsets.astype(np.int32), within_text.astype(np.int32))
 
-    return arrow_batched(spark, positions, "array<int>")(F.transform(_lines(), _hash_of))
+    return arrow_batched(spark, positions, "array<int>")(_line_hashes())
 
 
 def _with_positions_by_join(documents: DataFrame, occurrences: DataFrame, name: str) -> DataFrame:
