@@ -80,6 +80,44 @@ def test_a_run_stopped_after_writing_a_batch_doubles_nothing(feed, table, monkey
     assert rows_of(table.read(), "id") == [(0,), (1,), (2,)]
 
 
+def test_the_stream_keeps_no_state_for_each_landed_file(feed, table):
+    for number in range(7):
+        path = land(feed / str(number % 2) / "deep" / f"delivery{number}.parquet", {"id": [number]})
+        os.utime(path, (10**9 - number, 10**9 - number))
+    land(feed / "_temporary" / "half.parquet", {"id": [-1]})
+
+    assert ingest(str(feed), ParquetReader(), table, files_per_batch=3) == 7
+
+    assert rows_of(table.read(), "id", "batch_id") == list(enumerate([2, 1, 1, 1, 0, 0, 0]))
+    state = [path for path in Path(table.path).glob("**/checkpoint/**/*") if path.is_file()]
+    assert state and not any(b"delivery" in path.read_bytes() for path in state)
+
+
+def test_a_load_goes_on_once_a_broken_file_is_taken_away(feed, table):
+    land(feed / "a.parquet", {"id": [1]})
+    broken = land(feed / "b.parquet", "not Parquet")
+    with pytest.raises(StreamingQueryException):
+        ingest(str(feed), ParquetReader(), table)
+    broken.unlink()
+    assert ingest(str(feed), ParquetReader(), table) == 1
+
+
+def test_a_table_without_a_ledger_does_not_load_its_files_again(spark, feed, table):
+    old = land(feed / "a.parquet", {"id": [1]})
+    table.write_batch(frame(spark, "id long, source_file string", [(1, f"file:{old}")]), 4)
+    land(feed / "b.parquet", {"id": [2]})
+    for _ in range(2):
+        ingest(str(feed), ParquetReader(), table)
+    assert rows_of(table.read(), "id", "batch_id") == [(1, 4), (2, 5)]
+
+
+def test_a_feed_loads_from_a_file_system_that_only_spark_knows(spark, feed, table):
+    land(feed / "2025-06-01" / "a [1].json", '{"id": 1}')
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.zone.link./feed", feed.as_uri())
+    for _ in range(2):
+        assert ingest("viewfs://zone/feed", JsonReader("id bigint"), table) == 1
+
+
 def test_csv_text_survives_and_each_file_has_its_own_header(feed, table):
     rng = random.Random(1)
     texts = [None, "", "+0049", "null", "#x", "\\", '"', " ", "\r\n", "\\N"]

@@ -78,6 +78,14 @@ def test_stored_keys_are_filtered_before_any_shuffle(spark):
     assert "Exchange" not in executed_plan(passed).partition("BroadcastExchange")[0]
 
 
+def test_the_key_filter_is_broadcast_in_few_rows(spark, monkeypatch):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows) or broadcast(rows))
+    keys = spark.range(100_000)
+    assert possibly_in(keys, keys, ["id"], words=64_000).count() == 100_000
+    assert [rows.count() for rows in sent] == [1000]
+
+
 def test_upsert_by_version_ignores_outdated_rows(spark, table):
     for rows in ([("a", 5, day(1)), ("b", 5, day(1))], [("a", 4, day(3)), ("b", 6, day(2))]):
         actions = upsert(table, frame(spark, KEYED, rows), ["id"], ["version"])
