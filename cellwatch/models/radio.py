@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,13 +100,14 @@ def degradation_risk(training: DataFrame, days: DataFrame) -> DataFrame:
     if means.label in (None, 0.0, 1.0):
         return days.withColumn("risk", F.lit(means.label or 0.0))
 
-    def with_features(rows: DataFrame) -> DataFrame:
-        assembler = VectorAssembler(inputCols=list(_DAY_FEATURES), outputCol="features")
-        return assembler.transform(rows.fillna({name: means[name] or 0 for name in _DAY_FEATURES}))
-
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(with_features(labelled))
-    scored = model.transform(with_features(days))
-    return scored.select(*days.columns, vector_to_array("probability")[1].alias("risk"))
+    filled = {name: F.coalesce(name, F.lit(means[name] or 0.0)) for name in _DAY_FEATURES}
+    assembler = VectorAssembler(inputCols=list(filled), outputCol="features")
+    examples = assembler.transform(labelled.withColumns(filled))
+    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
+    # Only the weights go to the tasks. The model's training summary refers to the session, which
+    # cannot be serialized once it has observed a metric, as every table write does.
+    effects = [value * float(weight) for value, weight in zip(filled.values(), model.coefficients)]
+    return days.withColumn("risk", 1 / (1 + F.exp(-sum(effects, F.lit(model.intercept)))))
 
 
 def backtest_degradation(readings: DataFrame, scored_from: date) -> DataFrame:

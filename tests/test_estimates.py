@@ -208,6 +208,23 @@ def test_risk_ranks_days_about_as_well_as_their_handover_rate(spark):
     assert ours >= max(rival - 0.05, 0.6)
 
 
+def test_risk_is_scored_in_a_session_that_has_written_a_table(spark, lake):
+    lake.table("test.rows").replace(spark.range(1))
+    rates = [(0.8, 0.99), (0.99, 0.9)] * 4 + [(None, 0.99)]
+    readings = [
+        {"timestamp": at(n), "handover_success_rate": handover, "call_setup_success_rate": setup}
+        for n, (handover, setup) in enumerate(rates, 1)
+    ]
+    dated = raw_readings(spark, *readings).withColumn("event_date", F.to_date("timestamp"))
+    days = radio.cell_days(dated)
+
+    scored = radio.degradation_risk(days.dropna(subset="degraded"), days)
+
+    risks = [risk for _, risk in rows_of(scored, "event_date", "risk")]
+    assert all(0.5 < risk < 1 for risk in risks[::2])
+    assert all(0 < risk < 0.5 for risk in risks[1::2])
+
+
 def test_risk_is_constant_with_one_class_and_needs_a_next_day(spark):
     readings = raw_readings(
         spark,
