@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cellwatch.jobs import silver, subscribers
 from cellwatch.plans.silver import CALLS
+from cellwatch.streaming.layers import keep_current
 from tests.support import frame, raw_calls, rows_of
 
 ROWS = 20_000
@@ -55,6 +56,22 @@ def raw(spark, exports):
     return spark.read.parquet(f"{exports}/call_records.parquet")
 
 
+@pytest.fixture
+def deliver(spark, raw, tmp_path):
+    def add_rows(condition):
+        raw.where(condition).write.mode("append").parquet(str(tmp_path / "topic"))
+        return spark.readStream.schema(raw.schema).parquet(str(tmp_path / "topic"))
+
+    return add_rows
+
+
+@pytest.fixture(autouse=True)
+def joins_as_of_large_tables(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_an_erasure_shuffles_only_the_calls_that_it_changes(spark, lake, raw):
     records = frame(spark, "record_seq long, customer_id long, msisdn string", [(1, 7, "+999150")])
     lake.table(subscribers.RAW).write_batch(records, 0)
@@ -67,3 +84,11 @@ def test_an_erasure_shuffles_only_the_calls_that_it_changes(spark, lake, raw):
     assert rows_of(report) == [("bronze.customers", 1, 0), ("silver.cdr", 0, 2)]
     expected = CALLS.clean(raw.replace("+999150", subscribers.ERASED))
     assert rows_of(lake.table("silver.cdr").read()) == rows_of(expected)
+
+
+def test_streamed_corrections_do_not_shuffle_the_stored_calls(spark, lake, raw, deliver):
+    keep_current(lake, CALLS, deliver("record_seq % 100 != 99"))
+    with moved_bytes(spark) as moved:
+        clean = keep_current(lake, CALLS, deliver("record_seq % 100 >= 98"))
+    assert moved["shuffled"] < PSEUDONYMS / 10
+    assert rows_of(clean.read()) == rows_of(CALLS.clean(raw))
