@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from cellwatch.jobs import silver, subscribers
+from cellwatch.jobs import gold, silver, subscribers
 from cellwatch.plans.silver import CALLS
 from cellwatch.streaming.layers import keep_current
 from tests.support import frame, raw_calls, rows_of
@@ -92,3 +92,12 @@ def test_streamed_corrections_do_not_shuffle_the_stored_calls(spark, lake, raw,
         clean = keep_current(lake, CALLS, deliver("record_seq % 100 >= 98"))
     assert moved["shuffled"] < PSEUDONYMS / 10
     assert rows_of(clean.read()) == rows_of(CALLS.clean(raw))
+
+
+def test_streamed_health_figures_shuffle_no_pseudonyms(spark, lake, raw, deliver):
+    with moved_bytes(spark) as moved:
+        for batch in ("record_seq % 4 = 3", "record_seq % 4 < 3"):
+            keep_current(lake, CALLS, deliver(batch), [gold.HEALTH])
+    assert moved["shuffled"] < PSEUDONYMS
+    expected = gold.HEALTH.plan(CALLS.clean(raw))
+    assert rows_of(lake.table(gold.HEALTH.name).read()) == rows_of(expected)
