@@ -93,6 +93,19 @@ def test_the_stream_keeps_no_state_for_each_landed_file(feed, table):
     assert state and not any(b"delivery" in path.read_bytes() for path in state)
 
 
+@pytest.mark.parametrize("name", ["transcripts"])
+def test_documents_are_listed_and_read_by_the_executors(lake, tmp_path, name):
+    paths = [land(tmp_path / "zone" / name / str(n) / f"letter{n}.txt", str(n)) for n in range(40)]
+
+    assert bronze.ingest_feed(lake, str(tmp_path / "zone"), name) == 40
+
+    table = lake.table(f"bronze.{name}")
+    expected = sorted((f"file:{path}", path.read_text()) for path in paths)
+    assert rows_of(table.read(), "source_file", "raw_text") == expected
+    state = [path for path in Path(table.path).glob("**/checkpoint/**/*") if path.is_file()]
+    assert state and not any(b"letter" in path.read_bytes() for path in state)
+
+
 def test_a_load_goes_on_once_a_broken_file_is_taken_away(feed, table):
     land(feed / "a.parquet", {"id": [1]})
     broken = land(feed / "b.parquet", "not Parquet")
