@@ -93,7 +93,7 @@ def test_the_stream_keeps_no_state_for_each_landed_file(feed, table):
     assert state and not any(b"delivery" in path.read_bytes() for path in state)
 
 
-@pytest.mark.parametrize("name", ["transcripts"])
+@pytest.mark.parametrize("name", ["transcripts", "noc_notes"])
 def test_documents_are_listed_and_read_by_the_executors(lake, tmp_path, name):
     paths = [land(tmp_path / "zone" / name / str(n) / f"letter{n}.txt", str(n)) for n in range(40)]
 
