@@ -10,7 +10,7 @@ from cellwatch.jobs import gold, silver
 from cellwatch.jobs.maintenance import compact, upsert
 from cellwatch.operators.file_statistics import file_ranges
 from cellwatch.operators.layout import Layout
-from cellwatch.operators.merge import with_actions
+from cellwatch.operators.merge import deduplicate, with_actions
 from cellwatch.plans.silver import CALLS, READINGS, KeyedFeed
 from cellwatch.queries.exports import FIRST_LOAD, LAST_LOAD, Exports, load_time, split_at
 from cellwatch.runtime.scratch import materialize
@@ -92,11 +92,20 @@ def kpi_quarantine(
 
 def _merge_later_rows(feed: KeyedFeed, raw: DataFrame, since: date) -> DataFrame:
     table = Lake.scratch(raw.sparkSession).table(f"silver.{feed.name}")
-    earlier, later = map(feed.clean, split_at(raw, since))
-    _, later = run_together(
-        table.spark, partial(upsert, table, earlier, feed.keys), partial(materialize, later)
+    earlier, later = split_at(raw, since)
+    merge = partial(
+        upsert,
+        table,
+        keys=feed.keys,
+        keys_fix_partition=feed.key_holds_time,
+        finish=feed.pseudonymise,
     )
-    actions = upsert(table, later, feed.keys, keys_fix_partition=feed.key_holds_time)
+    _, source = run_together(
+        table.spark,
+        lambda: merge(feed.newest(earlier, deduplicate)),
+        lambda: materialize(feed.newest(later, deduplicate)),
+    )
+    actions = merge(source)
     return with_actions(table.read(), actions, feed.keys)
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from cellwatch.jobs import gold, silver, subscribers
 from cellwatch.plans.silver import CALLS
+from cellwatch.queries import layers, layers_sql
 from cellwatch.streaming.layers import keep_current
-from tests.support import frame, raw_calls, rows_of
+from tests.support import assert_matches_sql, frame, raw_calls, rows_of
 
 ROWS = 20_000
 # The bytes of all calls' pseudonyms, two of 64 digits each.
@@ -101,3 +102,10 @@ def test_streamed_health_figures_shuffle_no_pseudonyms(spark, lake, raw, deliver
     assert moved["shuffled"] < PSEUDONYMS
     expected = gold.HEALTH.plan(CALLS.clean(raw))
     assert rows_of(lake.table(gold.HEALTH.name).read()) == rows_of(expected)
+
+
+def test_merging_later_calls_shuffles_no_pseudonyms(spark, exports):
+    with moved_bytes(spark) as moved:
+        merged = layers.cdr_upsert(spark, exports)
+    assert moved["shuffled"] < PSEUDONYMS
+    assert_matches_sql(merged, layers_sql.CDR_UPSERT, exports)
