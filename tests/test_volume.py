@@ -7,6 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellwatch.jobs import gold, silver, subscribers
+from cellwatch.jobs.compaction import cluster_calls_by_cell
+from cellwatch.operators.layout import Layout
+from cellwatch.operators.schemas import column_tags, tag_columns
 from cellwatch.plans.silver import CALLS
 from cellwatch.queries import layers, layers_sql
 from cellwatch.streaming.layers import keep_current
@@ -109,3 +112,20 @@ def test_merging_later_calls_shuffles_no_pseudonyms(spark, exports):
         merged = layers.cdr_upsert(spark, exports)
     assert moved["shuffled"] < PSEUDONYMS
     assert_matches_sql(merged, layers_sql.CDR_UPSERT, exports)
+
+
+def test_clustering_shuffles_pseudonyms_packed(spark, lake, raw):
+    silver.merge_clean(lake, CALLS, raw)
+    table = lake.table("silver.cdr")
+    with moved_bytes(spark) as moved:
+        cluster_calls_by_cell(table)
+    assert moved["shuffled"] < PSEUDONYMS
+    assert rows_of(table.read()) == rows_of(CALLS.clean(raw))
+    assert len(column_tags(spark.read.parquet(table.data_path).schema)) == 2
+
+
+def test_clustering_keeps_pseudonyms_of_any_form(spark):
+    values = [None, "", "0a", "0A", "abc", "x", "t0a", "é", "00" * 32]
+    rows = frame(spark, "id int, name string", enumerate(values))
+    tagged = tag_columns(rows, {"name": {"pii": "pseudonymised"}})
+    assert rows_of(Layout(cluster_by=("id",)).arrange(tagged)) == list(enumerate(values))
