@@ -129,3 +129,10 @@ def test_clustering_keeps_pseudonyms_of_any_form(spark):
     rows = frame(spark, "id int, name string", enumerate(values))
     tagged = tag_columns(rows, {"name": {"pii": "pseudonymised"}})
     assert rows_of(Layout(cluster_by=("id",)).arrange(tagged)) == list(enumerate(values))
+
+
+def test_an_increment_to_the_health_table_shuffles_no_pseudonyms(spark, exports):
+    with moved_bytes(spark) as moved:
+        health = layers.incremental_gold_refresh(spark, exports)
+    assert moved["shuffled"] < PSEUDONYMS
+    assert_matches_sql(health, layers_sql.INCREMENTAL_GOLD_REFRESH, exports)
