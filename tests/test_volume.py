@@ -136,3 +136,11 @@ def test_an_increment_to_the_health_table_shuffles_no_pseudonyms(spark, exports)
         health = layers.incremental_gold_refresh(spark, exports)
     assert moved["shuffled"] < PSEUDONYMS
     assert_matches_sql(health, layers_sql.INCREMENTAL_GOLD_REFRESH, exports)
+
+
+def test_a_first_load_shuffles_no_pseudonyms_and_stores_them_compressed(spark, exports):
+    with moved_bytes(spark) as moved:
+        clean = layers.silver_cdr(spark, exports)
+    assert 0 < moved["shuffled"] < 0.75 * PSEUDONYMS
+    assert 0 < moved["written"] < 0.75 * PSEUDONYMS
+    assert_matches_sql(clean, layers_sql.SILVER_CDR, exports)
