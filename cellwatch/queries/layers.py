@@ -10,7 +10,7 @@ from cellwatch.jobs import gold, silver
 from cellwatch.jobs.maintenance import compact, upsert
 from cellwatch.operators.file_statistics import file_ranges
 from cellwatch.operators.layout import Layout
-from cellwatch.operators.merge import deduplicate, with_actions
+from cellwatch.operators.merge import with_actions
 from cellwatch.plans.silver import CALLS, READINGS, KeyedFeed
 from cellwatch.queries.exports import FIRST_LOAD, LAST_LOAD, Exports, load_time, split_at
 from cellwatch.runtime.scratch import materialize
@@ -102,8 +102,8 @@ def _merge_later_rows(feed: KeyedFeed, raw: DataFrame, since: date) -> DataFrame
     )
     _, source = run_together(
         table.spark,
-        lambda: merge(feed.newest(earlier, deduplicate)),
-        lambda: materialize(feed.newest(later, deduplicate)),
+        lambda: merge(silver.newest_by_date(feed, earlier)),
+        lambda: materialize(silver.newest_by_date(feed, later)),
     )
     actions = merge(source)
     return with_actions(table.read(), actions, feed.keys)

@@ -70,6 +70,25 @@ def test_upsert_rewrites_only_the_files_that_hold_a_replaced_key(spark, table):
     assert table.note().size == 5
 
 
+@pytest.mark.parametrize(
+    ("part", "tasks", "rows_per_file", "grouped"),
+    [
+        pytest.param("id DIV 100", 4, 1000, True, id="in order"),
+        pytest.param("nullif(id DIV 1000, 0)", 4, 1000, True, id="with nulls"),
+        pytest.param("id % 40", 4, 1000, False, id="mixed"),
+        pytest.param("id DIV 100", 4, 1_000_000, False, id="tiny files"),
+        pytest.param("id DIV 1000", 1, 500, False, id="too much for a task"),
+    ],
+)
+def test_rows_count_as_grouped_only_if_they_make_good_files(
+    spark, part, tasks, rows_per_file, grouped
+):
+    rows = spark.range(0, 4000, 1, tasks).withColumn("part", F.expr(part))
+    layout = Layout("part", rows_per_file=rows_per_file)
+    assert layout.is_grouped(rows) is grouped
+    assert layout.is_grouped(rows.limit(0)) is False
+
+
 def test_stored_keys_are_filtered_before_any_shuffle(spark):
     stored, arriving = spark.range(200_000), spark.range(0, 200_000, 25).selectExpr("int(id) AS id")
     passed = possibly_in(stored, arriving, ["id"], words=1000)

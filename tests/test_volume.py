@@ -12,12 +12,15 @@ from cellwatch.operators.layout import Layout
 from cellwatch.operators.schemas import column_tags, tag_columns
 from cellwatch.plans.silver import CALLS
 from cellwatch.queries import layers, layers_sql
+from cellwatch.sources.lake import TABLES
 from cellwatch.streaming.layers import keep_current
 from tests.support import assert_matches_sql, frame, raw_calls, rows_of
 
 ROWS = 20_000
 # The bytes of all calls' pseudonyms, two of 64 digits each.
 PSEUDONYMS = ROWS * 128
+# The bytes of the extra column in ``traced`` calls.
+TRACES = ROWS * 128
 
 
 @contextmanager
@@ -60,6 +63,13 @@ def raw(spark, exports):
     return spark.read.parquet(f"{exports}/call_records.parquet")
 
 
+@pytest.fixture
+def traced(raw, monkeypatch):
+    """The calls with a wide column to pass through, for a clean table with smaller files."""
+    monkeypatch.setitem(TABLES, "silver.cdr", Layout("event_date", rows_per_file=ROWS))
+    return raw.withColumn("trace", F.sha2(F.col("record_seq").cast("string"), 512))
+
+
 @pytest.fixture
 def deliver(spark, raw, tmp_path):
     def add_rows(condition):
@@ -107,6 +117,21 @@ def test_streamed_health_figures_shuffle_no_pseudonyms(spark, lake, raw, deliver
     assert rows_of(lake.table(gold.HEALTH.name).read()) == rows_of(expected)
 
 
+def test_a_streamed_batch_that_lies_by_date_is_not_shuffled(spark, lake, traced, tmp_path):
+    topic = str(tmp_path / "topic")
+    for batch in ("record_seq < 1000", "record_seq >= 900"):
+        traced.where(batch).write.mode("append").parquet(topic)
+        stream = spark.readStream.schema(traced.schema).parquet(topic)
+        with moved_bytes(spark) as moved:
+            clean = keep_current(lake, CALLS, stream, [gold.HEALTH])
+
+    assert moved["shuffled"] < 0.75 * TRACES
+    expected = CALLS.clean(traced)
+    assert rows_of(clean.read()) == rows_of(expected)
+    assert clean.count() == expected.count()
+    assert rows_of(lake.table(gold.HEALTH.name).read()) == rows_of(gold.HEALTH.plan(expected))
+
+
 def test_merging_later_calls_shuffles_no_pseudonyms(spark, exports):
     with moved_bytes(spark) as moved:
         merged = layers.cdr_upsert(spark, exports)
