@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from cellwatch.sources import landing
 from cellwatch.sources.formats import CsvReader, DocumentReader, JsonReader, ParquetReader
 from cellwatch.sources.ingest import ingest
 from cellwatch.sources.table import BY_BATCH, Table
-from tests.support import day, frame, rows_of
+from tests.support import day, executed_plan, frame, rows_of
 
 
 @pytest.fixture
@@ -106,6 +107,19 @@ def test_documents_are_listed_and_read_by_the_executors(lake, tmp_path, name):
     assert state and not any(b"letter" in path.read_bytes() for path in state)
 
 
+def test_new_files_are_ordered_in_no_more_ranges_than_they_need(feed, table, written, monkeypatch):
+    monkeypatch.setattr("cellwatch.sources.ingest._FILES_PER_RANGE", 4)
+    for number in range(10):
+        os.utime(land(feed / f"{number}.txt", str(number)), (10**9 - number // 2,) * 2)
+
+    ingest(str(feed), DocumentReader(documents.parse_transcripts), table, files_per_batch=5)
+
+    batches = [1, 1, 1, 1, 0, 1, 0, 0, 0, 0]
+    assert rows_of(table.read(), "raw_text", "batch_id") == list(zip("0123456789", batches))
+    plans = "".join(executed_plan(rows) for rows, _ in written)
+    assert set(re.findall(r"rangepartitioning\(.*, (\d+)\)", plans)) == {"3"}
+
+
 def test_a_load_goes_on_once_a_broken_file_is_taken_away(feed, table):
     land(feed / "a.parquet", {"id": [1]})
     broken = land(feed / "b.parquet", "not Parquet")
