@@ -120,6 +120,13 @@ def test_new_files_are_ordered_in_no_more_ranges_than_they_need(feed, table, wri
     assert set(re.findall(r"rangepartitioning\(.*, (\d+)\)", plans)) == {"3"}
 
 
+def test_no_list_of_files_is_broadcast(feed, table, written):
+    for number in range(2):
+        land(feed / f"{number}.txt", str(number))
+        assert ingest(str(feed), DocumentReader(documents.parse_notes), table) == number + 1
+    assert not any("Broadcast" in executed_plan(rows) for rows, _ in written)
+
+
 def test_a_load_goes_on_once_a_broken_file_is_taken_away(feed, table):
     land(feed / "a.parquet", {"id": [1]})
     broken = land(feed / "b.parquet", "not Parquet")
