@@ -14,7 +14,7 @@ from cellwatch.plans.silver import CALLS
 from cellwatch.queries import layers, layers_sql
 from cellwatch.sources.lake import TABLES
 from cellwatch.streaming.layers import keep_current
-from tests.support import assert_matches_sql, frame, raw_calls, rows_of
+from tests.support import assert_matches_sql, executed_plan, frame, raw_calls, rows_of
 
 ROWS = 20_000
 # The bytes of all calls' pseudonyms, two of 64 digits each.
@@ -163,6 +163,20 @@ def test_an_increment_to_the_health_table_shuffles_no_pseudonyms(spark, exports)
     assert_matches_sql(health, layers_sql.INCREMENTAL_GOLD_REFRESH, exports)
 
 
+def test_recomputing_health_figures_takes_one_shuffle(spark, lake):
+    types = [("A", "VOICE"), ("A", "VOICE"), ("A", ""), ("A", None), ("B", None)]
+    calls = [
+        {"cdr_id": f"c{number}", "cell_tower_id": cell, "call_type": call_type}
+        for number, (cell, call_type) in enumerate(types)
+    ]
+    silver.merge_clean(lake, CALLS, raw_calls(spark, *calls))
+
+    health = gold.HEALTH.plan(lake.table("silver.cdr").read())
+
+    assert executed_plan(health).count("Exchange") == 1
+    assert rows_of(health, "cell_tower_id", "distinct_call_types") == [("A", 2), ("B", 0)]
+
+
 def test_a_first_load_shuffles_no_pseudonyms_and_stores_them_compressed(spark, exports):
     with moved_bytes(spark) as moved:
         clean = layers.silver_cdr(spark, exports)
