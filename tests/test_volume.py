@@ -183,3 +183,15 @@ def test_a_first_load_shuffles_no_pseudonyms_and_stores_them_compressed(spark, e
     assert 0 < moved["shuffled"] < 0.75 * PSEUDONYMS
     assert 0 < moved["written"] < 0.75 * PSEUDONYMS
     assert_matches_sql(clean, layers_sql.SILVER_CDR, exports)
+
+
+def test_a_first_load_that_lies_by_date_is_not_shuffled(spark, lake, traced):
+    with moved_bytes(spark) as moved:
+        counts = silver.load(lake, CALLS, traced)
+
+    assert moved["shuffled"] < TRACES / 4
+    stored, expected = lake.table("silver.cdr").read(), rows_of(CALLS.clean(traced))
+    assert rows_of(stored) == expected
+    assert counts == silver.LoadCounts(ROWS, ROWS, 0, len(expected))
+    assert len(stored.inputFiles()) <= 4
+    assert len(column_tags(stored.schema)) == 2
